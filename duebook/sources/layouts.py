@@ -1,0 +1,77 @@
+"""What the lender's three kinds of delimited file look like."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+EXTRACT_ENCODING = "ISO-8859-1"
+
+
+class HeaderError(ValueError):
+    """The columns of a file cannot be bound by the names in its header."""
+
+
+@dataclass(frozen=True)
+class Layout:
+    """One kind of file. Column names are given in their normalised form."""
+
+    kind: str
+    file_name: str
+    separator: str
+    required: tuple[str, ...]
+    optional: tuple[str, ...]
+    amounts: tuple[str, ...] = ()
+    aliases: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """Every column that the library knows for this kind of file."""
+        return self.required + self.optional
+
+    def bind(self, header: Sequence[str]) -> list[str]:
+        """Normalise a header to column names, which must be distinct and cover ``required``."""
+        normalised = (title.strip().lower().replace(" ", "_") for title in header)
+        names = [self.aliases.get(name, name) for name in normalised]
+        repeated = sorted(name for name, uses in Counter(names).items() if uses > 1)
+        if repeated:
+            raise HeaderError(f"the {self.kind} header repeats {repeated}")
+        absent = sorted(set(self.required).difference(names))
+        if absent:
+            raise HeaderError(f"the {self.kind} header lacks {absent}")
+        return names
+
+
+OBLIGATIONS = Layout(
+    kind="obligations",
+    file_name="EVOLUCION.txt",
+    separator="\t",
+    required=(
+        "identificacion",
+        "obligacion",
+        "saldo_capital_mes",
+        "pago_minimo",
+        "dias_mora",
+        "estado_cliente",
+    ),
+    optional=("producto", "observacion"),
+    amounts=("saldo_capital_mes", "pago_minimo", "dias_mora"),
+)
+PAYMENTS = Layout(
+    kind="payments",
+    file_name="PAGOS.txt",
+    separator="|",
+    required=("cuenta", "pagos", "estado_pago"),
+    optional=("canal",),
+    amounts=("pagos",),
+)
+PHONES = Layout(
+    kind="phones",
+    file_name="TELEFONOS.txt",
+    separator="\t",
+    required=("identificacion", "telefono"),
+    optional=("fuente",),
+    aliases={"telefono_1": "telefono"},
+)
+LAYOUTS = (OBLIGATIONS, PAYMENTS, PHONES)

@@ -1,0 +1,82 @@
+"""Folders on whatever file system the cluster uses, and durable intermediate results."""
+
+from __future__ import annotations
+
+import posixpath
+import tempfile
+import uuid
+from datetime import UTC, datetime
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+# The file that Spark adds to a folder once every part of a write is committed.
+FINISHED_MARKER = "_SUCCESS"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
+
+    Only a local session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="duebook-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where they outlive executors."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def store_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write the rows as a new Parquet table and return that table. The path must not exist."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder was written to its end."""
+    file_system, marker = _locate(spark, posixpath.join(folder, FINISHED_MARKER))
+    return file_system.exists(marker)
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that the folder is complete."""
+    file_system, marker = _locate(spark, posixpath.join(folder, FINISHED_MARKER))
+    file_system.create(marker).close()
+
+
+def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the finished folders directly below ``folder``, which need not exist."""
+    file_system, pattern = _locate(spark, posixpath.join(folder, "*", FINISHED_MARKER))
+    markers = file_system.globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def new_run_folder(folder: str) -> str:
+    """A fresh subfolder for one run's results. Later runs sort after earlier ones."""
+    return posixpath.join(folder, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_run_folder(spark: SparkSession, folder: str) -> str | None:
+    """The newest finished subfolder that ``new_run_folder`` named, if there is one."""
+    runs = finished_subfolders(spark, folder)
+    return posixpath.join(folder, runs[-1]) if runs else None
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
