@@ -49,7 +49,7 @@ def delinquency_band(days: Column, bounds: Sequence[int] = BAND_BOUNDS) -> Colum
 
 def agreement_status(flag: Column) -> Column:
     """``CON_ACUERDO`` where the flag is the number 1, however it is spelt (``01``, ``1.0``)."""
-    is_one = parse_decimal(flag, "decimal(38,28)") == 1
+    is_one = flag.contains("1") & (parse_decimal(flag, "decimal(38,28)") == 1)
     return F.when(is_one, "CON_ACUERDO").otherwise("SIN_ACUERDO")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +13,8 @@ from duebook.functions.text import LATIN_1
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
 
-def _escaped(characters: str) -> str:
-    return "".join(rf"\x{ord(character):02x}" for character in characters)
-
-
 def split_fields(line: Column, separator: str) -> Column:
-    """The fields of a line, still in their quotes; null if the line is badly quoted.
+    """The unquoted fields of a line; null if the line is badly quoted.
 
     A field that starts with a quote must end with one, right before a separator or the end of the
     line. Any other quote is ordinary text. Spark's ``from_csv`` would repair such lines silently.
@@ -24,16 +22,10 @@ def split_fields(line: Column, separator: str) -> Column:
     sep = _escaped(separator)
     field = f'{_QUOTED_FIELD}|(?!")[^{sep}]*+'
     terminated = F.concat(line, F.lit(separator))
-    return F.when(~line.contains('"'), F.split(line, f"\\{separator}", -1)).when(
-        terminated.rlike(rf"^(?:(?>{field}){sep})*+\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({field}){sep}"), 1),
-    )
-
-
-def unquote(field: Column) -> Column:
-    """The text of one field of ``split_fields``."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_well_quoted = terminated.rlike(rf"^(?:(?>{field}){sep})*+\z")
+    fields = F.transform(F.regexp_extract_all(terminated, F.lit(f"({field}){sep}"), 1), _unquote)
+    plain_fields = F.split(line, re.escape(separator), -1)
+    return F.when(~line.contains('"'), plain_fields).when(is_well_quoted, fields)
 
 
 def header_name(text: Column) -> Column:
@@ -42,3 +34,12 @@ def header_name(text: Column) -> Column:
     capitals = "".join(filter(str.isupper, LATIN_1))
     trimmed = F.regexp_replace(text, rf"^[{blank}]+|[{blank}]+\z", "")
     return F.translate(trimmed, capitals + " ", capitals.lower() + "_")
+
+
+def _escaped(characters: str) -> str:
+    return "".join(rf"\x{ord(character):02x}" for character in characters)
+
+
+def _unquote(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -10,20 +10,20 @@ from duebook.functions.text import null_if_missing
 
 def as_key(text: Column) -> Column:
     """A joinable key: all-digit text loses its zero padding, other text stays as written."""
-    unpadded = F.regexp_replace(text, r"^(?=[0-9]++\z)0+(?!\z)", "")
+    unpadded = F.regexp_replace(text, r"^(?=\d++\z)0+(?!\z)", "")
     return F.when(text.startswith("0"), unpadded).otherwise(null_if_missing(text))
 
 
 def first_digit_run(text: Column) -> Column:
     """The first run of digits with its padding, ``007`` in ``CX-007-12``; null if there is none."""
-    return F.when(text.rlike("[0-9]"), F.regexp_extract(text, "[0-9]+", 0))
+    return F.nullif(F.regexp_extract(text, r"^\D*(\d+)", 1), F.lit(""))
 
 
 def embedded_key(text: Column) -> Column:
     """The first run of digits as a key, ``7`` in ``CX-007-12``; null if there is none."""
-    return F.when(text.rlike("[0-9]"), F.regexp_extract(text, "0*([0-9]+)", 1))
+    return F.nullif(F.regexp_extract(text, r"^\D*0*(\d+)", 1), F.lit(""))
 
 
 def is_all_digits(text: Column) -> Column:
     """Whether the text consists of digits and nothing else."""
-    return text.rlike(r"^[0-9]+\z")
+    return text.rlike(r"^\d+\z")

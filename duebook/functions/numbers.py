@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 AMOUNT_TYPE = "decimal(24,6)"
 TOTAL_TYPE = "decimal(38,6)"
 
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-# Longer exponents are kept from the cast, which would expand them digit by digit.
-_DECIMAL = rf"^\s*+{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?\s*\z"
-_ZERO_BY_EXPONENT = rf"^\s*+(?=[^1-9eE]*+[eE]|.*[eE]-0*+[0-9]{{5}}){_MANTISSA}[eE][+-]?[0-9]+\s*\z"
+_WELL_FORMED = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# The cast rejects a zero with a large exponent and stalls on a very long exponent. So a zero is
+# passed on without its exponent, and any other exponent is cut to a size that is just as decisive.
+_ZERO = r"[^1-9eE]++(?=[eE])"
+_SHORTENED = r"[^eE]++(?:[eE][+-]?0*+\d{0,5})?"
+_DECIMAL = rf"^\s*+(?={_WELL_FORMED})({_ZERO}|{_SHORTENED})"
 
 
 def parse_decimal(text: Column, decimal_type: str = AMOUNT_TYPE) -> Column:
     """Read an ordinary decimal number; null if it is malformed or too large for the type."""
-    return F.coalesce(
-        F.regexp_extract(text, _DECIMAL, 0).try_cast(decimal_type),
-        F.when(text.rlike(_ZERO_BY_EXPONENT), F.lit(0).cast(decimal_type)),
-    )
+    return F.regexp_extract(text, _DECIMAL, 1).try_cast(decimal_type)
 
 
 def parse_amount(text: Column) -> Column:
@@ -29,7 +28,13 @@ def parse_amount(text: Column) -> Column:
     Dollar signs, spaces and dots are decoration and the comma is the decimal mark, so ``30.0``
     is 300.
     """
-    return parse_decimal(F.translate(text, ",$ .", "."))
+    bare = text
+    for old, new in (("$", ""), (" ", ""), (".", ""), (",", ".")):
+        bare = F.replace(bare, F.lit(old), F.lit(new))
+    # Given a sign and an exponent, only unsigned digits get through the cast. That settles nearly
+    # every value without a regular expression, which would more than double the cost.
+    unsigned = F.concat(F.lit("+"), bare, F.lit("e0")).try_cast(AMOUNT_TYPE)
+    return F.coalesce(unsigned, parse_decimal(bare))
 
 
 def or_zero(value: Column | str) -> Column:

@@ -16,7 +16,7 @@ VALID_LENGTHS = (7, 10)
 
 def phone_digits(typed: Column) -> Column:
     """Every digit of a typed number, prefixes and extensions included; empty if it has none."""
-    return F.regexp_replace(typed, "[^0-9]+", "")
+    return F.regexp_replace(typed, r"\D+", "")
 
 
 def is_mobile(digits: Column, pattern: str = MOBILE_PATTERN) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.numbers import or_zero, total
 from duebook.operators.customers import by_customer, customer_measures
+from duebook.operators.frames import filter_in_place
 from duebook.operators.joins import lookup
 from duebook.operators.obligations import AMOUNTS
 from duebook.operators.payments import (
@@ -71,7 +72,8 @@ def model_input(portfolio: DataFrame) -> DataFrame:
 def complete_examples(rows: DataFrame, task: Task) -> DataFrame:
     """The key, features as doubles and label of the rows that a model can use."""
     features = [F.col(name).cast("double") for name in task.features]
-    return rows.where(is_complete(task.features)).select(*task.key, *features, task.label)
+    examples = rows.select(*task.key, *features, task.label)
+    return filter_in_place(examples, is_complete(task.features))
 
 
 def label_distribution(examples: DataFrame) -> DataFrame:

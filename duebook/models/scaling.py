@@ -61,7 +61,7 @@ def class_sizes(rows: DataFrame, label: str, at_least: int = 0) -> tuple[int, in
 def balanced_weight(label: str, sizes: tuple[int, int]) -> Column:
     """A row weight under which both classes weigh the same and the total is the row count."""
     own_class = F.when(F.col(label) == 1, sizes[1]).otherwise(sizes[0])
-    return F.lit(sum(sizes) / 2) / own_class
+    return F.try_divide(F.lit(sum(sizes) / 2), own_class)
 
 
 def scale_and_weight(examples: DataFrame, task: Task) -> tuple[DataFrame, Scaler]:

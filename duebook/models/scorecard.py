@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.numbers import sigmoid
+from duebook.operators.frames import compute_once
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Scorecard:
             F.lit(int(self.intercept * unit)),
         )
         return (
-            rows.withColumn("points", points)
+            compute_once(rows, points=points)
             .withColumn("score", F.col("points").cast("double") / unit)
             .withColumn("probability", sigmoid(F.col("score")))
             .withColumn("prediction", (F.col("points") > 0).cast("int"))

@@ -30,9 +30,11 @@ def customer_segments(customers: DataFrame, k: int = 6, seed: int = SEED) -> Dat
             *(F.log1p(F.greatest(figure, F.lit(0))).alias(z) for z, figure in COORDINATES.items()),
         )
     )
-    customer_count = logarithms.count()
-    if customer_count == 0:
-        return logarithms.withColumn("segment", F.lit(0))
+    point = F.struct(*COORDINATES)
+    customer_count, varied = logarithms.agg(F.count("*"), F.min(point) < F.max(point)).first()
+    if not varied:
+        # MLlib fails on fewer than two distinct points.
+        return logarithms.withColumns(dict.fromkeys(COORDINATES, F.lit(0.0)) | {"segment": F.lit(0)})
 
     scaler = Scaler.fit(logarithms, list(COORDINATES))
     points = (

@@ -13,6 +13,7 @@ from duebook.functions.numbers import or_zero, parse_amount, total
 from duebook.functions.phones import VALID_LENGTHS, phone_digits, phone_type
 from duebook.functions.text import null_if_missing
 from duebook.operators.frames import literal_table, union_all, with_all_groups
+from duebook.operators.obligations import having_account
 from duebook.operators.payments import APPROVED, clean_payments, has_status
 from duebook.operators.phones import classify_phones
 from duebook.sources.layouts import OBLIGATIONS, PAYMENTS
@@ -110,7 +111,7 @@ def payment_reconciliation(obligations: DataFrame, raw_payments: DataFrame) -> D
 
 def known_accounts(obligations: DataFrame) -> DataFrame:
     """The distinct accounts that have an obligation."""
-    return obligations.select("cuenta").dropna().distinct()
+    return having_account(obligations).select("cuenta").distinct()
 
 
 def orphan_totals(totals: DataFrame, obligations: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def orphan_match_suggestions(totals: DataFrame, obligations: DataFrame) -> DataF
 def account_key_collisions(obligations: DataFrame, totals: DataFrame) -> DataFrame:
     """Accounts on several obligation rows, and the payments credited more than once as a result."""
     shared = (
-        obligations.where(F.col("cuenta").isNotNull())
+        having_account(obligations)
         .groupBy("cuenta")
         .agg(
             F.count("*").alias("obligation_rows"),

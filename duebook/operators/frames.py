@@ -41,6 +41,11 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(*kept, F.inline(F.array(values))).select(*map(quoted, order))
 
 
+def filter_in_place(frame: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, but not pushed down, so parsed columns are not parsed again to be tested."""
+    return compute_once(frame, _keep=condition).where(F.col("_keep")).drop("_keep")
+
+
 def with_all_groups(report: DataFrame, groups: DataFrame, counters: Sequence[str]) -> DataFrame:
     """Give a small report a row for each of ``groups``, with 0 in ``counters`` if it had none."""
     return report.join(groups, groups.columns, "full").fillna(0, list(counters))

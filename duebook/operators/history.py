@@ -17,7 +17,7 @@ from pyspark.sql.window import WindowSpec
 from duebook.functions.business import band_names, delinquency_band
 from duebook.functions.numbers import or_zero, total
 from duebook.operators.frames import literal_table
-from duebook.operators.obligations import AMOUNTS
+from duebook.operators.obligations import AMOUNTS, having_account
 
 # The state of an account that is absent from the next cut.
 EXIT = "EXIT"
@@ -28,7 +28,7 @@ ACCOUNT_VALUES = ("identificacion", *AMOUNTS)
 def last_loaded(obligations: DataFrame, *keys: str) -> DataFrame:
     """One row per account and further ``keys``, with every value from the line loaded last."""
     return (
-        obligations.where(F.col("cuenta").isNotNull())
+        having_account(obligations)
         .groupBy("cuenta", *keys)
         .agg(
             F.max("row_id").alias("row_id"),

@@ -11,7 +11,7 @@ from duebook.functions.business import NO_DATA, agreement_status, delinquency_ba
 from duebook.functions.keys import as_key, embedded_key, first_digit_run
 from duebook.functions.numbers import AMOUNT_TYPE, parse_amount
 from duebook.functions.text import fold_text, null_if_missing
-from duebook.operators.frames import quoted
+from duebook.operators.frames import compute_once, quoted
 from duebook.sources.layouts import OBLIGATIONS
 
 AMOUNTS = OBLIGATIONS.amounts
@@ -50,6 +50,12 @@ def clean_obligations(raw: DataFrame) -> DataFrame:
     return parse_amounts(raw, AMOUNTS).withColumns(passed_through | keys)
 
 
+def having_account(obligations: DataFrame) -> DataFrame:
+    """The cleaned obligations whose number holds an account."""
+    account = F.col("cuenta")
+    return compute_once(obligations, cuenta=account).where(account.isNotNull())
+
+
 def with_standing(obligations: DataFrame) -> DataFrame:
     """Add each cleaned obligation's delinquency band and agreement status."""
     return obligations.withColumns(

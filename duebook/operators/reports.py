@@ -9,7 +9,7 @@ from duebook.functions.business import ALL, FULL_COMPLIANCE, NO_COMPLIANCE, PART
 from duebook.functions.numbers import ratio, total
 from duebook.functions.phones import LANDLINE, MOBILE
 from duebook.operators.customers import by_customer
-from duebook.operators.frames import literal_table, with_all_groups
+from duebook.operators.frames import filter_in_place, literal_table, with_all_groups
 from duebook.operators.obligations import with_product_family
 from duebook.operators.ordering import with_rank, with_tile
 from duebook.operators.payments import is_paid
@@ -115,7 +115,7 @@ def call_list(scored: DataFrame, phones: DataFrame) -> DataFrame:
     ``scored`` is the portfolio after ``Scorecard.apply``. Each customer is represented by the
     overdue obligation with the best score.
     """
-    behind = scored.where(
+    is_behind = (
         (F.col("dias_mora") > 0)
         & (F.col("pago_minimo") > 0)
         & (F.col("cumple_pago_minimo") == NO_COMPLIANCE)
@@ -125,7 +125,7 @@ def call_list(scored: DataFrame, phones: DataFrame) -> DataFrame:
         F.struct((-F.col("points")).alias("call_order"), "row_id", "obligacion", "probability")
     )
     customers = (
-        by_customer(behind)
+        by_customer(filter_in_place(scored, is_behind))
         .agg(lead.alias("lead"), F.sum(_shortfall()).alias("shortfall"))
         .join(preferred_phones(phones), "identificacion")
         .select("identificacion", "lead.*", "shortfall", "telefono")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.business import ALL
-from duebook.operators.frames import as_doubles, union_all
+from duebook.operators.frames import as_doubles, filter_in_place, union_all
 from duebook.operators.obligations import AMOUNTS, with_product_family
 from duebook.operators.recoveries import payment_month
 
@@ -42,7 +42,8 @@ def distinct_payers(approved: DataFrame, sketch_bits: int = 14) -> DataFrame:
     The default size has a standard error of 0.8%.
     """
     finest = (
-        approved.dropna(subset=["cuenta", "pagos", "fecha_pago"])
+        filter_in_place(approved, F.col("pagos").isNotNull() & F.col("cuenta").isNotNull())
+        .where(F.col("fecha_pago").isNotNull())
         .groupBy(payment_month(), "canal")
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("cuenta", sketch_bits).alias("accounts"))
     )

@@ -49,21 +49,13 @@ def run_etl(
 
 
 def read_extracts(spark: SparkSession, input_dir: str, *, multiline: bool = True) -> Extracts:
-    """Open the three extracts of a folder, checking all headers before any other work.
-
-    Obligations are identified by their ``row_id`` column, and are given one if they have none.
-    """
+    """Open the three extracts of a folder, checking all headers before any other work."""
 
     def read(layout: Layout) -> DataFrame:
         path = posixpath.join(input_dir, layout.file_name)
         return read_extract(spark, path, layout, multiline=multiline)
 
-    obligations, payments, phones = run_together(spark, *(partial(read, kind) for kind in LAYOUTS))
-    if "row_id" in obligations.columns:
-        obligations = obligations.withColumn("row_id", F.col("row_id").cast("bigint"))
-    else:
-        obligations = obligations.select((F.monotonically_increasing_id() + 1).alias("row_id"), "*")
-    return Extracts(obligations, payments, phones)
+    return Extracts(*run_together(spark, *(partial(read, layout) for layout in LAYOUTS)))
 
 
 def publish_portfolio(portfolio: DataFrame, output_dir: str, key: str = "row_id") -> DataFrame:

@@ -7,16 +7,18 @@ as many tasks as any other data.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.delimited import header_name, split_fields, unquote
+from duebook.functions.delimited import header_name, split_fields
 from duebook.functions.numbers import parse_amount
 from duebook.functions.text import null_if_missing
 from duebook.operators.frames import compute_once
 from duebook.operators.joins import lookup
+from duebook.operators.ordering import with_rank
 from duebook.sources.layouts import EXTRACT_ENCODING, LAYOUTS, Layout
 from duebook.sources.storage import checkpoint
 
@@ -26,6 +28,25 @@ FILE_KEY = ["delivery_id", "file_kind"]
 MAX_BROADCAST_FILES = 200_000
 
 
+def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of lines for files laid out as ``<folder>/<delivery number>/<extract name>``.
+
+    A file with an unknown name keeps that name as its kind, and so ends up in quarantine.
+    """
+    text = spark.read.text(posixpath.join(folder, "*", "*"))
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    kinds = (F.when(name == layout.file_name, layout.kind) for layout in LAYOUTS)
+    lines = text.select(
+        F.regexp_extract(path, "([^/]+)/[^/]+$", 1).cast("bigint").alias("delivery_id"),
+        F.coalesce(*kinds, name).alias("file_kind"),
+        F.col("value").cast("binary").alias("raw_line"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    numbered, _ = with_rank(lines, "line_id", *FILE_KEY, "block", "place")
+    return numbered.select("line_id", *FILE_KEY, "raw_line")
+
+
 def validate_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its normalised column names and whether it can be loaded.
 
@@ -85,15 +106,13 @@ def rejected_lines(bound: DataFrame) -> DataFrame:
 def loaded_records(bound: DataFrame, layout: Layout) -> DataFrame:
     """The good lines of one kind of file as a typed table with the layout's columns."""
     accepted = bound.where((F.col("file_kind") == layout.kind) & F.col("reason").isNull())
-    values = [
-        unquote(F.get("fields", F.col("positions")[index])).alias(name)
-        for index, name in enumerate(layout.columns)
-    ]
-    typed = {
-        name: (parse_amount if name in layout.amounts else null_if_missing)(F.col(name))
-        for name in layout.columns
-    }
-    return accepted.select("line_id", "delivery_id", *values).withColumns(typed)
+
+    def value(index: int, name: str) -> Column:
+        text = F.get("fields", F.get("positions", index))
+        return (parse_amount(text) if name in layout.amounts else null_if_missing(text)).alias(name)
+
+    values = (value(index, name) for index, name in enumerate(layout.columns))
+    return accepted.select("line_id", "delivery_id", *values)
 
 
 def _parse_headers(lines: DataFrame) -> DataFrame:
@@ -120,7 +139,7 @@ def _parse_headers(lines: DataFrame) -> DataFrame:
 
 def _header_names(layout: Layout) -> Column:
     def name_of(field: Column) -> Column:
-        name = header_name(unquote(field))
+        name = header_name(field)
         for alias, standard in layout.aliases.items():
             name = F.when(name == alias, standard).otherwise(name)
         return name

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from duebook.functions.delimited import split_fields
 from duebook.sources.delimited import Header, read_header, reader_options
-from duebook.sources.layouts import EXTRACT_ENCODING, Layout
+from duebook.sources.layouts import EXTRACT_ENCODING, OBLIGATIONS, Layout
 from duebook.sources.tables import SCHEMAS
 
 _IRREGULAR_LINE = "_irregular_line"
@@ -21,6 +21,7 @@ def read_extract(
 
     No type is inferred: that would drop the zeros of keys and misread ``1.500``. Short lines are
     padded with nulls. A line with too many fields stops the job, because its values have shifted.
+    Obligations are identified by a numeric ``row_id``, and are given one if the file has none.
 
     With ``multiline``, quoted text may hold line breaks, and so each file is read by one task.
     Without it, Spark splits large files among tasks.
@@ -35,13 +36,8 @@ def read_extract(
         .csv(path, columnNameOfCorruptRecord=_IRREGULAR_LINE)
         .toDF(*names, _IRREGULAR_LINE)
     )
-    irregular = F.col(_IRREGULAR_LINE)
-    fields = split_fields(F.btrim(irregular, F.lit("\r\n")), layout.separator)
-    # Naming the key also keeps a plain count legal: Spark refuses to read the irregular line alone.
-    key = layout.required[0]
-    message = F.format_string(f"too many fields in the {layout.kind} line with {key} %s", key)
-    fits_header = F.when(F.size(fields) > len(names), F.raise_error(message)).otherwise(True)
-    return lines.where(fits_header).drop(_IRREGULAR_LINE)
+    records = lines.where(_fits_header(layout, len(names))).drop(_IRREGULAR_LINE)
+    return _with_row_id(records) if layout is OBLIGATIONS else records
 
 
 def stream_extracts(
@@ -55,3 +51,18 @@ def stream_extracts(
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(folder)
     )
+
+
+def _fits_header(layout: Layout, width: int) -> Column:
+    fields = split_fields(F.btrim(_IRREGULAR_LINE, F.lit("\r\n")), layout.separator)
+    # Naming the key also keeps a plain count legal: Spark refuses to read the irregular line alone.
+    key = layout.required[0]
+    message = F.format_string(f"too many fields in the {layout.kind} line with {key} %s", key)
+    return F.when(F.size(fields) > width, F.raise_error(message)).otherwise(True)
+
+
+def _with_row_id(records: DataFrame) -> DataFrame:
+    if "row_id" in records.columns:
+        return records.withColumn("row_id", F.col("row_id").cast("bigint"))
+    # Taken straight after the scan, these numbers come out the same when a task is retried.
+    return records.select((F.monotonically_increasing_id() + 1).alias("row_id"), "*")
