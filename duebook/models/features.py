@@ -22,6 +22,7 @@ from duebook.operators.payments import (
     clean_payments,
     has_status,
     is_paid,
+    with_payments,
 )
 from duebook.operators.recoveries import account_periods, payment_day, payment_month
 
@@ -86,12 +87,14 @@ def label_distribution(examples: DataFrame) -> DataFrame:
     return labels.select(OBLIGATION_PAYS.label, "obligation_rows", share, "complete_rows")
 
 
-def with_customer_label(portfolio: DataFrame) -> DataFrame:
-    """Add ``target_pago`` and ``target_cliente``: whether the customer paid on any obligation."""
-    labelled = with_payment_label(portfolio)
-    payers = by_customer(labelled.where(is_paid())).agg(F.lit(1).alias(CUSTOMER_PAYS.label))
-    joined = lookup(labelled, payers, ["identificacion"])
-    return joined.withColumn(CUSTOMER_PAYS.label, or_zero(CUSTOMER_PAYS.label))
+def customer_labels(obligations: DataFrame, totals: DataFrame) -> DataFrame:
+    """Whether each obligation was paid, and whether its customer paid on any obligation."""
+    label = CUSTOMER_PAYS.label
+    labelled = with_payment_label(with_payments(obligations, totals))
+    payers = by_customer(labelled.where(is_paid())).agg(F.lit(1).alias(label))
+    return lookup(labelled, payers, ["identificacion"], key_source=obligations).select(
+        "row_id", "identificacion", OBLIGATION_PAYS.label, or_zero(label).alias(label)
+    )
 
 
 def customer_input(portfolio: DataFrame) -> DataFrame:

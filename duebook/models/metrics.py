@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.business import ALL
 from duebook.functions.numbers import or_zero, ratio, total
 from duebook.operators.frames import literal_table, with_all_groups
-from duebook.operators.ordering import SLICE, range_slices, with_tile
+from duebook.operators.ordering import SLICE, one_slice_per_task, range_slices, with_tile
 from duebook.sources.storage import checkpoint
 
 # The cells of the confusion matrix, as (label, prediction).
@@ -72,8 +72,8 @@ def roc_auc(scored: DataFrame, score: str, label: str, groups: Sequence[str] = (
     """
     positives, negatives = F.col("positives"), F.col("negatives")
 
-    def negatives_below(partition: Sequence[str], order: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(order)
+    def negatives_below(partition: Sequence[str], *order: Column | str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*order)
         return F.sum(negatives).over(window.rowsBetween(Window.unboundedPreceding, 0)) - negatives
 
     def summed(frame: DataFrame, *keys: str) -> DataFrame:
@@ -81,10 +81,10 @@ def roc_auc(scored: DataFrame, score: str, label: str, groups: Sequence[str] = (
         return frame.groupBy(*keys).agg(*measures)
 
     scores = scored.groupBy(*groups, score).agg(*_class_counts(label)).dropna(subset=score)
-    wins_within = positives * (negatives_below([*groups, SLICE], score) + negatives / 2)
-    slices = summed(
-        range_slices(scores, *groups, score).withColumn("wins", wins_within), *groups, SLICE
-    )
+    sliced = one_slice_per_task(range_slices(scores, *groups, score))
+    # Decimals are slow to compare, so they only break the ties between their doubles.
+    below = negatives_below([*groups, SLICE], F.col(score).cast("double"), score)
+    slices = summed(sliced.withColumn("wins", positives * (below + negatives / 2)), *groups, SLICE)
     wins_across = positives.cast("double") * negatives_below(groups, SLICE)
     totals = summed(slices.withColumn("wins", F.col("wins") + wins_across), *groups)
     auc = ratio(F.col("wins"), positives.cast("double") * negatives)

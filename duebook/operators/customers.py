@@ -10,7 +10,6 @@ from pyspark.sql.group import GroupedData
 
 from duebook.functions.business import customer_type, delinquency_band
 from duebook.functions.numbers import total
-from duebook.operators.joins import lookup
 
 
 def by_customer(obligations: DataFrame, scope: Sequence[str] = ()) -> GroupedData:
@@ -37,7 +36,7 @@ def customer_totals(obligations: DataFrame, scope: Sequence[str] = ()) -> DataFr
 
 def customer_rollup(obligations: DataFrame) -> DataFrame:
     """One row per customer: products held, total balance and worst delinquency."""
-    return _with_categories(customer_totals(obligations)).select(
+    return with_customer_categories(customer_totals(obligations)).select(
         "identificacion",
         "obligation_rows",
         "num_productos",
@@ -48,16 +47,11 @@ def customer_rollup(obligations: DataFrame) -> DataFrame:
     )
 
 
-def with_customer(rows: DataFrame, totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Give each row its customer's ``customer_totals``, type and worst band.
+def with_customer_categories(frame: DataFrame) -> DataFrame:
+    """Add the customer's type and worst band to rows that carry ``customer_measures``.
 
-    The categories are derived after the join, so a row without a customer gets those for unknown
-    figures: ``MULTIPRODUCTO`` and the worst band.
+    Null measures, which rows without a customer have, give ``MULTIPRODUCTO`` and the worst band.
     """
-    return _with_categories(lookup(rows, totals, [*scope, "identificacion"]))
-
-
-def _with_categories(frame: DataFrame) -> DataFrame:
     return frame.withColumns(
         {
             "tipo_cliente": customer_type(F.col("num_productos")),

@@ -2,29 +2,68 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.frames import quoted
+from duebook.operators.frames import literal_table, quoted
+from duebook.session import is_small, shuffle_partitions
 
 _KEY_HASH = "_key_hash"
+_SALTS = "_salts"
+_SALT = "_salt"
 
+# Hot keys are looked for in this share of the rows. It decides where rows go, never which match.
+_SAMPLE_SHARE = 0.02
+_MAX_HOT_KEYS = 1_000
+# A hot key is cut into pieces of at most this share of an average shuffle partition.
+_PIECE_SIZE = 0.125
 
-def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: str = "row_id",
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to ``details``, which has one row per key. Null keys match nothing.
 
-    Adaptive execution splits the partition of a hot key among many tasks, but only when both sides
-    come straight out of a shuffle. ``details`` is usually an aggregate by the same keys, whose
-    partitioning Spark would reuse, and the hot key would then stay in one task. Joining on a hash
-    of the keys as well makes the aggregated side take a shuffle of its own, so the split applies.
+    The hottest keys are salted: their rows are spread by a hash of the column ``spread_by``, which
+    a retried task repeats, and their details are copied once per salt. Finding them takes a scan of
+    the keys now, unless the table is small. If ``rows`` is costly to compute, pass a cheaper table
+    with the same keys as ``key_source``.
 
-    Neither side is hinted: Spark broadcasts ``details`` only if it finds it small enough.
+    Adaptive execution splits any skew that is left, but only if both sides come straight out of a
+    shuffle. Joining on a hash of the keys as well sees to that, because Spark then cannot reuse the
+    partitioning of an aggregated ``details``. Neither side is hinted for broadcast.
     """
     key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        details.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
-    )
-    order = dict.fromkeys([*rows.columns, *joined.columns[1:]])
-    return joined.select(*map(quoted, order))
+    left, right = rows.withColumn(_KEY_HASH, key_hash), details.withColumn(_KEY_HASH, key_hash)
+    helpers = [_KEY_HASH]
+
+    hot_keys = _hot_keys((rows if key_source is None else key_source).select(key_hash.alias("key")))
+    if hot_keys:
+        hot = literal_table(rows.sparkSession, hot_keys, f"{_KEY_HASH} bigint, {_SALTS} bigint")
+        left, right = (side.join(F.broadcast(hot), _KEY_HASH, "left") for side in (left, right))
+        salts = F.coalesce(_SALTS, F.lit(1))
+        left = left.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts)).drop(_SALTS)
+        right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_SALTS)
+        helpers.append(_SALT)
+
+    joined = left.join(right, [*helpers, *keys], how).drop(*helpers)
+    return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
+
+
+def _hot_keys(keys: DataFrame) -> list[tuple[int, int]]:
+    """The values of ``key`` that should be spread, each with its number of salts."""
+    if is_small(keys):
+        return []
+    sketch = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS})")
+    frequent, sampled = keys.sample(_SAMPLE_SHARE, seed=0).agg(sketch, F.count("*")).first()
+    rows_per_salt = max(1, _PIECE_SIZE * sampled / shuffle_partitions(keys.sparkSession))
+    return [(key, math.ceil(seen / rows_per_salt)) for key, seen in frequent if seen > rows_per_salt]

@@ -35,20 +35,21 @@ def linked_customer_groups(obligations: DataFrame, phones: DataFrame) -> DataFra
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("balance").alias("group_balance")
     )
-    return lookup(members.drop("balance"), groups, ["group_id"], "inner")
+    return lookup(members.drop("balance"), groups, ["group_id"], spread_by="identificacion")
 
 
 def shared_mobile_links(phones: DataFrame) -> DataFrame:
     """Link each holder of a mobile to its smallest holder: n - 1 links connect n holders."""
-    holders = phones.where(F.col("tipo_telefono") == MOBILE).select(
-        "telefono_limpio", F.col("identificacion").alias("node")
+    mobiles = phones.where(F.col("tipo_telefono") == MOBILE).dropna(subset="identificacion")
+    holders = checkpoint(
+        mobiles.select("telefono_limpio", F.col("identificacion").alias("node")).distinct()
     )
     shared = (
         holders.groupBy("telefono_limpio")
         .agg(F.min("node").alias("parent"), F.max("node").alias("largest"))
         .where(F.col("parent") < F.col("largest"))
     )
-    links = lookup(holders, shared, ["telefono_limpio"], "inner")
+    links = lookup(holders, shared, ["telefono_limpio"], "inner", spread_by="node")
     return links.where(F.col("node") > F.col("parent")).select("node", "parent").distinct()
 
 
@@ -67,26 +68,27 @@ def component_roots(links: DataFrame) -> DataFrame:
         links = store_table(links, posixpath.join(folder, str(step)))
         if _only_stars(links):
             return links
-        links = _small_star(_large_star(links))
+        links = _tighten(links)
 
 
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
+def _tighten(links: DataFrame) -> DataFrame:
+    """One pass of both star steps. Neither changes which nodes are connected."""
+    node, parent, smallest = F.col("node"), F.col("parent"), F.col("smallest")
 
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link from its parent up to that parent's smallest parent."""
+    # Large star: move every link from its parent up to that parent's smallest parent.
     above = _smallest_parents(links).withColumnRenamed("node", "parent")
-    moved = lookup(links, above, ["parent"])
-    return moved.select("node", F.coalesce("smallest", "parent").alias("parent"))
+    moved = lookup(links, above, ["parent"], spread_by="node").select(
+        node, F.coalesce(smallest, parent).alias("parent")
+    )
 
+    # Small star: keep a node's link to its smallest parent, and hang its other parents under that.
+    rewired = lookup(moved, _smallest_parents(moved), ["node"], spread_by="parent", key_source=links)
+    child = F.when(parent == smallest, node).otherwise(parent)
+    return rewired.select(child.alias("node"), smallest.alias("parent")).distinct()
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep each node's link to its smallest parent, and hang its other parents under that one."""
-    parent, smallest = F.col("parent"), F.col("smallest")
-    node = F.when(parent == smallest, F.col("node")).otherwise(parent)
-    rewired = lookup(links, _smallest_parents(links), ["node"], "inner")
-    return rewired.select(node.alias("node"), smallest.alias("parent")).distinct()
+
+def _smallest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.frames import literal_table, union_all
+from duebook.session import shuffle_partitions
 from duebook.sources.storage import checkpoint
 
 SLICE = "_slice"
@@ -30,6 +31,11 @@ def range_slices(frame: DataFrame, *order: Column | str) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window by ``SLICE``, whose own hashing would pile several slices on one task."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+
+
 def with_rank(frame: DataFrame, name: str, *order: Column | str) -> tuple[DataFrame, int]:
     """Number all rows from 1 along ``order``. Returns them, checkpointed, and their count."""
     in_order = range_slices(frame, *order).sortWithinPartitions(*order)
@@ -84,5 +90,9 @@ def with_running(
         .orderBy(F.desc(_CARRIED), *order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = union_all([own, carried]).withColumn(name, aggregate(name).over(so_far))
-    return running.where(~F.col(_CARRIED)).drop(SLICE, _CARRIED)
+    return (
+        one_slice_per_task(union_all([own, carried]))
+        .withColumn(name, aggregate(name).over(so_far))
+        .where(~F.col(_CARRIED))
+        .drop(SLICE, _CARRIED)
+    )

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.customers import customer_totals, with_customer
+from duebook.operators.customers import customer_totals, with_customer_categories
 from duebook.operators.frames import quoted
+from duebook.operators.joins import lookup
 from duebook.operators.obligations import clean_obligations, with_standing
 from duebook.operators.payments import approved_payments, is_paid, payment_totals, with_payments
 from duebook.operators.phones import LIST_COLUMNS, clean_phones, contact_lists
@@ -32,7 +33,10 @@ _WORKING_COLUMNS = ("cuenta", "obligation_rows", "num_productos", "max_dias_mora
 
 
 def enrich_portfolio(obligations: DataFrame, payments: DataFrame, phones: DataFrame) -> DataFrame:
-    """Clean and join the three raw tables: one row per obligation row, plus ``ADDED_COLUMNS``."""
+    """Clean and join the three raw tables: one row per obligation row, plus ``ADDED_COLUMNS``.
+
+    The obligations need a ``row_id`` beside the columns that their layout requires.
+    """
     reserved = sorted(set(obligations.columns).intersection(ADDED_COLUMNS + _WORKING_COLUMNS))
     if reserved:
         raise ValueError(f"obligation columns {reserved} would be overwritten; rename them")
@@ -56,12 +60,17 @@ def join_portfolio(
     contacts = contact_lists(phones, scope).select(*customer, *LIST_COLUMNS.values())
     customers = customer_totals(obligations, scope).join(contacts, customer, "left")
     source_columns = obligations.drop("obligacion_num", "cuenta").columns
-    return (
-        obligations.transform(with_payments, payment_totals(approved, scope), scope)
-        .transform(with_customer, customers, scope)
-        .transform(with_standing)
-        .select(*map(quoted, source_columns), *ADDED_COLUMNS)
-    )
+    profiled = profile_obligations(obligations, payment_totals(approved, scope), customers, scope)
+    return with_standing(profiled).select(*map(quoted, source_columns), *ADDED_COLUMNS)
+
+
+def profile_obligations(
+    obligations: DataFrame, totals: DataFrame, customers: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Give each cleaned obligation the figures and categories of its account and its customer."""
+    credited = with_payments(obligations, totals, scope)
+    customer = [*scope, "identificacion"]
+    return with_customer_categories(lookup(credited, customers, customer, key_source=obligations))
 
 
 def match_summary(portfolio: DataFrame) -> DataFrame:
@@ -71,17 +80,17 @@ def match_summary(portfolio: DataFrame) -> DataFrame:
     )
 
 
-def paid_obligations(portfolio: DataFrame, key: str = "row_id") -> DataFrame:
+def paid_obligations(portfolio: DataFrame) -> DataFrame:
     """The rows that matched a payment: customer, obligation, number of payments and their total."""
     paid = portfolio.where(is_paid())
-    return paid.select(key, "identificacion", "obligacion", "num_pagos", "total_pagos")
+    return paid.select("row_id", "identificacion", "obligacion", "num_pagos", "total_pagos")
 
 
-def business_columns(portfolio: DataFrame, key: str = "row_id") -> DataFrame:
+def business_columns(portfolio: DataFrame) -> DataFrame:
     """The six business columns of every row."""
-    return portfolio.select(key, *BUSINESS_COLUMNS)
+    return portfolio.select("row_id", *BUSINESS_COLUMNS)
 
 
-def preview_rows(frame: DataFrame, key: str = "row_id", rows: int = 5) -> DataFrame:
-    """The first rows by ``key``. Every task keeps only its own first few, so nothing is sorted."""
-    return frame.orderBy(key).limit(rows)
+def preview_rows(frame: DataFrame, rows: int = 5) -> DataFrame:
+    """The first rows by ``row_id``. Each task keeps only its own first few, so nothing is sorted."""
+    return frame.orderBy("row_id").limit(rows)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.business import PARTIAL_SHARE
 from duebook.functions.numbers import ratio, total
-from duebook.operators.frames import union_all
+from duebook.operators.frames import filter_in_place, union_all
 from duebook.operators.joins import lookup
+from duebook.operators.obligations import having_account
 from duebook.operators.ordering import with_running
 from duebook.operators.payments import payment_measures
 
@@ -137,8 +138,9 @@ def minimum_reached_at(obligations: DataFrame, approved: DataFrame) -> DataFrame
         order_by=["fecha_pago"],
     ).select("cuenta", "fecha_pago", F.col("level").cast("double"))
 
-    first_payments = steps.groupBy("cuenta").agg(F.min("fecha_pago").alias("first_payment_at"))
-    paying = lookup(obligations.where(F.col("pago_minimo") > 0), first_payments, ["cuenta"], "inner")
+    first_payments = reached.groupBy("cuenta").agg(F.min("fecha_pago").alias("first_payment_at"))
+    owing = filter_in_place(having_account(obligations), F.col("pago_minimo") > 0)
+    paying = lookup(owing, first_payments, ["cuenta"], "inner", key_source=obligations)
     minimum = F.col("pago_minimo").cast("double")
     levels = F.array(_least_amount_covering(minimum, PARTIAL_SHARE), minimum / _JUST_UNDER_ONE)
     needed = paying.select(

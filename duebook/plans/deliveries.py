@@ -21,12 +21,15 @@ def run_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
     """Pool all deliveries into one portfolio, keyed by ``line_id``, and overwrite both exports.
 
     Rejected lines go to a new folder under ``<output_dir>/quarantine``, with their reasons and
-    their original bytes, and take no part in the portfolio.
+    their original bytes, and take no part in the portfolio. The exports call the key ``row_id``,
+    like those of the monthly ETL, so the model jobs can read them too.
     """
     bound = bind_lines(lines)
     quarantine_dir = new_run_folder(posixpath.join(output_dir, "quarantine"))
     quarantine = store_table(rejected_lines(bound), quarantine_dir)
     log_table(log, f"Lines set aside in {quarantine_dir}", quarantine.groupBy("reason").count())
 
-    records = (loaded_records(bound, layout).drop("delivery_id") for layout in LAYOUTS)
-    return publish_portfolio(enrich_portfolio(*records), output_dir, key="line_id")
+    obligations, payments, phones = (loaded_records(bound, layout) for layout in LAYOUTS)
+    obligations = obligations.drop("delivery_id").withColumnRenamed("line_id", "row_id")
+    portfolio = publish_portfolio(enrich_portfolio(obligations, payments, phones), output_dir)
+    return portfolio.withColumnRenamed("row_id", "line_id")

@@ -58,12 +58,12 @@ def read_extracts(spark: SparkSession, input_dir: str, *, multiline: bool = True
     return Extracts(*run_together(spark, *(partial(read, layout) for layout in LAYOUTS)))
 
 
-def publish_portfolio(portfolio: DataFrame, output_dir: str, key: str = "row_id") -> DataFrame:
+def publish_portfolio(portfolio: DataFrame, output_dir: str) -> DataFrame:
     """Compute the portfolio once, log its checks and previews, and overwrite both exports."""
     portfolio = checkpoint(portfolio)
     log_table(log, "Obligation rows that matched a payment", match_summary(portfolio))
-    log_table(log, "First paid obligations", preview_rows(paid_obligations(portfolio, key), key))
-    log_table(log, "First business columns", preview_rows(business_columns(portfolio, key), key))
+    log_table(log, "First paid obligations", preview_rows(paid_obligations(portfolio)))
+    log_table(log, "First business columns", preview_rows(business_columns(portfolio)))
     write_exports(portfolio, output_dir)
     log.info("Exports written to %s", output_dir)
     return portfolio

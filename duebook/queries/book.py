@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.models.features import OBLIGATION_PAYS, complete_examples, with_payment_label
 from duebook.models.scorecard import PAYMENT_SCORECARD
-from duebook.operators.customers import customer_rollup, customer_totals, with_customer
+from duebook.operators.customers import customer_rollup, customer_totals
 from duebook.operators.history import account_cuts
 from duebook.operators.obligations import clean_obligations
 from duebook.operators.payments import approved_payments, payment_totals, with_payments
 from duebook.operators.phones import clean_phones
-from duebook.operators.portfolio import join_portfolio
+from duebook.operators.portfolio import join_portfolio, profile_obligations
 from duebook.sources.storage import scratch_folder, store_table
 from duebook.sources.tables import read_table
 
@@ -72,7 +72,7 @@ class Book:
     @cached_property
     def profiled(self) -> DataFrame:
         """The obligations with their payments, compliance and customer figures."""
-        return with_customer(self.credited, customer_totals(self.obligations))
+        return profile_obligations(self.obligations, self.totals, customer_totals(self.obligations))
 
     @cached_property
     def examples(self) -> DataFrame:

@@ -25,8 +25,8 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_payment_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each obligation was paid, and whether its customer paid on any obligation."""
-    labelled = features.with_customer_label(Book(spark, data_dir).credited)
-    return labelled.select("row_id", "identificacion", "target_pago", "target_cliente")
+    book = Book(spark, data_dir)
+    return features.customer_labels(book.obligations, book.totals)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

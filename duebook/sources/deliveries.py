@@ -80,7 +80,7 @@ def bind_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES)
     if bindings.count() <= max_broadcast_files:
         bound = filled.join(F.broadcast(bindings), FILE_KEY)
     else:
-        bound = lookup(filled, bindings, FILE_KEY, "inner")
+        bound = lookup(filled, bindings, FILE_KEY, "inner", spread_by="line_id", key_source=lines)
     line_text = F.decode("raw_line", EXTRACT_ENCODING)
     fields = _by_layout(lambda layout: split_fields(F.col("line_text"), layout.separator))
     reason = (

@@ -20,7 +20,6 @@ SEPARATORS = {"comma": ",", "pipe": "|"}
 # Every other column is text, so identifiers and phone numbers keep their zeros.
 _NUMERIC_COLUMNS = {
     "row_id": "bigint",
-    "line_id": "bigint",
     "saldo_capital_mes": AMOUNT_TYPE,
     "pago_minimo": AMOUNT_TYPE,
     "dias_mora": AMOUNT_TYPE,
@@ -69,4 +68,5 @@ def read_portfolio(spark: SparkSession, output_dir: str, export_format: str = "p
 
 
 def _shortest_text(decimal: Column) -> Column:
-    return F.regexp_replace(decimal.cast("string"), r"\.0+$|(\.[0-9]*[1-9])0+$", "$1")
+    six_places = decimal.cast(TOTAL_TYPE).cast("string")
+    return F.rtrim(F.rtrim(six_places, F.lit("0")), F.lit("."))

@@ -9,6 +9,7 @@ from duebook.models.scorecard import PAYMENT_SCORECARD, Scorecard
 from duebook.operators.customers import by_customer
 from duebook.operators.joins import lookup
 from duebook.operators.obligations import AMOUNTS, clean_obligations
+from duebook.sources.storage import checkpoint
 from duebook.streaming.live_table import LiveTable
 
 _CUSTOMER_IN_CUT = ["fecha_corte", "identificacion"]
@@ -25,7 +26,7 @@ def live_scores(history: DataFrame, scorecard: Scorecard = PAYMENT_SCORECARD) ->
         if stored is not None:
             customers = lines.select(_CUSTOMER_IN_CUT).distinct()
             earlier = lookup(stored.select(lines.columns), customers, _CUSTOMER_IN_CUT, "left_semi")
-            lines = lines.unionByName(earlier)
+            lines = checkpoint(lines.unionByName(earlier))
         balances = by_customer(lines, ["fecha_corte"]).agg(
             total("saldo_capital_mes").alias("saldo_total_cliente")
         )

@@ -61,7 +61,7 @@ def test_good_lines_are_pooled_and_bad_lines_keep_their_bytes(spark, lines, tmp_
     run_deliveries(lines, str(tmp_path))
 
     columns = ["obligacion", "total_pagos", "saldo_total_cliente", "fijos", "cumple_pago_minimo"]
-    exported = read_portfolio(spark, str(tmp_path), "comma").orderBy("line_id").select(columns)
+    exported = read_portfolio(spark, str(tmp_path), "comma").orderBy("row_id").select(columns)
     assert exported.collect() == [
         ("CX-05", 70, 1500.5, "2345678", "CUMPLE PARCIAL"),
         ("TC 6", 0, 1500.5, "2345678", "NO CUMPLE"),

@@ -1,18 +1,20 @@
 """The properties that let the jobs run on large, skewed data."""
 
 import random
+import re
 from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.operators import joins
 from duebook.operators.frames import literal_table
 from duebook.operators.ordering import SLICE, range_slices, with_rank, with_running
 from duebook.operators.portfolio import enrich_portfolio
 from duebook.queries import portfolio, reports
 from duebook.sources.storage import shared_folder
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -24,39 +26,68 @@ def events(spread_spark):
     return literal_table(spread_spark, draw.sample(rows, len(rows)), "name string, step int, value int")
 
 
-def test_both_joins_of_the_etl_split_a_hot_key(spark):
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third share one key, in a session whose sizes are scaled down to fit them."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    # The usual sizes, in kilobytes instead of megabytes.
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-    key = F.when(F.col("id") % 3 == 0, "0").otherwise(F.col("id").cast("string"))
-    rows = session.range(60_000, numPartitions=12)
+    key = F.when(F.col("row_id") % 3 == 0, "0").otherwise(F.col("row_id").cast("string"))
+    return session.range(60_000, numPartitions=12).toDF("row_id").withColumn("key", key)
+
+
+def assert_balanced_enrichment(rows):
+    """Enrich with the key as both customer and account, and return the plan that ran."""
 
     def table(keys, **constants):
-        return rows.withColumns(dict.fromkeys(keys, key) | {k: F.lit(v) for k, v in constants.items()})
+        columns = {name: F.lit(value) for name, value in constants.items()}
+        return rows.withColumns(dict.fromkeys(keys, F.col("key")) | columns)
 
-    amounts = dict.fromkeys(["saldo_capital_mes", "pago_minimo", "dias_mora", "estado_cliente"], "1")
+    ones = dict.fromkeys(["saldo_capital_mes", "pago_minimo", "dias_mora", "estado_cliente"], "1")
     enriched = enrich_portfolio(
-        table(["identificacion", "obligacion"], **amounts),
+        table(["identificacion", "obligacion"], **ones),
         table(["cuenta"], pagos="1", estado_pago="APROBADO"),
         table(["identificacion"], telefono="none"),
-    ).select("id", "num_pagos", "saldo_total_cliente", "fijos", F.spark_partition_id().alias("task"))
+    ).select("row_id", "num_pagos", "saldo_total_cliente", F.spark_partition_id().alias("task"))
 
-    assert executed_plan(enriched).count("Join(skew=true)") == 2
     result = enriched.toPandas()
     assert result.task.value_counts().max() < len(result) / 6
     assert (result.num_pagos == result.saldo_total_cliente).all()
     assert result.num_pagos.value_counts().to_dict() == {1: 40_000, 20_000: 20_000}
+    return executed_plan(enriched)
+
+
+def test_salting_spreads_a_hot_key_without_adaptive_execution(skewed):
+    skewed.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = assert_balanced_enrichment(skewed)
+    assert sum("SortMergeJoin" in line and "_salt" in line for line in plan.splitlines()) == 2
+
+
+def test_adaptive_execution_splits_a_hot_key_that_the_sample_missed(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "_SAMPLE_SHARE", 0.0)
+    assert assert_balanced_enrichment(skewed).count("Join(skew=true)") == 2
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_salted_lookup_returns_what_a_plain_join_does(skewed, how):
+    rows = skewed.withColumn("key", F.when(F.col("row_id") % 5 > 0, F.col("key")))
+    details = rows.where("row_id < 900").groupBy("key").count()
+    plain = rows.join(details, "key", how)
+    salted = joins.lookup(rows, details, ["key"], how)
+    assert_same_rows(salted.select(plain.columns).collect(), plain.collect())
 
 
-def test_the_etl_stays_parallel_and_in_the_jvm(spread_spark, odd_dir):
-    plan = executed_plan(portfolio.enrich_tables(spread_spark, odd_dir))
-    for node in ("Python", "Pandas", "Cartesian", "NestedLoop", "SinglePartition", "Broadcast"):
+def test_the_etl_stays_parallel_and_in_the_jvm(spread_spark, sample_dir):
+    plan = executed_plan(portfolio.enrich_tables(spread_spark, sample_dir))
+    for node in ("Python", "Pandas", "Cartesian", "NestedLoop", "SinglePartition"):
         assert node not in plan
+    # Nothing is broadcast but the bounded list of hot keys.
+    broadcast = re.findall(r"(?<!, )BroadcastExchange.*\n(.*)", plan)
+    assert all("LocalTableScan" in line and "_salts" in line for line in broadcast)
 
 
 def test_payment_totals_read_only_approved_rows_and_three_columns(spark, sample_dir):
