@@ -15,8 +15,8 @@ VALID_LENGTHS = (7, 10)
 
 
 def phone_digits(typed: Column) -> Column:
-    """Every digit of a typed number, prefixes and extensions included; empty if it has none."""
-    return F.regexp_replace(typed, r"\D+", "")
+    """Every digit of a typed number, prefixes and extensions included; null if it has none."""
+    return F.nullif(F.regexp_replace(typed, r"\D+", ""), F.lit(""))
 
 
 def is_mobile(digits: Column, pattern: str = MOBILE_PATTERN) -> Column:

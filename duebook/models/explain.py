@@ -92,8 +92,8 @@ def _read_leaves(spark: SparkSession, model: TreeModel) -> list[_Leaf]:
         yield from descend(tree, node.leftChild, above, np.where(on_axis, threshold, up_to))
         yield from descend(tree, node.rightChild, np.where(on_axis, threshold, above), up_to)
 
-    unbounded = np.full(len(axes), np.inf)
-    return [leaf for tree in range(len(weights)) for leaf in descend(tree, 0, -unbounded, unbounded)]
+    everywhere = np.full(len(axes), -np.inf), np.full(len(axes), np.inf)
+    return [leaf for tree in range(len(weights)) for leaf in descend(tree, 0, *everywhere)]
 
 
 def _pattern_finder(leaves: Sequence[_Leaf]) -> Callable[[pd.DataFrame], Iterator[np.ndarray]]:
@@ -118,8 +118,8 @@ def _pattern_shares(features: DataFrame, leaves: Sequence[_Leaf]) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = np.ravel([np.bincount(found, minlength=patterns) for found in patterns_of(batch)])
-            yield pd.DataFrame({"cell": np.arange(rows.size), "rows": rows})
+            rows = [np.bincount(found, minlength=patterns) for found in patterns_of(batch)]
+            yield pd.DataFrame({"cell": np.arange(np.size(rows)), "rows": np.ravel(rows)})
 
     counts = np.zeros((len(leaves), patterns))
     cells = features.mapInPandas(count, "cell bigint, rows bigint").groupBy("cell").sum("rows")

@@ -74,7 +74,7 @@ def fit_logistic(
         standardization=False,
         family="binomial",
         maxIter=max_iterations,
-        tol=1e-9,
+        tol=1e-12,
     ).fit(instances)
     coefficients = dict(zip(task.features, fitted.coefficients.toArray().tolist(), strict=True))
     return LogisticModel(scaler, coefficients, fitted.intercept)

@@ -34,7 +34,8 @@ def customer_segments(customers: DataFrame, k: int = 6, seed: int = SEED) -> Dat
     customer_count, varied = logarithms.agg(F.count("*"), F.min(point) < F.max(point)).first()
     if not varied:
         # MLlib fails on fewer than two distinct points.
-        return logarithms.withColumns(dict.fromkeys(COORDINATES, F.lit(0.0)) | {"segment": F.lit(0)})
+        origin = dict.fromkeys(COORDINATES, F.lit(0.0))
+        return logarithms.withColumns(origin).withColumn("segment", F.lit(0))
 
     scaler = Scaler.fit(logarithms, list(COORDINATES))
     points = (

@@ -21,7 +21,6 @@ from duebook.models.scaling import balanced_weight, class_sizes
 from duebook.models.splits import SEED
 from duebook.sources.storage import checkpoint
 
-_ROWS_PER_PARTITION = 250_000
 # A leaf holds at least this share of the training weight, which keeps small portfolios from
 # being learnt by heart.
 _MIN_LEAF_SHARE = 0.02
@@ -50,7 +49,8 @@ def in_stable_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> Dat
 
     MLlib seeds its sampling per partition, so a seed repeats a fit only if the layout repeats too.
     """
-    partitions = max(1, math.ceil(row_count / _ROWS_PER_PARTITION))
+    # A handful of partitions for thousands of rows, about a thousand for a billion.
+    partitions = 1 + math.isqrt(row_count) // 32
     return checkpoint(rows.repartition(partitions, *key).sortWithinPartitions(*key))
 
 

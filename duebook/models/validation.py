@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.models.features import Task, complete_examples
-from duebook.models.metrics import classification_report, confusion_counts, confusion_matrix, roc_auc
+from duebook.models.metrics import (
+    classification_report,
+    confusion_counts,
+    confusion_matrix,
+    roc_auc,
+)
 from duebook.models.splits import SEED, TEST, stratified_folds, stratified_split
 from duebook.operators.frames import literal_table, union_all
 from duebook.reporting import log_table

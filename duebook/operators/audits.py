@@ -147,7 +147,8 @@ def orphan_match_suggestions(totals: DataFrame, obligations: DataFrame) -> DataF
         ).alias("pattern"),
     )
     offered = known_accounts(obligations).select(
-        account.alias("suggested_cuenta"), F.explode(F.array_append(masked, account)).alias("pattern")
+        account.alias("suggested_cuenta"),
+        F.explode(F.array_append(masked, account)).alias("pattern"),
     )
     # Spark's size estimate ignores the explode, so it must not choose to broadcast either side.
     return wanted.join(offered.hint("merge"), "pattern").select(
@@ -232,7 +233,7 @@ def phone_quality_by_source(raw_phones: DataFrame) -> DataFrame:
     outcome = F.coalesce(
         "tipo_telefono",
         F.when(F.col("telefono").isNull(), "MISSING")
-        .when(digits == 0, "NO_DIGITS")
+        .when(digits.isNull(), "NO_DIGITS")
         .when(digits.isin(*VALID_LENGTHS), "BAD_PREFIX")
         .otherwise("BAD_LENGTH"),
     )
@@ -240,6 +241,9 @@ def phone_quality_by_source(raw_phones: DataFrame) -> DataFrame:
     return (
         classify_phones(raw_phones)
         .groupBy(null_if_missing(F.col("fuente")).alias("fuente"), outcome.alias("outcome"))
-        .agg(F.count("*").alias("phone_rows"), F.count_distinct("identificacion").alias("customers"))
+        .agg(
+            F.count("*").alias("phone_rows"),
+            F.count_distinct("identificacion").alias("customers"),
+        )
         .withColumn("share_of_source", F.col("phone_rows") / source_rows)
     )

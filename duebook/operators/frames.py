@@ -35,10 +35,10 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into every place
     where the filter names it. It does not push one below a generator, such as a one-row ``inline``.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    projected = frame.withColumns(columns)
     kept = [quoted(name) for name in frame.columns if name not in columns]
-    order = dict.fromkeys([*frame.columns, *columns])
-    return frame.select(*kept, F.inline(F.array(values))).select(*map(quoted, order))
+    generated = projected.select(*kept, F.inline(F.array(F.struct(*columns))))
+    return generated.select(*map(quoted, projected.columns))
 
 
 def filter_in_place(frame: DataFrame, condition: Column) -> DataFrame:

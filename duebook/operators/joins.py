@@ -42,7 +42,7 @@ def lookup(
     shuffle. Joining on a hash of the keys as well sees to that, because Spark then cannot reuse the
     partitioning of an aggregated ``details``. Neither side is hinted for broadcast.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash, row_hash = F.xxhash64(*keys), F.xxhash64(rows[spread_by])
     left, right = rows.withColumn(_KEY_HASH, key_hash), details.withColumn(_KEY_HASH, key_hash)
     helpers = [_KEY_HASH]
 
@@ -51,7 +51,7 @@ def lookup(
         hot = literal_table(rows.sparkSession, hot_keys, f"{_KEY_HASH} bigint, {_SALTS} bigint")
         left, right = (side.join(F.broadcast(hot), _KEY_HASH, "left") for side in (left, right))
         salts = F.coalesce(_SALTS, F.lit(1))
-        left = left.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts)).drop(_SALTS)
+        left = left.withColumn(_SALT, F.pmod(row_hash, salts)).drop(_SALTS)
         right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_SALTS)
         helpers.append(_SALT)
 
@@ -65,5 +65,5 @@ def _hot_keys(keys: DataFrame) -> list[tuple[int, int]]:
         return []
     sketch = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS})")
     frequent, sampled = keys.sample(_SAMPLE_SHARE, seed=0).agg(sketch, F.count("*")).first()
-    rows_per_salt = max(1, _PIECE_SIZE * sampled / shuffle_partitions(keys.sparkSession))
-    return [(key, math.ceil(seen / rows_per_salt)) for key, seen in frequent if seen > rows_per_salt]
+    piece = max(1, _PIECE_SIZE * sampled / shuffle_partitions(keys.sparkSession))
+    return [(key, math.ceil(seen / piece)) for key, seen in frequent if seen > piece]

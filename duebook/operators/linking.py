@@ -21,11 +21,9 @@ def linked_customer_groups(obligations: DataFrame, phones: DataFrame) -> DataFra
 
     Landlines link nobody: they have no area code, so strangers can share one.
     """
-    customers = by_customer(
-        union_all(
-            [obligations.select("identificacion", "saldo_capital_mes"), phones.select("identificacion")]
-        )
-    ).agg(total("saldo_capital_mes").alias("balance"))
+    debts = obligations.select("identificacion", "saldo_capital_mes")
+    everyone = union_all([debts, phones.select("identificacion")])
+    customers = by_customer(everyone).agg(total("saldo_capital_mes").alias("balance"))
     roots = component_roots(shared_mobile_links(phones)).toDF("identificacion", "group_id")
     members = checkpoint(
         customers.join(roots, "identificacion", "left").withColumn(
@@ -82,7 +80,8 @@ def _tighten(links: DataFrame) -> DataFrame:
     )
 
     # Small star: keep a node's link to its smallest parent, and hang its other parents under that.
-    rewired = lookup(moved, _smallest_parents(moved), ["node"], spread_by="parent", key_source=links)
+    kept = _smallest_parents(moved)
+    rewired = lookup(moved, kept, ["node"], spread_by="parent", key_source=links)
     child = F.when(parent == smallest, node).otherwise(parent)
     return rewired.select(child.alias("node"), smallest.alias("parent")).distinct()
 

@@ -32,7 +32,7 @@ def range_slices(frame: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def one_slice_per_task(sliced: DataFrame) -> DataFrame:
-    """Prepare for a window by ``SLICE``, whose own hashing would pile several slices on one task."""
+    """Prepare for a window by ``SLICE``, whose own hashing would pile slices on one task."""
     return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
 
 

@@ -12,7 +12,8 @@ from duebook.functions.keys import as_key
 from duebook.functions.numbers import total
 from duebook.functions.phones import LANDLINE, MOBILE, phone_digits, phone_type
 from duebook.functions.text import null_if_missing
-from duebook.operators.frames import compute_once, quoted
+from duebook.operators.frames import compute_once
+from duebook.operators.ordering import with_running
 
 # The column that lists a customer's numbers of each type.
 LIST_COLUMNS = {MOBILE: "celulares", LANDLINE: "fijos"}
@@ -23,15 +24,14 @@ def classify_phones(raw: DataFrame) -> DataFrame:
 
     The number may come in ``telefono_1`` or ``telefono``, and leaves in ``telefono``.
     """
-    named = raw.withColumnRenamed("telefono_1", "telefono")
-    typed = F.col("telefono").cast("string")
-    return compute_once(named, telefono_limpio=phone_digits(typed)).withColumns(
+    keyed = raw.withColumnRenamed("telefono_1", "telefono").withColumns(
         {
             "identificacion": as_key(F.col("identificacion").cast("string")),
-            "telefono": null_if_missing(typed),
-            "tipo_telefono": phone_type(F.col("telefono_limpio")),
+            "telefono": null_if_missing(F.col("telefono").cast("string")),
         }
     )
+    digits = compute_once(keyed, telefono_limpio=phone_digits(F.col("telefono")))
+    return digits.withColumn("tipo_telefono", phone_type(F.col("telefono_limpio")))
 
 
 def clean_phones(raw: DataFrame) -> DataFrame:
@@ -45,24 +45,33 @@ def contact_lists(phones: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     A number appears once per row that reported it. Copies are counted before the shuffle, so only
     a customer's distinct numbers are gathered, and those are the contents of one result row.
     """
-    customer = [*scope, "identificacion"]
-    numbers = (
-        phones.where(F.col("identificacion").isNotNull())
-        .groupBy(*customer, "tipo_telefono", "telefono_limpio")
-        .agg(F.count("*").alias("copies"))
-    )
     copies = F.array_join(F.array_repeat("telefono_limpio", F.col("copies").cast("int")), ",")
     lists, counts = [], []
     for kind, name in LIST_COLUMNS.items():
         joined = F.array_join(F.sort_array(F.collect_list(_if_type(kind, copies))), ",")
         lists.append(F.nullif(joined, F.lit("")).alias(name))
         counts.append(total(_if_type(kind, F.col("copies"))).alias(f"num_{name}"))
-    return numbers.groupBy(customer).agg(*lists, *counts)
+    return _distinct_numbers(phones, scope).groupBy(*scope, "identificacion").agg(*lists, *counts)
 
 
-def contact_table(contacts: DataFrame) -> DataFrame:
-    """``contact_lists`` in the form that diallers take: the customer and one column per number."""
-    return spread_slots(contacts.select("identificacion", *LIST_COLUMNS.values()))
+def number_phones(phones: DataFrame) -> DataFrame:
+    """The contact table in long form: one row per reported number, with its slot and slot name.
+
+    Unlike the wide form, this never brings all of a customer's numbers into one row or one task.
+    """
+    numbers = with_running(
+        _distinct_numbers(phones),
+        "last_slot",
+        F.sum,
+        "copies",
+        partition_by=["identificacion", "tipo_telefono"],
+        order_by=["telefono_limpio"],
+    )
+    slots = F.sequence(F.col("last_slot") - F.col("copies") + 1, "last_slot")
+    prefix = F.coalesce(*(_if_type(kind, F.lit(kind.lower())) for kind in LIST_COLUMNS))
+    return numbers.select(
+        "identificacion", "tipo_telefono", "telefono_limpio", F.explode(slots).alias("slot")
+    ).withColumn("slot_name", F.concat_ws("_", prefix, "slot"))
 
 
 def preferred_phones(phones: DataFrame) -> DataFrame:
@@ -75,22 +84,20 @@ def preferred_phones(phones: DataFrame) -> DataFrame:
     )
 
 
-def spread_slots(frame: DataFrame) -> DataFrame:
-    """Replace the two phone lists by ``celular_1..n`` and ``fijo_1..m``, sorted as text.
+def slot_names(frame: DataFrame) -> dict[str, list[str]]:
+    """For each phone list, the columns that its longest value needs, sorted as text.
 
-    There are as many slots as the longest list needs; finding that out reads ``frame`` once.
+    They are ``celular_1..n`` and ``fijo_1..m``; there is no limit. This reads ``frame`` once.
     """
-    listed = frame.withColumns({name: F.split(name, ",") for name in LIST_COLUMNS.values()})
-    widths = listed.agg(*(F.max(F.array_size(name)) for name in LIST_COLUMNS.values())).first()
-    columns = {name: [quoted(name)] for name in frame.columns}
-    for (kind, name), width in zip(LIST_COLUMNS.items(), widths, strict=True):
-        slots = sorted(range(1, (width or 0) + 1), key=str)
-        columns[name] = [f"get({name}, {slot - 1}) AS {kind.lower()}_{slot}" for slot in slots]
-    return listed.selectExpr(*(column for group in columns.values() for column in group))
+    sizes = (F.max(F.array_size(F.split(name, ","))) for name in LIST_COLUMNS.values())
+    return {
+        name: sorted(f"{kind.lower()}_{slot + 1}" for slot in range(longest or 0))
+        for (kind, name), longest in zip(LIST_COLUMNS.items(), frame.agg(*sizes).first())
+    }
 
 
 def fold_slots(frame: DataFrame) -> DataFrame:
-    """Undo ``spread_slots``: replace the slot columns by the two lists, as the last columns."""
+    """Replace the slot columns of an export by the two phone lists, as the last columns."""
     lists, all_slots = {}, []
     for kind, name in LIST_COLUMNS.items():
         slots = [column for column in frame.columns if re.fullmatch(rf"{kind.lower()}_\d+", column)]
@@ -100,5 +107,13 @@ def fold_slots(frame: DataFrame) -> DataFrame:
     return frame.withColumns(lists).drop(*all_slots)
 
 
+def _distinct_numbers(phones: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return (
+        phones.where(F.col("identificacion").isNotNull())
+        .groupBy(*scope, "identificacion", "tipo_telefono", "telefono_limpio")
+        .agg(F.count("*").alias("copies"))
+    )
+
+
 def _if_type(kind: str, value: Column) -> Column:
     return F.when(F.col("tipo_telefono") == kind, value)

@@ -92,5 +92,5 @@ def business_columns(portfolio: DataFrame) -> DataFrame:
 
 
 def preview_rows(frame: DataFrame, rows: int = 5) -> DataFrame:
-    """The first rows by ``row_id``. Each task keeps only its own first few, so nothing is sorted."""
+    """The first rows by ``row_id``. Each task keeps only its first few, so nothing is sorted."""
     return frame.orderBy("row_id").limit(rows)

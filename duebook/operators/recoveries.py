@@ -18,6 +18,7 @@ from duebook.operators.joins import lookup
 from duebook.operators.obligations import having_account
 from duebook.operators.ordering import with_running
 from duebook.operators.payments import payment_measures
+from duebook.sources.storage import checkpoint
 
 # Multiplying a positive double by this gives the double before it, dividing the one after it.
 _JUST_UNDER_ONE = math.nextafter(1.0, 0.0)
@@ -94,9 +95,11 @@ def collections_by_band_as_of(approved: DataFrame, cuts: DataFrame) -> DataFrame
 
 def vintage_recovery(approved: DataFrame, cuts: DataFrame) -> DataFrame:
     """How much of each monthly intake's starting balance came back, by months since the intake."""
-    intakes = cuts.groupBy("cuenta").agg(
-        F.min("fecha_corte").alias("vintage"),
-        F.min_by("saldo_capital_mes", "fecha_corte").alias("balance"),
+    intakes = checkpoint(
+        cuts.groupBy("cuenta").agg(
+            F.min("fecha_corte").alias("vintage"),
+            F.min_by("saldo_capital_mes", "fecha_corte").alias("balance"),
+        )
     )
     vintages = intakes.groupBy("vintage").agg(
         F.count("*").alias("vintage_accounts"), total("balance").alias("starting_balance")

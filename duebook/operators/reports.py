@@ -14,6 +14,7 @@ from duebook.operators.obligations import with_product_family
 from duebook.operators.ordering import with_rank, with_tile
 from duebook.operators.payments import is_paid
 from duebook.operators.phones import classify_phones, preferred_phones
+from duebook.sources.storage import checkpoint
 
 
 def aging_report(portfolio: DataFrame) -> DataFrame:
@@ -71,14 +72,20 @@ def contact_coverage(customers: DataFrame, raw_phones: DataFrame) -> DataFrame:
     )
 
 
-def top_debtors_by_band(customers: DataFrame, phones: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` customers with the largest balance in each band, with a number to call."""
-    # Spark applies the limit before the shuffle as well (for k below the setting
-    # spark.sql.optimizer.windowGroupLimitThreshold), so a task passes on k rows per band at most.
+def largest_debtors(customers: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` customers with the largest balance in each band, numbered by ``band_rank``.
+
+    Spark applies the limit before the shuffle too, so no task passes on more than ``k`` rows per
+    band. That holds for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    """
     in_band = Window.partitionBy("rango_mora_cliente").orderBy(*_largest_balance_first())
-    top = customers.withColumn("band_rank", F.row_number().over(in_band)).where(
-        F.col("band_rank") <= k
-    )
+    ranked = customers.withColumn("band_rank", F.row_number().over(in_band))
+    return ranked.where(F.col("band_rank") <= k)
+
+
+def top_debtors_by_band(customers: DataFrame, phones: DataFrame, k: int = 100) -> DataFrame:
+    """The ``largest_debtors``, each with a number to call if there is one."""
+    top = checkpoint(largest_debtors(customers, k))
     # At most k rows per band: small enough to pick these customers' phones out during the scan.
     their_phones = phones.join(F.broadcast(top), "identificacion", "left_semi")
     return top.join(preferred_phones(their_phones), "identificacion", "left").select(

@@ -30,8 +30,8 @@ def feature_quantiles(
         values.groupBy("product_family", "feature")
         .agg(F.count("value").alias("value_count"), estimates.alias("estimate"))
         .withColumn("pct", F.lit(list(percentiles)))
-        .select("product_family", "feature", "value_count", F.inline(F.arrays_zip("pct", "estimate")))
-        .select("product_family", "feature", "pct", "value_count", "estimate")
+        .withColumn("quantile", F.explode(F.arrays_zip("pct", "estimate")))
+        .select("product_family", "feature", "quantile.pct", "value_count", "quantile.estimate")
     )
 
 

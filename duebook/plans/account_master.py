@@ -25,11 +25,11 @@ def master_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 def start_master(table: VersionedTable, history: DataFrame) -> None:
     """Write the master from the raw earlier cuts, each account with its latest values."""
-    latest = (F.max_by(name, "fecha_corte").alias(name) for name in ACCOUNT_VALUES)
-    accounts = (
-        account_cuts(clean_obligations(history))
-        .groupBy("cuenta")
-        .agg(*latest, F.min("fecha_corte").alias("first_cut"), F.max("fecha_corte").alias("last_cut"))
+    cuts = account_cuts(clean_obligations(history))
+    accounts = cuts.groupBy("cuenta").agg(
+        *(F.max_by(name, "fecha_corte").alias(name) for name in ACCOUNT_VALUES),
+        F.min("fecha_corte").alias("first_cut"),
+        F.max("fecha_corte").alias("last_cut"),
     )
     table.replace(_START, accounts)
 

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from duebook.functions.numbers import total
 from duebook.models.features import OBLIGATION_PAYS, is_complete
 from duebook.operators.payments import is_paid
-from duebook.operators.phones import LIST_COLUMNS
 from duebook.operators.portfolio import enrich_portfolio
 from duebook.plans.etl import ExportError, check_row_count, publish_portfolio, read_extracts
 from duebook.plans.training import read_result, run_training
-from duebook.sources.exports import export_path, read_portfolio
+from duebook.sources.exports import export_path, read_export
 from duebook.sources.storage import checkpoint, is_finished, latest_run_folder, new_run_folder
 
 log = logging.getLogger(__name__)
@@ -36,7 +35,7 @@ def run_month(
     if latest_run_folder(spark, controls_dir) is None:
         extracts = read_extracts(spark, input_dir, multiline=multiline)
         publish_portfolio(enrich_portfolio(*extracts), output_dir)
-        controls = checkpoint(export_controls(read_portfolio(spark, output_dir, "pipe")))
+        controls = checkpoint(export_controls(read_export(spark, export)))
         check_row_count("pipe", controls.first().obligation_rows, extracts.obligations.count())
         controls.write.parquet(new_run_folder(controls_dir))
     else:
@@ -53,12 +52,13 @@ def run_month(
     return _with_model_figures(controls, read_result(spark, model_dir, "test_summary"))
 
 
-def export_controls(portfolio: DataFrame) -> DataFrame:
+def export_controls(export: DataFrame) -> DataFrame:
     """One row of figures by which an export can be reconciled with its sources."""
-    return portfolio.agg(
+    first_slots = [name for name in ("celular_1", "fijo_1") if name in export.columns]
+    return export.agg(
         F.count("*").alias("obligation_rows"),
         F.count_if(is_paid()).alias("paid_rows"),
-        F.count(F.coalesce(*LIST_COLUMNS.values())).alias("rows_with_phone"),
+        F.count(F.coalesce(*first_slots, F.lit(None))).alias("rows_with_phone"),
         F.count_if(is_complete(OBLIGATION_PAYS.features)).alias("complete_rows"),
         total("total_pagos").alias("total_pagos"),
     )

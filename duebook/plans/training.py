@@ -67,7 +67,9 @@ def score_export(spark: SparkSession, export: str, model_dir: str) -> DataFrame:
 
 
 def _store_run(spark: SparkSession, tables: dict[str, DataFrame], run: str) -> None:
-    writes = (partial(rows.write.parquet, posixpath.join(run, name)) for name, rows in tables.items())
-    run_together(spark, *writes)
+    def write(name: str) -> None:
+        tables[name].write.parquet(posixpath.join(run, name))
+
+    run_together(spark, *(partial(write, name) for name in tables))
     mark_finished(spark, run)
     log.info("Model and evaluation written to %s", run)

@@ -2,5 +2,5 @@
 
 Every public function of the modules here takes ``(spark, data_dir)`` and returns a DataFrame with
 money as doubles. A query that stores something does so in a fresh folder under
-``spark.checkpoint.dir``; call the job in ``duebook.plans`` or ``duebook.streaming`` to choose where.
+``spark.checkpoint.dir``. To choose the place, use ``duebook.plans`` or ``duebook.streaming``.
 """

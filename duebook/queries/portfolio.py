@@ -8,7 +8,7 @@ from duebook.operators import obligations, payments, phones, portfolio
 from duebook.operators.frames import as_doubles
 from duebook.plans.etl import verified_exports
 from duebook.queries.book import Book
-from duebook.sources.exports import write_exports
+from duebook.sources.exports import write_contacts, write_exports
 from duebook.sources.storage import checkpoint, scratch_folder
 
 
@@ -62,17 +62,27 @@ def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(Book(spark, data_dir).customers)
 
 
+def classify_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported number with its digits and type, so that invalid ones can be followed up."""
+    classified = phones.classify_phones(Book(spark, data_dir).raw("phones"))
+    return classified.select("identificacion", "telefono", "telefono_limpio", "tipo_telefono")
+
+
 def clean_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid phone numbers, reduced to digits and classed as mobile or landline."""
     valid = Book(spark, data_dir).phones
     return valid.select("identificacion", "telefono", "telefono_limpio", "tipo_telefono")
 
 
+def number_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid number of every customer with the slot that it takes in the contact table."""
+    return phones.number_phones(Book(spark, data_dir).phones)
+
+
 def phones_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the contact table, with a column per phone slot, and return it folded into lists."""
-    book = Book(spark, data_dir)
-    contacts = checkpoint(phones.contact_lists(book.phones))
-    book.store(phones.contact_table(contacts), "contacts")
+    """Export the contact table, with a column per phone slot, and return it folded into lists."""
+    contacts = checkpoint(phones.contact_lists(Book(spark, data_dir).phones))
+    write_contacts(contacts, scratch_folder(spark, "contacts"))
     return contacts
 
 

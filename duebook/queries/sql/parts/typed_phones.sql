@@ -3,6 +3,6 @@ SELECT *,
             WHEN regexp_full_match(telefono_limpio, '[1-5][0-9]{6}') THEN 'FIJO' END AS tipo_telefono
 FROM (
   SELECT * REPLACE ({key:identificacion} AS identificacion), {text:telefono_1} AS telefono,
-         regexp_replace(telefono_1, '[^0-9]', '', 'g') AS telefono_limpio
+         nullif(regexp_replace(telefono, '[^0-9]', '', 'g'), '') AS telefono_limpio
   FROM phones
 )

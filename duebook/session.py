@@ -53,9 +53,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether Spark, without running anything, deems the rows small enough for a single task."""
+    """Whether the rows would be no burden for a single task, judged without running anything.
+
+    Spark estimates from file sizes, and repeated values compress well, so the estimate must stay
+    under a tenth of what the session is willing to broadcast.
+    """
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return 10 * int(estimate) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

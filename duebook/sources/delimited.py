@@ -1,4 +1,4 @@
-"""The CSV dialect shared by extracts and exports: a header, doubled quotes and empty nulls."""
+"""Reading the CSV dialect of extracts and exports: a header, doubled quotes and empty nulls."""
 
 from __future__ import annotations
 
@@ -47,18 +47,3 @@ def reader_options(header: Header, separator: str, encoding: str) -> dict[str, s
         "charToEscapeQuoteEscaping": '"',
         "maxColumns": max(_SPARK_MAX_COLUMNS, 2 * len(header.titles)),
     }
-
-
-def writer_options(separator: str, encoding: str) -> dict[str, str | bool]:
-    """Options under which Spark's CSV writer keeps every character and heads every part."""
-    return {
-        "sep": separator,
-        "encoding": encoding,
-        "header": True,
-        "lineSep": "\n",
-        "escape": '"',
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    }

@@ -1,18 +1,26 @@
-"""The enriched portfolio as delimited UTF-8 text, for consumers outside Spark."""
+"""The enriched portfolio and the contact table as delimited UTF-8 text, for use outside Spark.
+
+An export is a folder of parts that each start with the header. It has a column per phone slot, the
+dot as decimal mark, empty fields for nulls, and doubled quotes inside quoted text.
+"""
 
 from __future__ import annotations
 
+import csv
+import io
 import posixpath
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.numbers import AMOUNT_TYPE, TOTAL_TYPE
-from duebook.operators.frames import map_decimals, quoted
-from duebook.operators.phones import fold_slots, spread_slots
+from duebook.operators.frames import compute_once, literal_table, quoted
+from duebook.operators.phones import fold_slots, slot_names
 from duebook.session import run_together
-from duebook.sources.delimited import read_header, reader_options, writer_options
+from duebook.sources.delimited import read_header, reader_options
 
 EXPORT_ENCODING = "UTF-8"
 SEPARATORS = {"comma": ",", "pipe": "|"}
@@ -27,6 +35,8 @@ _NUMERIC_COLUMNS = {
     "num_pagos": "bigint",
     "saldo_total_cliente": TOTAL_TYPE,
 }
+# The low bits of monotonically_increasing_id count the rows of a partition.
+_PLACE_IN_PARTITION = (1 << 33) - 1
 
 
 def export_path(output_dir: str, export_format: str) -> str:
@@ -35,21 +45,24 @@ def export_path(output_dir: str, export_format: str) -> str:
 
 
 def write_exports(
-    portfolio: DataFrame, output_dir: str, formats: tuple[str, ...] = tuple(SEPARATORS)
+    portfolio: DataFrame, output_dir: str, formats: Sequence[str] = tuple(SEPARATORS)
 ) -> None:
-    """Overwrite the exports, with a column per phone slot and the dot as decimal mark.
-
-    The portfolio is read once to count the slots and once per format, so checkpoint it first.
-    """
-    rows = spread_slots(map_decimals(portfolio, _shortest_text))
+    """Overwrite the exports of a portfolio. It is read several times, so checkpoint it first."""
+    slots = slot_names(portfolio)
 
     def write(export_format: str) -> None:
-        writer = rows.write.options(**writer_options(SEPARATORS[export_format], EXPORT_ENCODING))
-        writer.csv(export_path(output_dir, export_format), mode="overwrite")
+        writer = _line_writer(portfolio, slots, SEPARATORS[export_format])
+        writer.mode("overwrite").text(export_path(output_dir, export_format))
 
     run_together(portfolio.sparkSession, *(partial(write, name) for name in formats))
 
 
+def write_contacts(contacts: DataFrame, path: str) -> None:
+    """Write checkpointed ``contact_lists`` to a new folder, comma-separated, for a dialler."""
+    slots = slot_names(contacts)
+    _line_writer(contacts.select("identificacion", *slots), slots, SEPARATORS["comma"]).text(path)
+
+
 def read_export(spark: SparkSession, path: str, export_format: str = "pipe") -> DataFrame:
     """Read an export with explicit types, leaving the phones in their slot columns."""
     separator = SEPARATORS[export_format]
@@ -67,6 +80,55 @@ def read_portfolio(spark: SparkSession, output_dir: str, export_format: str = "p
     return fold_slots(read_export(spark, export_path(output_dir, export_format), export_format))
 
 
-def _shortest_text(decimal: Column) -> Column:
+def _line_writer(
+    frame: DataFrame, slots: Mapping[str, list[str]], separator: str
+) -> DataFrameWriter:
+    """Render each row as one line of text.
+
+    Spark's CSV writer would need a column per slot, and a single customer with thousands of numbers
+    would then make its generated code too large to run well. Here each list stays one expression.
+    """
+
+    def field(name: str, data_type: str) -> Column:
+        value = F.col(quoted(name))
+        if name in slots:
+            return _slot_fields(value, len(slots[name]), separator)
+        text = _decimal_field(value) if "decimal" in data_type else _text_field(value, separator)
+        return F.coalesce(text, F.lit(""))
+
+    titles = {name: slots.get(name, [name]) for name in frame.columns}
+    header = _header_line([title for group in titles.values() for title in group], separator)
+    if not any(slots.values()) and frame.isEmpty():
+        return literal_table(frame.sparkSession, [(header,)], "value string").write
+
+    line = F.concat_ws(separator, *(field(*column) for column in frame.dtypes if titles[column[0]]))
+    opens_part = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
+    lines = compute_once(frame, **{name: F.split(name, ",") for name in slots}).select(
+        F.concat_ws("\n", F.when(opens_part, header), line)
+    )
+    return lines.write.option("maxRecordsPerFile", 0)
+
+
+def _header_line(titles: Sequence[str], separator: str) -> str:
+    line = io.StringIO()
+    csv.writer(line, delimiter=separator, lineterminator="").writerow(titles)
+    return line.getvalue()
+
+
+def _slot_fields(numbers: Column, slots: int, separator: str) -> Column:
+    in_text_order = F.sort_array(F.sequence(F.lit(1), F.lit(slots)).cast("array<string>"))
+    filled = F.transform(in_text_order.cast("array<int>"), lambda slot: F.get(numbers, slot - 1))
+    return F.array_join(filled, separator, null_replacement="")
+
+
+def _decimal_field(decimal: Column) -> Column:
     six_places = decimal.cast(TOTAL_TYPE).cast("string")
     return F.rtrim(F.rtrim(six_places, F.lit("0")), F.lit("."))
+
+
+def _text_field(value: Column, separator: str) -> Column:
+    text = value.cast("string")
+    needs_quotes = reduce(or_, (text.contains(mark) for mark in (separator, '"', "\n", "\r")))
+    quote = F.lit('"')
+    in_quotes = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when(needs_quotes, in_quotes).otherwise(text)

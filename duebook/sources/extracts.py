@@ -41,13 +41,21 @@ def read_extract(
 
 
 def stream_extracts(
-    spark: SparkSession, folder: str, layout: Layout, files_per_batch: int = 10_000
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    files_per_batch: int = 10_000,
+    line_end: str = "\n",
 ) -> DataFrame:
-    """Read the extracts arriving in a folder, which have the columns of the raw table in order."""
+    """Read the extracts arriving in a folder.
+
+    Their header must list the columns of the raw table in order; any other stops the stream.
+    """
     schema = StructType.fromDDL(SCHEMAS[layout.kind])
+    header = Header(schema.names, line_end)
     return (
         spark.readStream.schema(schema)
-        .options(**reader_options(Header(schema.names), layout.separator, EXTRACT_ENCODING))
+        .options(**reader_options(header, layout.separator, EXTRACT_ENCODING))
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(folder)
     )

@@ -20,9 +20,9 @@ ChangeRule = Callable[[DataFrame, DataFrame | None], DataFrame]
 class LiveTable:
     """A stream and the way in which its batches change a table with the given ``keys``.
 
-    Without a ``rule``, the rows of a batch are upserted as they are. The folder given to the methods
-    holds the table and the stream's progress. After a stop, Spark replays the unfinished batch under
-    its old number, and the table, which names its versions by that number, takes it only once.
+    Without a ``rule``, the rows of a batch are upserted as they are. The folder that the methods
+    take holds the table and the stream's progress. After a stop, Spark replays the unfinished batch
+    under its old number. The table names its versions by that number, and so takes it only once.
     """
 
     stream: DataFrame

@@ -67,7 +67,7 @@ def live_compliance(payments: DataFrame, obligations: DataFrame) -> LiveTable:
 
 
 def live_hourly_collections(payments: DataFrame, late_after: timedelta = LATE_AFTER) -> LiveTable:
-    """Traffic by channel and hour of payment. A late notice corrects the hour that it belongs to."""
+    """Traffic by channel and hour of payment. A late notice corrects its own hour."""
     is_late = F.col("recibido_en") - F.col("fecha_pago") > F.lit(late_after)
     hours = (
         clean_payments(payments)

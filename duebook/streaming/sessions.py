@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.numbers import TOTAL_TYPE
 from duebook.operators.frames import union_all
-from duebook.operators.payments import clean_payments
+from duebook.operators.payments import APPROVED, clean_payments, has_status
 from duebook.sources.versioned import DELETED
 from duebook.streaming.live_table import LiveTable
 from duebook.streaming.payments import notice_measures
@@ -26,7 +26,8 @@ _KEYS = ["cuenta", "first_attempt"]
 
 def live_sessions(payments: DataFrame, gap: timedelta = SESSION_GAP) -> LiveTable:
     """One row per run of an account's attempts that are at most ``gap`` apart."""
-    attempts = clean_payments(payments).select("cuenta", "fecha_pago", "estado_pago", "pagos")
+    amount = F.when(has_status(APPROVED), F.col("pagos")).alias("pagos")
+    attempts = clean_payments(payments).select("cuenta", "fecha_pago", "estado_pago", amount)
     placed = attempts.dropna(subset=["cuenta", "fecha_pago"])
     return LiveTable(placed, _KEYS, partial(_session_changes, gap=gap))
 

@@ -36,7 +36,7 @@ _NOTES = [' dice "ya", pagó|½\t\\', "línea 1\nlínea 2\r\nfin\r", '"', "  ",
 _STATUSES = [*["APROBADO"] * 6, "RECHAZADO", "RECHAZADO", "PENDIENTE", "REVERSADO", "APROBADO "]
 _BAD_PHONES = ["7601234567", "6123456", "+57 700 111 0001", "sin dato", "123", "12\n34|5"]
 # Two cuts share a month, and the clocks change on 9 March in some zones.
-CUTS = [date(2025, 1, 31), date(2025, 2, 28), date(2025, 3, 9), date(2025, 3, 31), date(2025, 5, 31)]
+CUTS = [date(2025, month, day) for month, day in [(1, 31), (2, 28), (3, 9), (3, 31), (5, 31)]]
 
 
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
@@ -74,7 +74,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     return {
         "obligations": [{"row_id": 300 - 3 * n, **maker.obligation()} for n in range(200)],
         "obligation_history": [
-            {"row_id": n, "fecha_corte": maker.choice(CUTS), **maker.obligation()} for n in range(700)
+            {"row_id": n, "fecha_corte": maker.choice(CUTS), **maker.obligation()}
+            for n in range(700)
         ],
         "payments": payments + payments[:40],
         "phones": phones + phones[:10],
@@ -135,7 +136,8 @@ class _OddRows(random.Random):
 
     def deliveries(self) -> list[dict]:
         makers = {"obligations": self.obligation, "payments": self.payment, "phones": self.phone}
-        lines = [(99, "notes", "a\tb"), (99, "notes", "1\t2"), (99, "phones", ""), (99, "phones", "1")]
+        lines = [(99, "notes", "a\tb"), (99, "notes", "1\t2")]
+        lines += [(99, "phones", ""), (99, "phones", "1")]
         for delivery in range(12):
             for layout in LAYOUTS:
                 names = ["telefono_1" if name == "telefono" else name for name in layout.columns]

@@ -29,9 +29,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result.collect(), expected.fetchall(), data_dir)
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], note: str = "") -> None:
+def assert_same_rows(
+    actual: Iterable[Sequence], expected: Iterable[Sequence], note: str = ""
+) -> None:
     """The rows must be equal in any order, floating-point values up to rounding."""
-    actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)
+    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{note}: {len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         same = all(_same_value(*pair) for pair in zip(got, wanted, strict=True))

@@ -18,7 +18,8 @@ from tests.support import assert_same_rows
 
 FILES = {
     "1/EVOLUCION.txt": (
-        "Obligacion\tIDENTIFICACION\tSaldo Capital Mes\tPago Minimo\tDias Mora\tEstado Cliente\tZona\n"
+        "Obligacion\tIDENTIFICACION\tSaldo Capital Mes\tPago Minimo\t"
+        "Dias Mora\tEstado Cliente\tZona\n"
         "CX-05\t09\t$ 1.500,5\t100\t0\t1\tsur\n"
         "\n"
         "TC 6\t9\n"

@@ -3,16 +3,22 @@
 import csv
 import logging
 import random
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from duebook.operators.phones import clean_phones, contact_lists, contact_table, fold_slots
+from duebook.operators.phones import clean_phones, contact_lists, fold_slots
 from duebook.operators.portfolio import enrich_portfolio
 from duebook.plans.etl import ExportError, run_etl, verified_exports
-from duebook.sources.exports import SEPARATORS, export_path, read_portfolio, write_exports
+from duebook.sources.exports import (
+    SEPARATORS,
+    export_path,
+    read_export,
+    read_portfolio,
+    write_contacts,
+    write_exports,
+)
 from duebook.sources.extracts import read_extract
 from duebook.sources.layouts import OBLIGATIONS, PAYMENTS, PHONES, HeaderError
 from duebook.sources.storage import checkpoint
@@ -84,7 +90,7 @@ def write_lines(folder, layout, lines, line_end="\n"):
 def exported_records(output_dir, export_format):
     """The header and rows of an export, as a consumer without Spark reads them."""
     headers, rows = set(), []
-    for part in Path(export_path(str(output_dir), export_format)).glob("*.csv"):
+    for part in Path(export_path(str(output_dir), export_format)).glob("[!._]*"):
         with part.open(encoding="utf-8", newline="") as lines:
             header, *records = csv.reader(lines, delimiter=SEPARATORS[export_format], strict=True)
         headers.add(tuple(header))
@@ -136,7 +142,7 @@ def test_short_lines_are_padded_and_long_lines_stop_the_job(spark, tmp_path, mul
 
     rows = read('007;1.500\n\nÑ;"a;""b";x\n').collect()
     assert_same_rows(rows, [("007", "1.500", None), ("Ñ", 'a|"b', "x")])
-    with pytest.raises(PySparkException, match="too many fields in the payments line with cuenta 8"):
+    with pytest.raises(PySparkException, match="too many fields .* payments line with cuenta 8"):
         read('7;1;APROBADO\n8;1;500;"APROBADO"\n').count()
 
 
@@ -158,7 +164,8 @@ def test_an_obligation_column_is_never_silently_overwritten(spark):
 def test_exports_keep_every_character_of_any_text(spark, tmp_path):
     draw = random.Random(3)
     marks = "\"\"\\\n\r\0 \t|,#'é\x85\x1a"
-    notes = ["".join(draw.choices(marks, k=draw.randint(1, 6))) for _ in range(3000)] + [marks * 3000]
+    notes = ["".join(draw.choices(marks, k=draw.randint(1, 6))) for _ in range(3000)]
+    notes.append(marks * 3000)
     obligations = [{"row_id": n, "observacion": note} for n, note in enumerate(notes)]
     portfolio = checkpoint(
         enrich_portfolio(
@@ -178,11 +185,13 @@ def test_exports_keep_every_character_of_any_text(spark, tmp_path):
         verified_exports(spark, str(tmp_path), len(notes) + 1)
 
 
-def test_the_contact_table_has_a_slot_for_every_number(spark):
+def test_the_contact_table_has_a_slot_for_every_number(spread_spark, tmp_path):
     mobiles = [f"70000000{n:02}" for n in (*range(10), 9)]
     rows = [{"identificacion": "01", "telefono_1": number} for number in reversed(mobiles)]
     rows += [{"identificacion": "2", "telefono_1": "1234567"}, {"telefono_1": "1234567"}]
-    wide = contact_table(contact_lists(clean_phones(raw_frame(spark, "phones", rows))))
+    contacts = checkpoint(contact_lists(clean_phones(raw_frame(spread_spark, "phones", rows))))
+    write_contacts(contacts, str(tmp_path / "contacts"))
+    wide = read_export(spread_spark, str(tmp_path / "contacts"), "comma")
 
     slots = [f"celular_{n}" for n in range(1, 12)]
     assert wide.columns == ["identificacion", *sorted(slots), "fijo_1"]

@@ -60,9 +60,11 @@ def test_amounts_are_read_with_a_decimal_comma(check):
 
 
 def test_unreadable_amounts_are_null(check):
-    malformed = ["1,2,3", "30d", "$", ",", "inf", "1e", "e5", "--1", "$\xa05", "\x015", "5\x00", "1\t2"]
+    malformed = ["1,2,3", "30d", "$", ",", "inf", "1e", "e5", "--1"]
+    stray_marks = ["$\xa05", "\x015", "5\x00", "1\t2"]
     too_large = ["1" + "0" * 18, "9" * 18 + ",9999995", "1e9999999999"]
-    check(parse_amount, dict.fromkeys([*malformed, *too_large, *MISSING_MARKERS, None]))
+    check(parse_amount, dict.fromkeys([*malformed, *stray_marks, *too_large]))
+    check(parse_amount, dict.fromkeys([*MISSING_MARKERS, None]))
 
 
 @in_few_batches

@@ -20,7 +20,8 @@ TOY = Task(("id",), ("x", "constant"), "paid")
 
 def toy_rows(spark, rows, positives):
     paid = (F.col("id") < positives).cast("int")
-    return spark.range(rows).withColumns({"x": F.col("id") % 7, "constant": F.lit(0.1), "paid": paid})
+    columns = {"x": F.col("id") % 7, "constant": F.lit(0.1), "paid": paid}
+    return spark.range(rows).withColumns(columns)
 
 
 def with_features(result, data_dir):
@@ -92,7 +93,8 @@ def test_separable_classes_and_a_constant_feature_still_have_an_optimum(spark):
     rows = toy_rows(spark, 40, 6).withColumn("x", F.col("id"))
     model = fit_logistic(rows, TOY)
     exact = NewtonLogistic(rows.toPandas(), TOY.features, TOY.label)
-    np.testing.assert_allclose([*model.coefficients.values(), model.intercept], exact.terms, atol=1e-6)
+    terms = [*model.coefficients.values(), model.intercept]
+    np.testing.assert_allclose(terms, exact.terms, atol=1e-6)
     assert LogisticModel.from_frame(model.to_frame(spark)) == model
 
 

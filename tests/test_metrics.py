@@ -56,7 +56,8 @@ def test_a_probability_on_a_threshold_does_not_pass_it(spark):
     on = [pct / 100 for pct in range(101)]
     above = [float(np.nextafter(p, 1)) for p in on]
     rows = [(0, p) for p in on] + [(1, p) for p in above]
-    table = metrics.threshold_table(literal_table(spark, rows, "paid int, probability double"), "paid")
+    scored = literal_table(spark, rows, "paid int, probability double")
+    table = metrics.threshold_table(scored, "paid")
     expected = [(pct, 101 - pct, 100 - pct, pct == 1) for pct in range(1, 100)]
     assert_same_rows(table.select("threshold_pct", "tp", "fp", "is_best").collect(), expected)
 

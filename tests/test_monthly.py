@@ -14,7 +14,9 @@ def stop(*arguments):
     raise InterruptedError
 
 
-def test_a_stopped_run_resumes_where_it_was(spark, odd_dir, odd_extracts, tmp_path, monkeypatch, caplog):
+def test_a_stopped_run_resumes_where_it_was(
+    spark, odd_dir, odd_extracts, tmp_path, monkeypatch, caplog
+):
     def run():
         return monthly.run_month(spark, odd_extracts, str(tmp_path)).first()
 
@@ -36,23 +38,24 @@ def test_a_stopped_run_resumes_where_it_was(spark, odd_dir, odd_extracts, tmp_pa
         FROM {portfolio} LEFT JOIN {contacts} USING (identificacion)
     """
     assert figures[:5] == run_sql(statement, odd_dir).fetchone()
-    for title in ("rows_set_aside", "Five rows", "Labels", "Confusion matrix", "Classification report"):
+    for title in ("rows_set_aside", "Five rows", "Labels", "Confusion matrix", "precision"):
         assert title in caplog.text
 
     models = str(tmp_path / "model")
     predictions = training.read_result(spark, models, "predictions")
     test = predictions.where("split_name = 'test'").toPandas()
-    cells = [len(test.query(f"target_pago == {y} and prediction == {p}")) for y in "01" for p in "01"]
+    cells = [sum((test.target_pago == y) & (test.prediction == p)) for y in (0, 1) for p in (0, 1)]
     sizes = (figures.complete_rows - len(test), len(test), test.target_pago.sum())
     assert figures[5:] == (*sizes, *cells, test.test_auc[0])
 
     rescored = training.score_export(spark, export_path(str(tmp_path), "pipe"), models)
     columns = ["row_id", "probability", "prediction"]
     assert rescored.count() == figures.obligation_rows
-    assert_same_rows(rescored.select(columns).dropna().collect(), predictions.select(columns).collect())
+    complete = rescored.select(columns).dropna()
+    assert_same_rows(complete.collect(), predictions.select(columns).collect())
 
 
-def test_no_model_is_trained_on_an_export_that_lost_rows(spark, odd_extracts, tmp_path, monkeypatch):
+def test_an_export_that_lost_rows_is_not_trained_on(spark, odd_extracts, tmp_path, monkeypatch):
     enrich = monthly.enrich_portfolio
     monkeypatch.setattr(monthly, "enrich_portfolio", lambda *raw: enrich(*raw).where("row_id != 0"))
     with pytest.raises(ExportError, match="199 rows for 200 obligations"):

@@ -13,14 +13,15 @@ def day(number):
 
 
 def payment(account, amount, number):
-    return {"cuenta": account, "pagos": amount, "estado_pago": "APROBADO", "fecha_pago": day(number)}
+    return dict(cuenta=account, pagos=amount, estado_pago="APROBADO", fecha_pago=day(number))
 
 
-def test_simultaneous_payments_count_together_and_a_later_fall_undoes_nothing(spread_spark, tmp_path):
+def test_simultaneous_payments_count_together_and_a_fall_undoes_nothing(spread_spark, tmp_path):
     minimums = {1: "10", 2: "100", 3: "99,999999", 4: "1000", 5: "0"}
-    obligations = [{"row_id": n, "obligacion": "TC 5", "pago_minimo": m} for n, m in minimums.items()]
+    obligations = [{"row_id": n, "obligacion": "5", "pago_minimo": m} for n, m in minimums.items()]
     amounts = [("900", 1), ("-880", 1), ("50", 2), ("30", 3), ("-100", 4)]
-    book = write_book(tmp_path, obligations=obligations, payments=[payment("5", *a) for a in amounts])
+    payments = [payment("5", amount, number) for amount, number in amounts]
+    book = write_book(tmp_path, obligations=obligations, payments=payments)
 
     assert sorted(reports.minimum_reached_at(spread_spark, book).collect()) == [
         (1, "5", day(1), day(1), day(1)),

@@ -12,7 +12,9 @@ from duebook.operators import joins
 from duebook.operators.frames import literal_table
 from duebook.operators.ordering import SLICE, range_slices, with_rank, with_running
 from duebook.operators.portfolio import enrich_portfolio
-from duebook.queries import portfolio, reports
+from duebook.operators.reports import largest_debtors
+from duebook.queries import portfolio
+from duebook.queries.book import Book
 from duebook.sources.storage import shared_folder
 from tests.support import assert_same_rows, executed_plan
 
@@ -23,7 +25,8 @@ def events(spread_spark):
     draw = random.Random(5)
     groups, values = ["hot"] * 8 + ["a", "z", None], [3, 3, 3, None, *range(-9, 9)]
     rows = [(draw.choice(groups), step, draw.choice(values)) for step in range(600)]
-    return literal_table(spread_spark, draw.sample(rows, len(rows)), "name string, step int, value int")
+    draw.shuffle(rows)
+    return literal_table(spread_spark, rows, "name string, step int, value int")
 
 
 @pytest.fixture
@@ -97,7 +100,7 @@ def test_payment_totals_read_only_approved_rows_and_three_columns(spark, sample_
 
 
 def test_top_debtors_are_cut_down_before_the_shuffle(spread_spark, odd_dir):
-    plan = executed_plan(reports.top_debtors_by_band(spread_spark, odd_dir))
+    plan = executed_plan(largest_debtors(Book(spread_spark, odd_dir).customers))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 

@@ -28,7 +28,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     groups = {key: group.value.to_numpy() for key, group in cells.groupby(["family", "variable"])}
 
     estimates = reports.approx_feature_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in estimates) == [(*k, pct) for k in groups for pct in PERCENTILES]
+    wanted = [(*group, pct) for group in groups for pct in PERCENTILES]
+    assert sorted(row[:3] for row in estimates) == wanted
     for family, feature, pct, value_count, estimate in estimates:
         values = groups[family, feature]
         assert value_count == len(values) and estimate in values
@@ -38,8 +39,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def test_distinct_payers_are_close_at_every_level(spark, data_dir):
     statement = """
-        SELECT ['MONTH_CHANNEL', 'MONTH', 'CHANNEL', 'ALL'][grouping(month, canal) + 1], month, canal,
-               count(*), count(DISTINCT cuenta)
+        SELECT ['MONTH_CHANNEL', 'MONTH', 'CHANNEL', 'ALL'][grouping(month, canal) + 1],
+               month, canal, count(*), count(DISTINCT cuenta)
         FROM (SELECT *, CAST(date_trunc('month', fecha_pago) AS DATE) AS month FROM {approved})
         WHERE cuenta IS NOT NULL AND pagos IS NOT NULL AND month IS NOT NULL
         GROUP BY CUBE (month, canal)

@@ -68,7 +68,7 @@ def test_the_master_is_carried_from_cut_to_cut(spark, tmp_path):
 
     def cut(name, balances):
         rows = [
-            {"row_id": n, "fecha_corte": january, "obligacion": account, "saldo_capital_mes": balance}
+            dict(row_id=n, fecha_corte=january, obligacion=account, saldo_capital_mes=balance)
             for n, (account, balance) in enumerate(balances.items())
         ]
         return raw_frame(spark, name, rows)
@@ -101,7 +101,8 @@ def test_the_master_is_carried_from_cut_to_cut(spark, tmp_path):
 
 
 def test_a_backfill_resumes_and_reruns_single_cuts(spark, odd_dir, tmp_path, monkeypatch):
-    tables = [Book(spark, odd_dir).raw(name) for name in ("obligation_history", "payments", "phones")]
+    book = Book(spark, odd_dir)
+    tables = [book.raw(name) for name in ("obligation_history", "payments", "phones")]
     mark_finished = backfill.mark_finished
 
     def run(**options):

@@ -26,7 +26,7 @@ def toy_table(rows):
     draw = np.random.default_rng(4)
     a, noise, c = draw.integers(0, 6, (3, rows)).astype(float)
     paid = ((a > 1) & (a + noise > 5)) ^ (draw.random(rows) < 0.1)
-    return pd.DataFrame({"id": range(rows), "a": a, "b": a + noise, "c": c, "paid": paid.astype(int)})
+    return pd.DataFrame(dict(id=range(rows), a=a, b=a + noise, c=c, paid=paid.astype(int)))
 
 
 def log_odds(probability):
@@ -70,8 +70,8 @@ def test_tree_contributions_equal_shapley_values_by_enumeration(spark):
 
     coalitions = ["".join(chosen) for size in range(4) for chosen in combinations(names, size)]
     blends = pd.concat(
-        table.assign(id=row.id, coalition=coalition, **{name: getattr(row, name) for name in coalition})
-        for row in table.itertuples()
+        table.assign(coalition=coalition, **{name: row[name] for name in ["id", *coalition]})
+        for row in table.to_dict("records")
         for coalition in coalitions
     )
     scored = model.with_probability(spark.createDataFrame(blends)).toPandas()
