@@ -62,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _etl(spark: SparkSession, args: Namespace) -> None:
     """Clean and join the extracts, and export the enriched portfolio."""
-    run_etl(spark, args.input, args.output, multiline=args.multiline)
+    run_etl(spark, args.input, args.output)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -77,7 +77,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _month(spark: SparkSession, args: Namespace) -> None:
     """Run or resume the ETL and the training as one job."""
-    run_month(spark, args.input, args.output, multiline=args.multiline).show(vertical=True)
+    run_month(spark, args.input, args.output).show(vertical=True)
 
 
 def _deliveries(spark: SparkSession, args: Namespace) -> None:
@@ -152,13 +152,8 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(f"--{option}", required=True, help=_OPTION_HELP[option])
         return subparser
 
-    for command in (_etl, _month):
-        add(command, "input", "output").add_argument(
-            "--single-line",
-            dest="multiline",
-            action="store_false",
-            help="no value holds a line break, so large files can be split among tasks",
-        )
+    add(_etl, "input", "output")
+    add(_month, "input", "output")
     add(_train, "export").add_argument("--models", help=_OPTION_HELP["models"])
     add(_score, "export", "models", "output")
 

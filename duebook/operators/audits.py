@@ -134,21 +134,18 @@ def orphan_match_suggestions(totals: DataFrame, obligations: DataFrame) -> DataF
     Two keys differ in one position exactly when they agree with that position masked, so near
     misses come from an equi-join on masked keys. At most ten accounts share a masked key.
     """
-    account = F.col("cuenta")
-    masked = F.transform(
-        F.sequence(F.lit(1), F.length(account)),
-        lambda position: F.overlay(account, F.lit("?"), position),
-    )
-    wanted = orphan_totals(totals, obligations).select(
-        "cuenta",
-        "total_pagos",
-        F.explode(
-            F.when(is_all_digits(account), masked).otherwise(F.array(embedded_key(account)))
-        ).alias("pattern"),
-    )
-    offered = known_accounts(obligations).select(
-        account.alias("suggested_cuenta"),
-        F.explode(F.array_append(masked, account)).alias("pattern"),
+    account, position = F.col("cuenta"), F.col("position")
+    # Position 0 masks nothing. It is for orphans whose digits must match as they are.
+    masked = F.when(position == 0, F.col("key")).otherwise(F.overlay("key", F.lit("?"), position))
+
+    def with_patterns(accounts: DataFrame, last_position: Column) -> DataFrame:
+        positions = F.explode(F.sequence(F.lit(0), last_position))
+        return accounts.withColumn("position", positions).withColumn("pattern", masked)
+
+    orphans = orphan_totals(totals, obligations).withColumn("key", embedded_key(account))
+    wanted = with_patterns(orphans, F.when(is_all_digits(account), F.length(account)).otherwise(0))
+    offered = with_patterns(known_accounts(obligations).toDF("key"), F.length("key")).select(
+        F.col("key").alias("suggested_cuenta"), "pattern"
     )
     # Spark's size estimate ignores the explode, so it must not choose to broadcast either side.
     return wanted.join(offered.hint("merge"), "pattern").select(

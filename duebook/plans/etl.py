@@ -40,20 +40,16 @@ class ExportError(RuntimeError):
     """An export does not hold the portfolio that it was written from."""
 
 
-def run_etl(
-    spark: SparkSession, input_dir: str, output_dir: str, *, multiline: bool = True
-) -> DataFrame:
+def run_etl(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Enrich the extracts in ``input_dir``, overwrite both exports and return the portfolio."""
-    extracts = read_extracts(spark, input_dir, multiline=multiline)
-    return publish_portfolio(enrich_portfolio(*extracts), output_dir)
+    return publish_portfolio(enrich_portfolio(*read_extracts(spark, input_dir)), output_dir)
 
 
-def read_extracts(spark: SparkSession, input_dir: str, *, multiline: bool = True) -> Extracts:
+def read_extracts(spark: SparkSession, input_dir: str) -> Extracts:
     """Open the three extracts of a folder, checking all headers before any other work."""
 
     def read(layout: Layout) -> DataFrame:
-        path = posixpath.join(input_dir, layout.file_name)
-        return read_extract(spark, path, layout, multiline=multiline)
+        return read_extract(spark, posixpath.join(input_dir, layout.file_name), layout)
 
     return Extracts(*run_together(spark, *(partial(read, layout) for layout in LAYOUTS)))
 

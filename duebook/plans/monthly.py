@@ -20,9 +20,7 @@ from duebook.sources.storage import checkpoint, is_finished, latest_run_folder,
 log = logging.getLogger(__name__)
 
 
-def run_month(
-    spark: SparkSession, input_dir: str, output_dir: str, *, multiline: bool = True
-) -> DataFrame:
+def run_month(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Export the portfolio, train on the export, and return one row of control figures.
 
     A stage counts as finished once its last output is. Calling this again with the same
@@ -33,7 +31,7 @@ def run_month(
     export = export_path(output_dir, "pipe")
 
     if latest_run_folder(spark, controls_dir) is None:
-        extracts = read_extracts(spark, input_dir, multiline=multiline)
+        extracts = read_extracts(spark, input_dir)
         publish_portfolio(enrich_portfolio(*extracts), output_dir)
         controls = checkpoint(export_controls(read_export(spark, export)))
         check_row_count("pipe", controls.first().obligation_rows, extracts.obligations.count())

@@ -14,17 +14,15 @@ from duebook.sources.tables import SCHEMAS
 _IRREGULAR_LINE = "_irregular_line"
 
 
-def read_extract(
-    spark: SparkSession, path: str, layout: Layout, *, multiline: bool = True
-) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read an extract with normalised column names and every field as text.
 
     No type is inferred: that would drop the zeros of keys and misread ``1.500``. Short lines are
     padded with nulls. A line with too many fields stops the job, because its values have shifted.
     Obligations are identified by a numeric ``row_id``, and are given one if the file has none.
 
-    With ``multiline``, quoted text may hold line breaks, and so each file is read by one task.
-    Without it, Spark splits large files among tasks.
+    Large files are split among tasks, unless quoted text in them runs over a line end. Spark must
+    read such a file from its start, so a large extract with multi-line notes should come in parts.
     """
     header = read_header(spark, path, layout.separator, EXTRACT_ENCODING)
     names = layout.bind(header.titles)
@@ -32,7 +30,7 @@ def read_extract(
     lines = (
         spark.read.schema(StructType([StructField(title, StringType()) for title in titles]))
         .options(**reader_options(header, layout.separator, EXTRACT_ENCODING))
-        .options(multiLine=multiline, columnPruning=False)
+        .options(multiLine=not _should_split(spark, path, layout, header), columnPruning=False)
         .csv(path, columnNameOfCorruptRecord=_IRREGULAR_LINE)
         .toDF(*names, _IRREGULAR_LINE)
     )
@@ -61,6 +59,18 @@ def stream_extracts(
     )
 
 
+def _should_split(spark: SparkSession, path: str, layout: Layout, header: Header) -> bool:
+    """Whether the files are large enough to gain from splitting, and hold one record per line."""
+    lines = spark.read.text(path, lineSep=header.line_end)
+    if lines.rdd.getNumPartitions() <= 2 * len(lines.inputFiles()):
+        return False
+    line = F.decode(F.col("value").cast("binary"), EXTRACT_ENCODING)
+    leaves_quote_open = F.col("value").contains('"') & split_fields(line, layout.separator).isNull()
+    # Reading line by line, Spark would skip a record that is nothing but tabs.
+    looks_blank = F.col("value").rlike(r"^[\x00- ]+\z")
+    return lines.where(leaves_quote_open | looks_blank).isEmpty()
+
+
 def _fits_header(layout: Layout, width: int) -> Column:
     fields = split_fields(F.btrim(_IRREGULAR_LINE, F.lit("\r\n")), layout.separator)
     # Naming the key also keeps a plain count legal: Spark refuses to read the irregular line alone.

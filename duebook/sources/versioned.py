@@ -37,8 +37,8 @@ class VersionedTable:
 
     Every write goes to a new subfolder and counts only once Spark has marked it finished, so a
     reader sees the table before a write or after it, never in between. An upsert costs as much as
-    its changes, not as much as the table. After ``max_changes`` upserts in a row the next one
-    writes a snapshot, which keeps reads cheap. Nothing is ever deleted. One writer at a time.
+    its changes, not as much as the table. More than ``max_changes`` upserts in a row are followed
+    by a snapshot, which keeps reads cheap. Nothing is ever deleted. One writer at a time.
     """
 
     spark: SparkSession
@@ -65,7 +65,7 @@ class VersionedTable:
             versions = versions[: names.index(through) + 1]
         if not versions:
             raise LookupError(f"{self.folder} has no finished version")
-        return self._resolve(_since_snapshot(versions))
+        return self._resolve(*_since_snapshot(versions))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless a version of this name exists."""
@@ -83,19 +83,16 @@ class VersionedTable:
         changes = changes.withColumns({DELETED: deleted, _NUMBER: F.lit(number)})
         if not versions:
             self._write(_surviving(changes), number, "snapshot", name)
-        elif len(current := _since_snapshot(versions)) > self.max_changes:
-            self._write(self._resolve(current, changes), number, "snapshot", name)
-        else:
-            self._write(changes, number, "changes", name)
+            return
+        self._write(changes, number, "changes", name)
+        if len(_since_snapshot(versions)) > self.max_changes:
+            self._write(self.read(), number + 1, "snapshot", name)
 
-    def _resolve(self, current: list[Version], pending: DataFrame | None = None) -> DataFrame:
-        snapshot, *later = current
+    def _resolve(self, snapshot: Version, *later: Version) -> DataFrame:
         rows = self.spark.read.parquet(snapshot.path)
-        if later:
-            rows = self._overlay(rows, self.spark.read.parquet(*(v.path for v in later)))
-        return rows if pending is None else self._overlay(rows, pending)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        if not later:
+            return rows
+        changes = self.spark.read.parquet(*(version.path for version in later))
         newest = F.max_by(F.struct(*changes.columns), _NUMBER).alias("newest")
         latest = changes.groupBy(*self.keys).agg(newest).select("newest.*")
         same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]

@@ -133,12 +133,34 @@ def test_a_bad_header_stops_the_read(spark, tmp_path, layout, lines, complaint):
         read_extract(spark, write_lines(tmp_path, layout, lines), layout)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+def with_block_size(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
+
+
+@pytest.mark.parametrize(
+    ("odd_line", "odd_row", "is_split"),
+    [
+        ('ñ;"5"" x"', ("ñ", '5" x'), True),
+        ('1;"two\n2;lines"', ("1", "two\n2\tlines"), False),
+        (";", (None, None), False),
+    ],
+)
+def test_a_large_file_is_split_only_if_that_is_safe(spark, tmp_path, odd_line, odd_row, is_split):
+    lines = ["Identificacion;Telefono", *["7;1234567"] * 50, odd_line, "8;9\n"]
+    path = write_lines(tmp_path, PHONES, "\n".join(lines))
+    phones = read_extract(with_block_size(spark, "100"), path, PHONES)
+    assert (phones.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(phones.collect(), [*[("7", "1234567")] * 50, odd_row, ("8", "9")])
+
+
+@pytest.mark.parametrize("block_size", ["16", "128m"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_short_lines_are_padded_and_long_lines_stop_the_job(spark, tmp_path, multiline, line_end):
+def test_short_lines_are_padded_and_long_lines_stop_the_job(spark, tmp_path, block_size, line_end):
     def read(lines):
         path = write_lines(tmp_path, PAYMENTS, '"Cuenta";Pagos;Estado Pago\n' + lines, line_end)
-        return read_extract(spark, path, PAYMENTS, multiline=multiline)
+        return read_extract(with_block_size(spark, block_size), path, PAYMENTS)
 
     rows = read('007;1.500\n\nÑ;"a;""b";x\n').collect()
     assert_same_rows(rows, [("007", "1.500", None), ("Ñ", 'a|"b', "x")])

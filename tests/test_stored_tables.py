@@ -31,8 +31,8 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, max_changes):
     assert_same_rows(table.read().collect(), [("a", 4), (None, 3)])
     assert_same_rows(table.read(through="third").collect(), [("b", 3), (None, 3)])
     assert_same_rows(table.read(before="second").collect(), [("a", 1), (None, 1)])
-    snapshots = [version.number for version in table.versions() if version.is_snapshot]
-    assert snapshots == list(range(0, 4, max_changes + 1))
+    snapshots = [version.name for version in table.versions() if version.is_snapshot]
+    assert snapshots == ["first", "second", "third", "fourth"][:: max_changes + 1]
 
 
 def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Live tables end up equal to their batch definitions, however their rows arrive."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from duebook.sources.extracts import stream_extracts
 from duebook.sources.layouts import PAYMENTS
 from duebook.sources.tables import stream_table
 from duebook.sources.versioned import VersionedTable
-from duebook.streaming import payments, phones, scores, sessions
+from duebook.streaming import live_table, payments, phones, scores, sessions
 from tests.books import arrow_table, odd_tables, write_extract
 from tests.support import assert_matches_sql
 
@@ -74,6 +75,7 @@ def test_totals_follow_arriving_payment_files(spread_spark, odd_dir, tmp_path, m
         changes.collect()
         raise InterruptedError
 
+    monkeypatch.setattr(live_table, "VersionedTable", partial(VersionedTable, max_changes=1))
     assert totals.catch_up(folder).isEmpty()
     write_extract(inbox / "first.txt", PAYMENTS, first)
     after_first = sorted(totals.catch_up(folder).collect())
