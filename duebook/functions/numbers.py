@@ -34,7 +34,9 @@ def parse_amount(text: Column) -> Column:
     # Given a sign and an exponent, only unsigned digits get through the cast. That settles nearly
     # every value without a regular expression, which would more than double the cost.
     unsigned = F.concat(F.lit("+"), bare, F.lit("e0")).try_cast(AMOUNT_TYPE)
-    return F.coalesce(unsigned, parse_decimal(bare))
+    # A failing cast is slow, so empty text and words, which sort after the digits, skip both casts.
+    may_be_number = (bare > "") & (bare < ":")
+    return F.when(may_be_number, F.coalesce(unsigned, parse_decimal(bare)))
 
 
 def or_zero(value: Column | str) -> Column:

@@ -93,6 +93,16 @@ def test_the_etl_stays_parallel_and_in_the_jvm(spread_spark, sample_dir):
     assert all("LocalTableScan" in line and "_salts" in line for line in broadcast)
 
 
+def test_the_generated_code_of_the_etl_is_small_enough_for_the_jvm_to_compile(
+    spark, sample_dir, capsys
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    portfolio.enrich_tables(session, sample_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_payment_totals_read_only_approved_rows_and_three_columns(spark, sample_dir):
     plan = executed_plan(portfolio.payment_totals(spark, sample_dir))
     assert "EqualTo(estado_pago,APROBADO)" in plan
