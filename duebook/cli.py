@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from duebook.layouts import OBLIGATIONS, PAYMENTS
 from duebook.plans import account_master, payment_loads
 from duebook.plans.backfill import run_backfill
 from duebook.plans.deliveries import run_deliveries
@@ -20,7 +21,6 @@ from duebook.queries.catalog import all_queries
 from duebook.session import build_session
 from duebook.sources.deliveries import read_delivered_files
 from duebook.sources.extracts import read_extract, stream_extracts
-from duebook.sources.layouts import OBLIGATIONS, PAYMENTS
 from duebook.sources.tables import read_table, stream_table
 from duebook.streaming import payments, phones, scores, sessions
 from duebook.streaming.live_table import LiveTable

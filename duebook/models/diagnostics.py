@@ -11,7 +11,7 @@ from duebook.functions.numbers import ratio
 from duebook.models.metrics import roc_auc
 from duebook.operators.frames import literal_table, with_all_groups
 from duebook.operators.ordering import with_running
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 _BINS = 10
 # Added to the count of every bin, so that an empty one has a finite logarithm.

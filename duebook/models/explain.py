@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from duebook.models.scaling import Scaler
 from duebook.models.scorecard import Scorecard
 from duebook.models.trees import TreeModel
-from duebook.sources.storage import scratch_folder
+from duebook.storage import scratch_folder
 
 
 def scorecard_contributions(rows: DataFrame, scorecard: Scorecard) -> DataFrame:

@@ -11,7 +11,7 @@ from duebook.functions.business import ALL
 from duebook.functions.numbers import or_zero, ratio, total
 from duebook.operators.frames import literal_table, with_all_groups
 from duebook.operators.ordering import SLICE, one_slice_per_task, range_slices, with_tile
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 # The cells of the confusion matrix, as (label, prediction).
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}

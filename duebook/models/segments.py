@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duebook.models.scaling import Scaler
 from duebook.models.splits import SEED
 from duebook.models.trees import feature_vector, in_stable_layout
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 # Each coordinate of the segment space and the customer figure that it comes from.
 COORDINATES = {

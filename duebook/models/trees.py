@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from duebook.models.features import Task
 from duebook.models.scaling import balanced_weight, class_sizes
 from duebook.models.splits import SEED
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 # A leaf holds at least this share of the training weight, which keeps small portfolios from
 # being learnt by heart.

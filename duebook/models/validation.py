@@ -23,7 +23,7 @@ from duebook.models.splits import SEED, TEST, stratified_folds, stratified_split
 from duebook.operators.frames import literal_table, union_all
 from duebook.reporting import log_table
 from duebook.session import run_together
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -12,11 +12,11 @@ from duebook.functions.keys import embedded_key, first_digit_run, is_all_digits
 from duebook.functions.numbers import or_zero, parse_amount, total
 from duebook.functions.phones import VALID_LENGTHS, phone_digits, phone_type
 from duebook.functions.text import null_if_missing
+from duebook.layouts import OBLIGATIONS, PAYMENTS
 from duebook.operators.frames import literal_table, union_all, with_all_groups
 from duebook.operators.obligations import having_account
 from duebook.operators.payments import APPROVED, clean_payments, has_status
 from duebook.operators.phones import classify_phones
-from duebook.sources.layouts import OBLIGATIONS, PAYMENTS
 
 MATCH_CLASSES = ("BOTH", "OBLIGATIONS_ONLY", "SOURCE_ONLY", "NULL_KEY")
 PAYMENT_OUTCOMES = (

@@ -13,7 +13,7 @@ from duebook.functions.phones import MOBILE
 from duebook.operators.customers import by_customer
 from duebook.operators.frames import union_all
 from duebook.operators.joins import lookup
-from duebook.sources.storage import checkpoint, scratch_folder, store_table
+from duebook.storage import checkpoint, scratch_folder, store_table
 
 
 def linked_customer_groups(obligations: DataFrame, phones: DataFrame) -> DataFrame:

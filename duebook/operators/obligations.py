@@ -11,8 +11,8 @@ from duebook.functions.business import NO_DATA, agreement_status, delinquency_ba
 from duebook.functions.keys import as_key, embedded_key, first_digit_run
 from duebook.functions.numbers import AMOUNT_TYPE, parse_amount
 from duebook.functions.text import fold_text, null_if_missing
+from duebook.layouts import OBLIGATIONS
 from duebook.operators.frames import compute_once, quoted
-from duebook.sources.layouts import OBLIGATIONS
 
 AMOUNTS = OBLIGATIONS.amounts
 

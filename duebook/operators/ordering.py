@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.frames import literal_table, union_all
 from duebook.session import shuffle_partitions
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 SLICE = "_slice"
 

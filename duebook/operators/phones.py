@@ -96,15 +96,20 @@ def slot_names(frame: DataFrame) -> dict[str, list[str]]:
     }
 
 
+def slot_columns(frame: DataFrame, kinds: Sequence[str] = tuple(LIST_COLUMNS)) -> list[str]:
+    """The frame's columns that are named like slots for these kinds of number, in slot order."""
+    pattern = re.compile(rf"(?:{'|'.join(kinds).lower()})_([0-9]+)")
+    numbers = {name: int(found[1]) for name in frame.columns if (found := pattern.fullmatch(name))}
+    return sorted(numbers, key=numbers.get)
+
+
 def fold_slots(frame: DataFrame) -> DataFrame:
     """Replace the slot columns of an export by the two phone lists, as the last columns."""
-    lists, all_slots = {}, []
+    lists = {}
     for kind, name in LIST_COLUMNS.items():
-        slots = [column for column in frame.columns if re.fullmatch(rf"{kind.lower()}_\d+", column)]
-        slots.sort(key=lambda slot: int(slot.rpartition("_")[2]))
+        slots = slot_columns(frame, [kind])
         lists[name] = F.nullif(F.expr(f"concat_ws(',', array({', '.join(slots)}))"), F.lit(""))
-        all_slots += slots
-    return frame.withColumns(lists).drop(*all_slots)
+    return frame.withColumns(lists).drop(*slot_columns(frame))
 
 
 def _distinct_numbers(phones: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

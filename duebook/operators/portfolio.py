@@ -12,7 +12,7 @@ from duebook.operators.frames import quoted
 from duebook.operators.joins import lookup
 from duebook.operators.obligations import clean_obligations, with_standing
 from duebook.operators.payments import approved_payments, is_paid, payment_totals, with_payments
-from duebook.operators.phones import LIST_COLUMNS, clean_phones, contact_lists
+from duebook.operators.phones import LIST_COLUMNS, clean_phones, contact_lists, slot_columns
 
 BUSINESS_COLUMNS = (
     "tipo_cliente",
@@ -37,7 +37,8 @@ def enrich_portfolio(obligations: DataFrame, payments: DataFrame, phones: DataFr
 
     The obligations need a ``row_id`` beside the columns that their layout requires.
     """
-    reserved = sorted(set(obligations.columns).intersection(ADDED_COLUMNS + _WORKING_COLUMNS))
+    taken = [*ADDED_COLUMNS, *_WORKING_COLUMNS, *slot_columns(obligations)]
+    reserved = [name for name in obligations.columns if name in taken]
     if reserved:
         raise ValueError(f"obligation columns {reserved} would be overwritten; rename them")
     return join_portfolio(

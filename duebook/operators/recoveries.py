@@ -18,7 +18,7 @@ from duebook.operators.joins import lookup
 from duebook.operators.obligations import having_account
 from duebook.operators.ordering import with_running
 from duebook.operators.payments import payment_measures
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 # Multiplying a positive double by this gives the double before it, dividing the one after it.
 _JUST_UNDER_ONE = math.nextafter(1.0, 0.0)

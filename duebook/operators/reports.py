@@ -14,7 +14,7 @@ from duebook.operators.obligations import with_product_family
 from duebook.operators.ordering import with_rank, with_tile
 from duebook.operators.payments import is_paid
 from duebook.operators.phones import classify_phones, preferred_phones
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 
 def aging_report(portfolio: DataFrame) -> DataFrame:

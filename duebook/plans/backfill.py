@@ -17,7 +17,7 @@ from duebook.operators.payments import approved_payments
 from duebook.operators.phones import clean_phones
 from duebook.operators.portfolio import join_portfolio
 from duebook.operators.recoveries import payment_month
-from duebook.sources.storage import is_finished, mark_finished
+from duebook.storage import is_finished, mark_finished
 
 log = logging.getLogger(__name__)
 

@@ -7,12 +7,12 @@ import posixpath
 
 from pyspark.sql import DataFrame
 
+from duebook.layouts import LAYOUTS
 from duebook.operators.portfolio import enrich_portfolio
 from duebook.plans.etl import publish_portfolio
 from duebook.reporting import log_table
 from duebook.sources.deliveries import bind_lines, loaded_records, rejected_lines
-from duebook.sources.layouts import LAYOUTS
-from duebook.sources.storage import new_run_folder, store_table
+from duebook.storage import new_run_folder, store_table
 
 log = logging.getLogger(__name__)
 

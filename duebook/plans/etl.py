@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.layouts import LAYOUTS, Layout
 from duebook.operators.frames import union_all
 from duebook.operators.portfolio import (
     business_columns,
@@ -22,8 +23,7 @@ from duebook.reporting import log_table
 from duebook.session import run_together
 from duebook.sources.exports import SEPARATORS, read_portfolio, write_exports
 from duebook.sources.extracts import read_extract
-from duebook.sources.layouts import LAYOUTS, Layout
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 log = logging.getLogger(__name__)
 

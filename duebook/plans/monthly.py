@@ -15,7 +15,7 @@ from duebook.operators.portfolio import enrich_portfolio
 from duebook.plans.etl import ExportError, check_row_count, publish_portfolio, read_extracts
 from duebook.plans.training import read_result, run_training
 from duebook.sources.exports import export_path, read_export
-from duebook.sources.storage import checkpoint, is_finished, latest_run_folder, new_run_folder
+from duebook.storage import checkpoint, is_finished, latest_run_folder, new_run_folder
 
 log = logging.getLogger(__name__)
 

@@ -15,7 +15,7 @@ from duebook.models.validation import Holdout, holdout, predict
 from duebook.reporting import log_table
 from duebook.session import run_together
 from duebook.sources.exports import read_export
-from duebook.sources.storage import checkpoint, latest_run_folder, mark_finished, new_run_folder
+from duebook.storage import checkpoint, latest_run_folder, mark_finished, new_run_folder
 
 log = logging.getLogger(__name__)
 

@@ -15,8 +15,8 @@ from duebook.operators.obligations import clean_obligations
 from duebook.operators.payments import approved_payments, payment_totals, with_payments
 from duebook.operators.phones import clean_phones
 from duebook.operators.portfolio import join_portfolio, profile_obligations
-from duebook.sources.storage import scratch_folder, store_table
 from duebook.sources.tables import read_table
+from duebook.storage import scratch_folder, store_table
 
 
 @dataclass

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.layouts import OBLIGATIONS, PAYMENTS, PHONES, Layout
 from duebook.operators.frames import as_doubles
 from duebook.plans.deliveries import run_deliveries
 from duebook.queries.book import Book
 from duebook.sources.deliveries import bind_lines, loaded_records, rejected_lines, validate_headers
-from duebook.sources.layouts import OBLIGATIONS, PAYMENTS, PHONES, Layout
-from duebook.sources.storage import scratch_folder
+from duebook.storage import scratch_folder
 
 
 def validate_extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:

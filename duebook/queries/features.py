@@ -10,7 +10,7 @@ from duebook.models.scaling import Scaler, scale_and_weight
 from duebook.operators.frames import as_doubles
 from duebook.operators.obligations import AMOUNTS
 from duebook.queries.book import Book
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from duebook.operators.frames import as_doubles
 from duebook.plans import account_master, payment_loads
 from duebook.plans.backfill import run_backfill
 from duebook.queries.book import Book
-from duebook.sources.storage import scratch_folder
+from duebook.storage import scratch_folder
 
 
 def account_cuts(spark: SparkSession, data_dir: str) -> DataFrame:

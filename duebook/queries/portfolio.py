@@ -9,7 +9,7 @@ from duebook.operators.frames import as_doubles
 from duebook.plans.etl import verified_exports
 from duebook.queries.book import Book
 from duebook.sources.exports import write_contacts, write_exports
-from duebook.sources.storage import checkpoint, scratch_folder
+from duebook.storage import checkpoint, scratch_folder
 
 
 def clean_obligations(spark: SparkSession, data_dir: str) -> DataFrame:

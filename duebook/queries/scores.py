@@ -10,7 +10,7 @@ from duebook.models.features import OBLIGATION_PAYS
 from duebook.models.scorecard import PAYMENT_SCORECARD
 from duebook.operators.obligations import with_product_family
 from duebook.queries.book import Book
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 _LABEL = OBLIGATION_PAYS.label
 

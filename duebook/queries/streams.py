@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.operators.frames import as_doubles
 from duebook.operators.obligations import AMOUNTS
 from duebook.queries.book import Book
-from duebook.sources.storage import scratch_folder
 from duebook.sources.tables import stream_table
+from duebook.storage import scratch_folder
 from duebook.streaming.live_table import LiveTable
 from duebook.streaming.payments import live_attempts, live_compliance, live_hourly_collections
 from duebook.streaming.phones import live_directory

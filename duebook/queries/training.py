@@ -11,7 +11,7 @@ from duebook.models.splits import TRAIN, stratified_split
 from duebook.plans.training import run_training
 from duebook.queries.book import Book
 from duebook.sources.exports import export_path, write_exports
-from duebook.sources.storage import checkpoint, scratch_folder
+from duebook.storage import checkpoint, scratch_folder
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from duebook.sources.layouts import HeaderError
+from duebook.layouts import HeaderError
 
 _SPARK_MAX_COLUMNS = 20_480
 

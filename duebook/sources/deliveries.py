@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from duebook.functions.delimited import header_name, split_fields
 from duebook.functions.numbers import parse_amount
 from duebook.functions.text import null_if_missing
+from duebook.layouts import EXTRACT_ENCODING, LAYOUTS, Layout
 from duebook.operators.frames import compute_once
 from duebook.operators.joins import lookup
 from duebook.operators.ordering import with_rank
-from duebook.sources.layouts import EXTRACT_ENCODING, LAYOUTS, Layout
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 
 FILE_KEY = ["delivery_id", "file_kind"]
 

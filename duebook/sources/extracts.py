@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from duebook.functions.delimited import split_fields
+from duebook.layouts import EXTRACT_ENCODING, OBLIGATIONS, Layout
 from duebook.sources.delimited import Header, read_header, reader_options
-from duebook.sources.layouts import EXTRACT_ENCODING, OBLIGATIONS, Layout
 from duebook.sources.tables import SCHEMAS
+from duebook.storage import checkpoint
 
 _IRREGULAR_LINE = "_irregular_line"
 
@@ -21,21 +22,28 @@ def read_extract(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     padded with nulls. A line with too many fields stops the job, because its values have shifted.
     Obligations are identified by a numeric ``row_id``, and are given one if the file has none.
 
-    Large files are split among tasks, unless quoted text in them runs over a line end. Spark must
-    read such a file from its start, so a large extract with multi-line notes should come in parts.
+    Large files are split among tasks, unless quoted text in them runs over a line end. One task
+    must read such a file from its start. That happens once, now, and its records are then spread
+    out; a very large extract with multi-line notes should therefore come in parts.
     """
     header = read_header(spark, path, layout.separator, EXTRACT_ENCODING)
     names = layout.bind(header.titles)
     titles = [*header.titles, _IRREGULAR_LINE]
+    text = spark.read.text(path, lineSep=header.line_end)
+    blocks = text.rdd.getNumPartitions()
+    is_large = blocks > 2 * len(text.inputFiles())
+    is_split = is_large and _one_record_per_line(text, layout)
     lines = (
         spark.read.schema(StructType([StructField(title, StringType()) for title in titles]))
         .options(**reader_options(header, layout.separator, EXTRACT_ENCODING))
-        .options(multiLine=not _should_split(spark, path, layout, header), columnPruning=False)
+        .options(multiLine=not is_split, columnPruning=False)
         .csv(path, columnNameOfCorruptRecord=_IRREGULAR_LINE)
         .toDF(*names, _IRREGULAR_LINE)
     )
     records = lines.where(_fits_header(layout, len(names))).drop(_IRREGULAR_LINE)
-    return _with_row_id(records) if layout is OBLIGATIONS else records
+    if layout is OBLIGATIONS:
+        records = _with_row_id(records)
+    return checkpoint(records.repartition(blocks)) if is_large and not is_split else records
 
 
 def stream_extracts(
@@ -59,16 +67,12 @@ def stream_extracts(
     )
 
 
-def _should_split(spark: SparkSession, path: str, layout: Layout, header: Header) -> bool:
-    """Whether the files are large enough to gain from splitting, and hold one record per line."""
-    lines = spark.read.text(path, lineSep=header.line_end)
-    if lines.rdd.getNumPartitions() <= 2 * len(lines.inputFiles()):
-        return False
+def _one_record_per_line(text: DataFrame, layout: Layout) -> bool:
     line = F.decode(F.col("value").cast("binary"), EXTRACT_ENCODING)
     leaves_quote_open = F.col("value").contains('"') & split_fields(line, layout.separator).isNull()
     # Reading line by line, Spark would skip a record that is nothing but tabs.
     looks_blank = F.col("value").rlike(r"^[\x00- ]+\z")
-    return lines.where(leaves_quote_open | looks_blank).isEmpty()
+    return text.where(leaves_quote_open | looks_blank).isEmpty()
 
 
 def _fits_header(layout: Layout, width: int) -> Column:

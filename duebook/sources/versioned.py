@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.sources.storage import finished_subfolders
+from duebook.storage import finished_subfolders
 
 # A change with this column set to true removes its key from the table.
 DELETED = "_deleted"

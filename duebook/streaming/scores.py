@@ -9,7 +9,7 @@ from duebook.models.scorecard import PAYMENT_SCORECARD, Scorecard
 from duebook.operators.customers import by_customer
 from duebook.operators.joins import lookup
 from duebook.operators.obligations import AMOUNTS, clean_obligations
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 from duebook.streaming.live_table import LiveTable
 
 _CUSTOMER_IN_CUT = ["fecha_corte", "identificacion"]

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.sources.layouts import LAYOUTS, Layout
+from duebook.layouts import LAYOUTS, Layout
 from duebook.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from duebook.layouts import LAYOUTS
 from duebook.session import build_session
-from duebook.sources.layouts import LAYOUTS
 from tests.books import odd_tables, write_book, write_extract
 
 

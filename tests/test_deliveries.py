@@ -2,6 +2,7 @@
 
 import pytest
 
+from duebook.layouts import LAYOUTS
 from duebook.plans.deliveries import run_deliveries
 from duebook.sources.deliveries import (
     bind_lines,
@@ -11,9 +12,8 @@ from duebook.sources.deliveries import (
     validate_headers,
 )
 from duebook.sources.exports import read_portfolio
-from duebook.sources.layouts import LAYOUTS
-from duebook.sources.storage import latest_run_folder
 from duebook.sources.tables import read_table
+from duebook.storage import latest_run_folder
 from tests.support import assert_same_rows
 
 FILES = {

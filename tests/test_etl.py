@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from duebook.layouts import OBLIGATIONS, PAYMENTS, PHONES, HeaderError
 from duebook.operators.phones import clean_phones, contact_lists, fold_slots
 from duebook.operators.portfolio import enrich_portfolio
 from duebook.plans.etl import ExportError, run_etl, verified_exports
@@ -20,8 +21,7 @@ from duebook.sources.exports import (
     write_exports,
 )
 from duebook.sources.extracts import read_extract
-from duebook.sources.layouts import OBLIGATIONS, PAYMENTS, PHONES, HeaderError
-from duebook.sources.storage import checkpoint
+from duebook.storage import checkpoint
 from tests.books import raw_frame
 from tests.support import assert_same_rows
 
@@ -147,11 +147,13 @@ def with_block_size(spark, size):
         (";", (None, None), False),
     ],
 )
-def test_a_large_file_is_split_only_if_that_is_safe(spark, tmp_path, odd_line, odd_row, is_split):
+def test_a_large_file_is_split_or_else_spread_out(spark, tmp_path, odd_line, odd_row, is_split):
     lines = ["Identificacion;Telefono", *["7;1234567"] * 50, odd_line, "8;9\n"]
     path = write_lines(tmp_path, PHONES, "\n".join(lines))
     phones = read_extract(with_block_size(spark, "100"), path, PHONES)
-    assert (phones.rdd.getNumPartitions() > 1) == is_split
+    assert phones.rdd.getNumPartitions() > 1
+    reads_the_file_directly = bool(phones.inputFiles())
+    assert reads_the_file_directly == is_split
     assert_same_rows(phones.collect(), [*[("7", "1234567")] * 50, odd_row, ("8", "9")])
 
 
@@ -175,12 +177,22 @@ def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_extract(spark, str(tmp_path), PAYMENTS).collect()
 
 
-def test_an_obligation_column_is_never_silently_overwritten(spark):
+def test_a_column_without_a_title_passes_through(spark, tmp_path):
+    write_lines(tmp_path, OBLIGATIONS, OBLIGATION_LINES.replace("Cod. Oficina", ""))
+    write_lines(tmp_path, PAYMENTS, PAYMENT_LINES.replace("\n", ";\n"))
+    write_lines(tmp_path, PHONES, PHONE_LINES)
+    run_etl(spark, str(tmp_path), str(tmp_path / "out"))
+    first = read_portfolio(spark, str(tmp_path / "out")).orderBy("row_id").first()
+    assert first[7:11] == ("007", "1001", 100_000, 2)
+
+
+@pytest.mark.parametrize("name", ["cuenta", "num_pagos", "celular_1"])
+def test_an_obligation_column_is_never_silently_overwritten(spark, name):
     obligations, payments, phones = (
         raw_frame(spark, name, []) for name in ("obligations", "payments", "phones")
     )
-    with pytest.raises(ValueError, match="cuenta"):
-        enrich_portfolio(obligations.withColumnRenamed("producto", "cuenta"), payments, phones)
+    with pytest.raises(ValueError, match=name):
+        enrich_portfolio(obligations.withColumnRenamed("producto", name), payments, phones)
 
 
 def test_exports_keep_every_character_of_any_text(spark, tmp_path):

@@ -15,7 +15,7 @@ from duebook.operators.portfolio import enrich_portfolio
 from duebook.operators.reports import largest_debtors
 from duebook.queries import portfolio
 from duebook.queries.book import Book
-from duebook.sources.storage import shared_folder
+from duebook.storage import shared_folder
 from tests.support import assert_same_rows, executed_plan
 
 

@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from duebook.layouts import PAYMENTS
 from duebook.operators.frames import as_doubles
 from duebook.operators.obligations import AMOUNTS
 from duebook.queries.book import Book
 from duebook.queries.sql import definition
 from duebook.sources.extracts import stream_extracts
-from duebook.sources.layouts import PAYMENTS
 from duebook.sources.tables import stream_table
 from duebook.sources.versioned import VersionedTable
 from duebook.streaming import live_table, payments, phones, scores, sessions
