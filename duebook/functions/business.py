@@ -59,7 +59,7 @@ def customer_type(products: Column) -> Column:
 
 
 def compliance_level(paid: Column, minimum: Column, partial_share: float = PARTIAL_SHARE) -> Column:
-    """Judge an amount paid against the minimum due.
+    """Rate an amount paid against the minimum due.
 
     Full compliance takes more than the minimum. A zero or unknown minimum is never met.
     """

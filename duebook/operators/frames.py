@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -51,12 +51,7 @@ def with_all_groups(report: DataFrame, groups: DataFrame, counters: Sequence[str
     return report.join(groups, groups.columns, "full").fillna(0, list(counters))
 
 
-def map_decimals(frame: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
-    """Apply ``convert`` to every decimal column."""
-    names = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
-    return frame.withColumns({name: convert(F.col(quoted(name))) for name in names})
-
-
 def as_doubles(frame: DataFrame) -> DataFrame:
     """Turn exact decimals into doubles, the last step before results are handed out."""
-    return map_decimals(frame, lambda decimal: decimal.cast("double"))
+    names = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
+    return frame.withColumns({name: F.col(quoted(name)).cast("double") for name in names})

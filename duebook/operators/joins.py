@@ -46,7 +46,7 @@ def lookup(
     left, right = rows.withColumn(_KEY_HASH, key_hash), details.withColumn(_KEY_HASH, key_hash)
     helpers = [_KEY_HASH]
 
-    hot_keys = _hot_keys((rows if key_source is None else key_source).select(key_hash.alias("key")))
+    hot_keys = find_hot_keys(rows if key_source is None else key_source, keys)
     if hot_keys:
         hot = literal_table(rows.sparkSession, hot_keys, f"{_KEY_HASH} bigint, {_SALTS} bigint")
         left, right = (side.join(F.broadcast(hot), _KEY_HASH, "left") for side in (left, right))
@@ -59,11 +59,12 @@ def lookup(
     return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
-def _hot_keys(keys: DataFrame) -> list[tuple[int, int]]:
-    """The values of ``key`` that should be spread, each with its number of salts."""
-    if is_small(keys):
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
+    """The hashes of the keys that would overload a task, each with the salts that it needs."""
+    hashes = rows.select(F.xxhash64(*keys).alias(_KEY_HASH))
+    if is_small(hashes):
         return []
-    sketch = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS})")
-    frequent, sampled = keys.sample(_SAMPLE_SHARE, seed=0).agg(sketch, F.count("*")).first()
-    piece = max(1, _PIECE_SIZE * sampled / shuffle_partitions(keys.sparkSession))
+    sketch = F.expr(f"approx_top_k({_KEY_HASH}, {_MAX_HOT_KEYS})")
+    frequent, sampled = hashes.sample(_SAMPLE_SHARE, seed=0).agg(sketch, F.count("*")).first()
+    piece = max(1, _PIECE_SIZE * sampled / shuffle_partitions(rows.sparkSession))
     return [(key, math.ceil(seen / piece)) for key, seen in frequent if seen > piece]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.customers import customer_totals, with_customer_categories
 from duebook.operators.frames import quoted
-from duebook.operators.joins import lookup
+from duebook.operators.joins import find_hot_keys, lookup
 from duebook.operators.obligations import clean_obligations, with_standing
 from duebook.operators.payments import approved_payments, is_paid, payment_totals, with_payments
 from duebook.operators.phones import LIST_COLUMNS, clean_phones, contact_lists, slot_columns
@@ -58,6 +58,10 @@ def join_portfolio(
     portfolios that are enriched independently.
     """
     customer = [*scope, "identificacion"]
+    if find_hot_keys(phones.dropna(subset=customer), customer):
+        # A filler id can hold more numbers than fit in a row. Gather only lists that are needed.
+        owing = obligations.select(customer).distinct()
+        phones = lookup(phones, owing, customer, "left_semi", spread_by="telefono_limpio")
     contacts = contact_lists(phones, scope).select(*customer, *LIST_COLUMNS.values())
     customers = customer_totals(obligations, scope).join(contacts, customer, "left")
     source_columns = obligations.drop("obligacion_num", "cuenta").columns

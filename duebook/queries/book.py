@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.models.features import OBLIGATION_PAYS, complete_examples, with_payment_label
-from duebook.models.scorecard import PAYMENT_SCORECARD
+from duebook.models.scorecard import PAYMENT_SCORECARD, Scorecard
 from duebook.operators.customers import customer_rollup, customer_totals
 from duebook.operators.history import account_cuts
 from duebook.operators.obligations import clean_obligations
@@ -25,6 +25,7 @@ class Book:
 
     spark: SparkSession
     data_dir: str
+    scorecard: Scorecard = PAYMENT_SCORECARD
 
     def raw(self, table: str) -> DataFrame:
         """A raw table as it was loaded."""
@@ -81,8 +82,8 @@ class Book:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """The profiled obligations with their label and the standing scorecard's scores."""
-        return PAYMENT_SCORECARD.apply(with_payment_label(self.profiled))
+        """The profiled obligations with their label and the scorecard's scores."""
+        return self.scorecard.apply(with_payment_label(self.profiled))
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.models import metrics
 from duebook.models.explain import scorecard_contributions
 from duebook.models.features import OBLIGATION_PAYS
-from duebook.models.scorecard import PAYMENT_SCORECARD
+from duebook.models.scorecard import PAYMENT_SCORECARD, Scorecard
 from duebook.operators.obligations import with_product_family
 from duebook.queries.book import Book
 from duebook.storage import checkpoint
@@ -15,9 +15,11 @@ from duebook.storage import checkpoint
 _LABEL = OBLIGATION_PAYS.label
 
 
-def score_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every obligation's score, chance of payment and predicted class."""
-    scored = Book(spark, data_dir).scored
+def score_obligations(
+    spark: SparkSession, data_dir: str, scorecard: Scorecard = PAYMENT_SCORECARD
+) -> DataFrame:
+    """Every obligation's score, chance of payment and predicted class under a given model."""
+    scored = Book(spark, data_dir, scorecard).scored
     return scored.select("row_id", _LABEL, "score", "probability", "prediction")
 
 

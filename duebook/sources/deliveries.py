@@ -62,7 +62,7 @@ def validate_headers(lines: DataFrame) -> DataFrame:
 
 
 def bind_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """Split every data line and judge it against its file's header.
+    """Split every data line and check it against its file's header.
 
     Adds ``line_text``, ``fields``, the ``positions`` of the layout's columns among the fields, and
     the ``reason`` to reject the line, which is null for a good one.

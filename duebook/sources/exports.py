@@ -1,7 +1,7 @@
 """The enriched portfolio and the contact table as delimited UTF-8 text, for use outside Spark.
 
-An export is a folder of parts that each start with the header. It has a column per phone slot, the
-dot as decimal mark, empty fields for nulls, and doubled quotes inside quoted text.
+An export is a folder of parts, and every part that is not empty starts with the header. There is a
+column per phone slot. The dot is the decimal mark, nulls are empty, and inner quotes are doubled.
 """
 
 from __future__ import annotations
@@ -96,16 +96,17 @@ def _line_writer(
         text = _decimal_field(value) if "decimal" in data_type else _text_field(value, separator)
         return F.coalesce(text, F.lit(""))
 
-    titles = {name: slots.get(name, [name]) for name in frame.columns}
-    header = _header_line([title for group in titles.values() for title in group], separator)
-    if not any(slots.values()) and frame.isEmpty():
+    titles = [title for name in frame.columns for title in slots.get(name, [name])]
+    header = _header_line(titles, separator)
+    if frame.isEmpty():
         return literal_table(frame.sparkSession, [(header,)], "value string").write
 
-    line = F.concat_ws(separator, *(field(*column) for column in frame.dtypes if titles[column[0]]))
+    lists = {name: F.split(name, ",") for name in slots}
+    rows = compute_once(frame, **lists).drop(*(name for name in slots if not slots[name]))
+    line = F.concat_ws(separator, *(field(name, data_type) for name, data_type in rows.dtypes))
+    # Each task writes one part, so the first row of a partition carries the header.
     opens_part = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
-    lines = compute_once(frame, **{name: F.split(name, ",") for name in slots}).select(
-        F.concat_ws("\n", F.when(opens_part, header), line)
-    )
+    lines = rows.select(F.concat_ws("\n", F.when(opens_part, header), line))
     return lines.write.option("maxRecordsPerFile", 0)
 
 

@@ -25,6 +25,7 @@ from duebook.operators.payments import (
     with_compliance,
 )
 from duebook.sources.versioned import DELETED
+from duebook.storage import checkpoint
 from duebook.streaming.live_table import LiveTable
 
 LATE_AFTER = timedelta(hours=24)
@@ -54,9 +55,10 @@ def live_totals(payments: DataFrame) -> LiveTable:
 def live_compliance(payments: DataFrame, obligations: DataFrame) -> LiveTable:
     """The cleaned obligations that have met their minimum, in part or in full, so far.
 
-    An obligation leaves the list again if negative amounts take it back under the mark.
+    An obligation leaves the list again if negative amounts take it back under the mark. The
+    obligations are cleaned once, now, rather than for every batch.
     """
-    minimums = obligations.select("row_id", "identificacion", "cuenta", "pago_minimo")
+    minimums = checkpoint(obligations.select("row_id", "identificacion", "cuenta", "pago_minimo"))
 
     def rule(changed_totals: DataFrame, stored: DataFrame | None) -> DataFrame:
         judged = with_compliance(lookup(minimums, changed_totals, ["cuenta"], "inner"))

@@ -63,6 +63,17 @@ def test_stream_and_query(spark, run, odd_dir, tmp_path):
     assert_matches_sql(totals, definition("payment_totals"), odd_dir)
 
 
+def test_deliveries_and_arriving_payments(spark, run, odd_dir, tmp_path):
+    run("deliveries --data {data} --output {out}")
+    delivered = run_sql("SELECT count(*) FROM {delivered_obligations}", odd_dir).fetchone()[0]
+    assert read_portfolio(spark, str(tmp_path)).count() == delivered
+
+    run("watch-payments --inbox {extracts}/PAGOS* --table {out}/live")
+    live = VersionedTable(spark, str(tmp_path / "live" / "table"), ["cuenta"]).read()
+    totals = as_doubles(live.drop("last_received"))
+    assert_matches_sql(totals, definition("payment_totals"), odd_dir)
+
+
 def test_an_unknown_query_is_refused(run):
     with pytest.raises(SystemExit):
         run("query no_such_query --data {data}")

@@ -16,6 +16,7 @@ from duebook.operators.reports import largest_debtors
 from duebook.queries import portfolio
 from duebook.queries.book import Book
 from duebook.storage import shared_folder
+from tests.books import raw_frame
 from tests.support import assert_same_rows, executed_plan
 
 
@@ -84,6 +85,18 @@ def test_a_salted_lookup_returns_what_a_plain_join_does(skewed, how):
     assert_same_rows(salted.select(plain.columns).collect(), plain.collect())
 
 
+def test_the_phones_of_a_filler_id_without_debts_are_never_gathered(skewed):
+    session = skewed.sparkSession
+    phones = skewed.select(
+        F.col("key").alias("identificacion"), (F.col("row_id") + 7_000_000_000).alias("telefono")
+    )
+    obligations = raw_frame(session, "obligations", [{"row_id": 1, "identificacion": "05"}])
+    enriched = enrich_portfolio(obligations, raw_frame(session, "payments", []), phones)
+    assert [row.celulares for row in enriched.collect()] == ["7000000005"]
+    _, below_the_lists = executed_plan(enriched).split("partial_collect_list", maxsplit=1)
+    assert "LeftSemi" in below_the_lists
+
+
 def test_the_etl_stays_parallel_and_in_the_jvm(spread_spark, sample_dir):
     plan = executed_plan(portfolio.enrich_tables(spread_spark, sample_dir))
     for node in ("Python", "Pandas", "Cartesian", "NestedLoop", "SinglePartition"):
