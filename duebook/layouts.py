@@ -43,6 +43,7 @@ class Layout:
         return names
 
 
+# The file names, separators and columns that the lender's systems use.
 OBLIGATIONS = Layout(
     kind="obligations",
     file_name="EVOLUCION.txt",

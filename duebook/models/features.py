@@ -24,7 +24,12 @@ from duebook.operators.payments import (
     is_paid,
     with_payments,
 )
-from duebook.operators.recoveries import account_periods, payment_day, payment_month
+from duebook.operators.recoveries import (
+    account_periods,
+    month_after_cut,
+    payment_day,
+    payment_month,
+)
 
 
 @dataclass(frozen=True)
@@ -152,7 +157,7 @@ def next_month_input(cuts: DataFrame, raw_payments: DataFrame) -> DataFrame:
     return (
         with_rolling_features(cuts.select(*task.key, *AMOUNTS), raw_payments)
         .withColumns({f"log_{name}": F.log1p(name) for name in _BEHAVIOUR_COUNTS})
-        .withColumn("payment_month", F.date_add(F.last_day("fecha_corte"), 1))
+        .withColumn("payment_month", month_after_cut())
         .join(months_paid, ["cuenta", "payment_month"], "left")
         .select(*task.key, *task.features, F.when(is_paid(), 1).otherwise(0).alias(task.label))
     )

@@ -16,8 +16,10 @@ from duebook.models.features import Task
 from duebook.models.scaling import class_sizes
 from duebook.operators.ordering import with_rank
 
+# The seed of every random step, and the share of rows that is held out.
 SEED = 42
 TEST_SHARE = 0.3
+
 TRAIN = "train"
 TEST = "test"
 

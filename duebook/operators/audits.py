@@ -186,6 +186,23 @@ def account_key_collisions(obligations: DataFrame, totals: DataFrame) -> DataFra
     )
 
 
+def repeated_obligation_lines(obligations: DataFrame) -> DataFrame:
+    """Obligation lines that came more than once, and the principal that the copies add.
+
+    Lines are copies if they agree on the customer, the obligation number and all three amounts
+    after cleaning. Lines without a number cannot be told from each other, and are left out.
+    """
+    copies = F.col("copies")
+    return (
+        obligations.where(F.col("obligacion").isNotNull())
+        .groupBy("identificacion", "obligacion", *OBLIGATIONS.amounts)
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
+        .where(copies > 1)
+        .withColumn("overstated_balance", or_zero("saldo_capital_mes") * (copies - 1))
+        .select("first_row_id", "identificacion", "obligacion", copies, "overstated_balance")
+    )
+
+
 def raw_field_profile(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Missing, distinct and unusable values of every field in ``SOURCE_FIELDS``.
 

@@ -11,13 +11,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.business import PARTIAL_SHARE
+from duebook.functions.business import NO_COMPLIANCE, PARTIAL_SHARE
 from duebook.functions.numbers import ratio, total
 from duebook.operators.frames import filter_in_place, union_all
 from duebook.operators.joins import lookup
-from duebook.operators.obligations import having_account
+from duebook.operators.obligations import having_account, with_standing
 from duebook.operators.ordering import with_running
-from duebook.operators.payments import payment_measures
+from duebook.operators.payments import is_paid, payment_measures, payment_totals, with_payments
 from duebook.storage import checkpoint
 
 # Multiplying a positive double by this gives the double before it, dividing the one after it.
@@ -44,6 +44,11 @@ def payment_month() -> Column:
     return F.trunc(F.col("fecha_pago").cast("date"), "month").alias("payment_month")
 
 
+def month_after_cut() -> Column:
+    """The first day of the month that follows a row's cut."""
+    return F.date_add(F.last_day("fecha_corte"), 1)
+
+
 def daily_collections(approved: DataFrame) -> DataFrame:
     """Collections per channel and day, with month-to-date and trailing seven-day totals."""
     days = (
@@ -124,6 +129,28 @@ def vintage_recovery(approved: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
+def agreement_outcomes(history: DataFrame, approved: DataFrame) -> DataFrame:
+    """How often minimums were met in the month after each cut, with and without an agreement.
+
+    Only the cleaned history rows with a positive minimum count; the others have nothing to meet.
+    """
+    scope = ["payment_month"]
+    totals = payment_totals(approved.withColumn("payment_month", payment_month()), scope)
+    due = history.withColumn("payment_month", month_after_cut())
+    owing = filter_in_place(with_payments(due, totals, scope), F.col("pago_minimo") > 0)
+    is_met = F.col("cumple_pago_minimo") != NO_COMPLIANCE
+    return (
+        with_standing(owing)
+        .groupBy("fecha_corte", "estado_origen")
+        .agg(
+            F.count("*").alias("obligation_rows"),
+            F.count_if(is_paid()).alias("paid_rows"),
+            F.count_if(is_met).alias("met_rows"),
+        )
+        .withColumn("met_rate", F.col("met_rows") / F.col("obligation_rows"))
+    )
+
+
 def minimum_reached_at(obligations: DataFrame, approved: DataFrame) -> DataFrame:
     """When each obligation's running total of payments first reached partial and full compliance.
 

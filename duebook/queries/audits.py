@@ -45,6 +45,11 @@ def account_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(audits.account_key_collisions(book.obligations, book.totals))
 
 
+def repeated_obligation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that the extract holds more than once, and by how much they overstate the balance."""
+    return as_doubles(audits.repeated_obligation_lines(Book(spark, data_dir).obligations))
+
+
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source field: how much is missing, and how much the cleaning would turn into null."""
     book = Book(spark, data_dir)

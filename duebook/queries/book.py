@@ -60,10 +60,15 @@ class Book:
         """One summary row per customer."""
         return customer_rollup(self.obligations)
 
+    @cached_property
+    def history(self) -> DataFrame:
+        """The cleaned rows of the earlier cuts."""
+        return clean_obligations(self.raw("obligation_history"))
+
     @cached_property
     def cuts(self) -> DataFrame:
         """One row per account and earlier cut."""
-        return account_cuts(clean_obligations(self.raw("obligation_history")))
+        return account_cuts(self.history)
 
     @cached_property
     def credited(self) -> DataFrame:

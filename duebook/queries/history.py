@@ -53,6 +53,12 @@ def vintage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(recoveries.vintage_recovery(book.approved, book.cuts))
 
 
+def agreement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether obligations under a payment agreement meet next month's minimum more often."""
+    book = Book(spark, data_dir)
+    return recoveries.agreement_outcomes(book.history, book.approved)
+
+
 def backfill_monthly_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich every earlier cut, store the history with a folder per cut, and return it."""
     book = Book(spark, data_dir)

@@ -71,8 +71,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     maker = _OddRows(seed)
     payments = [maker.payment() for _ in range(900)]
     phones = [maker.phone() for _ in range(150)]
+    obligations = [maker.obligation() for _ in range(200)]
+    obligations[-15:] = obligations[:10] + obligations[:5]
     return {
-        "obligations": [{"row_id": 300 - 3 * n, **maker.obligation()} for n in range(200)],
+        "obligations": [{"row_id": 300 - 3 * n, **line} for n, line in enumerate(obligations)],
         "obligation_history": [
             {"row_id": n, "fecha_corte": maker.choice(CUTS), **maker.obligation()}
             for n in range(700)
