@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import posixpath
 import tempfile
 import uuid
+import zipfile
 from datetime import UTC, datetime
+from pathlib import Path
+from threading import Lock
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 # The file that Spark adds to a folder once every part of a write is committed.
 FINISHED_MARKER = "_SUCCESS"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LIBRARY_ARCHIVE = "duebook-library.zip"
+_SHIPPING = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
@@ -42,9 +50,48 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def store_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write the rows as a new Parquet table and return that table. The path must not exist."""
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Write the rows as a new Parquet table and return that table. The path must not exist.
+
+    Nothing needs the shuffle files behind the table any more, so Spark releases them at once.
+    """
+    spark = frame.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: its size is known and readers skip columns."""
+    return store_table(frame, scratch_folder(frame.sparkSession, label))
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this package from the shared folder, in case their machines lack it."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _SHIPPING:
+        # A package that is no folder came in an archive, which Spark already hands out.
+        if not package.is_dir() or any(_LIBRARY_ARCHIVE in name for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        target = posixpath.join(scratch_folder(spark, "library"), _LIBRARY_ARCHIVE)
+        file_system, path = _locate(spark, target)
+        stream = file_system.create(path)
+        stream.write(content.getvalue())
+        stream.close()
+        context.addPyFile(qualified(spark, target))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine and outside the JVM."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
