@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.text import LATIN_1
 
 # Possessive quantifiers keep matching linear and off the stack, whatever the length of a field.
-_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -19,13 +19,21 @@ def split_fields(line: Column, separator: str) -> Column:
     A field that starts with a quote must end with one, right before a separator or the end of the
     line. Any other quote is ordinary text. Spark's ``from_csv`` would repair such lines silently.
     """
-    sep = _escaped(separator)
-    field = f'{_QUOTED_FIELD}|(?!")[^{sep}]*+'
+    pattern = F.lit(f"({_field(separator)}){_escaped(separator)}")
     terminated = F.concat(line, F.lit(separator))
-    is_well_quoted = terminated.rlike(rf"^(?:(?>{field}){sep})*+\z")
-    fields = F.transform(F.regexp_extract_all(terminated, F.lit(f"({field}){sep}"), 1), _unquote)
+    fields = F.transform(F.regexp_extract_all(terminated, pattern, 1), _unquote)
     plain_fields = F.split(line, re.escape(separator), -1)
-    return F.when(~line.contains('"'), plain_fields).when(is_well_quoted, fields)
+    return F.when(~line.contains('"'), plain_fields).when(is_well_quoted(line, separator), fields)
+
+
+def is_well_quoted(line: Column, separator: str) -> Column:
+    """Whether every quoted field is closed right before a separator or the end of the line."""
+    return line.rlike(rf"{_whole_fields(separator)}(?>{_field(separator)})\z")
+
+
+def leaves_quote_open(line: Column, separator: str) -> Column:
+    """Whether the line is well quoted so far, and ends inside a quoted field."""
+    return line.rlike(rf"{_whole_fields(separator)}{_OPEN_FIELD}\z")
 
 
 def header_name(text: Column) -> Column:
@@ -36,6 +44,14 @@ def header_name(text: Column) -> Column:
     return F.translate(trimmed, capitals + " ", capitals.lower() + "_")
 
 
+def _field(separator: str) -> str:
+    return f'{_OPEN_FIELD}"|(?!")[^{_escaped(separator)}]*+'
+
+
+def _whole_fields(separator: str) -> str:
+    return f"^(?:(?>{_field(separator)}){_escaped(separator)})*+"
+
+
 def _escaped(characters: str) -> str:
     return "".join(rf"\x{ord(character):02x}" for character in characters)
 

@@ -13,6 +13,15 @@ class HeaderError(ValueError):
     """The columns of a file cannot be bound by the names in its header."""
 
 
+def column_names(header: Sequence[str]) -> list[str]:
+    """A header's titles, trimmed, in lowercase and with underscores. They must be distinct."""
+    names = [title.strip().lower().replace(" ", "_") for title in header]
+    repeated = sorted(name for name, uses in Counter(names).items() if uses > 1)
+    if repeated:
+        raise HeaderError(f"the header repeats {repeated}")
+    return names
+
+
 @dataclass(frozen=True)
 class Layout:
     """One kind of file. Column names are given in their normalised form."""
@@ -32,11 +41,7 @@ class Layout:
 
     def bind(self, header: Sequence[str]) -> list[str]:
         """Normalise a header to column names, which must be distinct and cover ``required``."""
-        normalised = (title.strip().lower().replace(" ", "_") for title in header)
-        names = [self.aliases.get(name, name) for name in normalised]
-        repeated = sorted(name for name, uses in Counter(names).items() if uses > 1)
-        if repeated:
-            raise HeaderError(f"the {self.kind} header repeats {repeated}")
+        names = column_names([self.aliases.get(name, name) for name in column_names(header)])
         absent = sorted(set(self.required).difference(names))
         if absent:
             raise HeaderError(f"the {self.kind} header lacks {absent}")

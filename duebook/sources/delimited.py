@@ -23,11 +23,15 @@ class Header:
 
 def read_header(spark: SparkSession, path: str, separator: str, encoding: str) -> Header:
     """Fetch the header of a file, or of one part of a folder."""
-    first = spark.read.text(path, lineSep="\n").select(F.col("value").cast("binary")).first()
+    lines = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r"))
+    first = lines.select(F.col("value").cast("binary")).first()
     if first is None:
         raise HeaderError(f"{path} has no header")
     line = bytes(first.value).decode(encoding)
-    titles = next(csv.reader([line], delimiter=separator))
+    try:
+        titles = next(csv.reader([line], delimiter=separator, strict=True))
+    except csv.Error as error:
+        raise HeaderError(f"the header line of {path} cannot be read: {error}") from error
     return Header(titles, "\r\n" if line.endswith("\r") else "\n")
 
 

@@ -2,89 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from duebook.functions.delimited import split_fields
-from duebook.layouts import EXTRACT_ENCODING, OBLIGATIONS, Layout
-from duebook.sources.delimited import Header, read_header, reader_options
+from duebook.functions.text import null_if_missing
+from duebook.layouts import EXTRACT_ENCODING, OBLIGATIONS, Layout, column_names
+from duebook.sources import records
+from duebook.sources.delimited import read_header
+from duebook.sources.records import RecordFormat, Records, located_lines
 from duebook.sources.tables import SCHEMAS
-from duebook.storage import checkpoint
 
-_IRREGULAR_LINE = "_irregular_line"
+_COMPLAINTS = {
+    records.BAD_HEADER: "the header differs from that of another part",
+    records.BAD_QUOTING: "a quoted field does not end right before a separator or line end",
+    records.UNCLOSED_QUOTE: "a quote is opened and not properly closed",
+    records.TOO_MANY_FIELDS: "there are more fields than the header has",
+}
+
+
+class ExtractError(ValueError):
+    """An extract holds a record that cannot be read with certainty."""
+
+
+def load_extract(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Every record of any extract as text, after a ``record_no`` that counts them in file order.
+
+    Column names are normalised and missing values are null. Errors are as in ``read_extract``.
+    """
+    names = column_names(read_header(spark, path, separator, EXTRACT_ENCODING).titles)
+    rows = _read_strictly(spark, path, RecordFormat(separator, names), numbered=True)
+    values = (null_if_missing(F.col(field)) for field in rows.columns[1:])
+    return rows.select("record_no", *values).toDF("record_no", *names)
 
 
 def read_extract(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read an extract with normalised column names and every field as text.
 
-    No type is inferred: that would drop the zeros of keys and misread ``1.500``. Short lines are
-    padded with nulls. A line with too many fields stops the job, because its values have shifted.
-    Obligations are identified by a numeric ``row_id``, and are given one if the file has none.
-
-    Large files are split among tasks, unless quoted text in them runs over a line end. One task
-    must read such a file from its start. That happens once, now, and its records are then spread
-    out; a very large extract with multi-line notes should therefore come in parts.
+    No type is inferred: that would drop the zeros of keys and misread ``1.500``. The files are
+    parsed now, once and in parallel, into a table in the shared folder. Bad quoting or too many
+    fields raise an ``ExtractError`` that names the file and line. Obligations are identified by a
+    numeric ``row_id``; if the file has none, it is the record's position.
     """
-    header = read_header(spark, path, layout.separator, EXTRACT_ENCODING)
-    names = layout.bind(header.titles)
-    titles = [*header.titles, _IRREGULAR_LINE]
-    text = spark.read.text(path, lineSep=header.line_end)
-    blocks = text.rdd.getNumPartitions()
-    is_large = blocks > 2 * len(text.inputFiles())
-    is_split = is_large and _one_record_per_line(text, layout)
-    lines = (
-        spark.read.schema(StructType([StructField(title, StringType()) for title in titles]))
-        .options(**reader_options(header, layout.separator, EXTRACT_ENCODING))
-        .options(multiLine=not is_split, columnPruning=False)
-        .csv(path, columnNameOfCorruptRecord=_IRREGULAR_LINE)
-        .toDF(*names, _IRREGULAR_LINE)
-    )
-    records = lines.where(_fits_header(layout, len(names))).drop(_IRREGULAR_LINE)
-    if layout is OBLIGATIONS:
-        records = _with_row_id(records)
-    return checkpoint(records.repartition(blocks)) if is_large and not is_split else records
-
-
-def stream_extracts(
-    spark: SparkSession,
-    folder: str,
-    layout: Layout,
-    files_per_batch: int = 10_000,
-    line_end: str = "\n",
+    titles = read_header(spark, path, layout.separator, EXTRACT_ENCODING).titles
+    names = layout.bind(titles)
+    needs_ids = layout is OBLIGATIONS and "row_id" not in names
+    record_format = RecordFormat(layout.separator, column_names(titles))
+    rows = _read_strictly(spark, path, record_format, numbered=needs_ids)
+    if needs_ids:
+        return rows.toDF("row_id", *names)
+    rows = rows.toDF(*names)
+    return rows.withColumn("row_id", rows.row_id.cast("bigint")) if layout is OBLIGATIONS else rows
+
+
+def stream_extract_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Read the extracts arriving in a folder.
+    """The lines of the extracts that arrive in a folder; see ``parse_arrivals``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return located_lines(reader.text(folder, lineSep="\n"))
+
+
+def parse_arrivals(lines: DataFrame, layout: Layout) -> Records:
+    """Parse one batch of ``stream_extract_lines`` into the declared columns of the raw table.
 
-    Their header must list the columns of the raw table in order; any other stops the stream.
+    A file's header must list those columns in order. An unreadable id or time is null.
     """
     schema = StructType.fromDDL(SCHEMAS[layout.kind])
-    header = Header(schema.names, line_end)
-    return (
-        spark.readStream.schema(schema)
-        .options(**reader_options(header, layout.separator, EXTRACT_ENCODING))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(folder)
-    )
-
-
-def _one_record_per_line(text: DataFrame, layout: Layout) -> bool:
-    line = F.decode(F.col("value").cast("binary"), EXTRACT_ENCODING)
-    leaves_quote_open = F.col("value").contains('"') & split_fields(line, layout.separator).isNull()
-    # Reading line by line, Spark would skip a record that is nothing but tabs.
-    looks_blank = F.col("value").rlike(r"^[\x00- ]+\z")
-    return text.where(leaves_quote_open | looks_blank).isEmpty()
-
-
-def _fits_header(layout: Layout, width: int) -> Column:
-    fields = split_fields(F.btrim(_IRREGULAR_LINE, F.lit("\r\n")), layout.separator)
-    # Naming the key also keeps a plain count legal: Spark refuses to read the irregular line alone.
-    key = layout.required[0]
-    message = F.format_string(f"too many fields in the {layout.kind} line with {key} %s", key)
-    return F.when(F.size(fields) > width, F.raise_error(message)).otherwise(True)
-
-
-def _with_row_id(records: DataFrame) -> DataFrame:
-    if "row_id" in records.columns:
-        return records.withColumn("row_id", F.col("row_id").cast("bigint"))
-    # Taken straight after the scan, these numbers come out the same when a task is retried.
-    return records.select((F.monotonically_increasing_id() + 1).alias("row_id"), "*")
+    accepted, rejected = RecordFormat(layout.separator, schema.names).parse(lines)
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
+    return Records(accepted.toDF(*schema.names).withColumns(typed), rejected)
+
+
+def _read_strictly(
+    spark: SparkSession, path: str, record_format: RecordFormat, numbered: bool
+) -> DataFrame:
+    lines = located_lines(spark.read.text(path, lineSep="\n"))
+    accepted, rejected = record_format.parse(lines, numbered)
+    if rejected is not None and (first := rejected.orderBy("file", "line_no").first()):
+        raise ExtractError(f"{first.file}, line {first.line_no}: {_COMPLAINTS[first.reason]}")
+    return accepted

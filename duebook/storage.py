@@ -7,6 +7,7 @@ import posixpath
 import tempfile
 import uuid
 import zipfile
+from contextlib import closing
 from datetime import UTC, datetime
 from pathlib import Path
 from threading import Lock
@@ -50,18 +51,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def store_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write the rows as a new Parquet table and return that table. The path must not exist.
-
-    Nothing needs the shuffle files behind the table any more, so Spark releases them at once.
-    """
-    spark = frame.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        frame.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    """Write the rows as a new Parquet table and return that table. The path must not exist."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -69,6 +61,20 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return store_table(frame, scratch_folder(frame.sparkSession, label))
 
 
+def finish_pass(frame: DataFrame, label: str) -> DataFrame:
+    """``materialize`` the result of a large shuffle, whose files Spark then releases at once.
+
+    The setting for that belongs to the session, so passes must not run side by side.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return materialize(frame, label)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let tasks import this package from the shared folder, in case their machines lack it."""
     package, context = Path(__file__).parent, spark.sparkContext
@@ -81,10 +87,7 @@ def ship_library(spark: SparkSession) -> None:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
         target = posixpath.join(scratch_folder(spark, "library"), _LIBRARY_ARCHIVE)
-        file_system, path = _locate(spark, target)
-        stream = file_system.create(path)
-        stream.write(content.getvalue())
-        stream.close()
+        write_file(spark, target, content.getvalue())
         context.addPyFile(qualified(spark, target))
 
 
@@ -94,6 +97,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(content)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a glob pattern."""
+    file_system, located = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(located) or []]
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the folder was written to its end."""
     file_system, marker = _locate(spark, posixpath.join(folder, FINISHED_MARKER))
