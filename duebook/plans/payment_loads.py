@@ -15,11 +15,12 @@ from duebook.operators.payments import (
     with_payments,
 )
 from duebook.sources.versioned import VersionedTable
+from duebook.storage import materialize
 
 
 def compliance_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The stored payments and compliance of every obligation."""
-    return VersionedTable(spark, folder, ["row_id"])
+    return VersionedTable(spark, folder, ["row_id"], bucket_by=["cuenta"])
 
 
 def start_compliance(table: VersionedTable, obligations: DataFrame, payments: DataFrame) -> None:
@@ -34,14 +35,13 @@ def merge_payments(table: VersionedTable, load: str, payments: DataFrame) -> Non
 
     Earlier payments are not read again, and only the obligations that the load pays are written.
     """
-    new_totals = payment_totals(approved_payments(payments)).withColumnsRenamed(
-        {"total_pagos": "new_total", "num_pagos": "new_count"}
-    )
+    totals = materialize(payment_totals(approved_payments(payments)), "load")
+    new_totals = totals.withColumnsRenamed({"total_pagos": "new_total", "num_pagos": "new_count"})
     merged = {
         "total_pagos": (F.col("total_pagos") + F.col("new_total")).cast(TOTAL_TYPE),
         "num_pagos": F.col("num_pagos") + F.col("new_count"),
     }
-    paid = lookup(table.read(), new_totals, ["cuenta"], "inner").withColumns(merged)
+    paid = lookup(table.read(touching=totals), new_totals, ["cuenta"], "inner").withColumns(merged)
     table.upsert(_version_name(load), with_compliance(paid).drop("new_total", "new_count"))
 
 

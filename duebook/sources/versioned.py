@@ -2,61 +2,86 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from duebook.storage import finished_subfolders
+from duebook import storage
+from duebook.session import shuffle_partitions
 
 # A change with this column set to true removes its key from the table.
 DELETED = "_deleted"
 
 _NUMBER = "_version"
+_BUCKET = "_bucket"
+_LEAST_BUCKETS = 16
+_LAYOUT_FILE = "_layout.json"
 _NAME = r"[A-Za-z0-9_-]+"
-_FOLDER = re.compile(rf"([0-9]+)\.(snapshot|changes)\.({_NAME})\.[0-9a-f]+")
+_FOLDER = re.compile(rf"([0-9]+)\.(snapshot|changes|merged)\.({_NAME})\.[0-9a-f]+")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write: a snapshot of the whole table, or the rows that changed."""
+    """One finished write: a ``snapshot`` of the table, ``changes``, or whole ``merged`` buckets."""
 
     number: int
-    is_snapshot: bool
+    kind: str
     name: str
     path: str
 
 
+@dataclass
+class _Layers:
+    """The folders that make up one bucket: at most one base, and the changes laid over it."""
+
+    bases: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """A folder of versions, read as the latest snapshot with later changes laid over it.
+    """A folder of versions, each divided into buckets by a hash of the columns ``bucket_by``.
+
+    Every write goes to a new subfolder and counts only once it is marked finished, so a reader sees
+    the table before a write or after it, never in between. An upsert costs as much as its changes,
+    and a bucket that has gathered more than ``max_changes`` of them is merged by itself. Nothing is
+    ever deleted. One writer at a time.
 
-    Every write goes to a new subfolder and counts only once Spark has marked it finished, so a
-    reader sees the table before a write or after it, never in between. An upsert costs as much as
-    its changes, not as much as the table. More than ``max_changes`` upserts in a row are followed
-    by a snapshot, which keeps reads cheap. Nothing is ever deleted. One writer at a time.
+    A key's ``bucket_by`` values must never change. The table starts with a bucket per shuffle
+    partition and keeps that number; without ``bucket_by`` it has a single bucket.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     max_changes: int = 24
+    bucket_by: Sequence[str] = ()
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        matches = map(_FOLDER.fullmatch, finished_subfolders(self.spark, self.folder))
+        matches = map(_FOLDER.fullmatch, storage.finished_subfolders(self.spark, self.folder))
         return [
-            Version(int(m[1]), m[2] == "snapshot", m[3], posixpath.join(self.folder, m[0]))
-            for m in matches
-            if m
+            Version(int(m[1]), m[2], m[3], posixpath.join(self.folder, m[0])) for m in matches if m
         ]
 
-    def read(self, *, before: str | None = None, through: str | None = None) -> DataFrame:
-        """The current rows, or the rows just ``before`` or ``through`` a named version."""
+    def read(
+        self,
+        *,
+        before: str | None = None,
+        through: str | None = None,
+        touching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The current rows, or the rows just ``before`` or ``through`` a named version.
+
+        With ``touching``, only the buckets that those rows fall into are opened.
+        """
         versions = self.versions()
         names = [version.name for version in versions]
         if before is not None:
@@ -65,55 +90,102 @@ class VersionedTable:
             versions = versions[: names.index(through) + 1]
         if not versions:
             raise LookupError(f"{self.folder} has no finished version")
-        return self._resolve(*_since_snapshot(versions))
+        schema, count = self._layout(versions)
+        buckets = range(count)
+        if touching is not None:
+            buckets = [row[0] for row in touching.select(self._bucket(count)).distinct().collect()]
+        return self._resolve(schema, self._layers(versions, buckets).values())
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless a version of this name exists."""
         versions = self.versions()
         if all(version.name != name for version in versions):
-            self._write(rows, _next_number(versions), "snapshot", name)
+            self._write(versions, "snapshot", name, rows)
 
     def upsert(self, name: str, changes: DataFrame) -> None:
         """Insert, update or delete one row per key, unless a version of this name exists."""
         versions = self.versions()
-        if any(version.name == name for version in versions):
-            return
-        number = _next_number(versions)
-        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        changes = changes.withColumns({DELETED: deleted, _NUMBER: F.lit(number)})
-        if not versions:
-            self._write(_surviving(changes), number, "snapshot", name)
-            return
-        self._write(changes, number, "changes", name)
-        if len(_since_snapshot(versions)) > self.max_changes:
-            self._write(self.read(), number + 1, "snapshot", name)
-
-    def _resolve(self, snapshot: Version, *later: Version) -> DataFrame:
-        rows = self.spark.read.parquet(snapshot.path)
-        if not later:
+        if all(version.name != name for version in versions):
+            kind = "changes" if versions else "snapshot"
+            versions.append(self._write(versions, kind, name, changes))
+            if len(versions) > self.max_changes:
+                self._merge_crowded_buckets(versions)
+
+    def _merge_crowded_buckets(self, versions: list[Version]) -> None:
+        touched = self._layers(versions, self._bucket_folders(versions[-1])).values()
+        crowded = [layers for layers in touched if len(layers.changes) > self.max_changes]
+        if crowded:
+            schema, _ = self._layout(versions)
+            # The latest deletions stay, so that a bucket which they emptied still gets its folder.
+            deletions = self._scan(schema, [layers.changes[0] for layers in crowded]).where(DELETED)
+            rows = self._resolve(schema, crowded).withColumn(DELETED, F.lit(False))
+            merged = rows.unionByName(deletions.drop(_NUMBER))
+            self._write(versions, "merged", versions[-1].name, merged)
+
+    def _layers(self, versions: list[Version], buckets: Iterable[int]) -> dict[int, _Layers]:
+        layers = {bucket: _Layers() for bucket in buckets}
+        without_base = set(layers)
+        for version in reversed(versions):
+            for bucket, path in self._bucket_folders(version).items():
+                if bucket in without_base and version.kind == "changes":
+                    layers[bucket].changes.append(path)
+                elif bucket in without_base:
+                    layers[bucket].bases.append(path)
+                    without_base.remove(bucket)
+            if version.kind == "snapshot" or not without_base:
+                break
+        return layers
+
+    def _resolve(self, schema: StructType, buckets: Collection[_Layers]) -> DataFrame:
+        rows = _surviving(self._scan(schema, [path for each in buckets for path in each.bases]))
+        changed = [path for each in buckets for path in each.changes]
+        if not changed:
             return rows
-        changes = self.spark.read.parquet(*(version.path for version in later))
+        changes = self._scan(schema, changed)
         newest = F.max_by(F.struct(*changes.columns), _NUMBER).alias("newest")
         latest = changes.groupBy(*self.keys).agg(newest).select("newest.*")
         same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
         return rows.join(changes, same_key, "left_anti").unionByName(_surviving(latest))
 
-    def _write(self, rows: DataFrame, number: int, kind: str, name: str) -> None:
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, versions: list[Version], kind: str, name: str, rows: DataFrame) -> Version:
         if not re.fullmatch(_NAME, name):
             raise ValueError(f"a version name takes letters, digits, '-' and '_', not {name!r}")
+        number = versions[-1].number + 1 if versions else 0
         # The random suffix keeps a retry clear of whatever a stopped attempt left behind.
         path = posixpath.join(self.folder, f"{number:09d}.{kind}.{name}.{uuid.uuid4().hex[:12]}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-
-
-def _since_snapshot(versions: list[Version]) -> list[Version]:
-    start = max(index for index, version in enumerate(versions) if version.is_snapshot)
-    return versions[start:]
-
-
-def _next_number(versions: list[Version]) -> int:
-    return versions[-1].number + 1 if versions else 0
-
-
-def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED, _NUMBER)
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        rows = rows.withColumns({DELETED: deleted, _NUMBER: F.lit(number)})
+        if kind == "snapshot":
+            count = max(_LEAST_BUCKETS, shuffle_partitions(self.spark)) if self.bucket_by else 1
+            layout = json.dumps({"schema": rows.schema.jsonValue(), "buckets": count})
+            storage.write_file(self.spark, posixpath.join(path, _LAYOUT_FILE), layout.encode())
+        else:
+            _, count = self._layout(versions)
+        rows = rows.withColumn(_BUCKET, self._bucket(count))
+        # Rebalancing gives a bucket few files, yet divides a hot one among tasks.
+        arranged = rows.hint("rebalance", _BUCKET) if count > 1 else rows
+        arranged.write.partitionBy(_BUCKET).parquet(posixpath.join(path, "rows"))
+        storage.mark_finished(self.spark, path)
+        return Version(number, kind, name, path)
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*(self.bucket_by or self.keys)), F.lit(count))
+
+    def _bucket_folders(self, version: Version) -> dict[int, str]:
+        rows = posixpath.join(version.path, "rows")
+        names = storage.matching_names(self.spark, posixpath.join(rows, f"{_BUCKET}=*"))
+        return {int(name.partition("=")[2]): posixpath.join(rows, name) for name in names}
+
+    def _layout(self, versions: list[Version]) -> tuple[StructType, int]:
+        """The stored columns and the number of buckets, as the latest snapshot fixed them."""
+        snapshot = next(version for version in reversed(versions) if version.kind == "snapshot")
+        path = posixpath.join(snapshot.path, _LAYOUT_FILE)
+        layout = json.loads(storage.read_file(self.spark, path))
+        return StructType.fromJson(layout["schema"]), layout["buckets"]
+
+
+def _surviving(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(DELETED, _NUMBER)

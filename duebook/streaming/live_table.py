@@ -11,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duebook.operators.frames import literal_table
 from duebook.sources.versioned import VersionedTable
+from duebook.storage import latest_run_folder, new_run_folder
 
-# Turns a batch and the stored rows, which are None at first, into changes for the table.
+# Turns a batch into the rows to apply, and the rows to set aside if there are any.
+Intake = Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
+# Turns those rows and the stored rows near them, which are None at first, into changes.
 ChangeRule = Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
@@ -20,14 +23,20 @@ ChangeRule = Callable[[DataFrame, DataFrame | None], DataFrame]
 class LiveTable:
     """A stream and the way in which its batches change a table with the given ``keys``.
 
-    Without a ``rule``, the rows of a batch are upserted as they are. The folder that the methods
-    take holds the table and the stream's progress. After a stop, Spark replays the unfinished batch
-    under its old number. The table names its versions by that number, and so takes it only once.
+    Without a ``rule``, the rows of a batch are upserted as they are. A rule that needs stored rows
+    names the columns by which they are ``related`` to new ones. The table is bucketed by those, and
+    the rule is shown only the buckets that the batch touches.
+
+    The folder that the methods take holds the table, the stream's progress and, under ``rejected``,
+    what the ``intake`` set aside. After a stop, Spark replays the unfinished batch under its old
+    number. The table names its versions by that number, and so takes it only once.
     """
 
     stream: DataFrame
     keys: Sequence[str]
     rule: ChangeRule | None = None
+    related: Sequence[str] = ()
+    intake: Intake | None = None
 
     def start(self, folder: str, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, stop when what has arrived is done."""
@@ -55,7 +64,8 @@ class LiveTable:
         return self._table(self.stream.sparkSession, folder).read()
 
     def _table(self, spark: SparkSession, folder: str) -> VersionedTable:
-        return VersionedTable(spark, posixpath.join(folder, "table"), self.keys)
+        path = posixpath.join(folder, "table")
+        return VersionedTable(spark, path, self.keys, bucket_by=self.related or self.keys)
 
     def _apply(self, batch: DataFrame, name: str, folder: str) -> None:
         table = self._table(batch.sparkSession, folder)
@@ -63,12 +73,23 @@ class LiveTable:
         if name in applied:
             # The stream commits its state only once the whole batch has been consumed.
             batch.write.format("noop").mode("append").save()
-        elif self.rule is None:
+            return
+        if self.intake is not None:
+            batch, rejected = self.intake(batch)
+            _set_aside(rejected, posixpath.join(folder, "rejected", name))
+        if self.rule is None:
             table.upsert(name, batch)
-        else:
-            # A rule may read the batch twice, or not at all; its state must advance exactly once.
-            batch.persist().count()
-            try:
-                table.upsert(name, self.rule(batch, table.read() if applied else None))
-            finally:
-                batch.unpersist()
+            return
+        # A rule may read the batch twice, or not at all; its state must advance exactly once.
+        batch.persist().count()
+        try:
+            stored = table.read(touching=batch) if applied and self.related else None
+            table.upsert(name, self.rule(batch, stored))
+        finally:
+            batch.unpersist()
+
+
+def _set_aside(rejected: DataFrame | None, folder: str) -> None:
+    """Store a batch's rejected rows, unless an earlier attempt at the batch has."""
+    if rejected is not None and latest_run_folder(rejected.sparkSession, folder) is None:
+        rejected.write.parquet(new_run_folder(folder))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.business import NO_COMPLIANCE
 from duebook.functions.numbers import total
+from duebook.layouts import PAYMENTS
 from duebook.operators.joins import lookup
+from duebook.operators.obligations import having_account
 from duebook.operators.payments import (
     APPROVED,
     REJECTED,
@@ -24,8 +26,9 @@ from duebook.operators.payments import (
     payment_totals,
     with_compliance,
 )
-from duebook.sources.versioned import DELETED
-from duebook.storage import checkpoint
+from duebook.sources.extracts import parse_arrivals
+from duebook.sources.versioned import DELETED, VersionedTable
+from duebook.storage import scratch_folder
 from duebook.streaming.live_table import LiveTable
 
 LATE_AFTER = timedelta(hours=24)
@@ -43,25 +46,57 @@ def notice_measures() -> list[Column]:
 
 def live_totals(payments: DataFrame) -> LiveTable:
     """Each account's approved total and count, and when its last approval was received."""
-    totals = (
+    return LiveTable(_received_totals(payments), ["cuenta"])
+
+
+def live_file_totals(lines: DataFrame) -> LiveTable:
+    """``live_totals`` for ``stream_extract_lines`` of pipe-separated payment files.
+
+    Every line is counted or else set aside with its file, number and reason. As a record can span
+    lines, each batch is parsed as a whole, and its totals are added to the stored ones.
+    """
+
+    def intake(batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        payments, rejected = parse_arrivals(batch, PAYMENTS)
+        return _received_totals(payments), rejected
+
+    def rule(totals: DataFrame, stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return totals
+        both = totals.unionByName(stored.join(totals, "cuenta", "left_semi"))
+        return both.groupBy("cuenta").agg(
+            F.sum("total_pagos").cast(totals.schema["total_pagos"].dataType).alias("total_pagos"),
+            F.sum("num_pagos").alias("num_pagos"),
+            F.max("last_received").alias("last_received"),
+        )
+
+    return LiveTable(lines, ["cuenta"], rule, related=["cuenta"], intake=intake)
+
+
+def _received_totals(payments: DataFrame) -> DataFrame:
+    return (
         approved_payments(payments)
         .where(F.col("cuenta").isNotNull())
         .groupBy("cuenta")
         .agg(*payment_measures(), F.max("recibido_en").alias("last_received"))
     )
-    return LiveTable(totals, ["cuenta"])
 
 
 def live_compliance(payments: DataFrame, obligations: DataFrame) -> LiveTable:
     """The cleaned obligations that have met their minimum, in part or in full, so far.
 
     An obligation leaves the list again if negative amounts take it back under the mark. The
-    obligations are cleaned once, now, rather than for every batch.
+    obligations are cleaned once, now, and stored by account, so a batch reads only its own buckets.
     """
-    minimums = checkpoint(obligations.select("row_id", "identificacion", "cuenta", "pago_minimo"))
+    spark = obligations.sparkSession
+    folder = scratch_folder(spark, "minimums")
+    minimums = VersionedTable(spark, folder, ["row_id"], bucket_by=["cuenta"])
+    owing = having_account(obligations).select("row_id", "identificacion", "cuenta", "pago_minimo")
+    minimums.replace("cut", owing)
 
     def rule(changed_totals: DataFrame, stored: DataFrame | None) -> DataFrame:
-        judged = with_compliance(lookup(minimums, changed_totals, ["cuenta"], "inner"))
+        concerned = minimums.read(touching=changed_totals)
+        judged = with_compliance(lookup(concerned, changed_totals, ["cuenta"], "inner"))
         return judged.withColumn(DELETED, F.col("cumple_pago_minimo") == NO_COMPLIANCE)
 
     totals = payment_totals(approved_payments(payments)).drop("num_pagos")

@@ -33,4 +33,4 @@ def live_scores(history: DataFrame, scorecard: Scorecard = PAYMENT_SCORECARD) ->
         return scorecard.apply(lookup(lines, balances, _CUSTOMER_IN_CUT)).drop("points", "score")
 
     lines = clean_obligations(history).select("row_id", *_CUSTOMER_IN_CUT, *AMOUNTS)
-    return LiveTable(lines, ["row_id"], rule)
+    return LiveTable(lines, ["row_id"], rule, related=_CUSTOMER_IN_CUT)

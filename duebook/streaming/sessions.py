@@ -29,7 +29,7 @@ def live_sessions(payments: DataFrame, gap: timedelta = SESSION_GAP) -> LiveTabl
     amount = F.when(has_status(APPROVED), F.col("pagos")).alias("pagos")
     attempts = clean_payments(payments).select("cuenta", "fecha_pago", "estado_pago", amount)
     placed = attempts.dropna(subset=["cuenta", "fecha_pago"])
-    return LiveTable(placed, _KEYS, partial(_session_changes, gap=gap))
+    return LiveTable(placed, _KEYS, partial(_session_changes, gap=gap), related=["cuenta"])
 
 
 def _session_changes(attempts: DataFrame, stored: DataFrame | None, gap: timedelta) -> DataFrame:

@@ -31,8 +31,20 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, max_changes):
     assert_same_rows(table.read().collect(), [("a", 4), (None, 3)])
     assert_same_rows(table.read(through="third").collect(), [("b", 3), (None, 3)])
     assert_same_rows(table.read(before="second").collect(), [("a", 1), (None, 1)])
-    snapshots = [version.name for version in table.versions() if version.is_snapshot]
-    assert snapshots == ["first", "second", "third", "fourth"][:: max_changes + 1]
+    whole = [version.name for version in table.versions() if version.kind != "changes"]
+    assert whole == ["first", "second", "third", "fourth"][:: max_changes + 1]
+
+
+def test_only_a_crowded_bucket_is_merged_even_if_that_empties_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"], max_changes=1, bucket_by=["key"])
+    table.upsert("first", changes(spark, ("a", 1, False), ("b", 1, False)))
+    table.upsert("second", changes(spark, ("a", 2, False)))
+    table.upsert("third", changes(spark, ("a", 3, True), ("b", 3, False)))
+
+    merged = table.versions()[-1]
+    assert merged.kind == "merged" and len(list(Path(merged.path).glob("rows/_bucket=*"))) == 1
+    assert table.read().collect() == [("b", 3)]
+    assert table.read(touching=changes(spark, ("a", 0, False))).collect() == []
 
 
 def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path):

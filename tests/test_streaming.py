@@ -12,12 +12,13 @@ from duebook.operators.frames import as_doubles
 from duebook.operators.obligations import AMOUNTS
 from duebook.queries.book import Book
 from duebook.queries.sql import definition
-from duebook.sources.extracts import stream_extracts
+from duebook.sources.extracts import stream_extract_lines
 from duebook.sources.tables import stream_table
 from duebook.sources.versioned import VersionedTable
 from duebook.streaming import live_table, payments, phones, scores, sessions
 from tests.books import arrow_table, odd_tables, write_extract
 from tests.support import assert_matches_sql
+from tests.work import recorded
 
 
 def shuffled_parts(table, parts=3):
@@ -69,7 +70,7 @@ def test_totals_follow_arriving_payment_files(spread_spark, odd_dir, tmp_path, m
     inbox, folder = tmp_path / "inbox", str(tmp_path / "live")
     inbox.mkdir()
     first, *later = shuffled_parts("payments")
-    totals = payments.live_totals(stream_extracts(spread_spark, str(inbox), PAYMENTS, 1))
+    totals = payments.live_file_totals(stream_extract_lines(spread_spark, str(inbox), 1))
 
     def stop_before_writing(table, name, changes):
         changes.collect()
@@ -93,3 +94,32 @@ def test_totals_follow_arriving_payment_files(spread_spark, odd_dir, tmp_path, m
         GROUP BY ALL
     """
     assert_matches_sql(as_doubles(totals.catch_up(folder)), statement, odd_dir)
+
+
+def test_every_line_of_a_payment_file_is_counted_or_reported(spark, tmp_path):
+    inbox, folder, session = tmp_path / "inbox", str(tmp_path / "live"), spark.newSession()
+    inbox.mkdir()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    header = "Pago Id|cuenta|pagos|estado_pago|canal|fecha_pago|recibido_en"
+    good = "1|7|1|APROBADO|WEB||2025-01-02 03:04:05"
+    # Some of these lines are damaged on purpose.
+    damaged = {3: '2|7|"1|APROBADO', 5: f"{good}|surplus"}
+    files = {
+        "large.txt": "\r\n".join([header, *[good] * 1000, '3|7|"1\n"|APROBADO']),
+        "damaged.txt": "\n".join([header, *(damaged.get(line, good) for line in range(2, 102))]),
+        "headless.txt": good,
+    }
+    for name, text in files.items():
+        (inbox / name).write_bytes(text.encode())
+
+    live = payments.live_file_totals(stream_extract_lines(session, str(inbox)))
+    with recorded(session, tmp_path) as work:
+        totals = live.catch_up(folder)
+    assert [row[:3] for row in totals.collect()] == [("7", 1001 + 98, 1001 + 98)]
+    assert max(work.rows_by_task(str(inbox))) < 120
+    rejected = session.read.parquet(f"{folder}/rejected/*/*").collect()
+    assert sorted((row.file.rpartition("/")[2], *row[1:]) for row in rejected) == [
+        ("damaged.txt", 3, "UNCLOSED_QUOTE", damaged[3]),
+        ("damaged.txt", 5, "TOO_MANY_FIELDS", damaged[5]),
+        ("headless.txt", 1, "BAD_HEADER", good),
+    ]
