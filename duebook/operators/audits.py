@@ -132,31 +132,54 @@ def orphan_match_suggestions(totals: DataFrame, obligations: DataFrame) -> DataF
     """Known accounts that an unmatched account misses by one digit, or wraps in stray text.
 
     Two keys differ in one position exactly when they agree with that position masked, so near
-    misses come from an equi-join on masked keys. At most ten accounts share a masked key.
+    misses come from an equi-join on hashes of masked keys. At most ten accounts share a masked key.
+    Only fixed-width hashes are multiplied by a key's length; the texts are fetched afterwards, to
+    confirm each match.
     """
-    account, position = F.col("cuenta"), F.col("position")
-    # Position 0 masks nothing. It is for orphans whose digits must match as they are.
-    masked = F.when(position == 0, F.col("key")).otherwise(F.overlay("key", F.lit("?"), position))
-
-    def with_patterns(accounts: DataFrame, last_position: Column) -> DataFrame:
-        positions = F.explode(F.sequence(F.lit(0), last_position))
-        return accounts.withColumn("position", positions).withColumn("pattern", masked)
-
-    orphans = orphan_totals(totals, obligations).withColumn("key", embedded_key(account))
-    wanted = with_patterns(orphans, F.when(is_all_digits(account), F.length(account)).otherwise(0))
-    offered = with_patterns(known_accounts(obligations).toDF("key"), F.length("key")).select(
-        F.col("key").alias("suggested_cuenta"), "pattern"
+    account, suggested = F.col("cuenta"), F.col("suggested_cuenta")
+    has_typo = is_all_digits(account)
+    orphans = orphan_totals(totals, obligations).withColumns(
+        {"orphan_id": F.xxhash64(account), "digits": embedded_key(account)}
     )
+    known = known_accounts(obligations).toDF("suggested_cuenta")
+    known = known.withColumn("known_id", F.xxhash64(suggested))
+
+    wanted = _masked_hashes(orphans, "orphan_id", F.col("digits"), has_typo)
+    offered = _masked_hashes(known, "known_id", suggested, F.lit(True))
     # Spark's size estimate ignores the explode, so it must not choose to broadcast either side.
-    return wanted.join(offered.hint("merge"), "pattern").select(
+    pairs = wanted.join(offered.hint("merge"), "pattern").select("orphan_id", "known_id").distinct()
+
+    differs = F.zip_with(F.split("digits", ""), F.split(suggested, ""), lambda a, b: a != b)
+    is_match = (F.length("digits") == F.length(suggested)) & (
+        F.size(F.array_remove(differs, False)) == has_typo.cast("int")
+    )
+    matches = pairs.join(known, "known_id").join(orphans, "orphan_id").where(is_match)
+    return matches.select(
         "cuenta",
         "suggested_cuenta",
-        F.when(is_all_digits(account), "ONE_DIGIT").otherwise("EMBEDDED").alias("match_rule"),
+        F.when(has_typo, "ONE_DIGIT").otherwise("EMBEDDED").alias("match_rule"),
         "total_pagos",
         F.count("*").over(Window.partitionBy("cuenta")).alias("candidates"),
     )
 
 
+def _masked_hashes(rows: DataFrame, row_id: str, key: Column, masks: Column) -> DataFrame:
+    """Each row's id with a hash of its key and, where it ``masks``, of the key less each digit.
+
+    The hash is the exclusive or of one term per digit, so taking a digit out is a single step.
+    """
+    terms = F.transform(F.split(key, ""), lambda digit, place: F.xxhash64(digit, place))
+    whole = F.aggregate("terms", F.xxhash64(F.size("terms")), lambda a, b: a.bitwiseXOR(b))
+    taken_out = F.array_prepend(F.when(F.col("masks"), F.col("terms")).otherwise(F.array()), 0)
+    return (
+        rows.where(key.isNotNull())
+        .select(row_id, terms.alias("terms"), masks.alias("masks"))
+        .select(row_id, whole.alias("whole"), taken_out.alias("taken_out"))
+        .select(row_id, "whole", F.posexplode("taken_out").alias("place", "term"))
+        .select(row_id, F.xxhash64("place", F.expr("whole ^ term")).alias("pattern"))
+    )
+
+
 def account_key_collisions(obligations: DataFrame, totals: DataFrame) -> DataFrame:
     """Accounts on several obligation rows, and the payments credited more than once as a result."""
     shared = (
