@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from duebook.functions.numbers import or_zero, total
 from duebook.operators.customers import by_customer, customer_measures
 from duebook.operators.frames import filter_in_place
-from duebook.operators.joins import lookup
+from duebook.operators.joins import find_hot_keys, lookup
 from duebook.operators.obligations import AMOUNTS
 from duebook.operators.payments import (
     APPROVED,
@@ -97,7 +97,8 @@ def customer_labels(obligations: DataFrame, totals: DataFrame) -> DataFrame:
     label = CUSTOMER_PAYS.label
     labelled = with_payment_label(with_payments(obligations, totals))
     payers = by_customer(labelled.where(is_paid())).agg(F.lit(1).alias(label))
-    return lookup(labelled, payers, ["identificacion"], key_source=obligations).select(
+    hot_customers = find_hot_keys(obligations, ["identificacion"])
+    return lookup(labelled, payers, ["identificacion"], hot_keys=hot_customers).select(
         "row_id", "identificacion", OBLIGATION_PAYS.label, or_zero(label).alias(label)
     )
 

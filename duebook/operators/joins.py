@@ -18,8 +18,9 @@ _SALT = "_salt"
 # Hot keys are looked for in this share of the rows. It decides where rows go, never which match.
 _SAMPLE_SHARE = 0.02
 _MAX_HOT_KEYS = 1_000
-# A hot key is cut into pieces of at most this share of an average shuffle partition.
-_PIECE_SIZE = 0.125
+
+# The hashes of the keys that would overload a task, each with the number of salts that it needs.
+HotKeys = list[tuple[int, int]]
 
 
 def lookup(
@@ -29,14 +30,14 @@ def lookup(
     how: str = "left",
     *,
     spread_by: str = "row_id",
-    key_source: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``details``, which has one row per key. Null keys match nothing.
 
     The hottest keys are salted: their rows are spread by a hash of the column ``spread_by``, which
     a retried task repeats, and their details are copied once per salt. Finding them takes a scan of
-    the keys now, unless the table is small. If ``rows`` is costly to compute, pass a cheaper table
-    with the same keys as ``key_source``.
+    the keys now, unless the table is small. If ``rows`` is costly to compute, pass the ``hot_keys``
+    of a cheaper table with the same keys.
 
     Adaptive execution splits any skew that is left, but only if both sides come straight out of a
     shuffle. Joining on a hash of the keys as well sees to that, because Spark then cannot reuse the
@@ -46,7 +47,8 @@ def lookup(
     left, right = rows.withColumn(_KEY_HASH, key_hash), details.withColumn(_KEY_HASH, key_hash)
     helpers = [_KEY_HASH]
 
-    hot_keys = find_hot_keys(rows if key_source is None else key_source, keys)
+    if hot_keys is None:
+        hot_keys = find_hot_keys(rows, keys)
     if hot_keys:
         hot = literal_table(rows.sparkSession, hot_keys, f"{_KEY_HASH} bigint, {_SALTS} bigint")
         left, right = (side.join(F.broadcast(hot), _KEY_HASH, "left") for side in (left, right))
@@ -59,12 +61,17 @@ def lookup(
     return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
-    """The hashes of the keys that would overload a task, each with the salts that it needs."""
-    hashes = rows.select(F.xxhash64(*keys).alias(_KEY_HASH))
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that fill more than an average partition, with a salt for each one they fill."""
+    return find_each_hot_keys(rows, keys)[0]
+
+
+def find_each_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+    """``find_hot_keys`` for several joins of one table, from a single scan."""
+    hashes = rows.select(*(F.xxhash64(*keys).alias(f"key_{n}") for n, keys in enumerate(key_sets)))
     if is_small(hashes):
-        return []
-    sketch = F.expr(f"approx_top_k({_KEY_HASH}, {_MAX_HOT_KEYS})")
-    frequent, sampled = hashes.sample(_SAMPLE_SHARE, seed=0).agg(sketch, F.count("*")).first()
-    piece = max(1, _PIECE_SIZE * sampled / shuffle_partitions(rows.sparkSession))
-    return [(key, math.ceil(seen / piece)) for key, seen in frequent if seen > piece]
+        return [[] for _ in key_sets]
+    sketches = (F.expr(f"approx_top_k({name}, {_MAX_HOT_KEYS})") for name in hashes.columns)
+    sampled, *frequent = hashes.sample(_SAMPLE_SHARE, seed=0).agg(F.count("*"), *sketches).first()
+    piece = max(1, sampled / shuffle_partitions(rows.sparkSession))
+    return [[(key, math.ceil(n / piece)) for key, n in top if n > piece] for top in frequent]

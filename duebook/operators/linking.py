@@ -12,7 +12,7 @@ from duebook.functions.numbers import total
 from duebook.functions.phones import MOBILE
 from duebook.operators.customers import by_customer
 from duebook.operators.frames import union_all
-from duebook.operators.joins import lookup
+from duebook.operators.joins import find_each_hot_keys, lookup
 from duebook.storage import checkpoint, scratch_folder, store_table
 
 
@@ -72,16 +72,17 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _tighten(links: DataFrame) -> DataFrame:
     """One pass of both star steps. Neither changes which nodes are connected."""
     node, parent, smallest = F.col("node"), F.col("parent"), F.col("smallest")
+    hot_parents, hot_nodes = find_each_hot_keys(links, ["parent"], ["node"])
 
     # Large star: move every link from its parent up to that parent's smallest parent.
     above = _smallest_parents(links).withColumnRenamed("node", "parent")
-    moved = lookup(links, above, ["parent"], spread_by="node").select(
+    moved = lookup(links, above, ["parent"], spread_by="node", hot_keys=hot_parents).select(
         node, F.coalesce(smallest, parent).alias("parent")
     )
 
     # Small star: keep a node's link to its smallest parent, and hang its other parents under that.
     kept = _smallest_parents(moved)
-    rewired = lookup(moved, kept, ["node"], spread_by="parent", key_source=links)
+    rewired = lookup(moved, kept, ["node"], spread_by="parent", hot_keys=hot_nodes)
     child = F.when(parent == smallest, node).otherwise(parent)
     return rewired.select(child.alias("node"), smallest.alias("parent")).distinct()
 

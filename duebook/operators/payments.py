@@ -11,7 +11,7 @@ from duebook.functions.business import compliance_level
 from duebook.functions.keys import as_key
 from duebook.functions.numbers import or_zero, total
 from duebook.functions.text import null_if_missing
-from duebook.operators.joins import lookup
+from duebook.operators.joins import HotKeys, lookup
 from duebook.operators.obligations import parse_amounts
 
 # Statuses count only when spelt exactly like this.
@@ -55,14 +55,17 @@ def payment_totals(approved: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def with_payments(
-    obligations: DataFrame, totals: DataFrame, scope: Sequence[str] = ()
+    obligations: DataFrame,
+    totals: DataFrame,
+    scope: Sequence[str] = (),
+    hot_accounts: HotKeys | None = None,
 ) -> DataFrame:
     """Give each obligation its account's totals, 0 if unpaid, and its level of compliance.
 
     Obligations that share an account each get its full total.
     """
     return with_compliance(
-        lookup(obligations, totals, [*scope, "cuenta"]).withColumns(
+        lookup(obligations, totals, [*scope, "cuenta"], hot_keys=hot_accounts).withColumns(
             {"total_pagos": or_zero("total_pagos"), "num_pagos": or_zero("num_pagos")}
         )
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,12 @@ from duebook.operators.ordering import with_running
 # The column that lists a customer's numbers of each type.
 LIST_COLUMNS = {MOBILE: "celulares", LANDLINE: "fijos"}
 
+# For each list column, the names of the columns that it is spread over in an export.
+Slots = Mapping[str, list[str]]
+
+_COPIES = "_copies"
+_PIECE_DIGITS = 4
+
 
 def classify_phones(raw: DataFrame) -> DataFrame:
     """Key the customer and add each number's digits and type, which is null if it is invalid.
@@ -39,19 +45,37 @@ def clean_phones(raw: DataFrame) -> DataFrame:
     return classify_phones(raw).where(F.col("tipo_telefono").isNotNull())
 
 
+def count_numbers(phones: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per customer and distinct number, which stands for all the rows that reported it.
+
+    The functions below take such rows just as they take cleaned ones.
+    """
+    return (
+        phones.where(F.col("identificacion").isNotNull())
+        .groupBy(*scope, "identificacion", "tipo_telefono", "telefono_limpio")
+        .agg(F.sum(_copies(phones)).alias(_COPIES))
+    )
+
+
 def contact_lists(phones: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per customer: the mobiles and the landlines as ascending comma-joined lists.
 
-    A number appears once per row that reported it. Copies are counted before the shuffle, so only
-    a customer's distinct numbers are gathered, and those are the contents of one result row.
+    A number appears once per row that reported it. Copies are counted before any shuffle. Numbers
+    are then sorted and joined in pieces, by their first digits, so that many tasks share the work
+    for a hot customer and the last one only strings the pieces together.
     """
-    copies = F.array_join(F.array_repeat("telefono_limpio", F.col("copies").cast("int")), ",")
+    customer = [*scope, "identificacion"]
+    copies = F.array_join(F.array_repeat("telefono_limpio", F.col(_COPIES).cast("int")), ",")
+    pieces = (
+        count_numbers(phones, scope)
+        .groupBy(*customer, "tipo_telefono", F.substring("telefono_limpio", 1, _PIECE_DIGITS))
+        .agg(_ascending(copies).alias("piece"), F.sum(_COPIES).alias(_COPIES))
+    )
     lists, counts = [], []
     for kind, name in LIST_COLUMNS.items():
-        joined = F.array_join(F.sort_array(F.collect_list(_if_type(kind, copies))), ",")
-        lists.append(F.nullif(joined, F.lit("")).alias(name))
-        counts.append(total(_if_type(kind, F.col("copies"))).alias(f"num_{name}"))
-    return _distinct_numbers(phones, scope).groupBy(*scope, "identificacion").agg(*lists, *counts)
+        lists.append(F.nullif(_ascending(_if_type(kind, F.col("piece"))), F.lit("")).alias(name))
+        counts.append(total(_if_type(kind, F.col(_COPIES))).alias(f"num_{name}"))
+    return pieces.groupBy(customer).agg(*lists, *counts)
 
 
 def number_phones(phones: DataFrame) -> DataFrame:
@@ -60,14 +84,14 @@ def number_phones(phones: DataFrame) -> DataFrame:
     Unlike the wide form, this never brings all of a customer's numbers into one row or one task.
     """
     numbers = with_running(
-        _distinct_numbers(phones),
+        count_numbers(phones),
         "last_slot",
         F.sum,
-        "copies",
+        _COPIES,
         partition_by=["identificacion", "tipo_telefono"],
         order_by=["telefono_limpio"],
     )
-    slots = F.sequence(F.col("last_slot") - F.col("copies") + 1, "last_slot")
+    slots = F.sequence(F.col("last_slot") - F.col(_COPIES) + 1, "last_slot")
     prefix = F.coalesce(*(_if_type(kind, F.lit(kind.lower())) for kind in LIST_COLUMNS))
     return numbers.select(
         "identificacion", "tipo_telefono", "telefono_limpio", F.explode(slots).alias("slot")
@@ -84,15 +108,17 @@ def preferred_phones(phones: DataFrame) -> DataFrame:
     )
 
 
-def slot_names(frame: DataFrame) -> dict[str, list[str]]:
-    """For each phone list, the columns that its longest value needs, sorted as text.
+def slot_names(phones: DataFrame) -> Slots:
+    """For each phone list, the columns that any customer of the cleaned phones needs.
 
-    They are ``celular_1..n`` and ``fijo_1..m``; there is no limit. This reads ``frame`` once.
+    They are ``celular_1..n`` and ``fijo_1..m``, sorted as text; there is no limit.
     """
-    sizes = (F.max(F.array_size(F.split(name, ","))) for name in LIST_COLUMNS.values())
+    counts = (F.sum(_if_type(kind, _copies(phones))).alias(kind) for kind in LIST_COLUMNS)
+    customers = phones.dropna(subset="identificacion").groupBy("identificacion").agg(*counts)
+    longest = customers.agg(*map(F.max, LIST_COLUMNS)).first()
     return {
-        name: sorted(f"{kind.lower()}_{slot + 1}" for slot in range(longest or 0))
-        for (kind, name), longest in zip(LIST_COLUMNS.items(), frame.agg(*sizes).first())
+        name: sorted(f"{kind.lower()}_{slot + 1}" for slot in range(size or 0))
+        for (kind, name), size in zip(LIST_COLUMNS.items(), longest, strict=True)
     }
 
 
@@ -112,12 +138,12 @@ def fold_slots(frame: DataFrame) -> DataFrame:
     return frame.withColumns(lists).drop(*slot_columns(frame))
 
 
-def _distinct_numbers(phones: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    return (
-        phones.where(F.col("identificacion").isNotNull())
-        .groupBy(*scope, "identificacion", "tipo_telefono", "telefono_limpio")
-        .agg(F.count("*").alias("copies"))
-    )
+def _copies(phones: DataFrame) -> Column:
+    return F.col(_COPIES) if _COPIES in phones.columns else F.lit(1)
+
+
+def _ascending(values: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(values)), ",")
 
 
 def _if_type(kind: str, value: Column) -> Column:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.customers import customer_totals, with_customer_categories
-from duebook.operators.frames import quoted
-from duebook.operators.joins import find_hot_keys, lookup
+from duebook.operators.frames import quoted, union_all
+from duebook.operators.joins import find_each_hot_keys, find_hot_keys, lookup
 from duebook.operators.obligations import clean_obligations, with_standing
 from duebook.operators.payments import approved_payments, is_paid, payment_totals, with_payments
 from duebook.operators.phones import LIST_COLUMNS, clean_phones, contact_lists, slot_columns
@@ -73,9 +73,10 @@ def profile_obligations(
     obligations: DataFrame, totals: DataFrame, customers: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Give each cleaned obligation the figures and categories of its account and its customer."""
-    credited = with_payments(obligations, totals, scope)
     customer = [*scope, "identificacion"]
-    return with_customer_categories(lookup(credited, customers, customer, key_source=obligations))
+    hot_accounts, hot_customers = find_each_hot_keys(obligations, [*scope, "cuenta"], customer)
+    credited = with_payments(obligations, totals, scope, hot_accounts)
+    return with_customer_categories(lookup(credited, customers, customer, hot_keys=hot_customers))
 
 
 def match_summary(portfolio: DataFrame) -> DataFrame:
@@ -99,3 +100,13 @@ def business_columns(portfolio: DataFrame) -> DataFrame:
 def preview_rows(frame: DataFrame, rows: int = 5) -> DataFrame:
     """The first rows by ``row_id``. Each task keeps only its first few, so nothing is sorted."""
     return frame.orderBy("row_id").limit(rows)
+
+
+def portfolio_previews(portfolio: DataFrame, rows: int = 5) -> DataFrame:
+    """The first rows of the ``portfolio`` and its first ``paid`` ones, each numbered from 1."""
+    position = F.row_number().over(Window.partitionBy("preview").orderBy("row_id"))
+    shown = union_all(
+        preview_rows(frame, rows).withColumn("preview", F.lit(name))
+        for name, frame in {"portfolio": portfolio, "paid": portfolio.where(is_paid())}.items()
+    )
+    return shown.select("preview", position.alias("position"), *map(quoted, portfolio.columns))

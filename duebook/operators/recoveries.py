@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from duebook.functions.business import NO_COMPLIANCE, PARTIAL_SHARE
 from duebook.functions.numbers import ratio, total
 from duebook.operators.frames import filter_in_place, union_all
-from duebook.operators.joins import lookup
+from duebook.operators.joins import find_hot_keys, lookup
 from duebook.operators.obligations import having_account, with_standing
 from duebook.operators.ordering import with_running
 from duebook.operators.payments import is_paid, payment_measures, payment_totals, with_payments
@@ -170,7 +170,8 @@ def minimum_reached_at(obligations: DataFrame, approved: DataFrame) -> DataFrame
 
     first_payments = reached.groupBy("cuenta").agg(F.min("fecha_pago").alias("first_payment_at"))
     owing = filter_in_place(having_account(obligations), F.col("pago_minimo") > 0)
-    paying = lookup(owing, first_payments, ["cuenta"], "inner", key_source=obligations)
+    hot_accounts = find_hot_keys(obligations, ["cuenta"])
+    paying = lookup(owing, first_payments, ["cuenta"], "inner", hot_keys=hot_accounts)
     minimum = F.col("pago_minimo").cast("double")
     levels = F.array(_least_amount_covering(minimum, PARTIAL_SHARE), minimum / _JUST_UNDER_ONE)
     needed = paying.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.numbers import AMOUNT_TYPE, TOTAL_TYPE
 from duebook.operators.frames import compute_once, literal_table, quoted
-from duebook.operators.phones import fold_slots, slot_names
+from duebook.operators.phones import Slots, fold_slots
 from duebook.session import run_together
 from duebook.sources.delimited import read_header, reader_options
 
@@ -45,10 +45,9 @@ def export_path(output_dir: str, export_format: str) -> str:
 
 
 def write_exports(
-    portfolio: DataFrame, output_dir: str, formats: Sequence[str] = tuple(SEPARATORS)
+    portfolio: DataFrame, slots: Slots, output_dir: str, formats: Sequence[str] = tuple(SEPARATORS)
 ) -> None:
-    """Overwrite the exports of a portfolio. It is read several times, so checkpoint it first."""
-    slots = slot_names(portfolio)
+    """Overwrite the exports of a portfolio. It is read several times, so store it first."""
 
     def write(export_format: str) -> None:
         writer = _line_writer(portfolio, slots, SEPARATORS[export_format])
@@ -57,9 +56,8 @@ def write_exports(
     run_together(portfolio.sparkSession, *(partial(write, name) for name in formats))
 
 
-def write_contacts(contacts: DataFrame, path: str) -> None:
-    """Write checkpointed ``contact_lists`` to a new folder, comma-separated, for a dialler."""
-    slots = slot_names(contacts)
+def write_contacts(contacts: DataFrame, slots: Slots, path: str) -> None:
+    """Write stored ``contact_lists`` to a new folder, comma-separated, for a dialler."""
     _line_writer(contacts.select("identificacion", *slots), slots, SEPARATORS["comma"]).text(path)
 
 
@@ -80,9 +78,7 @@ def read_portfolio(spark: SparkSession, output_dir: str, export_format: str = "p
     return fold_slots(read_export(spark, export_path(output_dir, export_format), export_format))
 
 
-def _line_writer(
-    frame: DataFrame, slots: Mapping[str, list[str]], separator: str
-) -> DataFrameWriter:
+def _line_writer(frame: DataFrame, slots: Slots, separator: str) -> DataFrameWriter:
     """Render each row as one line of text.
 
     Spark's CSV writer would need a column per slot, and a single customer with thousands of numbers
@@ -101,7 +97,7 @@ def _line_writer(
     if frame.isEmpty():
         return literal_table(frame.sparkSession, [(header,)], "value string").write
 
-    lists = {name: F.split(name, ",") for name in slots}
+    lists = {name: _placed_numbers(name, titles) for name, titles in slots.items()}
     rows = compute_once(frame, **lists).drop(*(name for name in slots if not slots[name]))
     line = F.concat_ws(separator, *(field(name, data_type) for name, data_type in rows.dtypes))
     # Each task writes one part, so the first row of a partition carries the header.
@@ -116,10 +112,25 @@ def _header_line(titles: Sequence[str], separator: str) -> str:
     return line.getvalue()
 
 
-def _slot_fields(numbers: Column, slots: int, separator: str) -> Column:
-    in_text_order = F.sort_array(F.sequence(F.lit(1), F.lit(slots)).cast("array<string>"))
-    filled = F.transform(in_text_order.cast("array<int>"), lambda slot: F.get(numbers, slot - 1))
-    return F.array_join(filled, separator, null_replacement="")
+def _placed_numbers(name: str, titles: Sequence[str]) -> Column:
+    """A list's numbers in the order of their columns, each with the ``place`` of its column."""
+    by_slot = sorted(range(len(titles)), key=lambda place: int(titles[place].rpartition("_")[2]))
+    places = F.split(F.lit(",".join(map(str, by_slot))), ",").try_cast("array<int>")
+    placed = F.transform(
+        F.split(name, ","),
+        lambda number, slot: F.struct(places[slot].alias("place"), number.alias("number")),
+    )
+    return F.sort_array(placed)
+
+
+def _slot_fields(placed: Column, slots: int, separator: str) -> Column:
+    """The fields of all slots. Empty ones are written in runs, and so cost next to nothing."""
+
+    def separators(after: Column, up_to: Column | int) -> Column:
+        return F.repeat(F.lit(separator), up_to - F.coalesce(F.get(placed, after).place, F.lit(0)))
+
+    filled = F.transform(placed, lambda at, n: F.concat(separators(n - 1, at.place), at.number))
+    return F.concat_ws("", filled, separators(F.array_size(placed) - 1, slots - 1))
 
 
 def _decimal_field(decimal: Column) -> Column:
