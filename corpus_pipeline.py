@@ -44,7 +44,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``ids``, ``n_tokens`` and a ``round_trip`` check in place of the text; null gives null."""
+    """Replace the text by ``ids``, ``n_tokens`` and a ``round_trip`` check; null gives null."""
     encoded = encode_pieces(docs, corpus.piece_model(), check=True)
     return encoded.withColumn("n_tokens", F.array_size("ids")).drop("text")
 

@@ -29,7 +29,8 @@ WITH texts AS (
 ), judged AS (
     SELECT doc_id, place, word,
            bool_or(is_repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes
-    FROM (SELECT *, is_whole AND count(*) OVER (PARTITION BY digest) > 1 AS is_repeated FROM windows)
+    FROM (SELECT *, is_whole AND count(*) OVER (PARTITION BY digest) > 1 AS is_repeated
+          FROM windows)
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
@@ -46,8 +47,8 @@ WITH payloads AS (
 SELECT page_id, payload_bytes,
        array_to_string([
            'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
-               1 + ((('0x' || substr(digest, place // 4 * 5 + 1, 5))::INT >> 15 - place % 4 * 5) & 31)
-           ] FOR place IN range(32)
+               1 + ((('0x' || substr(digest, n // 4 * 5 + 1, 5))::INT >> 15 - n % 4 * 5) & 31)
+           ] FOR n IN range(32)
        ], '') AS payload_digest,
        CASE WHEN page_id = response THEN 'response' ELSE 'revisit' END AS record_type,
        nullif(response, page_id) AS refers_to

@@ -27,7 +27,7 @@ from duebook.llm.minhash import Banding
 from duebook.llm.words import Words, distinct
 from duebook.operators.joins import lookup
 from duebook.operators.linking import component_roots
-from duebook.storage import materialize
+from duebook.storage import finish_pass
 
 _TILE = ["bucket", "left_block", "right_block"]
 _SKETCH = pa.struct(
@@ -69,10 +69,10 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     stands for all. No rows give no rows.
     """
     texts = _versioned_texts(docs)
-    members = materialize(_fold_copies(_sketches(texts, join)), "jaccard-members")
+    members = finish_pass(_fold_copies(_sketches(texts, join)), "jaccard-members")
     leaders = members.where((F.col("doc_id") == F.col("leader")) & (F.col("size") > 0))
 
-    seats = materialize(_seats(leaders, join), "jaccard-seats")
+    seats = finish_pass(_seats(leaders, join), "jaccard-seats")
     tiles = (
         seats.join(leaders.select("doc_id", "version", "copies", "buckets"), "doc_id")
         .join(texts, ["doc_id", "version"])
@@ -80,11 +80,12 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
         .sortWithinPartitions(*_TILE)
     )
     schema = "leader bigint, root bigint, links bigint"
-    linked = materialize(map_to_rows(tiles, partial(_verify, join), schema), "jaccard-links")
+    linked = finish_pass(map_to_rows(tiles, partial(_verify, join), schema), "jaccard-links")
 
     edges = linked.where(F.col("leader") > F.col("root")).select("leader", "root").distinct()
     roots = component_roots(edges.toDF("node", "parent")).toDF("leader", "root")
-    found = linked.groupBy("leader").agg(F.sum("links").alias("links")).join(roots, "leader", "left")
+    counts = linked.groupBy("leader").agg(F.sum("links").alias("links"))
+    found = counts.join(roots, "leader", "left")
     return lookup(members, found, ["leader"], spread_by="doc_id").select(
         "doc_id",
         F.coalesce("root", "leader").alias("class_id"),
@@ -129,7 +130,7 @@ def _sketches(texts: DataFrame, join: JaccardJoin) -> DataFrame:
 
     sketched = texts.withColumn("sketch", map_texts(sketch, _SKETCH, F.col("text")))
     sketches = _one_per_id(sketched.select("doc_id", "version", "sketch.*"))
-    return materialize(sketches, "jaccard-sketches")
+    return finish_pass(sketches, "jaccard-sketches")
 
 
 def _fold_copies(sketches: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def _seats(leaders: DataFrame, join: JaccardJoin) -> DataFrame:
         .where(F.col("members") > 1)
     )
     shared = lookup(postings.drop("size"), buckets, ["bucket"], "inner", spread_by="doc_id")
-    shared = materialize(shared, "jaccard-buckets")
+    shared = finish_pass(shared, "jaccard-buckets")
     is_small = F.col("members") <= join.small_bucket
     return _star_seats(shared.where(is_small)).unionByName(_block_seats(shared.where(~is_small)))
 

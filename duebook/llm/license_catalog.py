@@ -94,6 +94,7 @@ _GNU = (
 )
 
 # Creative Commons conditions as they are written, and the licences, longest first.
+_CC_ATTRIBUTION = "(?:cc|creative commons|creativecommons org licenses) (?:by|attribution)"
 _CC_CONDITIONS = {
     "NC": "(?:nc|non ?commercial)",
     "ND": "(?:nd|no ?deriv(?:ative)?s)",
@@ -112,11 +113,11 @@ _CC = (
 _CLAUSES = (
     Sentence("DENIAL", r"(?:not|never|no longer) (?:[a-z]+ ){1,2}under(?: [a-z0-9.]+){0,4}"),
     Sentence("MIT_PERMISSION", f"permission is hereby granted free of charge{_gap(20)}to deal in"),
-    Sentence("MIT_NOTICE", f"copyright notice and this permission notice{_gap(4)}shall be included"),
+    Sentence("MIT_NOTICE", f"notice and this permission notice{_gap(4)}shall be included"),
     Sentence("ISC_PERMISSION", f"permission to use copy modify{_gap(10)}with or without fee"),
     Sentence("BSD_PERMISSION", f"redistribution and use in source and binary{_gap(6)}permitted"),
-    Sentence("BSD_SOURCE", "redistributions of source code must retain the (?:above )?copyright"),
-    Sentence("BSD_BINARY", "redistributions in binary form must reproduce the (?:above )?copyright"),
+    Sentence("BSD_SOURCE", "redistributions of source code must retain"),
+    Sentence("BSD_BINARY", "redistributions in binary form must reproduce"),
     Sentence("BSD_ADVERTISING", "all advertising materials mentioning features or use"),
     Sentence("BSD_ENDORSEMENT", f"used to endorse or promote products{_gap(10)}permission"),
     Sentence("UNENCUMBERED", "free and unencumbered software released into the public domain"),
@@ -158,7 +159,7 @@ def _catalog() -> tuple[tuple[Sentence, ...], tuple[Rule, ...]]:
         rules.append(Rule(stem, category, f"{stem}_GRANT"))
     for name, category in _CC:
         conditions = "".join(f" {_CC_CONDITIONS[part]}" for part in name.split("-")[2:])
-        written = f"(?:cc|creative commons|creativecommons org licenses) (?:by|attribution){conditions}"
+        written = _CC_ATTRIBUTION + conditions
         sentences.append(Sentence(f"{name}_GRANT", rf"{written}(?: license)?(?: ([1-4]\.[05]))?"))
         rules.append(Rule(f"{name}-{{version}}", category, f"{name}_GRANT"))
     for name, category, written in _NAMED:

@@ -32,7 +32,7 @@ class ForestSearch:
 
     Each forest answers ``probes`` of its queries by brute force as well, and from them learns how
     many candidates it must gather to find the share ``recall`` of the true neighbours. Clustered
-    vectors need few and evenly spread ones many. A recall of 1 ascends to the roots, which is exact.
+    vectors need few and evenly spread ones many. A recall of 1 makes the search exhaustive.
     """
 
     k: int = 5
@@ -47,7 +47,7 @@ class ForestSearch:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, search: ForestSearch = ForestSearch()
 ) -> DataFrame:
-    """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``. The score is the exact cosine in double
     precision, and ties go to the smaller id. A query meets every vector of its own length but that

@@ -76,11 +76,12 @@ class PieceModel:
         texts = {piece.text for piece in pieces if piece.kind == Kind.NORMAL}
         if not texts.issuperset(SPACE + "".join(texts)):
             raise ValueError("the space mark and every character of a piece must be pieces too")
+        rewrites = normalizer.get(_CHARACTER_MAP) or normalizer.get(_COLLAPSE_SPACES, True)
         return cls(
             tuple(pieces),
             is_bpe=model_type == _BPE,
             adds_prefix=bool(normalizer.get(_DUMMY_PREFIX, True)),
-            rewrites_text=any([normalizer.get(_CHARACTER_MAP), normalizer.get(_COLLAPSE_SPACES, 1)]),
+            rewrites_text=bool(rewrites),
             serialized=serialized,
         )
 

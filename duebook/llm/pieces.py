@@ -135,7 +135,7 @@ class PieceCodec:
         return array("i", ids).tobytes()
 
     def _viterbi(self, word: str) -> list[int]:
-        """The ids of the best path. Slot ``i`` is for paths through character ``i``, -1 for none."""
+        """The ids of the best path. Slot ``i`` ends at character ``i``, and -1 is the start."""
         best = [-math.inf] * len(word) + [0.0]
         last = [self._unknown] * len(best)
         is_unigram, may_follow, texts = not self._model.is_bpe, self._may_follow, self._texts

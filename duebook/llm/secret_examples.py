@@ -59,7 +59,7 @@ _LOOK_ALIKES = (
     "{U}_{U}_{U}_{d:1-2}",
     "{w}-{w}-{w}-20{d:2}",
 )
-_PLACEHOLDERS = ("${U}_{U}", "<{w}-{w}>", "********", "{w}.{w}({w})", "{w}{w}", "{w}{w}.", "%({w})s")
+_PLACEHOLDERS = ("${U}_{U}", "<{w}-{w}>", "********", "{w}.{w}({w})", "{w}{w}", "{w}.", "%({w})s")
 _DIGESTS = ("{H:32-64}", "{b:43}=", "{b:86}==")
 
 # Text around a value, which stands for the asterisk.

@@ -112,7 +112,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = REDACTED)
 
 
 def list_candidates(docs: DataFrame) -> DataFrame:
-    """Every candidate with its context, for review. ``by_rule`` tells if a rule's match covers it."""
+    """Every candidate with its context, for review. ``by_rule`` tells if a rule covers it."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in sliced(batches):
@@ -184,7 +184,7 @@ def fit_secret_model(
 
 
 def _platt_scaling(logits: np.ndarray, is_secret: np.ndarray) -> tuple[float, float]:
-    """Fit a logistic curve by Newton's method. Softened targets keep it finite on separable data."""
+    """Fit a logistic curve by Newton's method. Soft targets keep it finite on separable data."""
     secrets, harmless = is_secret.sum(), (~is_secret).sum()
     targets = np.where(is_secret, (secrets + 1) / (secrets + 2), 1 / (harmless + 2))
     terms, weights = np.column_stack([logits, np.ones(len(logits))]), np.zeros(2)

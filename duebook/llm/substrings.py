@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.batches import list_array, map_batches, ranges, sliced
 from duebook.llm.words import Words, run_hashes
-from duebook.storage import materialize
+from duebook.storage import finish_pass
 
 # Perfect difference sets, which are the smallest possible covers of their periods.
 _PERFECT_COVERS = {
@@ -97,7 +97,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, period: int = 21
     )
 
     anchors = map_batches(rows, partial(_hash_anchors, geometry), f"{_PLACE}, hash bigint")
-    lone_anchors = materialize(_lone_places(anchors, "lone_anchors", "hash"), "lone-anchors")
+    lone_anchors = finish_pass(_lone_places(anchors, "lone_anchors", "hash"), "lone-anchors")
     anchored = rows.join(lone_anchors, _ROW, "left")
 
     extensions = map_batches(

@@ -32,7 +32,8 @@ def assert_good_search(result, vectors, query_ids):
 def test_the_query_reaches_the_recall(spark, sample_dir):
     rows = sorted(read_corpus_table(spark, sample_dir, "embeddings").collect())
     vectors = np.array([row.embedding for row in rows])
-    assert_good_search(queries.neighbour_search(spark, sample_dir), vectors, range(0, len(rows), 50))
+    result = queries.neighbour_search(spark, sample_dir)
+    assert_good_search(result, vectors, range(0, len(rows), 50))
 
 
 def test_shards_and_blocks_keep_the_recall(spread_spark):
@@ -45,7 +46,8 @@ def test_shards_and_blocks_keep_the_recall(spread_spark):
 
 def test_the_ascent_meets_close_vectors_long_before_the_rest():
     random = np.random.default_rng(2)
-    vectors = np.repeat(random.normal(size=(500, 32)), 6, axis=0) + random.normal(0, 0.1, (3000, 32))
+    vectors = np.repeat(random.normal(size=(500, 32)), 6, axis=0)
+    vectors += random.normal(0, 0.1, vectors.shape)
     forest = HashForest(vectors, trees=16, seed=0)
     query = forest.hash_strings(vectors[:1])[0]
     levels = [met.copy() for met in forest.ascend(query)]

@@ -11,8 +11,10 @@ from duebook.operators.frames import literal_table
 from tests.llm.support import by_id, documents, with_clashing
 
 # Appended to a model, these messages override its type or make it collapse white space.
-AS_UNIGRAM, AS_WORD_MODEL, COLLAPSING = b"\x12\x02\x18\x01", b"\x12\x02\x18\x03", b"\x1a\x02\x20\x01"
-FRAGMENTS = ["the", "ing", "a", "aa", "e", " ", "   ", "\n", "\r", "=", "--", "*", "7", "é", "▁", "я"]
+AS_UNIGRAM = b"\x12\x02\x18\x01"
+AS_WORD_MODEL = b"\x12\x02\x18\x03"
+COLLAPSING = b"\x1a\x02\x20\x01"
+FRAGMENTS = ["the", "ing", "aa", "   ", "--", *"ae \n\r=*7é▁я─"]
 
 
 @pytest.fixture(scope="module")

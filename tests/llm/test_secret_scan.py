@@ -44,7 +44,7 @@ def model(spark):
 
 def test_every_rule_match_is_reported(spark, model):
     random = Random(2)
-    parts = ["Token", "API_key", "paſſword", "=", ": ", "'", " ", "😀", "AKIA", "X7" * 8, HEX[:12]]
+    parts = ["Token", "API_key", "paſſword", ": ", *"=' 😀", "AKIA", "X7" * 8, HEX[:12]]
     texts = ["".join(random.choices(parts, k=25)) for _ in range(400)]
     texts += [None, "", "token=token:abcdefg", "é " * 400_000 + f"secret={HEX}", HEX * 5_000]
     scanned = scan_secrets(with_clashing(documents(spark, texts), "secrets"), model)

@@ -62,4 +62,5 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.substring_dedup(spark, sample_dir), REPEATED_PASSAGES_SQL, sample_dir)
+    result = queries.substring_dedup(spark, sample_dir)
+    assert_matches_sql(result, REPEATED_PASSAGES_SQL, sample_dir)

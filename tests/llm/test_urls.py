@@ -13,7 +13,7 @@ CASES = [
     (None, "", "", None, "allow"),
     ("example.org/es/", "", "", None, "allow"),
     ("HTTP://WWW.Example.ORG/es/A", "www.example.org", "/es/A", "example.org/es/", "block"),
-    ("http://example.org/en/18.html?x#y", "example.org", "/en/18.html", "example.org/en/1", "block"),
+    ("http://example.org/en/18.htm?x#y", "example.org", "/en/18.htm", "example.org/en/1", "block"),
     ("http://example.org/en/2", "example.org", "/en/2", "org/", "allow"),
     ("http://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
     ("http://example.org", "example.org", "", None, "allow"),

@@ -11,10 +11,10 @@ from duebook.llm.batches import SLICE_BYTES, text_slices
 from duebook.llm.minhash import Banding
 from duebook.llm.words import Words, run_hashes
 
-TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\x00\xa0é😀", max_size=120), min_size=1, max_size=6)
+TEXT = st.none() | st.text("ab \t\n\x0b\x00\xa0é😀", max_size=120)
 
 
-@given(TEXTS)
+@given(st.lists(TEXT, min_size=1, max_size=6))
 @settings(deadline=None)
 def test_words_hash_alike_exactly_when_they_are_equal(texts):
     expected = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
