@@ -15,13 +15,14 @@ from duebook.plans.backfill import run_backfill
 from duebook.plans.deliveries import run_deliveries
 from duebook.plans.etl import run_etl
 from duebook.plans.monthly import run_month
-from duebook.plans.training import run_training, score_export
+from duebook.plans.training import run_training, score_export, train_on_all
 from duebook.queries.book import Book
 from duebook.queries.catalog import all_queries
 from duebook.session import build_session
 from duebook.sources.deliveries import read_delivered_files
-from duebook.sources.extracts import read_extract, stream_extracts
+from duebook.sources.extracts import load_extract, read_extract, stream_extract_lines
 from duebook.sources.tables import read_table, stream_table
+from duebook.storage import scratch_folder
 from duebook.streaming import payments, phones, scores, sessions
 from duebook.streaming.live_table import LiveTable
 
@@ -29,6 +30,7 @@ Command = Callable[[SparkSession, Namespace], None]
 
 _OPTION_HELP = {
     "input": "folder that holds the three extracts",
+    "extract": "Latin-1 file with a header, or a folder of such parts",
     "output": "folder to write to",
     "data": "folder that holds the raw Parquet tables",
     "export": "pipe-separated export of the enriched portfolio",
@@ -60,6 +62,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.command(build_session(), arguments)
 
 
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load one extract into a Parquet table, numbering its records in file order."""
+    load_extract(spark, args.extract, args.separator).write.parquet(args.output)
+
+
 def _etl(spark: SparkSession, args: Namespace) -> None:
     """Clean and join the extracts, and export the enriched portfolio."""
     run_etl(spark, args.input, args.output)
@@ -67,7 +74,12 @@ def _etl(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and evaluate the payment model on an export."""
-    run_training(spark, args.export, args.models)
+    run_training(spark, args.export, args.models or scratch_folder(spark, "models"))
+
+
+def _train_history(spark: SparkSession, args: Namespace) -> None:
+    """Train the payment model on all cuts that a backfill has stored."""
+    train_on_all(spark.read.parquet(args.table), args.models)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -127,7 +139,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _watch_payments(spark: SparkSession, args: Namespace) -> None:
     """Keep account totals current as pipe-separated payment files arrive."""
-    totals = payments.live_totals(stream_extracts(spark, args.inbox, PAYMENTS))
+    totals = payments.live_file_totals(stream_extract_lines(spark, args.inbox))
     totals.start(args.table, args.interval).awaitTermination()
 
 
@@ -152,9 +164,12 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(f"--{option}", required=True, help=_OPTION_HELP[option])
         return subparser
 
+    load = add(_load, "extract", "output")
+    load.add_argument("--separator", default="\t", help="the field separator; a tab by default")
     add(_etl, "input", "output")
     add(_month, "input", "output")
     add(_train, "export").add_argument("--models", help=_OPTION_HELP["models"])
+    add(_train_history, "table", "models")
     add(_score, "export", "models", "output")
 
     source = add(_deliveries, "output").add_mutually_exclusive_group(required=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.numbers import sigmoid
 from duebook.models.features import Task
-from duebook.models.scaling import Scaler, balanced_weight, class_sizes
+from duebook.models.scaling import Scaler, balanced_weight, sizes_and_scaler
 from duebook.operators.frames import literal_table
 
 INTERCEPT = "intercept"
@@ -57,11 +57,10 @@ def fit_logistic(
 ) -> LogisticModel:
     """Minimise the class-balanced sum of log losses plus ``penalty`` / 2 times the squared norm.
 
-    Means, deviations and weights all come from ``training``, which is read three times and should
-    be checkpointed. The intercept is not penalised.
+    Means, deviations and weights all come from ``training``, which is read twice and should be
+    checkpointed. The intercept is not penalised.
     """
-    sizes = class_sizes(training, task.label, at_least=1)
-    scaler = Scaler.fit(training, task.features)
+    sizes, scaler = sizes_and_scaler(training, task, at_least=1)
     instances = training.select(
         array_to_vector(F.array(*map(scaler.scaled, task.features))).alias("features"),
         F.col(task.label).alias("label"),

@@ -40,6 +40,12 @@ def confusion_matrix(counts: DataFrame, label: str) -> DataFrame:
 
 def classification_report(counts: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support from ``confusion_counts``: per class and as two means."""
+    columns = ["report_row", "precision", "recall", "f1", "support", "accuracy"]
+    return class_report(counts).select(columns)
+
+
+def class_report(counts: DataFrame) -> DataFrame:
+    """The ``classification_report``, with how many rows of each line were predicted 0 and 1."""
     tn, fp, fn, tp = map(F.col, CELLS)
     negatives, positives = tn + fp, fn + tp
     rows = negatives + positives
@@ -47,18 +53,20 @@ def classification_report(counts: DataFrame) -> DataFrame:
     macro = {name: (zero[name] + one[name]) / 2 for name in zero}
     weighted = {name: _rate(zero[name] * negatives + one[name] * positives, rows) for name in zero}
 
-    def line(title: str, quality: dict[str, Column], support: Column) -> Column:
+    def line(title: str, quality: dict[str, Column], as_0: Column, as_1: Column) -> Column:
         return F.struct(
             F.lit(title).alias("report_row"),
+            (as_0 + as_1).alias("support"),
+            as_0.alias("predicted_0"),
+            as_1.alias("predicted_1"),
             *(value.alias(name) for name, value in quality.items()),
-            support.alias("support"),
         )
 
     lines = F.array(
-        line("0", zero, negatives),
-        line("1", one, positives),
-        line("macro", macro, rows),
-        line("weighted", weighted, rows),
+        line("0", zero, tn, fp),
+        line("1", one, fn, tp),
+        line("macro", macro, tn + fn, fp + tp),
+        line("weighted", weighted, tn + fn, fp + tp),
     )
     return counts.select(F.inline(lines), _rate(tn + tp, rows).alias("accuracy"))
 

@@ -25,15 +25,12 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaler:
         """Measure the features in one pass. A constant feature is scaled by 1."""
+        return cls.from_moments(features, rows.agg(*map(_moments, features)).first())
 
-        def moments(name: str) -> Column:
-            value = F.col(name).cast("double")
-            # Rounding can leave a constant with a tiny deviation, so its range is what is tested.
-            varies = F.min(value) < F.max(value)
-            constant = F.array(F.min(value), F.lit(1.0))
-            return F.when(varies, F.array(F.avg(value), F.stddev_pop(value))).otherwise(constant)
-
-        means, scales = zip(*rows.agg(*map(moments, features)).first(), strict=True)
+    @classmethod
+    def from_moments(cls, features: Sequence[str], moments: Sequence[Sequence[float]]) -> Scaler:
+        """The scaler for a mean and a scale per feature."""
+        means, scales = zip(*moments, strict=True)
         return cls(dict(zip(features, means)), dict(zip(features, scales)))
 
     def scaled(self, feature: str) -> Column:
@@ -49,13 +46,16 @@ class Scaler:
 
 def class_sizes(rows: DataFrame, label: str, at_least: int = 0) -> tuple[int, int]:
     """The number of rows labelled 0 and 1. It is an error if either is below ``at_least``."""
-    negatives, positives = rows.agg(*(F.count_if(F.col(label) == y) for y in (0, 1))).first()
-    if min(negatives, positives) < at_least:
-        raise ValueError(
-            f"each class of {label} needs at least {at_least} rows, "
-            f"but there are {negatives} negative and {positives} positive"
-        )
-    return negatives, positives
+    return _checked_sizes(label, rows.agg(*_class_counts(label)).first(), at_least)
+
+
+def sizes_and_scaler(
+    rows: DataFrame, task: Task, at_least: int = 0
+) -> tuple[tuple[int, int], Scaler]:
+    """``class_sizes`` and ``Scaler.fit`` from a single pass."""
+    figures = rows.agg(*_class_counts(task.label), *map(_moments, task.features)).first()
+    sizes = _checked_sizes(task.label, figures[:2], at_least)
+    return sizes, Scaler.from_moments(task.features, figures[2:])
 
 
 def balanced_weight(label: str, sizes: tuple[int, int]) -> Column:
@@ -66,7 +66,29 @@ def balanced_weight(label: str, sizes: tuple[int, int]) -> Column:
 
 def scale_and_weight(examples: DataFrame, task: Task) -> tuple[DataFrame, Scaler]:
     """Standardise the features as ``z_<feature>`` and add ``weight``. Also returns the scaler."""
-    scaler = Scaler.fit(examples, task.features)
-    weight = balanced_weight(task.label, class_sizes(examples, task.label))
+    sizes, scaler = sizes_and_scaler(examples, task)
+    weight = balanced_weight(task.label, sizes)
     scaled = [scaler.scaled(name).alias(f"z_{name}") for name in task.features]
     return examples.select(*task.key, task.label, *scaled, weight.alias("weight")), scaler
+
+
+def _moments(feature: str) -> Column:
+    value = F.col(feature).cast("double")
+    # Rounding can leave a constant with a tiny deviation, so its range is what is tested.
+    varies = F.min(value) < F.max(value)
+    constant = F.array(F.min(value), F.lit(1.0))
+    return F.when(varies, F.array(F.avg(value), F.stddev_pop(value))).otherwise(constant)
+
+
+def _class_counts(label: str) -> list[Column]:
+    return [F.count_if(F.col(label) == value) for value in (0, 1)]
+
+
+def _checked_sizes(label: str, sizes: Sequence[int], at_least: int) -> tuple[int, int]:
+    negatives, positives = sizes
+    if min(sizes) < at_least:
+        raise ValueError(
+            f"each class of {label} needs at least {at_least} rows, "
+            f"but there are {negatives} negative and {positives} positive"
+        )
+    return negatives, positives

@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 import statistics
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import Generic, Protocol, TypeVar
+from typing import Generic, NamedTuple, Protocol, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.models.features import Task, complete_examples
-from duebook.models.metrics import (
-    classification_report,
-    confusion_counts,
-    confusion_matrix,
-    roc_auc,
-)
+from duebook.models.metrics import class_report, confusion_counts, confusion_matrix, roc_auc
 from duebook.models.splits import SEED, TEST, stratified_folds, stratified_split
 from duebook.operators.frames import literal_table, union_all
-from duebook.reporting import log_table
 from duebook.session import run_together
 from duebook.storage import checkpoint
 
-log = logging.getLogger(__name__)
-
 DECISION_THRESHOLD = 0.5
 
 
@@ -69,16 +60,20 @@ class Holdout(Generic[M]):
         return literal_table(summary.sparkSession, [summary.first()], summary.schema.toDDL())
 
     def report(self) -> dict[str, DataFrame]:
-        """Log the test rows' confusion matrix and per-class quality, and return them by name."""
-        summary = self.summary()
-        tables = {
+        """The test rows' summary, confusion matrix and per-class quality, by name."""
+        summary, auc = self.summary(), _constant("test_auc", self.test_auc)
+        return {
             "test_summary": summary,
             "confusion_matrix": confusion_matrix(summary, self.task.label),
-            "classification_report": classification_report(summary),
+            "holdout_report": class_report(summary).select("*", auc),
         }
-        for name, table in tables.items():
-            log_table(log, name.replace("_", " ").capitalize(), table)
-        return tables
+
+
+class CrossValidation(NamedTuple):
+    """Each row's out-of-fold prediction, and one row with the mean and spread of the ROC areas."""
+
+    predictions: DataFrame
+    summary: DataFrame
 
 
 def holdout(rows: DataFrame, task: Task, fit: Callable[[DataFrame, Task], M]) -> Holdout[M]:
@@ -99,7 +94,7 @@ def cross_validate(
     fit: Callable[[DataFrame, Task], Model],
     folds: int = 5,
     seed: int = SEED,
-) -> DataFrame:
+) -> CrossValidation:
     """Score each complete row with a model fitted on the other folds, and add its fold's AUC."""
     dealt = stratified_folds(complete_examples(rows, task), task, folds, seed)
 
@@ -111,14 +106,14 @@ def cross_validate(
     scored = union_all(run_together(rows.sparkSession, *fits))
     by_fold = sorted(roc_auc(scored, "probability", task.label, ["fold"]).collect())
     areas = [row.auc for row in by_fold]
-    log.info(
-        "ROC area over %d folds: mean %.4f, deviation %.4f",
-        folds,
-        statistics.mean(areas),
-        statistics.pstdev(areas),
+    summary = literal_table(
+        rows.sparkSession,
+        [(folds, statistics.mean(areas), statistics.pstdev(areas), min(areas), max(areas))],
+        "folds int, mean_auc double, auc_deviation double, least_auc double, greatest_auc double",
     )
     fold_auc = F.lit(areas)[F.col("fold")].alias("fold_auc")
-    return scored.select(*task.key, task.label, "fold", "probability", fold_auc)
+    predictions = scored.select(*task.key, task.label, "fold", "probability", fold_auc)
+    return CrossValidation(predictions, summary)
 
 
 def out_of_time(rows: DataFrame, task: Task, fit: Callable[[DataFrame, Task], Model]) -> DataFrame:

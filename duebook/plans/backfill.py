@@ -7,17 +7,18 @@ import posixpath
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.frames import literal_table
 from duebook.operators.history import cut_dates
 from duebook.operators.obligations import clean_obligations
 from duebook.operators.payments import approved_payments
-from duebook.operators.phones import clean_phones
+from duebook.operators.phones import clean_phones, count_numbers
 from duebook.operators.portfolio import join_portfolio
 from duebook.operators.recoveries import payment_month
-from duebook.storage import is_finished, mark_finished
+from duebook.session import run_together
+from duebook.storage import is_finished, mark_finished, materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def enrich_cuts(
 ) -> DataFrame:
     """Enrich each cut on its own, with the payments of its month and the phones known on its day.
 
-    All the cuts go through one plan, so the raw tables are scanned once rather than once per cut.
+    Each raw table is scanned and cleaned once for all the cuts.
     """
     months = literal_table(
         history.sparkSession,
@@ -39,13 +40,27 @@ def enrich_cuts(
         .select("cuenta", "pagos", payment_month())
         .join(F.broadcast(months), "payment_month")
     )
-    received_on = F.col("recibido_en").cast("date")
-    later_cuts = F.filter(F.lit(list(cuts)).cast("array<date>"), lambda cut: cut >= received_on)
-    known_phones = clean_phones(phones).withColumn("fecha_corte", F.explode(later_cuts))
     obligations = clean_obligations(history.where(F.col("fecha_corte").isin(*cuts)))
+    obligations, known_phones = run_together(
+        history.sparkSession,
+        lambda: materialize(obligations, "cuts"),
+        lambda: _phones_by_cut(phones, cuts),
+    )
     return join_portfolio(obligations, approved, known_phones, scope=["fecha_corte"])
 
 
+def _phones_by_cut(phones: DataFrame, cuts: Sequence[date]) -> DataFrame:
+    """The numbers known at each cut. They are counted by their first cut before being repeated."""
+
+    def cuts_from(day: Column) -> Column:
+        return F.filter(F.lit(list(cuts)).cast("array<date>"), lambda cut: cut >= day)
+
+    first_cut = F.array_min(cuts_from(F.col("recibido_en").cast("date")))
+    counted = count_numbers(clean_phones(phones).withColumn("first_cut", first_cut), ["first_cut"])
+    later_cuts = F.explode(cuts_from(F.col("first_cut")))
+    return materialize(counted, "numbers").withColumn("fecha_corte", later_cuts)
+
+
 def run_backfill(
     history: DataFrame,
     payments: DataFrame,

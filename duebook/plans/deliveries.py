@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 import posixpath
 
 from pyspark.sql import DataFrame
 
 from duebook.layouts import LAYOUTS
-from duebook.operators.portfolio import enrich_portfolio
-from duebook.plans.etl import publish_portfolio
-from duebook.reporting import log_table
-from duebook.sources.deliveries import bind_lines, loaded_records, rejected_lines
+from duebook.plans.etl import Extracts, publish_portfolio
+from duebook.sources.deliveries import bind_lines, loaded_records, rejected_lines, store_lines
 from duebook.storage import new_run_folder, store_table
 
-log = logging.getLogger(__name__)
-
 
 def run_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
     """Pool all deliveries into one portfolio, keyed by ``line_id``, and overwrite both exports.
@@ -24,12 +19,15 @@ def run_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
     their original bytes, and take no part in the portfolio. The exports call the key ``row_id``,
     like those of the monthly ETL, so the model jobs can read them too.
     """
-    bound = bind_lines(lines)
+    bound = store_lines(bind_lines(lines))
     quarantine_dir = new_run_folder(posixpath.join(output_dir, "quarantine"))
     quarantine = store_table(rejected_lines(bound), quarantine_dir)
-    log_table(log, f"Lines set aside in {quarantine_dir}", quarantine.groupBy("reason").count())
 
     obligations, payments, phones = (loaded_records(bound, layout) for layout in LAYOUTS)
     obligations = obligations.drop("delivery_id").withColumnRenamed("line_id", "row_id")
-    portfolio = publish_portfolio(enrich_portfolio(obligations, payments, phones), output_dir)
+    portfolio = publish_portfolio(
+        Extracts(obligations, payments, phones),
+        output_dir,
+        lines_set_aside=quarantine.groupBy("reason").count(),
+    )
     return portfolio.withColumnRenamed("row_id", "line_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.layouts import LAYOUTS, Layout
 from duebook.operators.frames import union_all
+from duebook.operators.phones import Slots, clean_phones, slot_names
 from duebook.operators.portfolio import (
     business_columns,
     enrich_portfolio,
@@ -19,11 +20,11 @@ from duebook.operators.portfolio import (
     paid_obligations,
     preview_rows,
 )
-from duebook.reporting import log_table
+from duebook.reporting import Run
 from duebook.session import run_together
 from duebook.sources.exports import SEPARATORS, read_portfolio, write_exports
 from duebook.sources.extracts import read_extract
-from duebook.storage import checkpoint
+from duebook.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +43,11 @@ class ExportError(RuntimeError):
 
 def run_etl(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Enrich the extracts in ``input_dir``, overwrite both exports and return the portfolio."""
-    return publish_portfolio(enrich_portfolio(*read_extracts(spark, input_dir)), output_dir)
+    return publish_portfolio(read_extracts(spark, input_dir), output_dir)
 
 
 def read_extracts(spark: SparkSession, input_dir: str) -> Extracts:
-    """Open the three extracts of a folder, checking all headers before any other work."""
+    """Parse and check the three extracts of a folder, side by side."""
 
     def read(layout: Layout) -> DataFrame:
         return read_extract(spark, posixpath.join(input_dir, layout.file_name), layout)
@@ -54,17 +55,37 @@ def read_extracts(spark: SparkSession, input_dir: str) -> Extracts:
     return Extracts(*run_together(spark, *(partial(read, layout) for layout in LAYOUTS)))
 
 
-def publish_portfolio(portfolio: DataFrame, output_dir: str) -> DataFrame:
-    """Compute the portfolio once, log its checks and previews, and overwrite both exports."""
-    portfolio = checkpoint(portfolio)
-    log_table(log, "Obligation rows that matched a payment", match_summary(portfolio))
-    log_table(log, "First paid obligations", preview_rows(paid_obligations(portfolio)))
-    log_table(log, "First business columns", preview_rows(business_columns(portfolio)))
-    write_exports(portfolio, output_dir)
+def build_portfolio(extracts: Extracts) -> tuple[DataFrame, Slots]:
+    """Compute and store the enriched portfolio, and find the phone slots that its exports need."""
+    portfolio, slots = run_together(
+        extracts.obligations.sparkSession,
+        lambda: materialize(enrich_portfolio(*extracts), "portfolio"),
+        lambda: slot_names(clean_phones(extracts.phones)),
+    )
+    return portfolio, slots
+
+
+def publish_portfolio(extracts: Extracts, output_dir: str, **more_reports: DataFrame) -> DataFrame:
+    """Overwrite both exports, and add a run with the checks and previews to ``reports_path``."""
+    spark = extracts.obligations.sparkSession
+    portfolio, slots = build_portfolio(extracts)
+    reports = {
+        "payment_matches": match_summary(portfolio),
+        "first_paid_obligations": preview_rows(paid_obligations(portfolio)),
+        "first_business_columns": preview_rows(business_columns(portfolio)),
+    }
+    with Run(spark, reports_path(output_dir)) as run:
+        export = partial(write_exports, portfolio, slots, output_dir)
+        run_together(spark, export, partial(run.publish, reports | more_reports))
     log.info("Exports written to %s", output_dir)
     return portfolio
 
 
+def reports_path(output_dir: str) -> str:
+    """Where the reports of the ETL's runs lie within its output folder."""
+    return posixpath.join(output_dir, "reports")
+
+
 def check_row_count(export_format: str, exported_rows: int, obligation_rows: int) -> None:
     """Stop unless an export has exactly one row per obligation."""
     if exported_rows != obligation_rows:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from duebook.functions.numbers import total
 from duebook.models.features import OBLIGATION_PAYS, is_complete
 from duebook.operators.payments import is_paid
-from duebook.operators.portfolio import enrich_portfolio
 from duebook.plans.etl import ExportError, check_row_count, publish_portfolio, read_extracts
-from duebook.plans.training import read_result, run_training
+from duebook.plans.training import run_training
+from duebook.reporting import read_result
 from duebook.sources.exports import export_path, read_export
 from duebook.storage import checkpoint, is_finished, latest_run_folder, new_run_folder
 
@@ -32,7 +32,7 @@ def run_month(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
 
     if latest_run_folder(spark, controls_dir) is None:
         extracts = read_extracts(spark, input_dir)
-        publish_portfolio(enrich_portfolio(*extracts), output_dir)
+        publish_portfolio(extracts, output_dir)
         controls = checkpoint(export_controls(read_export(spark, export)))
         check_row_count("pipe", controls.first().obligation_rows, extracts.obligations.count())
         controls.write.parquet(new_run_folder(controls_dir))

@@ -1,49 +1,90 @@
-"""The model jobs: train the payment model on an export, and score later exports with it."""
+"""The model jobs: train or assess a payment model, and score exports with a stored one.
+
+Each job adds a run folder to its ``model_dir``; ``reporting.read_result`` reads the latest.
+"""
 
 from __future__ import annotations
 
-import logging
-import posixpath
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.models.features import OBLIGATION_PAYS, label_distribution, model_input
+from duebook.models import validation
+from duebook.models.features import (
+    OBLIGATION_PAYS,
+    Task,
+    complete_examples,
+    label_distribution,
+    model_input,
+)
 from duebook.models.logistic import LogisticModel, fit_logistic
-from duebook.models.validation import Holdout, holdout, predict
-from duebook.reporting import log_table
+from duebook.models.validation import Holdout, Model
+from duebook.operators.portfolio import preview_rows
+from duebook.reporting import Run, read_result
 from duebook.session import run_together
 from duebook.sources.exports import read_export
-from duebook.storage import checkpoint, latest_run_folder, mark_finished, new_run_folder
+from duebook.storage import checkpoint, materialize
 
-log = logging.getLogger(__name__)
+Fit = Callable[[DataFrame, Task], Model]
 
 
-def run_training(
-    spark: SparkSession, export: str, model_dir: str | None = None
-) -> Holdout[LogisticModel]:
+def run_training(spark: SparkSession, export: str, model_dir: str) -> Holdout[LogisticModel]:
     """Fit the payment model on 70% of a pipe-separated export and evaluate it on the rest.
 
-    Rows that lack a feature are counted and set aside. With ``model_dir``, the coefficients,
-    predictions and evaluation are stored in a new run folder there; earlier runs stay as they are.
+    Rows that lack a feature are counted and set aside. The run stores what was loaded, the
+    coefficients, the predictions and the evaluation.
     """
     portfolio = read_export(spark, export)
-    examples = checkpoint(model_input(portfolio))
-    log_table(log, "Size of the export", export_shape(portfolio, examples))
-    log_table(log, "Five rows of the export", portfolio.limit(5))
-    log_table(log, "Labels", label_distribution(examples).orderBy(F.desc("obligation_rows")))
-
-    result = holdout(examples, OBLIGATION_PAYS, fit_logistic)
-    evaluation = result.report()
-    if model_dir is not None:
-        model = {"coefficients": result.model.to_frame(spark), "predictions": result.predictions}
-        _store_run(spark, model | evaluation, new_run_folder(model_dir))
+    examples = materialize(model_input(portfolio), "model-input")
+    loaded = {
+        "export_shape": export_shape(portfolio, examples),
+        "first_rows": preview_rows(portfolio),
+        "labels": label_distribution(examples).orderBy(F.desc("obligation_rows")),
+    }
+    with Run(spark, model_dir) as run:
+        result, _ = run_together(
+            spark,
+            lambda: validation.holdout(examples, OBLIGATION_PAYS, fit_logistic),
+            lambda: run.publish(loaded),
+        )
+        reports = {"coefficients": result.model.to_frame(spark), **result.report()}
+        run.publish(reports, predictions=result.predictions)
     return result
 
 
+def train_on_all(portfolio: DataFrame, model_dir: str) -> None:
+    """Fit the payment model on all complete rows, such as pooled earlier cuts, and store it."""
+    spark = portfolio.sparkSession
+    examples = checkpoint(complete_examples(model_input(portfolio), OBLIGATION_PAYS))
+    with Run(spark, model_dir) as run:
+        run.publish({"coefficients": fit_logistic(examples, OBLIGATION_PAYS).to_frame(spark)})
+
+
+def run_holdout(examples: DataFrame, task: Task, fit: Fit, model_dir: str) -> DataFrame:
+    """Fit any model on 70% of the examples, store its test reports and return its predictions."""
+    result = validation.holdout(examples, task, fit)
+    with Run(examples.sparkSession, model_dir) as run:
+        run.publish(result.report())
+    return result.predictions
+
+
+def run_cross_validation(examples: DataFrame, task: Task, fit: Fit, model_dir: str) -> DataFrame:
+    """Store the mean and spread of a model's ROC area over five folds; return its predictions."""
+    result = validation.cross_validate(examples, task, fit)
+    with Run(examples.sparkSession, model_dir) as run:
+        run.publish({"fold_summary": result.summary})
+    return result.predictions
+
+
+def table_shape(table: DataFrame) -> DataFrame:
+    """One row: how many rows and columns the table has."""
+    columns = F.lit(len(table.columns))
+    return table.agg(F.count("*").alias("row_count"), columns.alias("column_count"))
+
+
 def export_shape(portfolio: DataFrame, examples: DataFrame) -> DataFrame:
-    """One row: the export's size, and how many rows of its ``model_input`` lack a feature."""
+    """The ``table_shape`` of an export, and how many rows of its ``model_input`` lack a feature."""
     return examples.agg(
         F.count("*").alias("row_count"),
         F.lit(len(portfolio.columns)).alias("column_count"),
@@ -51,25 +92,8 @@ def export_shape(portfolio: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
-def read_result(spark: SparkSession, model_dir: str, name: str) -> DataFrame:
-    """A table, such as ``coefficients`` or ``test_summary``, of the latest finished run."""
-    run = latest_run_folder(spark, model_dir)
-    if run is None:
-        raise LookupError(f"{model_dir} holds no finished training run")
-    return spark.read.parquet(posixpath.join(run, name))
-
-
 def score_export(spark: SparkSession, export: str, model_dir: str) -> DataFrame:
     """Score every row of an export with the latest stored model; null where it lacks a feature."""
     model = LogisticModel.from_frame(read_result(spark, model_dir, "coefficients"))
-    scored = predict(model, read_export(spark, export))
+    scored = validation.predict(model, read_export(spark, export))
     return scored.select("row_id", "identificacion", "obligacion", "probability", "prediction")
-
-
-def _store_run(spark: SparkSession, tables: dict[str, DataFrame], run: str) -> None:
-    def write(name: str) -> None:
-        tables[name].write.parquet(posixpath.join(run, name))
-
-    run_together(spark, *(partial(write, name) for name in tables))
-    mark_finished(spark, run)
-    log.info("Model and evaluation written to %s", run)

@@ -15,8 +15,10 @@ from duebook.operators.obligations import clean_obligations
 from duebook.operators.payments import approved_payments, payment_totals, with_payments
 from duebook.operators.phones import clean_phones
 from duebook.operators.portfolio import join_portfolio, profile_obligations
+from duebook.plans.etl import Extracts, build_portfolio
+from duebook.sources.exports import export_path, write_exports
 from duebook.sources.tables import read_table
-from duebook.storage import scratch_folder, store_table
+from duebook.storage import materialize, scratch_folder
 
 
 @dataclass
@@ -33,7 +35,19 @@ class Book:
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
         """Write the rows as a table in a fresh scratch folder, and return that table."""
-        return store_table(rows, scratch_folder(self.spark, label))
+        return materialize(rows, label)
+
+    def export(self, *formats: str) -> str:
+        """Export the enriched portfolio to a fresh scratch folder, and return that folder."""
+        output_dir = scratch_folder(self.spark, "exports")
+        portfolio, slots = build_portfolio(Extracts(*map(self.raw, Extracts._fields)))
+        write_exports(portfolio, slots, output_dir, formats)
+        return output_dir
+
+    @cached_property
+    def pipe_export(self) -> str:
+        """Where a pipe-separated export of the portfolio lies, which is written on first use."""
+        return export_path(self.export("pipe"), "pipe")
 
     @cached_property
     def obligations(self) -> DataFrame:

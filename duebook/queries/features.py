@@ -64,4 +64,6 @@ def feature_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the account features have drifted from the first cut, as a stability index."""
-    return diagnostics.feature_drift(Book(spark, data_dir).cuts, AMOUNTS)
+    book = Book(spark, data_dir)
+    values = book.store(book.cuts.select("fecha_corte", *AMOUNTS), "cut-features")
+    return diagnostics.feature_drift(values, AMOUNTS)

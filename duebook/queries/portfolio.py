@@ -8,7 +8,8 @@ from duebook.operators import obligations, payments, phones, portfolio
 from duebook.operators.frames import as_doubles
 from duebook.plans.etl import verified_exports
 from duebook.queries.book import Book
-from duebook.sources.exports import write_contacts, write_exports
+from duebook.session import run_together
+from duebook.sources.exports import SEPARATORS, write_contacts
 from duebook.storage import checkpoint, scratch_folder
 
 
@@ -81,8 +82,11 @@ def number_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phones_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the contact table, with a column per phone slot, and return it folded into lists."""
-    contacts = checkpoint(phones.contact_lists(Book(spark, data_dir).phones))
-    write_contacts(contacts, scratch_folder(spark, "contacts"))
+    valid = Book(spark, data_dir).phones
+    contacts, slots = run_together(
+        spark, lambda: checkpoint(phones.contact_lists(valid)), lambda: phones.slot_names(valid)
+    )
+    write_contacts(contacts, slots, scratch_folder(spark, "contacts"))
     return contacts
 
 
@@ -107,10 +111,15 @@ def business_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(portfolio.business_columns(categorised))
 
 
+def preview_rows(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first rows of the enriched portfolio and its first paid ones, for checking by eye."""
+    book = Book(spark, data_dir)
+    return as_doubles(portfolio.portfolio_previews(book.store(book.enriched, "portfolio"), rows))
+
+
 def export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the portfolio in both delimited formats, and return what each gives when read back."""
     book = Book(spark, data_dir)
-    output_dir = scratch_folder(spark, "exports")
-    write_exports(checkpoint(book.enriched), output_dir)
-    restored = verified_exports(spark, output_dir, book.raw("obligations").count())
-    return as_doubles(restored.select("export_format", *book.enriched.columns))
+    raw = book.raw("obligations")
+    restored = verified_exports(spark, book.export(*SEPARATORS), raw.count())
+    return as_doubles(restored.select("export_format", *raw.columns, *portfolio.ADDED_COLUMNS))

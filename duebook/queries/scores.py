@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.models import metrics
+from duebook.models.calibration import calibrate
 from duebook.models.explain import scorecard_contributions
 from duebook.models.features import OBLIGATION_PAYS
 from duebook.models.scorecard import PAYMENT_SCORECARD, Scorecard
@@ -23,6 +24,12 @@ def score_obligations(
     return scored.select("row_id", _LABEL, "score", "probability", "prediction")
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every obligation's score with the chance of payment that the observed rates give it."""
+    scored = Book(spark, data_dir).scored
+    return calibrate(scored.select("row_id", _LABEL, "score"), "score", _LABEL)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored obligations by actual and predicted class."""
     counts = Book(spark, data_dir).scored.agg(*metrics.confusion_counts(_LABEL))

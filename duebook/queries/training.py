@@ -1,4 +1,7 @@
-"""Fitting and validating the models."""
+"""Fitting and validating the models.
+
+Where a query takes a ``model_dir``, it stores its reports there, or else in a fresh scratch folder.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +11,12 @@ from duebook.models import features, logistic, segments, trees, validation
 from duebook.models.explain import boosted_tree_contributions
 from duebook.models.features import CUSTOMER_PAYS, OBLIGATION_PAYS, PAYS_NEXT_MONTH
 from duebook.models.splits import TRAIN, stratified_split
-from duebook.plans.training import run_training
+from duebook.operators.history import cut_dates
+from duebook.plans import training as jobs
+from duebook.plans.backfill import enrich_cuts
 from duebook.queries.book import Book
-from duebook.sources.exports import export_path, write_exports
+from duebook.reporting import read_result
+from duebook.sources.exports import read_export
 from duebook.storage import checkpoint, scratch_folder
 
 
@@ -20,33 +26,49 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.fit_logistic(examples, OBLIGATION_PAYS).to_frame(spark)
 
 
-def payment_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and columns the model job finds in the export."""
+    return jobs.table_shape(read_export(spark, Book(spark, data_dir).pipe_export))
+
+
+def payment_propensity(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Export the portfolio, then train and evaluate the payment model from that export."""
-    output_dir = scratch_folder(spark, "propensity")
-    write_exports(checkpoint(Book(spark, data_dir).enriched), output_dir, formats=("pipe",))
-    return run_training(spark, export_path(output_dir, "pipe")).predictions
+    export = Book(spark, data_dir).pipe_export
+    return jobs.run_training(spark, export, _folder(spark, model_dir)).predictions
+
+
+def holdout_report(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+    """How the model of ``payment_propensity`` does on its test rows, per class and on average."""
+    model_dir = _folder(spark, model_dir)
+    jobs.run_training(spark, Book(spark, data_dir).pipe_export, model_dir)
+    return read_result(spark, model_dir, "holdout_report")
 
 
-def cross_validated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_export(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+    """Train and store a model on the earlier cuts, then score the current export with it."""
+    book, model_dir = Book(spark, data_dir), _folder(spark, model_dir)
+    history = book.raw("obligation_history")
+    cuts = enrich_cuts(history, book.raw("payments"), book.raw("phones"), cut_dates(history))
+    jobs.train_on_all(cuts, model_dir)
+    return book.store(jobs.score_export(spark, book.pipe_export, model_dir), "scores")
+
+
+def cross_validated_logistic(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Every obligation's chance of payment from a model that never saw it, over five folds."""
-    examples = Book(spark, data_dir).examples
-    return validation.cross_validate(examples, OBLIGATION_PAYS, logistic.fit_logistic)
+    examples, model_dir = Book(spark, data_dir).examples, _folder(spark, model_dir)
+    return jobs.run_cross_validation(examples, OBLIGATION_PAYS, logistic.fit_logistic, model_dir)
 
 
-def random_forest_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_propensity(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Train a random forest on 70% of the obligations and evaluate it on the rest."""
-    examples = Book(spark, data_dir).examples
-    result = validation.holdout(examples, OBLIGATION_PAYS, trees.fit_random_forest)
-    result.report()
-    return result.predictions
+    examples, model_dir = Book(spark, data_dir).examples, _folder(spark, model_dir)
+    return jobs.run_holdout(examples, OBLIGATION_PAYS, trees.fit_random_forest, model_dir)
 
 
-def boosted_trees_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees_propensity(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Train gradient-boosted trees on 70% of the obligations and evaluate them on the rest."""
-    examples = Book(spark, data_dir).examples
-    result = validation.holdout(examples, OBLIGATION_PAYS, trees.fit_boosted_trees)
-    result.report()
-    return result.predictions
+    examples, model_dir = Book(spark, data_dir).examples, _folder(spark, model_dir)
+    return jobs.run_holdout(examples, OBLIGATION_PAYS, trees.fit_boosted_trees, model_dir)
 
 
 def tree_score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +95,7 @@ def next_month_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six clusters of customers by debt, delinquency and number of products."""
     return segments.customer_segments(Book(spark, data_dir).customers)
+
+
+def _folder(spark: SparkSession, model_dir: str) -> str:
+    return model_dir or scratch_folder(spark, "models")

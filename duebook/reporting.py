@@ -1,22 +1,61 @@
-"""Showing small result tables in a job's log."""
+"""The small tables that a job reports: stored beside its output, and shown in its log."""
 
 from __future__ import annotations
 
 import logging
+import posixpath
+from collections.abc import Mapping
+from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators.frames import as_doubles
+from duebook.session import run_together
+from duebook.storage import latest_run_folder, mark_finished, new_run_folder, store_table
+
+log = logging.getLogger(__name__)
 
 _MAX_ROWS = 20
 _MAX_COLUMNS = 30
 _MAX_CELL_WIDTH = 40
 
 
-def log_table(log: logging.Logger, title: str, table: DataFrame) -> None:
-    """Log a summary or preview at INFO level. It is not computed if that level is off."""
-    if log.isEnabledFor(logging.INFO):
-        rows = pd.DataFrame(as_doubles(table).take(_MAX_ROWS), columns=table.columns)
-        text = rows.to_string(index=False, max_cols=_MAX_COLUMNS, max_colwidth=_MAX_CELL_WIDTH)
-        log.info("%s\n%s", title, text)
+class Run:
+    """A new run folder of named tables. It counts as finished once its ``with`` block ends well."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, new_run_folder(folder)
+
+    def __enter__(self) -> Run:
+        return self
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        if error_type is None:
+            mark_finished(self._spark, self._folder)
+            log.info("Results written to %s", self._folder)
+
+    def publish(self, reports: Mapping[str, DataFrame], **unlogged: DataFrame) -> None:
+        """Store the tables side by side. At INFO level, also log the stored ``reports``."""
+
+        def store(name: str, table: DataFrame) -> str | None:
+            stored = store_table(table, posixpath.join(self._folder, name))
+            return _as_text(stored) if name in reports and log.isEnabledFor(logging.INFO) else None
+
+        tables = {**reports, **unlogged}
+        texts = run_together(self._spark, *(partial(store, *named) for named in tables.items()))
+        for name, text in zip(reports, texts):
+            log.info("%s\n%s", name.replace("_", " ").capitalize(), text)
+
+
+def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the latest finished ``Run`` in the folder."""
+    run = latest_run_folder(spark, folder)
+    if run is None:
+        raise LookupError(f"{folder} holds no finished run")
+    return spark.read.parquet(posixpath.join(run, name))
+
+
+def _as_text(table: DataFrame) -> str:
+    rows = pd.DataFrame(as_doubles(table).take(_MAX_ROWS), columns=table.columns)
+    return rows.to_string(index=False, max_cols=_MAX_COLUMNS, max_colwidth=_MAX_CELL_WIDTH)

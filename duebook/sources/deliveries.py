@@ -20,13 +20,16 @@ from duebook.layouts import EXTRACT_ENCODING, LAYOUTS, Layout
 from duebook.operators.frames import compute_once
 from duebook.operators.joins import lookup
 from duebook.operators.ordering import with_rank
-from duebook.storage import checkpoint
+from duebook.sources.records import BAD_HEADER, BAD_QUOTING, TOO_MANY_FIELDS
+from duebook.storage import checkpoint, scratch_folder
 
 FILE_KEY = ["delivery_id", "file_kind"]
 
 # A file's binding takes about 150 bytes, so this many make a broadcast of about 30 MB.
 MAX_BROADCAST_FILES = 200_000
 
+_QUARANTINE = "quarantine"
+
 
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """The table of lines for files laid out as ``<folder>/<delivery number>/<extract name>``.
@@ -64,8 +67,8 @@ def validate_headers(lines: DataFrame) -> DataFrame:
 def bind_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """Split every data line and check it against its file's header.
 
-    Adds ``line_text``, ``fields``, the ``positions`` of the layout's columns among the fields, and
-    the ``reason`` to reject the line, which is null for a good one.
+    Adds ``line_text``, ``fields``, the ``positions`` of the layout's columns among the fields, the
+    ``reason`` to reject the line, which is null for a good one, and its ``destination``.
     """
     bindings = checkpoint(
         _parse_headers(lines).select(
@@ -80,32 +83,42 @@ def bind_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES)
     if bindings.count() <= max_broadcast_files:
         bound = filled.join(F.broadcast(bindings), FILE_KEY)
     else:
-        bound = lookup(filled, bindings, FILE_KEY, "inner", spread_by="line_id", key_source=lines)
+        bound = lookup(filled, bindings, FILE_KEY, "inner", spread_by="line_id")
     line_text = F.decode("raw_line", EXTRACT_ENCODING)
     fields = _by_layout(lambda layout: split_fields(F.col("line_text"), layout.separator))
     reason = (
-        F.when(~F.col("loadable"), "BAD_HEADER")
-        .when(F.col("fields").isNull(), "BAD_QUOTING")
-        .when(F.size("fields") > F.col("width"), "TOO_MANY_FIELDS")
+        F.when(~F.col("loadable"), BAD_HEADER)
+        .when(F.col("fields").isNull(), BAD_QUOTING)
+        .when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS)
     )
     return (
         bound.where(F.col("line_id") != F.col("header_line"))
         .withColumn("line_text", line_text)
         .transform(compute_once, fields=fields)
         .withColumn("reason", reason)
+        .withColumn("destination", F.nvl2("reason", F.lit(_QUARANTINE), "file_kind"))
         .drop("header_line", "loadable", "width")
     )
 
 
+def store_lines(bound: DataFrame) -> DataFrame:
+    """Store ``bind_lines`` so that each later step reads only its own lines, already split."""
+    is_rejected = F.col("reason").isNotNull()
+    originals = {name: F.when(is_rejected, F.col(name)) for name in ("line_text", "raw_line")}
+    kept, path = bound.withColumns(originals), scratch_folder(bound.sparkSession, "delivered")
+    kept.write.partitionBy("destination").parquet(path)
+    return bound.sparkSession.read.schema(kept.schema).parquet(path)
+
+
 def rejected_lines(bound: DataFrame) -> DataFrame:
     """The lines of ``bind_lines`` that cannot be loaded, with their reason and original bytes."""
-    rejected = bound.where(F.col("reason").isNotNull())
+    rejected = bound.where(F.col("destination") == _QUARANTINE)
     return rejected.select("line_id", *FILE_KEY, "reason", "line_text", "raw_line")
 
 
 def loaded_records(bound: DataFrame, layout: Layout) -> DataFrame:
     """The good lines of one kind of file as a typed table with the layout's columns."""
-    accepted = bound.where((F.col("file_kind") == layout.kind) & F.col("reason").isNull())
+    accepted = bound.where(F.col("destination") == layout.kind)
 
     def value(index: int, name: str) -> Column:
         text = F.get("fields", F.get("positions", index))
