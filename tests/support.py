@@ -9,9 +9,10 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duebook.queries.sql import expand
+from duebook.reporting import read_result
 from duebook.sources.tables import SCHEMAS
 
 
@@ -40,6 +41,25 @@ def assert_same_rows(
         assert same, f"{note}: {got} instead of {wanted}"
 
 
+def assert_reports_describe(spark: SparkSession, model_dir: str, test: pd.DataFrame) -> None:
+    """The stored confusion matrix and per-class report must follow from the test rows."""
+    cells = np.zeros((2, 2), int)
+    np.add.at(cells, (test.target_pago, test.prediction), 1)
+    matrix = read_result(spark, model_dir, "confusion_matrix").collect()
+    assert sorted(matrix) == [(*place, count) for place, count in np.ndenumerate(cells)]
+
+    hits, support, guessed = cells.diagonal(), cells.sum(axis=1), cells.sum(axis=0)
+    rates = hits[:, None] / np.column_stack([guessed.clip(1), support, (support + guessed) / 2])
+    overall = [hits.sum() / len(test), pairwise_auc(test.probability, test.target_pago)]
+    expected = [
+        *([support[y], *cells[y], *rates[y], *overall] for y in (0, 1)),
+        *([len(test), *guessed, *np.average(rates, 0, w), *overall] for w in (None, support)),
+    ]
+    report = sorted(read_result(spark, model_dir, "holdout_report").collect())
+    assert [row.report_row for row in report] == ["0", "1", "macro", "weighted"]
+    np.testing.assert_allclose([row[1:] for row in report], expected)
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run the frame and describe the plan that adaptive execution settled on."""
     frame.collect()

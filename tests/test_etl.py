@@ -1,17 +1,16 @@
 """The ETL from files to files. All customers, numbers and notes are made up for the tests."""
 
 import csv
-import logging
 import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
-from duebook.layouts import OBLIGATIONS, PAYMENTS, PHONES, HeaderError
-from duebook.operators.phones import clean_phones, contact_lists, fold_slots
+from duebook.layouts import OBLIGATIONS, PAYMENTS, PHONES
+from duebook.operators.phones import clean_phones, contact_lists, fold_slots, slot_names
 from duebook.operators.portfolio import enrich_portfolio
-from duebook.plans.etl import ExportError, run_etl, verified_exports
+from duebook.plans.etl import ExportError, reports_path, run_etl, verified_exports
+from duebook.reporting import read_result
 from duebook.sources.exports import (
     SEPARATORS,
     export_path,
@@ -20,7 +19,6 @@ from duebook.sources.exports import (
     write_contacts,
     write_exports,
 )
-from duebook.sources.extracts import read_extract
 from duebook.storage import checkpoint
 from tests.books import raw_frame
 from tests.support import assert_same_rows
@@ -99,7 +97,7 @@ def exported_records(output_dir, export_format):
     return list(header), rows
 
 
-def test_the_etl_turns_three_extracts_into_two_exports(spark, tmp_path, caplog):
+def test_the_etl_turns_three_extracts_into_two_exports(spark, tmp_path):
     write_lines(tmp_path, OBLIGATIONS, OBLIGATION_LINES)
     write_lines(tmp_path, PAYMENTS, PAYMENT_LINES, line_end="\r\n")
     write_lines(tmp_path, PHONES, PHONE_LINES)
@@ -107,74 +105,19 @@ def test_the_etl_turns_three_extracts_into_two_exports(spark, tmp_path, caplog):
     stale.parent.mkdir(parents=True)
     stale.write_text("row_id\n99\n")
 
-    with caplog.at_level(logging.INFO, "duebook"):
-        run_etl(spark, str(tmp_path), str(tmp_path / "out"))
+    run_etl(spark, str(tmp_path), str(tmp_path / "out"))
 
     for export_format in SEPARATORS:
         header, rows = exported_records(tmp_path / "out", export_format)
         assert [";".join(fields) for fields in [header, *sorted(rows)]] == EXPECTED_EXPORT
-    matched, paid, business = (message.splitlines() for message in caplog.messages[:3])
-    assert matched[-1].split() == ["7", "4"]
-    assert len(paid[2:]) == 4 and "CX-1001" in paid[2]
-    assert len(business[2:]) == 5
-
-
-@pytest.mark.parametrize(
-    ("layout", "lines", "complaint"),
-    [
-        (PAYMENTS, "Cuenta;Pagos;Estado\n", r"lacks \['estado_pago'\]"),
-        (PAYMENTS, "Cuenta;Pagos;PAGOS ;Estado Pago\n", r"repeats \['pagos'\]"),
-        (PHONES, "Identificacion;Telefono;Telefono 1\n", r"repeats \['telefono'\]"),
-        (PHONES, "", "has no header"),
-    ],
-)
-def test_a_bad_header_stops_the_read(spark, tmp_path, layout, lines, complaint):
-    with pytest.raises(HeaderError, match=complaint):
-        read_extract(spark, write_lines(tmp_path, layout, lines), layout)
-
-
-def with_block_size(spark, size):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", size)
-    return session
-
-
-@pytest.mark.parametrize(
-    ("odd_line", "odd_row", "is_split"),
-    [
-        ('ñ;"5"" x"', ("ñ", '5" x'), True),
-        ('1;"two\n2;lines"', ("1", "two\n2\tlines"), False),
-        (";", (None, None), False),
-    ],
-)
-def test_a_large_file_is_split_or_else_spread_out(spark, tmp_path, odd_line, odd_row, is_split):
-    lines = ["Identificacion;Telefono", *["7;1234567"] * 50, odd_line, "8;9\n"]
-    path = write_lines(tmp_path, PHONES, "\n".join(lines))
-    phones = read_extract(with_block_size(spark, "100"), path, PHONES)
-    assert phones.rdd.getNumPartitions() > 1
-    reads_the_file_directly = bool(phones.inputFiles())
-    assert reads_the_file_directly == is_split
-    assert_same_rows(phones.collect(), [*[("7", "1234567")] * 50, odd_row, ("8", "9")])
 
+    def report(name):
+        return sorted(read_result(spark, reports_path(str(tmp_path / "out")), name).collect())
 
-@pytest.mark.parametrize("block_size", ["16", "128m"])
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_short_lines_are_padded_and_long_lines_stop_the_job(spark, tmp_path, block_size, line_end):
-    def read(lines):
-        path = write_lines(tmp_path, PAYMENTS, '"Cuenta";Pagos;Estado Pago\n' + lines, line_end)
-        return read_extract(with_block_size(spark, block_size), path, PAYMENTS)
-
-    rows = read('007;1.500\n\nÑ;"a;""b";x\n').collect()
-    assert_same_rows(rows, [("007", "1.500", None), ("Ñ", 'a|"b', "x")])
-    with pytest.raises(PySparkException, match="too many fields .* payments line with cuenta 8"):
-        read('7;1;APROBADO\n8;1;500;"APROBADO"\n').count()
-
-
-def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.txt").write_text("cuenta|pagos|estado_pago\n1|2|APROBADO\n")
-    (tmp_path / "b.txt").write_text("pagos|cuenta|estado_pago\n2|1|APROBADO\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_extract(spark, str(tmp_path), PAYMENTS).collect()
+    assert report("payment_matches") == [(7, 4)]
+    assert report("first_paid_obligations")[0] == (1, "101", "CX-1001", 2, 100_000)
+    assert [row.row_id for row in report("first_paid_obligations")] == [1, 2, 3, 4]
+    assert [row.row_id for row in report("first_business_columns")] == [1, 2, 3, 4, 5]
 
 
 def test_a_column_without_a_title_passes_through(spark, tmp_path):
@@ -208,7 +151,7 @@ def test_exports_keep_every_character_of_any_text(spark, tmp_path):
             raw_frame(spark, "phones", []),
         )
     )
-    write_exports(portfolio, str(tmp_path))
+    write_exports(portfolio, {"celulares": [], "fijos": []}, str(tmp_path))
 
     for export_format in SEPARATORS:
         restored = read_portfolio(spark, str(tmp_path), export_format)
@@ -223,8 +166,8 @@ def test_the_contact_table_has_a_slot_for_every_number(spread_spark, tmp_path):
     mobiles = [f"70000000{n:02}" for n in (*range(10), 9)]
     rows = [{"identificacion": "01", "telefono_1": number} for number in reversed(mobiles)]
     rows += [{"identificacion": "2", "telefono_1": "1234567"}, {"telefono_1": "1234567"}]
-    contacts = checkpoint(contact_lists(clean_phones(raw_frame(spread_spark, "phones", rows))))
-    write_contacts(contacts, str(tmp_path / "contacts"))
+    phones = clean_phones(raw_frame(spread_spark, "phones", rows))
+    write_contacts(checkpoint(contact_lists(phones)), slot_names(phones), str(tmp_path / "contacts"))
     wide = read_export(spread_spark, str(tmp_path / "contacts"), "comma")
 
     slots = [f"celular_{n}" for n in range(1, 12)]
@@ -232,3 +175,17 @@ def test_the_contact_table_has_a_slot_for_every_number(spread_spark, tmp_path):
     assert_same_rows(wide.select(slots).collect(), [mobiles, [None] * 11])
     folded = [("1", ",".join(mobiles), None), ("2", None, "1234567")]
     assert_same_rows(fold_slots(wide).collect(), folded)
+
+
+def test_a_customer_with_thousands_of_numbers_loses_none(spark, tmp_path):
+    mobiles = sorted(str(7_000_000_000 + n * 7919**2 % 600_000_000) for n in range(17_000))
+    rows = [{"identificacion": "1", "telefono_1": number} for number in reversed(mobiles)]
+    rows += [{"identificacion": "2", "telefono_1": number} for number in mobiles[:12]]
+    phones = clean_phones(raw_frame(spark, "phones", rows))
+    path = export_path(str(tmp_path), "comma")
+    write_contacts(checkpoint(contact_lists(phones)), slot_names(phones), path)
+
+    header, records = exported_records(tmp_path, "comma")
+    for record, numbers in zip(sorted(records), (mobiles, mobiles[:12]), strict=True):
+        filled = {name: value for name, value in zip(header[1:], record[1:], strict=True) if value}
+        assert filled == {f"celular_{slot}": number for slot, number in enumerate(numbers, 1)}

@@ -1,7 +1,5 @@
 """Splits, scaling and the logistic model, against an exact Newton solution."""
 
-import logging
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +11,8 @@ from duebook.models.splits import stratified_folds, stratified_split, training_q
 from duebook.operators.frames import literal_table
 from duebook.queries import features, training
 from duebook.queries.sql import definition
-from tests.support import NewtonLogistic, pairwise_auc, run_sql
+from duebook.reporting import read_result
+from tests.support import NewtonLogistic, assert_reports_describe, pairwise_auc, run_sql
 
 TOY = Task(("id",), ("x", "constant"), "paid")
 
@@ -111,17 +110,48 @@ def test_the_fitted_coefficients_are_the_optimum(spark, request, book):
 
 
 @pytest.mark.parametrize("book", ["sample_dir", "odd_dir"])
-def test_the_payment_model_learns_from_training_rows_only(spark, request, book):
+def test_the_payment_model_learns_from_training_rows_only(spark, request, book, tmp_path):
     data_dir = request.getfixturevalue(book)
-    rows = with_features(training.payment_propensity(spark, data_dir), data_dir)
+    rows = with_features(training.payment_propensity(spark, data_dir, str(tmp_path)), data_dir)
     assert_exact_holdout(rows, OBLIGATION_PAYS.features, "target_pago")
     split = features.stratified_split(spark, data_dir).select("row_id", "split_name")
     assert dict(zip(rows.row_id, rows.split_name)) == dict(split.collect())
 
+    assert_reports_describe(spark, str(tmp_path), rows.query("split_name == 'test'"))
+    inputs = run_sql(definition("model_input"), data_dir).df()
+    shape, first_rows, labels = (
+        read_result(spark, str(tmp_path), name).collect()
+        for name in ("export_shape", "first_rows", "labels")
+    )
+    size = run_sql(definition("table_shape"), data_dir).fetchone()
+    assert shape == [(*size, len(inputs) - len(rows))]
+    assert sorted(row.row_id for row in first_rows) == sorted(inputs.row_id)[:5]
+    assert {row[0]: row[1] for row in labels} == inputs.target_pago.value_counts().to_dict()
+
+
+def test_the_holdout_report_is_that_of_the_payment_model(spark, odd_dir, tmp_path):
+    report = training.holdout_report(spark, odd_dir, str(tmp_path))
+    predictions = read_result(spark, str(tmp_path), "predictions").toPandas()
+    assert report.collect() == read_result(spark, str(tmp_path), "holdout_report").collect()
+    assert_reports_describe(spark, str(tmp_path), predictions.query("split_name == 'test'"))
+
+
+def test_an_export_is_scored_by_the_model_of_the_earlier_cuts(spark, odd_dir):
+    names = list(OBLIGATION_PAYS.features)
+    earlier = run_sql(definition("backfill_monthly_cuts"), odd_dir).df().dropna(subset=names)
+    exact = NewtonLogistic(earlier.assign(paid=earlier.num_pagos > 0), names, "paid")
+    current = run_sql(definition("enrich_tables"), odd_dir).df()
+    scores = training.score_export(spark, odd_dir).toPandas()
+    rows = current.merge(scores, on="row_id", validate="1:1")
+
+    assert len(rows) == len(current) == len(scores)
+    np.testing.assert_allclose(rows.probability, exact.probability(rows), rtol=1e-4)
+    assert (rows.prediction.isna() == rows[names].isna().any(axis=1)).all()
+
 
-def test_cross_validation_scores_each_fold_with_the_others(spread_spark, odd_dir, caplog):
-    with caplog.at_level(logging.INFO, "duebook"):
-        rows = with_features(training.cross_validated_logistic(spread_spark, odd_dir), odd_dir)
+def test_cross_validation_scores_each_fold_with_the_others(spread_spark, odd_dir, tmp_path):
+    result = training.cross_validated_logistic(spread_spark, odd_dir, str(tmp_path))
+    rows = with_features(result, odd_dir)
 
     sizes = rows.groupby(["fold", "target_pago"]).size().unstack()
     assert list(sizes.index) == [0, 1, 2, 3, 4]
@@ -131,7 +161,9 @@ def test_cross_validation_scores_each_fold_with_the_others(spread_spark, odd_dir
         np.testing.assert_allclose(held_out.probability, exact.probability(held_out), atol=1e-4)
         area = pairwise_auc(held_out.probability, held_out.target_pago)
         np.testing.assert_allclose(held_out.fold_auc, area)
-    assert f"mean {rows.groupby('fold').fold_auc.first().mean():.4f}" in caplog.text
+    areas = rows.groupby("fold").fold_auc.first()
+    summary = read_result(spread_spark, str(tmp_path), "fold_summary").first()
+    assert summary == pytest.approx((5, areas.mean(), areas.std(ddof=0), areas.min(), areas.max()))
 
 
 def test_the_customer_model_matches_the_optimum(spread_spark, odd_dir):

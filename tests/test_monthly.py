@@ -4,8 +4,9 @@ import logging
 
 import pytest
 
-from duebook.plans import monthly, training
+from duebook.plans import etl, monthly, training
 from duebook.plans.etl import ExportError
+from duebook.reporting import read_result
 from duebook.sources.exports import export_path
 from tests.support import assert_same_rows, run_sql
 
@@ -24,7 +25,7 @@ def test_a_stopped_run_resumes_where_it_was(
         patch.setattr(monthly, "check_row_count", stop)
         run()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(training, "mark_finished", stop)
+        patch.setattr(training, "fit_logistic", stop)
         run()
     monkeypatch.setattr(monthly, "publish_portfolio", stop)
     with caplog.at_level(logging.INFO, "duebook"):
@@ -38,11 +39,11 @@ def test_a_stopped_run_resumes_where_it_was(
         FROM {portfolio} LEFT JOIN {contacts} USING (identificacion)
     """
     assert figures[:5] == run_sql(statement, odd_dir).fetchone()
-    for title in ("rows_set_aside", "Five rows", "Labels", "Confusion matrix", "precision"):
+    for title in ("rows_set_aside", "First rows", "Labels", "Confusion matrix", "precision"):
         assert title in caplog.text
 
     models = str(tmp_path / "model")
-    predictions = training.read_result(spark, models, "predictions")
+    predictions = read_result(spark, models, "predictions")
     test = predictions.where("split_name = 'test'").toPandas()
     cells = [sum((test.target_pago == y) & (test.prediction == p)) for y in (0, 1) for p in (0, 1)]
     sizes = (figures.complete_rows - len(test), len(test), test.target_pago.sum())
@@ -56,8 +57,8 @@ def test_a_stopped_run_resumes_where_it_was(
 
 
 def test_an_export_that_lost_rows_is_not_trained_on(spark, odd_extracts, tmp_path, monkeypatch):
-    enrich = monthly.enrich_portfolio
-    monkeypatch.setattr(monthly, "enrich_portfolio", lambda *raw: enrich(*raw).where("row_id != 0"))
+    enrich = etl.enrich_portfolio
+    monkeypatch.setattr(etl, "enrich_portfolio", lambda *raw: enrich(*raw).where("row_id != 0"))
     with pytest.raises(ExportError, match="199 rows for 200 obligations"):
         monthly.run_month(spark, odd_extracts, str(tmp_path))
     assert not (tmp_path / "model").exists()

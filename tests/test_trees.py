@@ -16,7 +16,7 @@ from duebook.models.validation import holdout
 from duebook.operators.frames import literal_table
 from duebook.queries import training
 from duebook.queries.sql import definition
-from tests.support import pairwise_auc, run_sql
+from tests.support import assert_reports_describe, pairwise_auc, run_sql
 
 TOY = Task(("id",), ("a", "b", "c"), "paid")
 
@@ -36,10 +36,14 @@ def log_odds(probability):
 @pytest.mark.parametrize(
     "query", [training.random_forest_propensity, training.boosted_trees_propensity]
 )
-def test_trees_rank_held_out_rows_better_than_days_past_due_alone(spark, sample_dir, query):
+def test_trees_rank_held_out_rows_better_than_days_past_due_alone(
+    spark, sample_dir, query, tmp_path
+):
     inputs = run_sql(definition("model_input"), sample_dir).df().query("complete")
-    rows = query(spark, sample_dir).toPandas().merge(inputs, on=["row_id", "target_pago"])
+    predictions = query(spark, sample_dir, str(tmp_path)).toPandas()
+    rows = predictions.merge(inputs, on=["row_id", "target_pago"])
     test = rows.query("split_name == 'test'")
+    assert_reports_describe(spark, str(tmp_path), test)
 
     assert sorted(rows.row_id) == sorted(inputs.row_id)
     assert rows.probability.between(0, 1).all()
