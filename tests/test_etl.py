@@ -167,7 +167,8 @@ def test_the_contact_table_has_a_slot_for_every_number(spread_spark, tmp_path):
     rows = [{"identificacion": "01", "telefono_1": number} for number in reversed(mobiles)]
     rows += [{"identificacion": "2", "telefono_1": "1234567"}, {"telefono_1": "1234567"}]
     phones = clean_phones(raw_frame(spread_spark, "phones", rows))
-    write_contacts(checkpoint(contact_lists(phones)), slot_names(phones), str(tmp_path / "contacts"))
+    contacts = checkpoint(contact_lists(phones))
+    write_contacts(contacts, slot_names(phones), str(tmp_path / "contacts"))
     wide = read_export(spread_spark, str(tmp_path / "contacts"), "comma")
 
     slots = [f"celular_{n}" for n in range(1, 12)]
