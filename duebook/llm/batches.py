@@ -52,6 +52,8 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], result: pa.DataType, text
         for texts in batches:
             for rows in text_slices(texts):
                 yield compute(texts[rows])
+        # The worker lives on for other tasks, and should not hold on to this one's peak.
+        pa.default_memory_pool().release_unused()
 
     prepare_workers(SparkSession.active())
     return F.arrow_udf(by_slice, from_arrow_type(result))(text.cast("string"))

@@ -27,6 +27,7 @@ from duebook.llm.minhash import Banding
 from duebook.llm.words import Words, distinct
 from duebook.operators.joins import lookup
 from duebook.operators.linking import component_roots
+from duebook.operators.ordering import one_slice_per_task, range_slices
 from duebook.storage import finish_pass
 
 _TILE = ["bucket", "left_block", "right_block"]
@@ -34,7 +35,7 @@ _SKETCH = pa.struct(
     [("digest", pa.binary()), ("size", pa.int64()), ("buckets", pa.list_(pa.int64()))]
 )
 # Membership matrices are multiplied in strips of this many cells.
-_STRIP_CELLS = 1 << 22
+_STRIP_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,8 @@ class JaccardJoin:
     recall: float = 0.99999
     max_hashes: int = 160
     small_bucket: int = 16
-    block_members: int = 1024
-    block_shingles: int = 500_000
+    block_members: int = 512
+    block_shingles: int = 250_000
 
     @property
     def banding(self) -> Banding:
@@ -72,11 +73,12 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     members = finish_pass(_fold_copies(_sketches(texts, join)), "jaccard-members")
     leaders = members.where((F.col("doc_id") == F.col("leader")) & (F.col("size") > 0))
 
-    seats = finish_pass(_seats(leaders, join), "jaccard-seats")
+    # Hashing would pile several full tiles on one task; ranges give each an even share of seats.
+    seats = finish_pass(range_slices(_seats(leaders, join), *_TILE), "jaccard-seats")
     tiles = (
         seats.join(leaders.select("doc_id", "version", "copies", "buckets"), "doc_id")
         .join(texts, ["doc_id", "version"])
-        .repartition(*_TILE)
+        .transform(one_slice_per_task)
         .sortWithinPartitions(*_TILE)
     )
     schema = "leader bigint, root bigint, links bigint"

@@ -33,7 +33,7 @@ _IDS = pa.list_(pa.int32())
 _CHECKED = pa.struct({"ids": _IDS, "round_trip": pa.bool_()})
 _UNKNOWN_SURFACE = " ⁇ "
 # Each worker remembers this many encoded words and judged pairs; longer words are not kept.
-_REMEMBERED = 690_000
+_REMEMBERED = 340_000
 _REMEMBERED_LENGTH = 32
 
 
