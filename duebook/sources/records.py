@@ -8,6 +8,7 @@ one summary row per block then settles which is true.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -99,7 +100,7 @@ class RecordFormat:
             .when(fields.isNull(), BAD_QUOTING)
             .when(F.size(fields) > len(self.titles), TOO_MANY_FIELDS)
         )
-        may_be_header = F.lower(fields[0]).contains(self.titles[0].split("_")[0])
+        may_be_header = fields[0].rlike("(?iu)" + re.escape(self.titles[0].split("_")[0]))
         is_header = may_be_header & (F.transform(fields, header_name) == F.lit(list(self.titles)))
         without_return = F.when(has_return, F.left(text, F.length(text) - 1)).otherwise(text)
         return (
