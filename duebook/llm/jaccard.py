@@ -27,7 +27,8 @@ from duebook.llm.minhash import Banding
 from duebook.llm.words import Words, distinct
 from duebook.operators.joins import lookup
 from duebook.operators.linking import component_roots
-from duebook.operators.ordering import one_slice_per_task, range_slices
+from duebook.operators.ordering import SLICE, one_slice_per_task
+from duebook.session import shuffle_partitions
 from duebook.storage import finish_pass
 
 _TILE = ["bucket", "left_block", "right_block"]
@@ -74,7 +75,9 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     leaders = members.where((F.col("doc_id") == F.col("leader")) & (F.col("size") > 0))
 
     # Hashing would pile several full tiles on one task; ranges give each an even share of seats.
-    seats = finish_pass(range_slices(_seats(leaders, join), *_TILE), "jaccard-seats")
+    # Their number is explicit because Spark would merge them by the size of seats without texts.
+    dealt = _seats(leaders, join).repartitionByRange(shuffle_partitions(docs.sparkSession), *_TILE)
+    seats = finish_pass(dealt.withColumn(SLICE, F.spark_partition_id()), "jaccard-seats")
     tiles = (
         seats.join(leaders.select("doc_id", "version", "copies", "buckets"), "doc_id")
         .join(texts, ["doc_id", "version"])
