@@ -35,7 +35,7 @@ _LOGIT_RANGE = 10.0
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """``sample_rows`` bounds the trusted and the unlabelled sample that the driver holds.
+    """``sample_rows`` bounds the trusted and the unlabelled sample that are collected.
 
     ``corpus_passes`` is how often the risk is evaluated over all documents, with ``steps`` of
     descent after each. ``prior`` is the share of good documents; it is estimated if not given.
