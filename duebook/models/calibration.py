@@ -17,7 +17,7 @@ def calibrate(scored: DataFrame, score: str, label: str) -> DataFrame:
 
     Scores are neither binned nor rounded, and a null score gives null. Rows are counted per
     distinct score first, so a score that many share is one weighted point. MLlib pools each range
-    of scores by itself, and only the ends of the pools reach the driver.
+    of scores by itself, and only the ends of the pools are collected.
     """
     rows = materialize(scored.withColumn(_FEATURE, F.coalesce(score, F.lit(0.0))), "scores")
     known = rows.dropna(subset=score)
