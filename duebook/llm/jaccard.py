@@ -2,41 +2,34 @@
 
 1. Documents with equal n-gram sets are folded into one *leader*, however many they are.
 2. Leaders are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Candidates meet in *tiles* of bounded size, where their full n-gram sets are compared.
-4. A tile reports a link count and a local root per member, never pairs, and the roots are merged
-   into classes by distributed connected components.
+3. In buckets too crowded for one task, leaders that differ only in n-grams of their own are folded
+   as well, and those that share too little to have any link leave (``jaccard_twins``).
+4. Candidates meet in tiles, where their full n-gram sets are compared (``jaccard_tiles``).
+5. The tiles' local roots are merged into classes by distributed connected components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from operator import attrgetter
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.llm.batches import as_lists, as_matrix, map_texts, map_to_rows, rows_of, sliced
+from duebook.llm import jaccard_tiles as tiles
+from duebook.llm.batches import as_lists, map_texts
+from duebook.llm.jaccard_twins import find_twins
 from duebook.llm.minhash import Banding
-from duebook.llm.words import Words, distinct
+from duebook.llm.words import Words
 from duebook.operators.joins import lookup
 from duebook.operators.linking import component_roots
-from duebook.operators.ordering import SLICE, one_slice_per_task
-from duebook.session import shuffle_partitions
 from duebook.storage import finish_pass
 
-_TILE = ["bucket", "left_block", "right_block"]
 _SKETCH = pa.struct(
     [("digest", pa.binary()), ("size", pa.int64()), ("buckets", pa.list_(pa.int64()))]
 )
-# Membership matrices are multiplied in strips of this many cells.
-_STRIP_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -70,40 +63,37 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     null or blank one to nothing. Rows without an id take no part, and of rows that repeat an id one
     stands for all. No rows give no rows.
     """
-    texts = _versioned_texts(docs)
-    members = finish_pass(_fold_copies(_sketches(texts, join)), "jaccard-members")
-    leaders = members.where((F.col("doc_id") == F.col("leader")) & (F.col("size") > 0))
-
-    # Hashing would pile several full tiles on one task; ranges give each an even share of seats.
-    # Their number is explicit because Spark would merge them by the size of seats without texts.
-    dealt = _seats(leaders, join).repartitionByRange(shuffle_partitions(docs.sparkSession), *_TILE)
-    seats = finish_pass(dealt.withColumn(SLICE, F.spark_partition_id()), "jaccard-seats")
-    tiles = (
-        seats.join(leaders.select("doc_id", "version", "copies", "buckets"), "doc_id")
-        .join(texts, ["doc_id", "version"])
-        .transform(one_slice_per_task)
-        .sortWithinPartitions(*_TILE)
-    )
-    schema = "leader bigint, root bigint, links bigint"
-    linked = finish_pass(map_to_rows(tiles, partial(_verify, join), schema), "jaccard-links")
+    members, postings, texts = _candidates(docs, join)
+    seats = tiles.seats_for_all_pairs(postings, join)
+    found = _merged(tiles.compare(seats, _leaders(members), texts, join))
+    return _unfolded(members, found)
 
-    edges = linked.where(F.col("leader") > F.col("root")).select("leader", "root").distinct()
-    roots = component_roots(edges.toDF("node", "parent")).toDF("leader", "root")
-    counts = linked.groupBy("leader").agg(F.sum("links").alias("links"))
-    found = counts.join(roots, "leader", "left")
-    return lookup(members, found, ["leader"], spread_by="doc_id").select(
-        "doc_id",
-        F.coalesce("root", "leader").alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
+
+def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """The ``doc_id`` and ``class_id`` of ``similarity_classes``, without the cost of counting.
+
+    The members of a crowded bucket first meet within their blocks, which connects nearly all of a
+    family of near copies. Only those left outside the bucket's main class then meet everyone else.
+    """
+    members, postings, texts = _candidates(docs, join)
+    leaders, crowded = _leaders(members), postings.where(tiles.is_crowded())
+    found = _merged(tiles.compare(tiles.seats_within_blocks(postings, join), leaders, texts, join))
+    if not crowded.isEmpty():
+        found = finish_pass(found, "jaccard-classes")
+        so_far = leaders.join(found, "leader", "left").select(
+            "doc_id", "size", F.coalesce("root", "doc_id").alias("root")
+        )
+        seats = tiles.seats_across_classes(crowded.join(so_far, "doc_id"), join)
+        found = _merged(found.unionByName(tiles.compare(seats, leaders, texts, join)))
+    return _unfolded(members, found).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Keep one row of each of the ``similarity_classes``: that with the smallest ``doc_id``.
+    """Keep one row of each of the ``near_duplicate_classes``: that with the smallest id.
 
     All columns are kept. Rows without an id belong to no class, and all stay.
     """
-    classes = similarity_classes(docs, join)
+    classes = near_duplicate_classes(docs, join)
     surplus = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
     rows = _versioned_texts(docs, F.struct("*").alias("row")).drop("text")
     kept = _one_per_id(rows).join(surplus, "doc_id", "left_anti")
@@ -122,6 +112,30 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
+class _Candidates(NamedTuple):
+    """All documents under their leaders, the postings that leaders share, and the texts needed."""
+
+    members: DataFrame
+    postings: DataFrame
+    texts: DataFrame
+
+
+def _candidates(docs: DataFrame, join: JaccardJoin) -> _Candidates:
+    texts = _versioned_texts(docs)
+    members = finish_pass(_fold_copies(_sketches(texts, join)), "jaccard-members")
+    postings = tiles.shared_postings(_leaders(members), join)
+    if postings.where(tiles.is_crowded()).isEmpty():
+        return _Candidates(members, postings, texts)
+
+    # Crowds take several passes, and those should not each shuffle the whole corpus.
+    posted = postings.select("doc_id").distinct()
+    texts = finish_pass(texts.join(posted, "doc_id", "left_semi"), "jaccard-texts")
+    twins = find_twins(postings, _leaders(members), texts, join.width)
+    members = finish_pass(_fold_twins(members, twins, join.threshold), "jaccard-members")
+    remaining = _leaders(members).join(posted, "doc_id", "left_semi")
+    return _Candidates(members, tiles.shared_postings(remaining, join), texts)
+
+
 def _sketches(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """The size, 128-bit digest and band hashes of every document's n-gram set."""
     banding = join.banding
@@ -139,147 +153,60 @@ def _sketches(texts: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _fold_copies(sketches: DataFrame) -> DataFrame:
-    """Add each document's ``leader`` and the number of ``copies`` that the leader stands for."""
+    """Add each document's ``leader`` and the number of ``copies`` that the leader stands for.
+
+    ``own_class`` and ``own_links`` are the document's result if its leader has no further link.
+    """
     groups = (
         sketches.where(F.col("size") > 0)
         .groupBy("digest")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return lookup(sketches, groups, ["digest"], spread_by="doc_id").withColumns(
-        {"leader": F.coalesce("leader", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
+    leader, copies = F.coalesce("leader", "doc_id"), F.coalesce("copies", F.lit(1))
+    folded = {
+        "leader": leader,
+        "copies": copies,
+        "own_class": leader,
+        "own_links": copies - 1,
+        "can_link": F.col("size") > 0,
+    }
+    grouped = lookup(sketches, groups, ["digest"], spread_by="doc_id")
+    return grouped.withColumns(folded).drop("digest")
+
+
+def _fold_twins(members: DataFrame, twins: DataFrame, threshold: float) -> DataFrame:
+    """Let the first of some twins lead them all. Unlike copies, they need not be linked."""
+    are_linked = F.col("twin_similarity") >= threshold
+    changes = {
+        "leader": F.col("first_twin"),
+        "copies": F.col("twin_copies"),
+        "own_class": F.when(are_linked, F.col("first_twin")),
+        "own_links": F.when(are_linked, F.col("twin_copies") - 1),
+        "can_link": F.col("best_similarity") >= threshold,
+    }
+    return (
+        lookup(members, twins, ["leader"], spread_by="doc_id")
+        .withColumns({name: F.coalesce(change, name) for name, change in changes.items()})
+        .select(members.columns)
     )
 
 
-def _seats(leaders: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Which leader sits in which tile, on which side, and through which ``band``."""
-    postings = leaders.select("doc_id", "size", F.posexplode("buckets").alias("band", "bucket"))
-    load = F.greatest(F.count("*") / join.block_members, F.sum("size") / join.block_shingles)
-    buckets = (
-        postings.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.ceil(load).alias("blocks"))
-        .where(F.col("members") > 1)
-    )
-    shared = lookup(postings.drop("size"), buckets, ["bucket"], "inner", spread_by="doc_id")
-    shared = finish_pass(shared, "jaccard-buckets")
-    is_small = F.col("members") <= join.small_bucket
-    return _star_seats(shared.where(is_small)).unionByName(_block_seats(shared.where(~is_small)))
-
-
-def _star_seats(postings: DataFrame) -> DataFrame:
-    """Small buckets: one tile per document, facing its later partners from all bands once each."""
-    buckets = postings.groupBy("bucket", "band").agg(F.collect_list("doc_id").alias("ids"))
-    partners = (
-        buckets.withColumn("hub", F.explode("ids"))
-        .withColumn("doc_id", F.explode(F.filter("ids", lambda other: other >= F.col("hub"))))
-        .where(F.col("hub") < F.array_max("ids"))
-        .groupBy("hub", "doc_id")
-        .agg(F.min("band").alias("band"))
-    )
-    return partners.select(
-        F.col("hub").alias("bucket"),
-        F.lit(-2).alias("left_block"),
-        F.lit(-1).alias("right_block"),
-        (F.col("doc_id") != F.col("hub")).alias("on_right"),
-        "band",
-        "doc_id",
-    )
+def _leaders(members: DataFrame) -> DataFrame:
+    return members.where((F.col("doc_id") == F.col("leader")) & F.col("can_link"))
 
 
-def _block_seats(postings: DataFrame) -> DataFrame:
-    """Large buckets: members are dealt into blocks, and every two blocks make a tile."""
-    own, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.col("other")
-    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return postings.withColumn("other", blocks).select(
-        "bucket",
-        F.least(own, other).alias("left_block"),
-        F.greatest(own, other).alias("right_block"),
-        (own > other).alias("on_right"),
-        "band",
-        "doc_id",
-    )
+def _merged(linked: DataFrame) -> DataFrame:
+    """From the reports of tiles, each linked ``leader`` with its final ``root`` and ``links``."""
+    edges = linked.where(F.col("leader") > F.col("root")).select("leader", "root").distinct()
+    roots = component_roots(edges.toDF("node", "parent")).toDF("leader", "root")
+    counts = linked.groupBy("leader").agg(F.sum("links").alias("links"))
+    return counts.join(roots, "leader", "left").withColumn("root", F.coalesce("root", "leader"))
 
 
-class _Seat(NamedTuple):
-    bucket: int
-    left_block: int
-    right_block: int
-    on_right: bool
-    band: int
-    doc_id: int
-    copies: int
-    buckets: np.ndarray
-    shingles: np.ndarray
-
-
-def _verify(join: JaccardJoin, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
-    """For each linked member of each tile: its id, the smallest id it reaches, and its links."""
-    for _, tile in groupby(_read_seats(join, batches), attrgetter(*_TILE)):
-        seats = sorted({seat.doc_id: seat for seat in tile}.values(), key=attrgetter("doc_id"))
-        left, right = _links(seats, join.threshold)
-        ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
-        copies = np.array([seat.copies for seat in seats])
-        links = np.bincount(ends, copies[partners], len(seats))
-        roots = _smallest_reachable(len(seats), ends, partners)
-        for member in np.flatnonzero(links):
-            yield seats[member].doc_id, seats[roots[member]].doc_id, int(links[member])
-
-
-def _read_seats(join: JaccardJoin, batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
-    bands = join.banding.bands
-    for batch in sliced(batches):
-        plain = rows_of([batch.select(list(_Seat._fields[:-2]))])
-        buckets = as_matrix(batch["buckets"], bands)
-        sets = Words.of(batch["text"]).shingle_sets(join.width)
-        for row, keys, shingles in zip(plain, buckets, sets, strict=True):
-            yield _Seat(*row, keys, shingles)
-
-
-def _links(seats: Sequence[_Seat], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of a tile. A pair counts only through the first band that it shares."""
-    on_right = np.array([seat.on_right for seat in seats])
-    is_one_block = seats[0].left_block == seats[0].right_block
-    left = np.flatnonzero(~on_right)
-    right = left if is_one_block else np.flatnonzero(on_right)
-
-    sizes = np.array([len(seat.shingles) for seat in seats])
-    common = _overlaps([seat.shingles for seat in seats], left, right)
-    linked = common / (sizes[left, None] + sizes[right] - common) >= threshold
-
-    buckets = np.array([seat.buckets for seat in seats])
-    met_in = np.array([seat.band for seat in seats])[right]
-    for band in range(met_in.max(initial=0)):
-        linked &= (buckets[left, band, None] != buckets[right, band]) | (band >= met_in)
-    rows, columns = np.nonzero(np.triu(linked, 1) if is_one_block else linked)
-    return left[rows], right[columns]
-
-
-def _overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The size of the intersection of every left set with every right one."""
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    values = values[order]
-    owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])[order]
-
-    # An n-gram that only one set holds adds to no intersection and gets no column.
-    shared = distinct(values[1:][values[1:] == values[:-1]])
-    columns = np.searchsorted(shared, values)
-    is_shared = np.searchsorted(shared, values, "right") > columns
-    owners, columns = owners[is_shared], columns[is_shared]
-
-    common = np.zeros((len(left), len(right)))
-    step = max(1, _STRIP_CELLS // len(sets))
-    for first in range(0, len(shared), step):
-        cells = slice(*np.searchsorted(columns, [first, first + step]))
-        strip = np.zeros((len(sets), min(step, len(shared) - first)), np.float32)
-        strip[owners[cells], columns[cells] - first] = 1
-        common += strip[left] @ strip[right].T
-    return common
-
-
-def _smallest_reachable(nodes: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    roots = np.arange(nodes)
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, ends, roots[partners])
-        roots = roots[roots]
-    return roots
+def _unfolded(members: DataFrame, found: DataFrame) -> DataFrame:
+    return lookup(members, found, ["leader"], spread_by="doc_id").select(
+        "doc_id",
+        F.coalesce("root", "own_class").alias("class_id"),
+        (F.col("own_links") + F.coalesce("links", F.lit(0))).alias("n_links"),
+    )

@@ -5,9 +5,17 @@ import pytest
 
 from duebook.llm import queries
 from duebook.llm.corpus import read_corpus_table
-from duebook.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_classes
+from duebook.llm.jaccard import (
+    JaccardJoin,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similarity_classes,
+)
 from duebook.operators.frames import literal_table
 from tests.llm.support import by_id, documents, invented_words, with_clashing
+from tests.work import recorded
+
+TINY_TILES = JaccardJoin(small_bucket=3, block_members=7)
 
 
 def brute_force(texts):
@@ -43,13 +51,74 @@ def families():
     return texts
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(small_bucket=3, block_members=7)])
+def filled_in(template, pages, own_words):
+    """Pages that follow a template with words that occur nowhere else."""
+    marks = [f"{template[0]}-{own_words}-{page}" for page in range(pages)]
+    return [" ".join([*template, *(f"{mark}-{n}" for n in range(own_words))]) for mark in marks]
+
+
+def reworded(template, pages):
+    """Pages with two words replaced from a small stock, so that next to no n-gram is private."""
+    random = Random(pages)
+    for _ in range(pages):
+        page = list(template)
+        for place in random.sample(range(0, len(page), 10), 2):
+            page[place] = random.choice("ABCDEFGH")
+        yield " ".join(page)
+
+
+def templated_pages():
+    """Twins that are linked, linked only through their template, and not linked at all."""
+    random = Random(7)
+    close, star, apart = (invented_words(random, 84) for _ in range(3))
+    # With 80 shared shingles, ten own words put twins at the threshold, and twenty the template.
+    texts = filled_in(close, 40, 1) + filled_in(close, 30, 10) + filled_in(close, 30, 11)
+    texts += filled_in(star, 60, 20) + filled_in(star, 60, 21) + [" ".join(star)]
+    texts += filled_in(apart, 60, 15) + filled_in(apart, 90, 40)
+    # Copies of twins, and pages whose only link rests on words outside the template.
+    texts += [texts[0], texts[100], texts[230], texts[-1], f"{texts[-2]} more"]
+    texts += [" ".join(text.split()[23:]) for text in texts[300:320]]
+    random.shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize("join", [JaccardJoin(), TINY_TILES])
 def test_classes_and_link_counts_match_brute_force(spread_spark, join):
     texts = families()
     docs = with_clashing(documents(spread_spark, texts), "class_id", "size", "version")
     assert sorted(map(tuple, similarity_classes(docs, join).collect())) == brute_force(texts)
 
 
+def test_folding_twins_changes_no_class_or_link_count(spread_spark):
+    texts = templated_pages()
+    found = similarity_classes(documents(spread_spark, texts), TINY_TILES)
+    assert sorted(map(tuple, found.collect())) == brute_force(texts)
+
+
+def test_classes_without_counts_match_brute_force(spread_spark):
+    texts = [*families(), *templated_pages(), *reworded(invented_words(Random(8), 60), 150)]
+    found = near_duplicate_classes(documents(spread_spark, texts), TINY_TILES)
+    assert sorted(map(tuple, found.collect())) == [row[:2] for row in brute_force(texts)]
+
+
+@pytest.mark.parametrize(
+    ("classify", "family"),
+    [
+        (similarity_classes, lambda template, pages: filled_in(template, pages, 2)),
+        (near_duplicate_classes, reworded),
+    ],
+)
+def test_work_grows_linearly_with_a_family_of_near_copies(spark, tmp_path, classify, family):
+    def shuffled_bytes(pages):
+        docs = documents(spark, family(invented_words(Random(9), 300), pages))
+        (tmp_path / str(pages)).mkdir()
+        with recorded(spark, tmp_path / str(pages)) as work:
+            assert set(by_id(classify(docs, JaccardJoin(block_members=32)), "class_id")) == {0}
+        return work.shuffled_bytes
+
+    assert shuffled_bytes(2000) < 5 * shuffled_bytes(500)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = " ".join(invented_words(Random(6), 80))
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (4, None), (5, None), (None, text)]
