@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from duebook.llm.piece_model import PieceModel
 from duebook.llm.quality import QualityModel, fit_quality
-from duebook.llm.secret_scan import SecretModel, fit_secret_model, starter_findings
+from duebook.llm.secret_scan import (
+    SecretModel,
+    fit_secret_model,
+    presumed_findings,
+    starter_findings,
+)
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -34,8 +39,8 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 
 
 def secret_model(docs: DataFrame) -> SecretModel:
-    """Fit the secret scanner on the starter findings of ``docs``."""
-    return fit_secret_model(starter_findings(docs))
+    """Fit the secret scanner on the starter findings and on those that ``docs`` makes plain."""
+    return fit_secret_model(starter_findings(docs.sparkSession), presumed=presumed_findings(docs))
 
 
 def piece_model(folder: str | None = None) -> PieceModel:

@@ -1,8 +1,8 @@
 """Finding and redacting credentials with fixed rules and a character convolutional network.
 
 Patterns propose candidates, and the network reads each one together with its context. Its output is
-calibrated on findings that it was not trained on, and each kind of guess gets a threshold that
-keeps a chosen recall on them.
+calibrated on all findings that were held out of its training, and each kind of guess gets a
+threshold that keeps a chosen recall on them.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm.batches import map_texts, map_to_rows, rows_of, sliced
+from duebook.llm.batches import map_batches, map_texts, map_to_rows, rows_of, sliced
 from duebook.llm.charnet import CharacterNetwork, Snippet, train_network
 from duebook.llm.learning import bounded_sample, sigmoid
 from duebook.llm.secret_candidates import GUESSES, RULE_KINDS, find_candidates
@@ -35,14 +36,22 @@ _SECRETS = pa.list_(
     )
 )
 _HOST_NAME = r"(?i)\.(?:com|org|net|edu|gov)\z"
+_GUESS_KINDS = tuple(pattern.kind for pattern in GUESSES)
+# Held-out findings are counted in bins of their logits, so that any number of them can take part.
+_LOGIT_RANGE = 64
+_BIN_WIDTH = 1 / 16
 
 
 @dataclass(frozen=True)
 class SecretTraining:
-    """The network is fitted on at most ``max_findings``, of which a quarter only calibrate it."""
+    """The network is fitted on at most ``max_findings`` labelled and ``max_presumed`` findings.
+
+    Calibration and thresholds know no such bound.
+    """
 
     recall: float = 0.97
-    max_findings: int = 20_000
+    max_findings: int = 15_000
+    max_presumed: int = 1_500
     steps: int = 400
     seed: int = 0
 
@@ -131,17 +140,18 @@ def list_candidates(docs: DataFrame) -> DataFrame:
     )
 
 
-def starter_findings(docs: DataFrame, from_corpus: int = 2_000, made_up: int = 6_000) -> DataFrame:
-    """Labelled findings for a corpus that nobody has reviewed yet.
+def presumed_findings(docs: DataFrame) -> DataFrame:
+    """All candidates of a corpus whose label is plain without a review.
 
-    Up to ``from_corpus`` are its own candidates whose label is plain: secret where a rule matches,
-    harmless for host names and e-mail addresses. The rest come from ``made_up`` examples.
+    They are secret where a rule matches, and harmless for host names and e-mail addresses.
     """
     is_harmless = F.col("value").rlike(_HOST_NAME) | F.col("after").startswith("@")
     label = F.when(F.col("by_rule"), True).when((F.col("kind") == "token") & is_harmless, False)
-    plain = list_candidates(docs).select("kind", *_SNIPPET, label.alias("is_secret")).dropna()
-    own = bounded_sample(materialize(plain.distinct(), "findings"), from_corpus, *plain.columns)
+    return list_candidates(docs).select("kind", *_SNIPPET, label.alias("is_secret")).dropna()
 
+
+def starter_findings(spark: SparkSession, made_up: int = 6_000) -> DataFrame:
+    """Labelled findings from ``made_up`` examples, for a corpus that nobody has reviewed yet."""
     examples = list(made_up_examples(made_up, seed=0))
     texts = pa.array([example.text for example in examples], pa.string())
     invented = [
@@ -150,58 +160,90 @@ def starter_findings(docs: DataFrame, from_corpus: int = 2_000, made_up: int = 6
         for candidate in candidates
         if candidate.start < examples[row].end and examples[row].start < candidate.end
     ]
-    return literal_table(docs.sparkSession, [*rows_of(own.to_batches()), *invented], FINDING_SCHEMA)
+    return literal_table(spark, invented, FINDING_SCHEMA)
 
 
 def fit_secret_model(
-    findings: DataFrame, training: SecretTraining = SecretTraining()
+    findings: DataFrame,
+    training: SecretTraining = SecretTraining(),
+    presumed: DataFrame | None = None,
 ) -> SecretModel:
     """Train on labelled findings (see ``FINDING_SCHEMA``), which must show both classes.
 
-    Findings without a value or label are ignored, and repeated ones count once. All findings of one
-    value either train or calibrate.
+    Findings without a value or label are ignored, and repeated ones count once. The findings of a
+    quarter of the values are held out. ``presumed`` findings are many and easy, so together they
+    weigh no more than the labelled ones, and the recall must hold on either set by itself.
     """
-    usable = findings.select("kind", *_SNIPPET, "is_secret").dropna(subset=["value", "is_secret"])
-    calibrates = F.pmod(F.hash("value"), F.lit(4)) == 0
-    usable = usable.fillna("").distinct().withColumn("calibrates", calibrates)
-    sample = bounded_sample(usable, training.max_findings, *usable.columns).to_pandas()
-    fitting, held_out = sample[~sample["calibrates"]], sample[sample["calibrates"]]
-    if min(fitting["is_secret"].nunique(), held_out["is_secret"].nunique()) < 2:
-        raise ValueError("training needs more findings, both secret and harmless")
-
-    snippets, labels = fitting[_SNIPPET].to_numpy().tolist(), fitting["is_secret"].to_numpy()
+    presumed = findings.limit(0) if presumed is None else presumed
+    usable = materialize(_usable(findings, False).union(_usable(presumed, True)), "findings")
+    is_held_out = F.pmod(F.hash("value"), F.lit(4)) == 0
+    fitting = usable.where(~is_held_out)
+    sample = pa.concat_tables(
+        bounded_sample(fitting.where(F.col("presumed") == is_presumed), limit, *usable.columns)
+        for is_presumed, limit in ((False, training.max_findings), (True, training.max_presumed))
+    ).to_pandas()
+    _require_both_classes(sample)
+    snippets, labels = sample[_SNIPPET].to_numpy().tolist(), sample["is_secret"].to_numpy()
     network = train_network(snippets, labels, training.steps, training.seed)
 
-    logits = network.logits(held_out[_SNIPPET].to_numpy().tolist())
-    is_secret = held_out["is_secret"].to_numpy()
-    slope, intercept = _platt_scaling(logits, is_secret)
-    chances = sigmoid(slope * logits + intercept)
-    thresholds = {
-        kind: _threshold(chances[is_secret & (held_out["kind"] == kind)], training.recall)
-        for kind, *_ in GUESSES
-    }
+    bins = _logit_bins(usable.where(is_held_out), network)
+    _require_both_classes(bins)
+    slope, intercept = _platt_scaling(bins)
+    # The least chance within a bin, so that a threshold there admits all of its findings.
+    bins["chance"] = sigmoid(slope * bins["logit"] + intercept - abs(slope) * _BIN_WIDTH / 2)
+    thresholds = dict.fromkeys(_GUESS_KINDS, 0.5)
+    for (kind, _), secrets in bins[bins["is_secret"]].groupby(["kind", "presumed"]):
+        thresholds[kind] = min(thresholds[kind], _threshold(secrets, training.recall))
     return SecretModel(network, (slope, intercept), thresholds)
 
 
-def _platt_scaling(logits: np.ndarray, is_secret: np.ndarray) -> tuple[float, float]:
+def _usable(findings: DataFrame, presumed: bool) -> DataFrame:
+    known = findings.select("kind", *_SNIPPET, "is_secret").dropna(subset=["value", "is_secret"])
+    return known.fillna("").distinct().withColumn("presumed", F.lit(presumed))
+
+
+def _require_both_classes(findings: pd.DataFrame) -> None:
+    if findings["is_secret"][~findings["presumed"]].nunique() < 2:
+        raise ValueError("training needs more findings, both secret and harmless")
+
+
+def _logit_bins(findings: DataFrame, network: CharacterNetwork) -> pd.DataFrame:
+    """The ``count`` of findings by ``kind`` of guess, origin, label and their bin's ``logit``."""
+    groups = ["kind", "presumed", "is_secret"]
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logits = network.logits(list(rows_of([batch.select(_SNIPPET)])))
+            bins = np.round(logits.clip(-_LOGIT_RANGE, _LOGIT_RANGE) / _BIN_WIDTH)
+            yield batch.select(groups).append_column("logit", pa.array(bins * _BIN_WIDTH))
+
+    guesses = findings.withColumn("kind", F.when(F.col("kind").isin(*_GUESS_KINDS), F.col("kind")))
+    schema = "kind string, presumed boolean, is_secret boolean, logit double"
+    counted = map_batches(guesses, judged, schema).groupBy(*groups, "logit").count()
+    return counted.toArrow().to_pandas().sort_values([*groups, "logit"])
+
+
+def _platt_scaling(bins: pd.DataFrame) -> tuple[float, float]:
     """Fit a logistic curve by Newton's method. Soft targets keep it finite on separable data."""
-    secrets, harmless = is_secret.sum(), (~is_secret).sum()
+    counts, presumed = bins["count"].to_numpy(float, copy=True), bins["presumed"].to_numpy()
+    counts[presumed] /= max(1, counts[presumed].sum() / counts[~presumed].sum())
+    is_secret = bins["is_secret"].to_numpy()
+    secrets, harmless = counts[is_secret].sum(), counts[~is_secret].sum()
     targets = np.where(is_secret, (secrets + 1) / (secrets + 2), 1 / (harmless + 2))
-    terms, weights = np.column_stack([logits, np.ones(len(logits))]), np.zeros(2)
+    terms, weights = np.column_stack([bins["logit"], np.ones(len(bins))]), np.zeros(2)
     for _ in range(30):
         chances = sigmoid(terms @ weights)
-        curvature = terms.T * (chances * (1 - chances)) @ terms + 1e-6 * np.eye(2)
-        weights -= np.linalg.solve(curvature, (chances - targets) @ terms)
+        curvature = terms.T * (counts * chances * (1 - chances)) @ terms + 1e-6 * np.eye(2)
+        weights -= np.linalg.solve(curvature, (counts * (chances - targets)) @ terms)
     return float(weights[0]), float(weights[1])
 
 
-def _threshold(chances_of_secrets: np.ndarray, recall: float) -> float:
-    """An even chance, or less if the recall demands it with two standard errors to spare."""
-    if not len(chances_of_secrets):
-        return 0.5
-    expected_misses = len(chances_of_secrets) * (1 - recall)
+def _threshold(secrets: pd.DataFrame, recall: float) -> float:
+    """The highest chance that keeps the recall on these bins with two standard errors to spare."""
+    rising = secrets.sort_values("chance")
+    expected_misses = rising["count"].sum() * (1 - recall)
     allowed_misses = max(0, int(expected_misses - 2 * math.sqrt(expected_misses * recall)))
-    return min(0.5, float(np.sort(chances_of_secrets)[allowed_misses]))
+    return float(rising["chance"][rising["count"].cumsum() > allowed_misses].iloc[0])
 
 
 def _redacted(text: str, secrets: Sequence[Secret], marker: str) -> str:

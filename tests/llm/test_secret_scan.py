@@ -98,6 +98,18 @@ def test_thresholds_drop_to_keep_the_recall_when_labels_are_noisy(spark):
         fit_secret_model(literal_table(spark, rows[::4], FINDING_SCHEMA))
 
 
+def test_thresholds_cover_all_held_out_findings_however_many_are_presumed(spark):
+    random = Random(5)
+    hard = [("token", "", f"{random.getrandbits(80):x}", "", n % 4 == 0) for n in range(2_000)]
+    easy = [("token", "Bearer ", f"{BARE_KEY}{n}", "", True) for n in range(40_000)]
+    findings, presumed = (literal_table(spark, rows, FINDING_SCHEMA) for rows in (hard, easy))
+    training = SecretTraining(max_findings=200, max_presumed=50, steps=30)
+    model = fit_secret_model(findings, training, presumed)
+    held_out = findings.where("is_secret and pmod(hash(value), 4) = 0")["before", "value", "after"]
+    chances = model.probabilities(held_out.collect())
+    assert (chances >= model.thresholds["token"]).mean() >= training.recall
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = charnet.CharacterNetwork.untrained(random)
