@@ -5,7 +5,8 @@ random-hyperplane hash strings. A query descends every tree to its longest match
 all trees ascend together, one bit at a time, until they have given enough candidates.
 
 Vectors are dealt by id into shards of bounded size, and queries into blocks. Each task builds the
-forest of one shard and answers one block, so copies of a vector spread like any other rows.
+forest of one shard and answers one block, so copies of a vector spread like any other rows. The
+blocks are answered and stored one after another, so no pass shuffles a vector more than once.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.batches import as_matrix, prepare_workers, ranges
+from duebook.operators.frames import union_all
+from duebook.storage import finish_pass
 
 _HASH_BITS = 32
 _RESULT = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -58,23 +61,9 @@ def nearest_neighbours(
     vectors, queries = _usable(vectors), _usable(queries)
     shards = max(1, math.ceil(vectors.count() / search.shard_rows))
     blocks = max(1, math.ceil(queries.count() / search.block_rows))
-    indexed = vectors.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)})
-    asked = queries.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)})
-    cells = (
-        indexed.withColumn("is_query", F.lit(False))
-        .unionByName(asked.withColumn("is_query", F.lit(True)))
-        .withColumn("cell", (F.col("shard") * blocks + F.col("block")).cast("int"))
-        .repartitionById(shards * blocks, "cell")
-    )
-    prepare_workers(cells.sparkSession)
-    found = cells.groupBy("cell", "length").applyInArrow(
-        lambda cell: _search_cell(cell, search), "query_id bigint, vec_id bigint, score double"
-    )
-    pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
-    best = pairs.agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= search.k)
+    prepare_workers(vectors.sparkSession)
+    asked = (queries.where(_one_of(blocks) == block) for block in range(blocks))
+    return union_all(_answer_block(vectors, block, shards, search) for block in asked)
 
 
 def measure_recall(
@@ -118,10 +107,14 @@ class HashForest:
     def ascend(self, query: np.ndarray) -> Iterator[np.ndarray]:
         """Which rows have been met so far, for each level from the deepest match to the roots."""
         met = np.zeros(self._size, bool)
+        # Per tree, the stretch of its array that the levels below have covered.
+        starts = ends = np.searchsorted(self._keys, query)
         for free_bits in range(_HASH_BITS - self.descend(query), _HASH_BITS + 1):
             prefix = query >> free_bits
             low, high = np.searchsorted(self._keys, [prefix << free_bits, prefix + 1 << free_bits])
-            met[self._rows[ranges(low, high - low)]] = True
+            gained = ranges(np.append(low, ends), np.append(starts - low, high - ends))
+            met[self._rows[gained]] = True
+            starts, ends = low, high
             yield met
 
 
@@ -136,6 +129,23 @@ class _Vectors:
         self.norms = np.sqrt(np.square(self.values).sum(axis=1))
 
 
+def _answer_block(
+    vectors: DataFrame, block: DataFrame, shards: int, search: ForestSearch
+) -> DataFrame:
+    """Put a block of queries to every shard, and store the best of the shards' answers."""
+    indexed = vectors.withColumns({"shard": _one_of(shards), "is_query": F.lit(False)})
+    asked = block.withColumns({"shard": _each_of(shards), "is_query": F.lit(True)})
+    cells = indexed.unionByName(asked).repartitionById(shards, "shard").groupBy("shard", "length")
+    found = cells.applyInArrow(
+        lambda cell: _search_cell(cell, search), "query_id bigint, vec_id bigint, score double"
+    )
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
+    best = pairs.agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return finish_pass(ranked.where(F.col("rank") <= search.k), "neighbours")
+
+
 def _search_cell(cell: pa.Table, search: ForestSearch) -> pa.Table:
     indexed, asked = cell.filter(pc.invert(cell["is_query"])), cell.filter(cell["is_query"])
     if not (len(indexed) and len(asked)):
@@ -199,7 +209,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _one_of(groups: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(groups))
+    return F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
 
 
 def _each_of(groups: int) -> Column:

@@ -55,6 +55,16 @@ def test_the_ascent_meets_close_vectors_long_before_the_rest():
     assert next(met for met in levels if met[:6].all()).sum() < 30
 
 
+def test_each_level_meets_exactly_the_rows_that_share_its_prefix():
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(800, 16))
+    forest = HashForest(vectors, trees=5, seed=0)
+    query = forest.hash_strings(random.normal(size=(1, 16)))[0]
+    differences = (forest.hash_strings(vectors) ^ query).min(axis=1)
+    for free_bits, met in enumerate(forest.ascend(query), 32 - forest.descend(query)):
+        assert (met == (differences >> free_bits == 0)).all()
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(odd), (None, [0.3, 0.1]), *((n, [0.3, 0.1]) for n in [10, *range(10, 99)])]
