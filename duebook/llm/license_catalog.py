@@ -43,6 +43,7 @@ CUES = (
     "cc0",
     "cc-by",
     "cc by",
+    "end of terms",
 )
 
 
@@ -56,6 +57,7 @@ class Sentence(NamedTuple):
 class Rule(NamedTuple):
     """A licence and the identifiers that state it, in order; ``?`` marks an optional one.
 
+    ``...`` stands for the body of a licence text, whose sentences grant nothing by themselves.
     ``{version}`` in the name stands for the version that the first identifier captured.
     """
 
@@ -69,6 +71,7 @@ def _gap(words: int) -> str:
 
 
 _GRANT = r"(?:under(?: the terms(?: and conditions)? of)?|license(?: identifier)?) (?:the |an? )?"
+_GRANTING_VERB = "(?:licensed|released|distributed|published|provided|offered|available)"
 
 # Licences that one sentence grants by name: SPDX name, category, and the name as it is written.
 _NAMED = (
@@ -84,6 +87,8 @@ _NAMED = (
     ("EPL-1.0", "weak-copyleft", r"(?:eclipse public license|epl) 1(?:\.0)?"),
     ("Unlicense", "public-domain", r"unlicense"),
 )
+# These names mean other things too, so "under" alone does not make them a grant.
+_AMBIGUOUS = ("MIT", "ISC", "Zlib")
 
 # The GNU licences: SPDX stem, category, full name and versions.
 _GNU = (
@@ -109,9 +114,34 @@ _CC = (
     ("CC-BY", "permissive"),
 )
 
+# The long licence texts: SPDX name, category, title, and the sentences that can end them. The
+# sample notices of an appendix belong to the text, so the later ending comes first.
+_GNU_ENDINGS = ("GNU_APPENDIX_END", "END_OF_TERMS")
+_LONG_TEXTS = (
+    ("Apache-2.0", "permissive", r"apache license 2\.0 january 2004", ("APACHE_END",)),
+    ("AGPL-3.0-only", "copyleft", "affero general public license 3 19 november 2007", _GNU_ENDINGS),
+    ("GPL-3.0-only", "copyleft", "gnu general public license 3 29 june 2007", _GNU_ENDINGS),
+    ("GPL-2.0-only", "copyleft", "gnu general public license 2 june 1991", _GNU_ENDINGS),
+    ("LGPL-3.0-only", "weak-copyleft", "lesser general public license 3 29 june", ("LGPL_END",)),
+    ("LGPL-2.1-only", "weak-copyleft", r"general public license 2\.1 february 1999", _GNU_ENDINGS),
+    ("LGPL-2.0-only", "weak-copyleft", "library general public license 2 june 1991", _GNU_ENDINGS),
+    ("GFDL-1.3-only", "copyleft", r"documentation license 1\.3 3 november 2008", ("GFDL_END",)),
+    ("GFDL-1.2-only", "copyleft", r"documentation license 1\.2 november 2002", ("GFDL_END",)),
+    ("MPL-2.0", "weak-copyleft", r"^ ?mozilla public license 2\.0", ("MPL_END",)),
+    ("MPL-1.1", "weak-copyleft", r"^ ?mozilla public license 1\.1", ("MPL_END",)),
+)
+
 # Sentences of the full licence texts, and notices that many licences share.
-_CLAUSES = (
+CLAUSES = (
     Sentence("DENIAL", r"(?:not|never|no longer) (?:[a-z]+ ){1,2}under(?: [a-z0-9.]+){0,4}"),
+    *(Sentence(f"{name}_TITLE", title) for name, _, title, _ in _LONG_TEXTS),
+    Sentence("APACHE_END", "accepting any such warranty or additional liability"),
+    Sentence("END_OF_TERMS", "end of terms and conditions"),
+    Sentence("GNU_APPENDIX_END", "to sign a copyright disclaimer for the"),
+    Sentence("LGPL_END", "for you to choose that version for the library"),
+    Sentence("GFDL_END", "to permit their use in free software"),
+    Sentence("MPL_END", "secondary licenses as defined by the mozilla|file under either the mpl"),
+    Sentence("CONTRIBUTED", f"licensed to{_gap(8)}under one or more contributor license"),
     Sentence("MIT_PERMISSION", f"permission is hereby granted free of charge{_gap(20)}to deal in"),
     Sentence("MIT_NOTICE", f"notice and this permission notice{_gap(4)}shall be included"),
     Sentence("ISC_PERMISSION", f"permission to use copy modify{_gap(10)}with or without fee"),
@@ -142,16 +172,50 @@ _FULL_TEXTS = (
 )
 
 # Identifiers that grant or withhold nothing when no rule has used them.
-NEUTRAL = ("COPYRIGHT", "NO_WARRANTY", "NO_LIABILITY", "LATER_VERSIONS", "DENIAL")
+NEUTRAL = (
+    "COPYRIGHT",
+    "NO_WARRANTY",
+    "NO_LIABILITY",
+    "LATER_VERSIONS",
+    "DENIAL",
+    "CONTRIBUTED",
+    "END_OF_TERMS",
+)
+
+
+def _list_splitting() -> tuple[str, str]:
+    gnu = "|".join(f"{full_name}|{stem.lower()}" for stem, _, full_name, _ in _GNU)
+    commons = f"{_CC_ATTRIBUTION}(?: (?:{'|'.join(_CC_CONDITIONS.values())})){{0,2}}|cc0"
+    named = "|".join(written for _, _, written in _NAMED)
+    name = f"(?:the )?(?:(?:gnu )?(?:{gnu})|{commons}|{named})(?![^ ])"
+    details = "(?: (?:[0-9.]+|only|or later|license)(?![^ ])){0,3}+"
+    # The anchor continues a list where the previous match ended.
+    listed = rf"((?:{_GRANT}|\G(?!^)){name}{details}) (?:and |or ){{0,2}}(?={name})"
+    return listed, "$1 ; license "
+
+
+def _named_grant(name: str, written: str) -> str:
+    grant = _GRANT + written
+    if name in _AMBIGUOUS:
+        introduced = f"(?:{_GRANTING_VERB} |(?=license|under the terms)){grant}"
+        grant = f"{introduced}|{grant}(?= ;|{_gap(2)}licens)"
+    return f"{grant}|(?<!not ){written} licensed"
 
 
 def _catalog() -> tuple[tuple[Sentence, ...], tuple[Rule, ...]]:
-    sentences, rules = list(_CLAUSES), list(_FULL_TEXTS)
+    sentences = []
+    rules = [
+        Rule(name, category, f"{name}_TITLE ... {ending}")
+        for name, category, _, endings in _LONG_TEXTS
+        for ending in endings
+    ]
+    rules += _FULL_TEXTS
     for stem, category, full_name, versions in _GNU:
         grant = f"{_GRANT}(?:gnu )?(?:{full_name}|{stem.lower()})"
         for version in versions:
             name, number = f"{stem}-{version}", version.replace(".0", "(?:.0)?").replace(".", r"\.")
-            either_order = f"{grant}{_gap(9)}{number}|under {number} of the gnu {full_name}"
+            first_number = f"(?: [a-z]+){{0,9}}? {number}"
+            either_order = f"{grant}{first_number}|under {number} of the gnu {full_name}"
             sentences.append(Sentence(f"{name}_GRANT", either_order))
             rules.append(Rule(f"{name}-or-later", category, f"{name}_GRANT LATER_VERSIONS"))
             rules.append(Rule(f"{name}-only", category, f"{name}_GRANT"))
@@ -163,7 +227,7 @@ def _catalog() -> tuple[tuple[Sentence, ...], tuple[Rule, ...]]:
         sentences.append(Sentence(f"{name}_GRANT", rf"{written}(?: license)?(?: ([1-4]\.[05]))?"))
         rules.append(Rule(f"{name}-{{version}}", category, f"{name}_GRANT"))
     for name, category, written in _NAMED:
-        sentences.append(Sentence(f"{name}_GRANT", _GRANT + written))
+        sentences.append(Sentence(f"{name}_GRANT", _named_grant(name, written)))
         rules.append(Rule(name, category, f"{name}_GRANT"))
     sentences.append(Sentence("LATER_VERSIONS", "any later version|or later"))
     rules.append(Rule("LicenseRef-Public-Domain", "public-domain", "PUBLIC_DOMAIN"))
@@ -171,5 +235,8 @@ def _catalog() -> tuple[tuple[Sentence, ...], tuple[Rule, ...]]:
     return tuple(sentences), tuple(rules)
 
 
-# Both are tried in order, and what one entry has matched is no longer there for the later ones.
-SENTENCES, RULES = _catalog()
+# A pattern and its replacement, which turn "under A or B" into one grant for each licence.
+LIST_SPLITTING = _list_splitting()
+
+# Entries are tried in order, and what one has matched is no longer there for the later ones.
+GRANTS, RULES = _catalog()

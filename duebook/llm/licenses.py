@@ -35,15 +35,20 @@ _NORMALISATION = (
     (r"(?:(?<=gpl)| )(?:version|ver|v) ?(?=[0-9])", " "),
 )
 
+# The marks between the title and the end of a licence text, of which the longest has a few dozen.
+_BODY = r"[^\[]{0,2000}?"
+# However many holders reserve their rights in a row, a rule sees one reservation.
+_RESERVATIONS = ("(<RIGHTS_RESERVED:>)(?:<COPYRIGHT:>|<RIGHTS_RESERVED:>)++", "$1")
+
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = catalog.RULES) -> DataFrame:
     """Add what each ``text`` says about its licence.
 
     ``license_sentences`` lists the identifiers of its licence sentences in order, and ``licenses``
     the distinct SPDX names that the ``rules`` find in them. Licensing sentences that satisfy no
-    rule give ``NOASSERTION``. ``license_category`` is the most restrictive category found. A text
-    without licence sentences, null and empty ones included, gets empty lists and ``none``. Every
-    row is judged by itself.
+    rule give ``NOASSERTION``. ``license_category`` is the most restrictive category found, also
+    where the text offers a choice of licences. A text without licence sentences, null and empty
+    ones included, gets empty lists and ``none``. Every row is judged by itself.
     """
     lowered = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     sequence, findings = F.col("license_sentences"), F.col("licenses")
@@ -74,7 +79,8 @@ def _has_cue(lowered: Column) -> Column:
 
 def _identify(sentence: Column) -> Column:
     """The marks of one sentence. It can have several, as notices often lack a full stop."""
-    for pattern, replacement in (*_NORMALISATION, *map(_marking, catalog.SENTENCES)):
+    clauses, grants = map(_marking, catalog.CLAUSES), map(_marking, catalog.GRANTS)
+    for pattern, replacement in (*_NORMALISATION, *clauses, catalog.LIST_SPLITTING, *grants):
         sentence = F.regexp_replace(sentence, pattern, replacement)
 
     def marks(marked: Column) -> Column:
@@ -92,17 +98,20 @@ def _marking(sentence: Sentence) -> tuple[str, str]:
 
 def _apply(rules: Sequence[Rule], sequence: Column) -> Column:
     """Replace the marks that satisfy each rule, in turn, by ``[licence|category]``."""
+    sequence = F.regexp_replace(sequence, *_RESERVATIONS)
     for rule in rules:
-        steps = (
-            f"(?:<{re.escape(step.removesuffix('?'))}:([^>]*)>){'?' * step.endswith('?')}"
-            for step in rule.sequence.split()
-        )
         finding = f"[{rule.license.format(version='$1')}|{rule.category}]"
-        sequence = F.regexp_replace(sequence, "".join(steps), finding)
+        sequence = F.regexp_replace(sequence, "".join(map(_step, rule.sequence.split())), finding)
     left_over = f"<(?!(?:{'|'.join(catalog.NEUTRAL)}):)[^>]+>"
     return F.regexp_replace(sequence, left_over, f"[{UNRECOGNISED}|unknown]")
 
 
+def _step(step: str) -> str:
+    if step == "...":
+        return _BODY
+    return f"(?:<{re.escape(step.removesuffix('?'))}:([^>]*)>){'?' * step.endswith('?')}"
+
+
 def _extract(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 

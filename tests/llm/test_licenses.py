@@ -23,6 +23,29 @@ MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 GPL = """You can redistribute it and/or modify it under the terms of the GNU General Public License
 as published by the Free Software Foundation; either version 2 of the License, or (at your option)
 any later version."""
+# Long licence texts, cut down to their title, a few sentences of the body and their end.
+GPL_TERMS = """GNU GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+
+"The Program" refers to any copyrightable work licensed under this License. You may combine it with
+a work licensed under version 3 of the GNU Affero General Public License.
+
+END OF TERMS AND CONDITIONS
+
+"""
+GPL_APPENDIX = f'{GPL} Get your employer to sign a "copyright disclaimer" for the program. '
+APACHE_TERMS = """Apache License
+Version 2.0, January 2004
+
+You may sublicense the Work. You are liable by reason of your accepting any such warranty or
+additional liability.
+
+END OF TERMS AND CONDITIONS
+
+"""
+CONTRIBUTED = """Licensed to Nobody Inc under one or more contributor license agreements. Nobody
+licenses this file to You under the Apache License, Version 2.0."""
+HOLDERS = "Copyright 1999 One. All rights reserved. Copyright 2000 Two.\n\n"
 
 CASES = [
     (None, [], "none"),
@@ -52,6 +75,20 @@ CASES = [
         ["MIT", "LicenseRef-All-Rights-Reserved"],
         "proprietary",
     ),
+    (HOLDERS * 3_000 + BSD_OPENING + DISCLAIMER, ["BSD-2-Clause"], "permissive"),
+    (CONTRIBUTED, ["Apache-2.0"], "permissive"),
+    (APACHE_TERMS, ["Apache-2.0"], "permissive"),
+    (GPL_TERMS, ["GPL-3.0-only"], "copyleft"),
+    (GPL_TERMS + GPL_APPENDIX, ["GPL-3.0-only"], "copyleft"),
+    (APACHE_TERMS + GPL_TERMS + APACHE_TERMS, ["Apache-2.0", "GPL-3.0-only"], "copyleft"),
+    ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0-only"], "copyleft"),
+    ("License: (GPL-2.0-only OR BSD-3-Clause)", ["GPL-2.0-only", "BSD-3-Clause"], "copyleft"),
+    ("License: GPL-2.0-or-later OR MIT", ["GPL-2.0-or-later", "MIT"], "copyleft"),
+    ("Use it under the ISC, MIT and GPL licenses.", ["ISC", "MIT", "GPL"], "copyleft"),
+    ("This is not licensed under the MIT or GPL license.", [], "none"),
+    ("MIT and GPL are names of licences.", [], "none"),
+    ("This project is MIT licensed.", ["MIT"], "permissive"),
+    ("They studied under MIT professors.", [], "none"),
     ("under word " * 50_000 + "the end is placed in the public domain", None, "public-domain"),
 ]
 
