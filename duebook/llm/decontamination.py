@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from duebook.llm.batches import map_texts, ranges
 from duebook.llm.minhash import permuted, trials_for
 from duebook.llm.words import Words, distinct, run_hashes
+from duebook.operators.frames import compute_once, union_all
+from duebook.operators.joins import lookup
 from duebook.storage import materialize
 
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
@@ -36,7 +38,8 @@ class ContainmentSearch:
 
     A passage no longer than the item that reaches the threshold is found with chance ``recall``.
     The index of about ``shard_characters`` of benchmark text is broadcast at a time; a larger
-    benchmark takes one pass over the documents per shard, with the same result.
+    benchmark takes one scan of the texts per shard, with the same result. Only the matches are
+    stored between scans.
     """
 
     width: int = 5
@@ -73,20 +76,39 @@ def _search(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) ->
     weight = items.agg(F.sum(F.greatest(F.length("text"), F.lit(100)))).first()[0] or 1
     shards = math.ceil(weight / search.shard_characters)
 
-    nothing = F.array().cast("array<struct<item_id: bigint, containment: double>>")
-    rows = docs.select(F.struct("*").alias("row"), nothing.alias("matches"))
-    for shard in range(shards):
+    def index_of(shard: int) -> Broadcast:
         members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = docs.sparkSession.sparkContext.broadcast(_Index(members.toArrow(), search))
-        rows = rows.withColumn("matches", F.concat("matches", _matches(index, F.col("row.text"))))
-        if shard < shards - 1:
-            rows = materialize(rows, "benchmark-matches")
-            index.destroy()
-    return rows.withColumn("matches", F.sort_array("matches"))
+        return docs.sparkSession.sparkContext.broadcast(_Index(members.toArrow(), search))
 
+    rows = docs.select(F.struct("*").alias("row"))
+    matches = _matches(index_of(0))
+    if shards > 1:
+        rows = _with_stored_matches(rows, map(index_of, range(1, shards)))
+        matches = F.concat(matches, F.coalesce("stored", F.array()))
+    return rows.select("row", F.sort_array(matches).alias("matches"))
 
-def _matches(index: Broadcast, text: Column) -> Column:
-    return map_texts(lambda texts: index.value.matches(texts), _MATCHES, text)
+
+def _with_stored_matches(rows: DataFrame, indexes: Iterable[Broadcast]) -> DataFrame:
+    """Search with one index after another, and add what they found as ``stored``; null if nothing.
+
+    Matches are kept by the digest of their text, so a group of copies is one row.
+    """
+    digest = F.unhex(F.sha2(F.col("row.text").cast("string"), 256))
+    keyed = rows.withColumns({"digest": digest, "doc_id": F.col("row.doc_id")})
+
+    def store_hits(index: Broadcast) -> DataFrame:
+        searched = compute_once(keyed, stored=_matches(index)).where(F.size("stored") > 0)
+        hits = materialize(searched.select("digest", "stored").distinct(), "shard-matches")
+        index.destroy()
+        return hits
+
+    by_text = union_all(map(store_hits, indexes)).groupBy("digest")
+    merged = by_text.agg(F.flatten(F.collect_list("stored")).alias("stored"))
+    return lookup(keyed, materialize(merged, "benchmark-matches"), ["digest"], spread_by="doc_id")
+
+
+def _matches(index: Broadcast) -> Column:
+    return map_texts(lambda texts: index.value.matches(texts), _MATCHES, F.col("row.text"))
 
 
 class _Item(NamedTuple):

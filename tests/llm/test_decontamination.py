@@ -1,5 +1,6 @@
 import re
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -64,6 +65,18 @@ def test_clean_rows_stay_as_they_are(spark):
     assert drop_contaminated(docs, benchmark_of(spark, [])).count() == 6
 
 
+def test_a_sharded_search_stores_matches_rather_than_texts(spark, tmp_path):
+    random = Random(11)
+    items = [" ".join(invented_words(random, 20)) for _ in range(12)]
+    texts = [" ".join(items)] * 100 + [" ".join(invented_words(random, 1_000)) for _ in range(200)]
+    with patch("duebook.storage.shared_folder", return_value=str(tmp_path)):
+        search = ContainmentSearch(shard_characters=500)
+        found = find_benchmark_items(documents(spark, texts), benchmark_of(spark, items), search)
+    assert by_id(found, "matches.item_id") == [list(range(12))] * 100 + [[]] * 200
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < sum(map(len, texts)) / 50
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     result = queries.decontamination(spark, sample_dir)
     assert_matches_sql(result, BENCHMARK_CONTAINMENT_SQL, sample_dir)
