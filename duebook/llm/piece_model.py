@@ -71,8 +71,8 @@ class PieceModel:
             raise ValueError("only unigram and BPE models are supported")
         if trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True):
             raise ValueError("only models that mark the start of a word are supported")
-        if any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces):
-            raise ValueError("user-defined and unused pieces are not supported")
+        if any(piece.kind == Kind.UNUSED for piece in pieces):
+            raise ValueError("a vocabulary with unused pieces is not supported")
         texts = {piece.text for piece in pieces if piece.kind == Kind.NORMAL}
         if not texts.issuperset(SPACE + "".join(texts)):
             raise ValueError("the space mark and every character of a piece must be pieces too")

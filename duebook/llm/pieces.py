@@ -43,7 +43,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, check: bool = False) -> Da
     ``round_trip`` tells whether decoding the ids gives the text back. It cannot where the model
     normalises or lacks a character, or where the text holds the model's own space mark, U+2581. A
     null text gives null ids and an empty one no ids. Among equally good unigram paths the longer
-    last piece wins. Every row is encoded by itself.
+    last piece wins. User-defined pieces are cut out first, leftmost and longest, and never merged.
+    Every row is encoded by itself.
     """
     serialized = model.serialized
 
@@ -80,12 +81,15 @@ class PieceCodec:
         self._texts = [piece.text.replace(SPACE, " ") for piece in model.pieces]
         self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
         self._automaton, self._scores, self._byte_ids = ahocorasick.Automaton(), {}, {}
-        surfaces = []
+        self._symbols, surfaces = {}, []
         for number, (text, (_, score, kind)) in enumerate(zip(self._texts, model.pieces)):
             if kind == Kind.NORMAL:
                 self._scores[text] = score
                 self._automaton.add_word(text, (number, len(text), 0.0 if model.is_bpe else score))
                 surfaces.append(text.encode())
+            elif kind == Kind.USER_DEFINED:
+                self._symbols[text] = number
+                surfaces.append(text.encode())
             elif kind == Kind.BYTE:
                 self._byte_ids[int(text[1:-1], 16)] = number
                 surfaces.append(bytes.fromhex(text[3:-1]))
@@ -94,7 +98,7 @@ class PieceCodec:
         self._automaton.make_automaton()
         self._surfaces = pa.array(surfaces, pa.binary())
         self._normalise = self._normaliser()
-        self._split = _word_pattern(self._scores).findall
+        self._split = _word_splitter(self._scores, self._symbols)
         self._encoded = _Memo(self._encode_word, lambda word: len(word) <= _REMEMBERED_LENGTH)
         self._may_follow = _Memo(self._survives_merging)
 
@@ -128,7 +132,9 @@ class PieceCodec:
 
     def _encode_word(self, word: str) -> bytes:
         """The ids as 32-bit integers. A word's characters are either all known or all unknown."""
-        if word[0] in self._scores:
+        if word in self._symbols:
+            ids = [self._symbols[word]]
+        elif word[0] in self._scores:
             ids = self._viterbi(word)
         else:
             ids = map(self._byte_ids.get, word.encode()) if self._byte_ids else [self._unknown]
@@ -167,6 +173,18 @@ class PieceCodec:
         return symbols == pair
 
 
+def _word_splitter(pieces: Collection[str], symbols: Collection[str]) -> Callable[[str], list[str]]:
+    """Cuts text into user-defined ``symbols`` and the words between them."""
+    words = _word_pattern(pieces).findall
+    if not symbols:
+        return words
+    longest_first = map(re.escape, sorted(symbols, key=len, reverse=True))
+    parts = re.compile(f"({'|'.join(longest_first)})").split
+    return lambda text: [
+        word for part in parts(text) for word in ([part] if part in symbols else words(part))
+    ]
+
+
 def _word_pattern(pieces: Collection[str]) -> re.Pattern:
     """Cuts text only where no piece can span the cut, so that words can be encoded one by one.
 

@@ -1,3 +1,5 @@
+from random import Random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -57,6 +59,24 @@ def test_a_unigram_model_gets_a_path_of_the_best_score(model):
         PieceModel.parse(model.serialized + AS_WORD_MODEL)
 
 
+@pytest.mark.parametrize("normalisation", [b"", COLLAPSING])
+def test_user_defined_pieces_are_kept_whole_like_in_the_library(model, normalisation):
+    def user_defined(text):
+        piece = b"\x0a" + bytes([len(text.encode())]) + text.encode() + b"\x18\x04"
+        return b"\x0a" + bytes([len(piece)]) + piece
+
+    symbols = ["<turn>", "<turn>>", "▁<mask>", "\n\n", "heing", "🦩"]
+    serialized = model.serialized + b"".join(map(user_defined, symbols)) + normalisation
+    library = SentencePieceProcessor(model_proto=serialized)
+    random, fragments = Random(12), [*symbols, *FRAGMENTS, "<mask>", "<turn", ">"]
+    texts = ["a" + "".join(random.choices(fragments, k=size % 30)) for size in range(2_000)]
+    texts += ["<turn>", "<mask>"]
+    codec = PieceCodec(PieceModel.parse(serialized))
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert codec.decode(ids).to_pylist() == library.decode(ids.to_pylist())
+
+
 def test_odd_rows_make_the_round_trip(spark, model):
     texts = [None, "", " ", "twice", "twice", "<s>\x00\t🦩", "ab" * 100_000, "word " * 200_000]
     docs = with_clashing(documents(spark, texts), "ids").coalesce(1)
