@@ -44,7 +44,14 @@ class Candidate(NamedTuple):
 
 _NAMES = "(?i:password|passwd|secret|token|api_?key)"
 _WIDER_NAMES = "(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth)"
-_LEADS = rf"""{_WIDER_NAMES}["']?(?: *[:=]>?| is ) *["']?|(?:Bearer|Basic) |://\w+:"""
+# What introduces a value: an assignment, a command-line option, a tag or an HTTP scheme.
+_LEADS = (
+    rf"""{_WIDER_NAMES}["']?\]?(?: *(?::=|[:=]>?)| is ) *["']?"""
+    rf"""|-{_WIDER_NAMES} +["']?|{_WIDER_NAMES}>|(?:Bearer|Basic) """
+)
+_URL_USER = r"://[\w.%+-]*:"
+_KEY_BLOCK = "PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BODY = r"\s*+(?P<value>(?:\s*+(?:[^\s-]++|-(?!----)))++)\s*-----END"
 # Letters mixed with digits, or a capital inside: neither a word nor a number.
 _MIXED = "[0-9][+/_.-]?[A-Za-z]|[A-Za-z][+/_.-]?[0-9]|[a-z][A-Z]"
 
@@ -59,9 +66,17 @@ RULES = (
     Pattern("access", "AKIA", re.compile("(?P<value>AKIA[A-Z0-9]+)"), 20),
     Pattern("hex", "[0-9a-f]{24}", re.compile("(?P<value>[0-9a-f]{24,})"), 24),
 )
-# Guesses are secrets if the network says so: any value after a telling name, and any long token.
+# Guesses are secrets if the network says so: any value after a telling name, the password of a URL,
+# the body of a private key, and any long token.
 GUESSES = (
-    Pattern("keyed", _LEADS, re.compile(rf"""(?:{_LEADS})(?P<value>[^\s"']+)""", re.ASCII), 6),
+    Pattern(
+        "keyed",
+        _LEADS,
+        re.compile(rf"""(?:{_LEADS})(?P<value>(?:[^\s"'<]++|<(?!/))++)""", re.ASCII),
+        6,
+    ),
+    Pattern("keyed", _URL_USER, re.compile(rf"""{_URL_USER}(?P<value>[^\s"'/]+)@""", re.ASCII), 6),
+    Pattern("keyed", _KEY_BLOCK, re.compile(_KEY_BLOCK + _KEY_BODY, re.ASCII), 32),
     Pattern(
         "token",
         _MIXED,

@@ -26,6 +26,19 @@ _ALPHABETS = {
 }
 _FIELD = re.compile(r"\{(\w)(?::(\d+)(?:-(\d+))?)?\}")
 
+# Common words of programs, without which every long identifier would look like a key.
+_CODE_WORDS = """
+    abstract account adapter address argument array async attribute background base binary block
+    buffer builder byte cache callback check class client column config connection context count
+    create data default dict directory element encoding entry error event exception execute factory
+    field file filter format frame function get group handler header http implemented index input
+    instance invalid item java json key length list local manager mapping max message method model
+    module name network node not null number object option output param parser path pool process
+    property proxy query queue reader request resource response result row runtime schema server
+    service session set size socket sql state stream string struct system table test text thread
+    timeout to type unknown update url user util value vector view warning window writer xml
+""".split()
+
 _KEYS = (
     "{a:20-64}",
     "{b:26-86}==",
@@ -41,6 +54,7 @@ _KEYS = (
     "eyJ{u:17-33}.eyJ{u:30-80}.{u:43}",
 )
 _PASSWORDS = ("{p:10-20}", "{W}{d:2-4}{s:1-2}", "{w}{s:1}{W}{d:1-4}", "{a:10-16}")
+_KEY_BODIES = ("{b:64}", "{b:64}\n{b:64}\n{b:2-62}==", "{b:70}\n{b:3-67}=", "{b:64}\\n{b:4-60}\\n")
 _LOOK_ALIKES = (
     "{h:8}-{h:4}-{h:4}-{h:4}-{h:12}",
     "{d:14-19}{w}",
@@ -58,6 +72,16 @@ _LOOK_ALIKES = (
     "{w}_{w}_{w}_{d:1-4}",
     "{U}_{U}_{U}_{d:1-2}",
     "{w}-{w}-{w}-20{d:2}",
+    "{W}{W}",
+    "{W}{W}{W}",
+    "{W}{U}{W}",
+    "{w}{W}{W}",
+    "{w}.{w}.{W}{W}",
+    "{W}{W}.{w}{W}",
+    "{w}._{w}{d:1}{w}",
+    "{w}{d:1}.{w}{W}",
+    "{W}{d:1-2}{W}{W}",
+    "{w}.{U}_{U}{d:1-3}_{U}",
 )
 _PLACEHOLDERS = ("${U}_{U}", "<{w}-{w}>", "********", "{w}.{w}({w})", "{w}{w}", "{w}.", "%({w})s")
 _DIGESTS = ("{H:32-64}", "{b:43}=", "{b:86}==")
@@ -75,15 +99,23 @@ _NAMED = (
     'TOKEN = "*"',
     "Authorization: Bearer *",
     "{w}://{w}:*@{w}.example.com/{w}",
+    "{w}://:*@{w}:{d:4}",
+    "{w} --password * -{l:1}",
+    "<password>*</password>",
+    '{w}Key := "*"',
+    '{w}["{U}_PASSWORD"] = "*"',
 )
+_ARMOUR = ("-----BEGIN {U} PRIVATE KEY-----\n*\n-----END {U} PRIVATE KEY-----",)
+_IN_CODE = ("        *(", "    {w} *:", "{w}(*, {w})", "[*]", "`*`", "        *,\n        ", "'*',")
 _CHECKSUMS = ("sha256: *", "checksum *", "commit *", "md5 = *", "digest '*'", "ETag: *")
 
 # Whether the values are secret, the values, what surrounds them, and how often they are drawn.
 _RECIPES = (
-    (True, _KEYS, _BARE, 5),
+    (True, _KEYS, _BARE + _IN_CODE, 5),
     (True, _KEYS, _NAMED, 2),
     (True, _PASSWORDS, _NAMED, 3),
-    (False, _LOOK_ALIKES, _BARE, 7),
+    (True, _KEY_BODIES, _ARMOUR, 0.3),
+    (False, _LOOK_ALIKES, _BARE + _IN_CODE, 11),
     (False, _PLACEHOLDERS, _NAMED, 3),
     (False, _DIGESTS, _CHECKSUMS, 1),
 )
@@ -127,6 +159,8 @@ def _fill(template: str, random: Random) -> str:
 
 
 def _word(random: Random) -> str:
+    if random.random() < 0.5:
+        return random.choice(_CODE_WORDS)
     onsets = (*"bcdfghklmnprstvw", "ch", "st", "th", "tr", "")
     syllables = (
         random.choice(onsets) + random.choice("aeeiou") + random.choice(("", "", *"lnrst", "ng"))

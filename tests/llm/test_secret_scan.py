@@ -73,6 +73,29 @@ def test_the_network_adds_secrets_and_spares_look_alikes(spark, model):
     assert scan_secrets(docs.limit(0), model).collect() == []
 
 
+def test_credentials_are_cut_out_of_urls_code_and_key_files(spark, model):
+    password, body = "r7Kq2ZxW9mTb", f"{BARE_KEY * 2}\n{BARE_KEY[::-1]}+/{BARE_KEY}\nQw=="
+    frames = {
+        "postgres://app.user:*@db.example.com/books": password,
+        "redis://:*@cache:6379": password,
+        "mysql --password * -h db": password,
+        "<password>*</password>": password,
+        'password := "*"': password,
+        'environ["DB_PASSWORD"] = "*"': password,
+        "-----BEGIN EC PRIVATE KEY-----\n*\n-----END EC PRIVATE KEY-----": body,
+    }
+    harmless = [
+        "    raise NotImplementedError(DeprecationWarning)",
+        "class ThreadingUnixStreamServer(WeakKeyDictionary):",
+        "http://localhost:8080/a1b2c3",
+        "-----BEGIN PRIVATE KEY----- is how such files start " * 20_000,
+    ]
+    texts = [frame.replace("*", value) for frame, value in frames.items()]
+    expected = [frame.replace("*", "[SECRET]") for frame in frames]
+    redacted = redact_secrets(documents(spark, texts + harmless), model)
+    assert by_id(redacted, "text") == expected + harmless
+
+
 def test_recall_and_calibration_hold_on_unseen_examples(model):
     examples = list(made_up_examples(2_000, seed=99))
     found = [
