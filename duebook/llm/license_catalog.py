@@ -70,6 +70,11 @@ def _gap(words: int) -> str:
     return rf"(?: [a-z0-9.]+){{0,{words}}}? "
 
 
+def _title(pattern: str) -> str:
+    """A grant may quote a title in full, and is then no title."""
+    return f"(?={pattern})(?<!under [a-z ]{{0,45}}){pattern}"
+
+
 _GRANT = r"(?:under(?: the terms(?: and conditions)? of)?|license(?: identifier)?) (?:the |an? )?"
 _GRANTING_VERB = "(?:licensed|released|distributed|published|provided|offered|available)"
 
@@ -134,7 +139,7 @@ _LONG_TEXTS = (
 # Sentences of the full licence texts, and notices that many licences share.
 CLAUSES = (
     Sentence("DENIAL", r"(?:not|never|no longer) (?:[a-z]+ ){1,2}under(?: [a-z0-9.]+){0,4}"),
-    *(Sentence(f"{name}_TITLE", title) for name, _, title, _ in _LONG_TEXTS),
+    *(Sentence(f"{name}_TITLE", _title(title)) for name, _, title, _ in _LONG_TEXTS),
     Sentence("APACHE_END", "accepting any such warranty or additional liability"),
     Sentence("END_OF_TERMS", "end of terms and conditions"),
     Sentence("GNU_APPENDIX_END", "to sign a copyright disclaimer for the"),

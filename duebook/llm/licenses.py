@@ -35,6 +35,8 @@ _NORMALISATION = (
     (r"(?:(?<=gpl)| )(?:version|ver|v) ?(?=[0-9])", " "),
 )
 
+_CAPTURING_GROUP = re.compile(r"\((?!\?)")
+
 # The marks between the title and the end of a licence text, of which the longest has a few dozen.
 _BODY = r"[^\[]{0,2000}?"
 # However many holders reserve their rights in a row, a rule sees one reservation.
@@ -92,7 +94,7 @@ def _identify(sentence: Column) -> Column:
 
 
 def _marking(sentence: Sentence) -> tuple[str, str]:
-    version = "$1" if re.compile(sentence.pattern).groups else ""
+    version = "$1" if _CAPTURING_GROUP.search(sentence.pattern) else ""
     return f"(?<![^ ])(?:{sentence.pattern})(?![^ ])", f"<{sentence.identifier}:{version}>"
 
 

@@ -79,6 +79,8 @@ CASES = [
     (CONTRIBUTED, ["Apache-2.0"], "permissive"),
     (APACHE_TERMS, ["Apache-2.0"], "permissive"),
     (GPL_TERMS, ["GPL-3.0-only"], "copyleft"),
+    ("Under the GNU General Public License, Version 2, June 1991.", ["GPL-2.0-only"], "copyleft"),
+    ("Licensed under the Apache License, Version 2.0, January 2004.", ["Apache-2.0"], "permissive"),
     (GPL_TERMS + GPL_APPENDIX, ["GPL-3.0-only"], "copyleft"),
     (APACHE_TERMS + GPL_TERMS + APACHE_TERMS, ["Apache-2.0", "GPL-3.0-only"], "copyleft"),
     ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0-only"], "copyleft"),
