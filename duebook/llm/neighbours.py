@@ -2,7 +2,8 @@
 
 The index is that of Bawa et al., "LSH Forest" (2005), with each tree kept as a sorted array of
 random-hyperplane hash strings. A query descends every tree to its longest matching prefix, and then
-all trees ascend together, one bit at a time, until they have given enough candidates.
+all trees ascend together, one bit at a time, until they are unlikely to hide a better neighbour.
+That stopping rule is from Aumüller et al., "PUFFINN" (2019).
 
 Vectors are dealt by id into shards of bounded size, and queries into blocks. Each task builds the
 forest of one shard and answers one block, so copies of a vector spread like any other rows. The
@@ -33,15 +34,14 @@ _RESULT = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score",
 class ForestSearch:
     """How many neighbours to find, and how thoroughly.
 
-    Each forest answers ``probes`` of its queries by brute force as well, and from them learns how
-    many candidates it must gather to find the share ``recall`` of the true neighbours. Clustered
-    vectors need few and evenly spread ones many. A recall of 1 makes the search exhaustive.
+    Every query ascends until each of its true neighbours has been met with a chance of at least
+    ``recall``, whatever the other queries need. That takes few candidates among clustered vectors
+    and many among evenly spread ones. A recall of 1 makes the search exhaustive.
     """
 
     k: int = 5
     recall: float = 0.98
     trees: int = 96
-    probes: int = 64
     shard_rows: int = 20_000
     block_rows: int = 20_000
     seed: int = 0
@@ -153,50 +153,52 @@ def _search_cell(cell: pa.Table, search: ForestSearch) -> pa.Table:
     shard, queries = _Vectors(indexed), _Vectors(asked)
     forest = HashForest(shard.values, search.trees, search.seed)
     keys = forest.hash_strings(queries.values)
-    budget = _candidate_budget(forest, keys, shard, queries, search)
 
     answers = []
     for query, query_id in enumerate(queries.ids):
-        met = next(met for met in forest.ascend(keys[query]) if np.count_nonzero(met) >= budget)
-        rows, scores = _nearest(shard, met, queries, query, search.k)
-        answers.append((np.full(len(rows), query_id), shard.ids[rows], scores))
+        ids, scores = _nearest(forest, keys[query], shard, queries, query, search)
+        answers.append((np.full(len(ids), query_id), ids, scores))
     return pa.table(list(map(np.concatenate, zip(*answers, strict=True))), schema=_RESULT)
 
 
-def _candidate_budget(
-    forest: HashForest, keys: np.ndarray, shard: _Vectors, queries: _Vectors, search: ForestSearch
-) -> int:
-    """The fewest candidates with which the probe queries reach the recall."""
-    size = len(shard.ids)
-    if search.recall >= 1:
-        return size
-    needed = []
-    for probe in range(0, len(keys), math.ceil(len(keys) / search.probes)):
-        missing, _ = _nearest(shard, np.ones(size, bool), queries, probe, search.k)
-        gathered = 0
-        for met in forest.ascend(keys[probe]):
-            # Any budget above what the level below gave makes the ascent reach this level.
-            needed += [gathered + 1] * np.count_nonzero(met[missing])
-            missing, gathered = missing[~met[missing]], np.count_nonzero(met)
-            if not len(missing):
-                break
-    budget = np.quantile(needed or [size], search.recall, method="higher")
-    return min(size, max(int(budget), 4 * (search.k + 1)))
-
-
 def _nearest(
-    shard: _Vectors, met: np.ndarray, queries: _Vectors, query: int, k: int
+    forest: HashForest,
+    key: np.ndarray,
+    shard: _Vectors,
+    queries: _Vectors,
+    query: int,
+    search: ForestSearch,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and cosines of the best ``k`` distinct ids among the rows that were met."""
-    rows = np.flatnonzero(met & (shard.ids != queries.ids[query]))
-    # Unlike a matrix product, this rounds alike in every row, so that copies tie exactly.
-    products = np.einsum("ij,j->i", shard.values[rows], queries.values[query])
-    scores = products / (shard.norms[rows] * queries.norms[query])
-    ids, left, best = shard.ids[rows], scores.copy(), []
-    while len(best) < k and left.max(initial=-np.inf) > -np.inf:
-        best.append(left.argmax())
-        left[ids == ids[best[-1]]] = -np.inf
-    return rows[best], scores[best]
+    """The ids and cosines of one query's neighbours, from as many levels as the recall takes."""
+    ids, scores = np.empty(0, np.int64), np.empty(0)
+    unscored, to_beat = shard.ids != queries.ids[query], -np.inf
+    for depth, met in zip(range(forest.descend(key), -1, -1), forest.ascend(key), strict=True):
+        rows = np.flatnonzero(met & unscored)
+        unscored[rows] = False
+        # Unlike a matrix product, this rounds alike in every row, so that copies tie exactly.
+        products = np.einsum("ij,j->i", shard.values.take(rows, axis=0), queries.values[query])
+        cosines = products / (shard.norms[rows] * queries.norms[query])
+        if (close := cosines >= to_beat).any():
+            ids, scores = np.append(ids, shard.ids[rows[close]]), np.append(scores, cosines[close])
+            ids, scores = _best(ids, scores, search.k)
+            to_beat = scores.min(initial=np.inf) if len(ids) == search.k else -np.inf
+        if _miss_chance(to_beat, depth, search.trees) < 1 - search.recall:
+            break
+    return ids, scores
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best ``k`` distinct ids and their best scores, with ties going to the smaller id."""
+    order = np.lexsort((ids, -scores))
+    _, firsts = np.unique(ids[order], return_index=True)
+    best = order[np.sort(firsts)[:k]]
+    return ids[best], scores[best]
+
+
+def _miss_chance(cosine: float, depth: int, trees: int) -> float:
+    """How likely a vector at this cosine shares the query's first ``depth`` bits in no tree."""
+    same_bit = 1 - math.acos(max(-1, min(1, cosine))) / math.pi
+    return (1 - same_bit**depth) ** trees
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

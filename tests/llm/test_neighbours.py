@@ -44,6 +44,25 @@ def test_shards_and_blocks_keep_the_recall(spread_spark):
     assert measure_recall(table, asked, ForestSearch(recall=0.3, trees=4)) < 0.9
 
 
+@pytest.mark.parametrize("noise", [0, 1e-3])
+def test_a_group_of_copies_does_not_cost_the_other_queries_their_recall(spark, noise):
+    vectors = np.random.default_rng(4).normal(size=(9_000, 64))
+    vectors[::3] = vectors[0] + noise * vectors[::3]
+    table = literal_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    rows = nearest_neighbours(table, table.where("vec_id % 50 = 0")).collect()
+    found = {(row.query_id, row.vec_id) for row in rows}
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    of_copies, of_others = [], []
+    for query in range(0, 9_000, 50):
+        cosines = (units * units[query]).sum(axis=1)
+        cosines[query] = -2
+        hits = of_others if query % 3 else of_copies
+        hits += [(query, row) in found for row in np.argsort(-cosines, kind="stable")[:5]]
+    assert np.mean(of_copies) == 1
+    assert np.mean(of_others) >= 0.95
+
+
 def test_the_ascent_meets_close_vectors_long_before_the_rest():
     random = np.random.default_rng(2)
     vectors = np.repeat(random.normal(size=(500, 32)), 6, axis=0)
