@@ -4,8 +4,8 @@ It minimises the non-negative risk of Kiryo et al., "Positive-Unlabeled Learning
 Risk Estimator" (2017). With the sigmoid loss, a class prior ``p`` and mean scores ``T`` over the
 trusted and ``U`` over all documents, that risk is ``p (1 - T) + max(0, U - p T)``.
 
-The means and their gradients are taken over the whole corpus by Spark. Between two such passes, a
-bounded sample tells how they change with the weights, so a few passes do the work of hundreds.
+Every step of the fit takes its means, gradients and curvatures over the whole corpus, in one pass
+of Spark over the stored measures. They are Newton steps, so that few such passes are needed.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.batches import as_lists, as_matrix, map_texts, map_to_rows
-from duebook.llm.learning import Adam, bounded_sample, sigmoid
+from duebook.llm.batches import as_lists, as_matrix, map_batches, map_texts
+from duebook.llm.learning import bounded_sample, sigmoid
 from duebook.llm.text_shape import MEASURES, shape_measures
 from duebook.storage import materialize
 
@@ -31,18 +31,19 @@ _KNOTS = (2.0, 4.0, 8.0)
 _LEAST_DEVIATION = 0.005
 _SCORE_BINS = 400
 _LOGIT_RANGE = 10.0
+# A fit has converged when its next step promises to lower the loss by less than this.
+_LEAST_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """``sample_rows`` bounds the trusted and the unlabelled sample that are collected.
+    """``sample_rows`` bounds the trusted sample that is collected to scale the measures.
 
-    ``corpus_passes`` is how often the risk is evaluated over all documents, with ``steps`` of
-    descent after each. ``prior`` is the share of good documents; it is estimated if not given.
+    ``steps`` bounds the steps of a fit, which ends earlier once it has converged. ``prior`` is the
+    share of good documents; it is estimated if not given.
     """
 
     sample_rows: int = 10_000
-    corpus_passes: int = 2
     steps: int = 120
     weight_decay: float = 1e-3
     prior: float | None = None
@@ -84,24 +85,18 @@ def fit_quality(
     Without a trusted text there is nothing to learn, and the model accepts every text with words.
     """
     corpus = materialize(_measured(docs, trusted_ids), "text-measures")
-    trusted, unlabelled = (_sample(rows, training) for rows in (corpus.where("trusted"), corpus))
+    trusted = _sample(corpus.where("trusted"), training)
     accept_all = np.append(np.zeros(2 * len(_KNOTS) * len(MEASURES)), 1.0)
     if not len(trusted):
         return QualityModel(np.zeros(len(MEASURES)), np.ones(len(MEASURES)), accept_all)
     deviations = np.maximum(trusted.std(axis=0, dtype=float), _LEAST_DEVIATION)
     model = QualityModel(trusted.mean(axis=0, dtype=float), deviations, accept_all)
-    samples = [model.terms(trusted), model.terms(unlabelled)]
+    decay = _decay(len(trusted), len(accept_all), training)
 
-    model = replace(model, weights=_separate(samples, training))
+    model = replace(model, weights=_separate(corpus, model, decay, training.steps))
     prior = training.prior or _estimate_prior(_corpus_sums(corpus, model, _score_histogram))
     model = replace(model, weights=model.weights + accept_all, prior=prior)
-    model = _descend(model, samples, 0.0, training, rate=0.1)
-    for _ in range(training.corpus_passes):
-        overall = _means(_corpus_sums(corpus, model, _score_sums))
-        sampled = _means(np.array([_score_sums(terms, model.weights) for terms in samples]))
-        # Rounding hides the order in which the tasks' sums were added.
-        model = _descend(model, samples, np.round(overall - sampled, 8), training, rate=0.02)
-    return model
+    return _descend(corpus, model, decay, training.steps)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -141,27 +136,50 @@ def _corpus_sums(
     """A ``summary`` of terms and weights, added up over the trusted documents and over all."""
     size = len(summary(np.zeros((0, len(model.weights))), model.weights))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, size))
         for batch in batches:
             terms = model.terms(as_matrix(batch["measures"], len(MEASURES)))
             sums[0] += summary(terms[np.asarray(batch["trusted"])], model.weights)
             sums[1] += summary(terms, model.weights)
-        yield from zip(range(size), *sums.tolist(), strict=True)
+        yield pa.record_batch([np.arange(size), *sums], ["entry", "trusted", "overall"])
+
+    parts = map_batches(corpus, add_up, "entry bigint, trusted double, overall double")
+    totals = parts.groupBy("entry").sum("trusted", "overall").toArrow().sort_by("entry")
+    return np.array([column.to_numpy() for column in totals.columns[1:]])
+
+
+def _corpus_means(
+    corpus: DataFrame, model: QualityModel, curve: Callable[[np.ndarray], tuple[np.ndarray, ...]]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mean of a function of the logit, its gradient and its curvature: for trusted, for all.
+
+    ``curve`` gives the function's values and its first two derivatives.
+    """
+    size = len(model.weights)
 
-    parts = map_to_rows(corpus, add_up, "entry int, trusted double, overall double")
-    totals = parts.groupBy("entry").sum("trusted", "overall").collect()
-    return np.array(sorted(totals))[:, 1:].T
+    def summary(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        values, slopes, bends = curve(terms @ weights)
+        curvature = (terms.T * bends @ terms)[np.triu_indices(size)]
+        return np.concatenate([[len(terms), values.sum()], slopes @ terms, curvature])
 
+    sums = _corpus_sums(corpus, model, summary)
+    # Rounding hides the order in which the tasks' sums were added.
+    means = np.round(sums[:, 1:] / sums[:, :1], 8)
+    curvatures, (rows, columns) = np.empty((2, size, size)), np.triu_indices(size)
+    curvatures[:, rows, columns] = curvatures[:, columns, rows] = means[:, size + 1 :]
+    return means[:, 0], means[:, 1 : size + 1], curvatures
 
-def _score_sums(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The number of rows, the sum of their scores, and the gradient of that sum."""
-    scores = sigmoid(terms @ weights)
-    return np.concatenate([[len(terms), scores.sum()], (scores * (1 - scores)) @ terms])
 
+def _softplus_curve(logits: np.ndarray) -> tuple[np.ndarray, ...]:
+    scores = sigmoid(logits)
+    return np.logaddexp(0, logits), scores, scores * (1 - scores)
 
-def _means(sums: np.ndarray) -> np.ndarray:
-    return sums[:, 1:] / sums[:, :1]
+
+def _sigmoid_curve(logits: np.ndarray) -> tuple[np.ndarray, ...]:
+    scores = sigmoid(logits)
+    slopes = scores * (1 - scores)
+    return scores, slopes, slopes * (1 - 2 * scores)
 
 
 def _score_histogram(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -169,25 +187,28 @@ def _score_histogram(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.histogram(logits, _SCORE_BINS, (-_LOGIT_RANGE, _LOGIT_RANGE))[0]
 
 
-def _decay(samples: list[np.ndarray], training: QualityTraining) -> np.ndarray:
+def _decay(trusted_rows: int, terms: int, training: QualityTraining) -> np.ndarray:
     """The penalty on each weight but the constant's: the fewer the trusted texts, the heavier."""
-    trusted_rows, terms = samples[0].shape
     return np.append(np.full(terms - 1, training.weight_decay + 1 / trusted_rows), 0)
 
 
-def _separate(samples: list[np.ndarray], training: QualityTraining) -> np.ndarray:
+def _separate(corpus: DataFrame, model: QualityModel, decay: np.ndarray, steps: int) -> np.ndarray:
     """Logistic weights that tell trusted from unlabelled texts, and so rank the bad ones last."""
-    terms = np.concatenate(samples)
-    sizes = [len(sample) for sample in samples]
-    labels, shares = np.repeat([1, 0], sizes), np.repeat(np.divide(1, sizes), sizes)
-    # A ranking that learnt the trusted sample by heart would understate the prior.
-    penalty = np.diag(20 * _decay(samples, training) + 1e-6)
-    weights = np.zeros(terms.shape[1])
-    for _ in range(10):
-        chances = sigmoid(terms @ weights)
-        gradient = (shares * (chances - labels)) @ terms + penalty @ weights
-        curvature = terms.T * (shares * chances * (1 - chances)) @ terms + penalty
-        weights -= np.linalg.solve(curvature, gradient)
+    # A ranking that learnt the trusted texts by heart would understate the prior.
+    penalty = np.diag(20 * decay + 1e-6)
+    weights = np.zeros(len(decay))
+    model = replace(model, weights=weights)
+    _, gradients, curvatures = _corpus_means(corpus, model, _softplus_curve)
+    # A trusted text's loss is the softplus less its logit. At zero weights, every slope is a half.
+    trusted_terms = 2 * gradients[0]
+    for _ in range(steps):
+        gradient = gradients.sum(axis=0) - trusted_terms + penalty @ weights
+        step = np.linalg.solve(curvatures.sum(axis=0) + penalty, gradient)
+        weights = weights - step
+        if gradient @ step / 2 < _LEAST_GAIN:
+            break
+        model = replace(model, weights=weights)
+        _, gradients, curvatures = _corpus_means(corpus, model, _softplus_curve)
     return weights
 
 
@@ -207,25 +228,42 @@ def _estimate_prior(histograms: np.ndarray) -> float:
     return float(min(1, overall[best] / trusted[best]) / (1 + 2 * math.sqrt(variance)))
 
 
-def _descend(
-    model: QualityModel,
-    samples: list[np.ndarray],
-    correction: np.ndarray | float,
-    training: QualityTraining,
-    rate: float,
-) -> QualityModel:
-    """Lower the risk, taking the samples' means plus ``correction`` for those of the corpus."""
-    weights, prior = model.weights.copy(), model.prior
-    optimiser = Adam([weights])
-    decay = _decay(samples, training)
-    for step in range(training.steps):
-        sums = np.array([_score_sums(terms, weights) for terms in samples])
-        trusted, overall = _means(sums) + correction
-        bad_accepted = overall - prior * trusted
-        if bad_accepted[0] >= 0:
-            gradient = bad_accepted[1:] - prior * trusted[1:]
+def _descend(corpus: DataFrame, model: QualityModel, decay: np.ndarray, steps: int) -> QualityModel:
+    """Lower the risk by damped Newton steps. One that fails to lower it is tried again, shorter."""
+    risk, damping = _Risk(corpus, model, decay), 0.01
+    for _ in range(steps):
+        step, gain = risk.step(damping)
+        if gain < _LEAST_GAIN:
+            break
+        moved = replace(model, weights=model.weights + step)
+        if (tried := _Risk(corpus, moved, decay)).value < risk.value:
+            model, risk, damping = moved, tried, damping / 4
         else:
-            # A negative risk can only come from overfitting, so that term is pushed back up.
-            gradient = -bad_accepted[1:]
-        optimiser.step([gradient + decay * weights], rate * (1 - step / training.steps))
-    return replace(model, weights=weights)
+            damping = max(8 * damping, 1e-4)
+    return model
+
+
+class _Risk:
+    """A model's penalised risk over the whole corpus, and how it changes with the weights."""
+
+    def __init__(self, corpus: DataFrame, model: QualityModel, decay: np.ndarray) -> None:
+        scores, gradients, curvatures = _corpus_means(corpus, model, _sigmoid_curve)
+        weights, prior = model.weights, model.prior
+        self._bad_accepted = scores[1] - prior * scores[0]
+        self._bad_gradient = gradients[1] - prior * gradients[0]
+        self._good_gradient = decay * weights - prior * gradients[0]
+        self._curvature = curvatures[1] - 2 * prior * curvatures[0] + np.diag(decay)
+        self.value = prior * (1 - scores[0]) + max(0, self._bad_accepted) + decay @ weights**2 / 2
+
+    def step(self, damping: float) -> tuple[np.ndarray, float]:
+        """A change of the weights, and by how much it lowers the risk to first order."""
+        # The sigmoid loss is not convex. With every bend counted as upward, steps lead downhill.
+        bends, axes = np.linalg.eigh(self._curvature)
+        inverse = axes / (np.abs(bends) + damping) @ axes.T
+        for_good, for_bad = -inverse @ self._good_gradient, -inverse @ self._bad_gradient
+        # A negative risk can only come from overfitting, so that term is lowered to zero at most.
+        left = max(0, self._bad_accepted + self._bad_gradient @ for_good)
+        lowered = -self._bad_gradient @ for_bad
+        step = for_good + (left / lowered if left < lowered else 1) * for_bad
+        bad_accepted = max(0, self._bad_accepted + self._bad_gradient @ step)
+        return step, max(0, self._bad_accepted) - bad_accepted - self._good_gradient @ step

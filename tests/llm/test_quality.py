@@ -37,6 +37,22 @@ def test_it_learns_the_prior_and_the_classes_without_negatives(spark, model):
     assert np.mean(np.equal(predicted, np.arange(500) % 10 < 7)) >= 0.98
 
 
+def test_every_unlabelled_text_counts_however_small_the_sample(spark):
+    docs = documents(spark, mixed_texts(4, 2_000))
+    trusted = docs.where("doc_id % 20 = 0")
+    small = fit_quality(docs, trusted, QualityTraining(sample_rows=100))
+    whole = fit_quality(docs.repartition(3), trusted, QualityTraining(sample_rows=2_000))
+    assert small.prior == pytest.approx(whole.prior, abs=1e-6)
+    assert small.weights == pytest.approx(whole.weights, abs=1e-4)
+
+
+def test_a_corpus_without_bad_texts_is_kept(spark):
+    random = Random(5)
+    docs = documents(spark, [invented_prose(random, random.randint(3, 20)) for _ in range(600)])
+    model = fit_quality(docs, docs.where("doc_id % 3 = 0"))
+    assert drop_low_quality(docs, model).count() == 600
+
+
 def test_odd_rows_get_defined_scores(spark, model):
     prose = invented_prose(Random(3), 10)
     docs = documents(spark, [None, "", " \n", prose, prose, prose + " BUY!!" * 200_000])
