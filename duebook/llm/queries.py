@@ -45,14 +45,28 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' own."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' own.
+
+    A rule's span is its whole match, so that of an assignment starts at the name.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def sortable_span(secret: Column) -> Column:
+        kind = secret["kind"]
+        rule = F.array_position(F.lit(list(RULE_KINDS)), kind)
+        return F.struct(
+            F.when(rule > 0, secret["match_start"]).otherwise(secret["start"]).alias("start"),
+            F.when(rule > 0, rule).otherwise(len(RULE_KINDS) + 1).alias("rank"),
+            kind.alias("kind"),
+            secret["end"].alias("end"),
+        )
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        ordered = F.sort_array(F.transform(secrets, sortable_span))
+        spans = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
     return scan_secrets(docs, corpus.secret_model(docs)).select(

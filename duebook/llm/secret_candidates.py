@@ -29,12 +29,16 @@ class Pattern(NamedTuple):
 
 
 class Candidate(NamedTuple):
-    """A span in code points, end exclusive. Candidates sort by start and then by pattern."""
+    """A value's span in code points, end exclusive, and where the match around it starts.
+
+    Candidates sort by start and then by pattern.
+    """
 
     start: int
     rank: int
     end: int
     kind: str
+    match_start: int
 
     def snippet(self, text: str) -> Snippet:
         """The candidate's text between its two contexts."""
@@ -99,7 +103,7 @@ def find_candidates(texts: pa.Array) -> Iterator[tuple[int, str, list[Candidate]
     cued = [_matching(texts, pattern.cue) for pattern in patterns]
     for place, (row, text) in enumerate(zip(rows.tolist(), texts.to_pylist(), strict=True)):
         candidates = [
-            Candidate(match.start("value"), rank, match.end("value"), pattern.kind)
+            Candidate(match.start("value"), rank, match.end("value"), pattern.kind, match.start())
             for rank, pattern in enumerate(patterns)
             if cued[rank][place]
             for match in pattern.expression.finditer(text)

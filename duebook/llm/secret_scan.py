@@ -32,7 +32,13 @@ REDACTED = "[SECRET]"
 _SNIPPET = ["before", "value", "after"]
 _SECRETS = pa.list_(
     pa.struct(
-        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}
+        {
+            "kind": pa.string(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "probability": pa.float64(),
+            "match_start": pa.int64(),
+        }
     )
 )
 _HOST_NAME = r"(?i)\.(?:com|org|net|edu|gov)\z"
@@ -57,12 +63,16 @@ class SecretTraining:
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive, and the network's calibrated opinion of it."""
+    """A value's span in code points, end exclusive, and the network's calibrated opinion of it.
+
+    ``match_start`` takes in what introduces the value, such as the name in an assignment.
+    """
 
     kind: str
     start: int
     end: int
     probability: float
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -85,10 +95,10 @@ class SecretModel:
         chances = iter(self.probabilities(snippets).tolist())
         for row, text, candidates in found:
             secrets, covered_to = [], 0
-            for start, _, end, kind in candidates:
+            for start, _, end, kind, match_start in candidates:
                 chance = next(chances)
                 if kind in RULE_KINDS or (end > covered_to and chance >= self.thresholds[kind]):
-                    secrets.append(Secret(kind, start, end, chance))
+                    secrets.append(Secret(kind, start, end, chance, match_start))
                     covered_to = max(covered_to, end)
             if secrets:
                 yield row, text, secrets

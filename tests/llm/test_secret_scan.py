@@ -26,10 +26,10 @@ HEX = "0123456789abcdef" * 2
 BARE_KEY = "Zq8LmV3xR7tKp2Wn9YbC4dHs6JfG1aEu"
 
 
-def rule_spans(text):
+def rule_spans(text, whole_matches=False):
     rules = [(f"(?ai){ASSIGN}", 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     spans = sorted(
-        (match.start(group), rank, match.end(group))
+        (match.start(0 if whole_matches else group), rank, match.end(group))
         for rank, (pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -161,8 +161,26 @@ def test_the_query_digests_the_rule_matches(spark, sample_dir):
     docs = corpus.read_corpus_table(spark, sample_dir, "documents")
     texts, rows = dict(docs["doc_id", "text"].collect()), queries.secret_scan(spark, sample_dir)
     for row in rows.collect():
-        spans = rule_spans(texts.pop(row.doc_id))
+        spans = rule_spans(texts.pop(row.doc_id), whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in RULE_KINDS)
         assert (row.base_sha256, row.spans) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
     assert not texts
+
+
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    expected = {
+        None: "",
+        "token=abcde": "",
+        "token=abcdef": "assign:0:12",
+        f"😀 my_API_key' : '{HEX}'": "assign:5:49,hex:17:49",
+        f"{HEX} Secret=AKIA{'X7' * 8}": "hex:0:32,assign:33:60,access:40:60",
+        f"{HEX[:23]}apikey=abcdef": "hex:0:24,assign:23:36",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    for row, listed in zip(rows, expected.values(), strict=True):
+        by_rule = [span for span in row.spans.split(",") if span.startswith(RULE_KINDS)]
+        assert ",".join(by_rule) == listed
+        assert row[1:4] == tuple(listed.count(kind) for kind in RULE_KINDS)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
