@@ -19,6 +19,9 @@ APPROVED = "APROBADO"
 REJECTED = "RECHAZADO"
 PENDING = "PENDIENTE"
 
+# The fields of a notice that cleaning rewrites, and the columns that can keep them as written.
+RAW_COPIES = {"cuenta": "raw_cuenta", "pagos": "raw_pagos"}
+
 
 def has_status(status: str) -> Column:
     """Whether a notice has exactly this status."""
@@ -77,11 +80,12 @@ def with_compliance(obligations: DataFrame) -> DataFrame:
     return obligations.withColumn("cumple_pago_minimo", level)
 
 
-def latest_notices(raw: DataFrame) -> DataFrame:
+def latest_notices(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """The cleaned winning notice of each payment attempt. Works on tables and on streams.
 
     The latest received wins. On a tie a pending notice loses, and then the raw status, account and
-    amount decide, so that the winner never depends on the order of the rows.
+    amount decide, so that the winner never depends on the order of the rows. ``keep_raw`` adds the
+    ``RAW_COPIES``, which a winner needs to compete with notices that come later.
     """
     precedence = F.struct(
         "recibido_en",
@@ -89,8 +93,9 @@ def latest_notices(raw: DataFrame) -> DataFrame:
         *(null_if_missing(F.col(name)).alias(name) for name in ("estado_pago", "cuenta", "pagos")),
     )
     winners = raw.groupBy("pago_id").agg(F.max(precedence).alias("winner"))
-    notices = clean_payments(winners.select("pago_id", "winner.*"))
-    return notices.select("pago_id", "cuenta", "pagos", "estado_pago", "recibido_en")
+    copies = {copy: F.col(name) for name, copy in RAW_COPIES.items()} if keep_raw else {}
+    notices = clean_payments(winners.select("pago_id", "winner.*").withColumns(copies))
+    return notices.select("pago_id", "cuenta", "pagos", "estado_pago", "recibido_en", *copies)
 
 
 def settled_totals(raw: DataFrame) -> DataFrame:

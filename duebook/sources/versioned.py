@@ -165,8 +165,7 @@ class VersionedTable:
         else:
             _, count = self._layout(versions)
         rows = rows.withColumn(_BUCKET, self._bucket(count))
-        # Rebalancing gives a bucket few files, yet divides a hot one among tasks.
-        arranged = rows.hint("rebalance", _BUCKET) if count > 1 else rows
+        arranged = _by_bucket(rows, count) if count > 1 else rows
         arranged.write.partitionBy(_BUCKET).parquet(posixpath.join(path, "rows"))
         storage.mark_finished(self.spark, path)
         return Version(number, kind, name, path)
@@ -187,5 +186,14 @@ class VersionedTable:
         return StructType.fromJson(layout["schema"]), layout["buckets"]
 
 
+def _by_bucket(rows: DataFrame, count: int) -> DataFrame:
+    """Bring each bucket's rows together; otherwise every task writes a file into every bucket."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        # Rebalancing gives a bucket few files, yet divides a hot one among tasks.
+        return rows.hint("rebalance", _BUCKET)
+    # That hint needs adaptive execution, which Spark turns off in a stream that keeps state.
+    return rows.repartitionById(count, F.col(_BUCKET).cast("int"))
+
+
 def _surviving(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED)).drop(DELETED, _NUMBER)

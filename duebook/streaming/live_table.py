@@ -25,7 +25,9 @@ class LiveTable:
 
     Without a ``rule``, the rows of a batch are upserted as they are. A rule that needs stored rows
     names the columns by which they are ``related`` to new ones. The table is bucketed by those, and
-    the rule is shown only the buckets that the batch touches.
+    the rule is shown only the buckets that the batch touches. Columns that it stores for its own
+    use can be ``hidden`` from readers. Its batch is ``cached``, which only a stream without state
+    can do without.
 
     The folder that the methods take holds the table, the stream's progress and, under ``rejected``,
     what the ``intake`` set aside. After a stop, Spark replays the unfinished batch under its old
@@ -37,6 +39,8 @@ class LiveTable:
     rule: ChangeRule | None = None
     related: Sequence[str] = ()
     intake: Intake | None = None
+    hidden: Sequence[str] = ()
+    cached: bool = True
 
     def start(self, folder: str, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, stop when what has arrived is done."""
@@ -57,11 +61,11 @@ class LiveTable:
         if not table.versions():
             # No file has arrived yet. An empty batch gives the table its columns.
             self._apply(literal_table(spark, [], self.stream.schema.toDDL()), "empty", folder)
-        return table.read()
+        return self.read(folder)
 
     def read(self, folder: str) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._table(self.stream.sparkSession, folder).read()
+        return self._table(self.stream.sparkSession, folder).read().drop(*self.hidden)
 
     def _table(self, spark: SparkSession, folder: str) -> VersionedTable:
         path = posixpath.join(folder, "table")
@@ -80,8 +84,9 @@ class LiveTable:
         if self.rule is None:
             table.upsert(name, batch)
             return
-        # A rule may read the batch twice, or not at all; its state must advance exactly once.
-        batch.persist().count()
+        if self.cached:
+            # A rule may read the batch twice, or not at all; its state must advance exactly once.
+            batch.persist().count()
         try:
             stored = table.read(touching=batch) if applied and self.related else None
             table.upsert(name, self.rule(batch, stored))

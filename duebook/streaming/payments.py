@@ -1,6 +1,7 @@
 """Live views of a stream of raw payment notices.
 
-Spark keeps the running aggregates as state and emits only the groups that a batch changed.
+Spark keeps the running aggregates as state and emits only the groups that a batch changed. Attempts
+and the totals of files need no such state: their batches are merged with the stored rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from duebook.operators.joins import lookup
 from duebook.operators.obligations import having_account
 from duebook.operators.payments import (
     APPROVED,
+    RAW_COPIES,
     REJECTED,
     approved_payments,
     clean_payments,
@@ -116,5 +118,21 @@ def live_hourly_collections(payments: DataFrame, late_after: timedelta = LATE_AF
 
 
 def live_attempts(payments: DataFrame) -> LiveTable:
-    """The current state of each payment attempt, whatever order its notices arrive in."""
-    return LiveTable(latest_notices(payments), ["pago_id"])
+    """The current state of each payment attempt, whatever order its notices arrive in.
+
+    There are nearly as many attempts as notices, too many to hold as the stream's state. So a
+    batch's notices compete with the stored winners of the same attempts.
+    """
+
+    def rule(notices: DataFrame, stored: DataFrame | None) -> DataFrame:
+        if stored is not None:
+            attempts = notices.select(F.col("pago_id").alias("attempt")).distinct()
+            earlier = stored.join(attempts, F.equal_null("pago_id", "attempt"), "left_semi")
+            as_written = earlier.withColumns({name: F.col(raw) for name, raw in RAW_COPIES.items()})
+            notices = notices.unionByName(as_written.select(notices.columns))
+        return latest_notices(notices, keep_raw=True)
+
+    notices = payments.select("pago_id", "cuenta", "pagos", "estado_pago", "recibido_en")
+    hidden = list(RAW_COPIES.values())
+    # Only the ids are read more than once, which costs less than caching the notices.
+    return LiveTable(notices, ["pago_id"], rule, related=["pago_id"], hidden=hidden, cached=False)

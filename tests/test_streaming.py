@@ -1,6 +1,7 @@
 """Live tables end up equal to their batch definitions, however their rows arrive."""
 
 import random
+from datetime import datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -66,6 +67,45 @@ def test_late_rows_and_a_replayed_batch_change_nothing(
     assert_matches_sql(as_doubles(final), definition(query), odd_dir)
 
 
+def test_stored_attempts_compete_as_written_without_stream_state(spark, tmp_path):
+    def notice(pago_id, cuenta, pagos, estado_pago="APROBADO", day=2):
+        fields = {"pago_id": pago_id, "cuenta": cuenta, "pagos": pagos, "estado_pago": estado_pago}
+        return {**fields, "recibido_en": datetime(2025, 1, day)}
+
+    winners, losers = zip(
+        (notice(1, "10", "1"), notice(1, "009", "2")),
+        (notice(2, "7", "10"), notice(2, "7", "$ 90")),
+        (notice(3, "7", "s/d"), notice(3, "7", "5")),
+        (notice(4, "7", "1", "NULL"), notice(4, "8", "2", "PENDIENTE")),
+        (notice(None, "N/A", "1", "PENDIENTE"), notice(None, "8", "2", day=1)),
+    )
+    for name, batches in {"early": (winners, losers), "late": (losers, winners)}.items():
+        inbox, folder = tmp_path / name / "payments.parquet", str(tmp_path / name / "live")
+        inbox.mkdir(parents=True)
+        live = payments.live_attempts(stream_table(spark, str(inbox.parent), "payments"))
+        for number, rows in enumerate(batches):
+            pq.write_table(arrow_table("payments", list(rows)), inbox / f"{number}.parquet")
+            run = live.start(folder)
+            run.awaitTermination()
+            assert not run.lastProgress.stateOperators
+        assert {row[0]: row[1:] for row in live.read(folder).drop("recibido_en").collect()} == {
+            1: ("10", 1, "APROBADO"),
+            2: ("7", 10, "APROBADO"),
+            3: ("7", None, "APROBADO"),
+            4: ("7", 1, None),
+            None: (None, 1, "PENDIENTE"),
+        }
+
+
+def test_a_stream_with_state_writes_one_file_per_bucket(spark, tmp_path):
+    rows = [{"cuenta": str(n), "pagos": "1", "estado_pago": "APROBADO"} for n in range(1000)]
+    pq.write_table(arrow_table("payments", rows), tmp_path / "payments.parquet")
+    live = payments.live_totals(stream_table(spark, str(tmp_path), "payments"))
+    assert live.catch_up(str(tmp_path / "live")).count() == 1000
+    buckets = tmp_path.glob("live/table/*/rows/_bucket=*")
+    assert {len(list(bucket.glob("*.parquet"))) for bucket in buckets} == {1}
+
+
 def test_totals_follow_arriving_payment_files(spread_spark, odd_dir, tmp_path, monkeypatch):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "live")
     inbox.mkdir()
